@@ -202,24 +202,24 @@ def f1_confidence_interval(
         .groupBy("threshold", "numerator", "denominator")
         .agg(F.count("*").alias("n_devices"))
     )
-    f1 = F.try_divide(F.sum("numerator"), F.sum("denominator"))
     resampled = (
         profiles.mapInPandas(
             resample, "numerator bigint, denominator bigint, threshold double, resample bigint"
         )
         .groupBy("threshold", "resample")
-        .agg(f1.alias("resampled_f1"))
+        .agg(F.try_divide(F.sum("numerator"), F.sum("denominator")).alias("resampled_f1"))
     )
     every_threshold = samples.sparkSession.range(1).select(
         one_row_each({"threshold": float(threshold)} for threshold in thresholds)
     )
     tail = (1 - confidence) / 2
+    totals = [F.sum(F.col(term) * F.col("n_devices")) for term in ("numerator", "denominator")]
     return (
         union_all([every_threshold, profiles, resampled])
         .groupBy("threshold")
         .agg(
             zero_if_null(F.sum("n_devices")).alias("n_devices"),
-            f1.alias("f1"),
+            F.try_divide(*totals).alias("f1"),
             F.percentile("resampled_f1", tail).alias("f1_low"),
             F.percentile("resampled_f1", 1 - tail).alias("f1_high"),
         )

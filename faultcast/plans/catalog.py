@@ -53,9 +53,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 def defining_sql() -> dict[str, str]:
     """For each job with an exact result, a DuckDB query over views named after the tables."""
-    shared = (_SQL / "shared_views.sql").read_text(encoding="utf-8")
+    sources = {name: _SQL / f"{name}.sql" for name in JOBS}
     return {
-        name: f"{shared}SELECT * FROM (\n{(_SQL / f'{name}.sql').read_text(encoding='utf-8')})"
-        for name in JOBS
-        if (_SQL / f"{name}.sql").is_file()
+        name: with_shared_views(source.read_text(encoding="utf-8"))
+        for name, source in sources.items()
+        if source.is_file()
     }
+
+
+def with_shared_views(query: str) -> str:
+    """A DuckDB query with the cleaned views of ``sql/shared_views.sql`` defined in front of it."""
+    shared = (_SQL / "shared_views.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{query})"

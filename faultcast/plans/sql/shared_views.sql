@@ -116,12 +116,12 @@ WITH inventory AS (
     WHERE fmt = 'json'
 ), export_checks AS (
     SELECT fmt, line, CASE WHEN
-            (fields[1] IS NULL OR fields[1] ~ '-?\d+' AND try_cast(fields[1] AS BIGINT) NOTNULL)
-        AND (fields[2] IS NULL OR fields[2] ~ '-?\d+' AND try_cast(fields[2] AS BIGINT) NOTNULL)
+            (fields[1] IS NULL OR fields[1] ~ '^-?\d+$' AND try_cast(fields[1] AS BIGINT) NOTNULL)
+        AND (fields[2] IS NULL OR fields[2] ~ '^-?\d+$' AND try_cast(fields[2] AS BIGINT) NOTNULL)
         AND (fields[3] IS NULL
             OR strftime(try_cast(fields[3] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S.%f') = fields[3])
         AND (fields[5] IS NULL OR try_cast(fields[5] AS DOUBLE) NOTNULL)
-        AND (fields[6] IS NULL OR fields[6] ~ '-?\d+' AND try_cast(fields[6] AS INTEGER) NOTNULL)
+        AND (fields[6] IS NULL OR fields[6] ~ '^-?\d+$' AND try_cast(fields[6] AS INTEGER) NOTNULL)
         THEN fields END AS valid
     FROM export_texts WHERE regexp_matches(line, '\S') AND NOT regexp_matches(line, '[\r\n]')
 ), export_records AS (

@@ -8,11 +8,13 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from faultcast.plans.catalog import with_shared_views
 from faultcast.sources.schemas import TABLES
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -42,6 +44,23 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def query(data_dir: str, sql: str) -> pd.DataFrame:
+    """Run a DuckDB query that may use the cleaned views as well."""
+    return run_sql(data_dir, with_shared_views(sql)).to_pandas()
+
+
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    """A result as a pandas frame, with timestamps in UTC."""
+    return _with_utc_timestamps(result).to_pandas()
+
+
+def roc_area(scores: pd.Series, labels: pd.Series) -> float:
+    """The share of (positive, negative) pairs that the scores order rightly; ties count half."""
+    positives, negatives = labels.sum(), (1 - labels).sum()
+    rank_sum = scores.rank()[labels == 1].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / (positives * negatives)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as sorted tuples, with timestamps in UTC whatever the machine's time zone."""
     table = _with_utc_timestamps(result)
