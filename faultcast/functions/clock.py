@@ -20,6 +20,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
+UNITS = {"d": DAY, "h": HOUR, "m": MINUTE, "s": SECOND, "us": MICROSECOND}
+
 
 def utc(year: int, month: int, day: int) -> datetime:
     """Midnight UTC of a calendar date."""
@@ -40,10 +42,7 @@ def whole_steps(duration: timedelta, step: timedelta) -> int:
 
 def duration_label(duration: timedelta) -> str:
     """A short form for column names, such as ``3d`` or ``90m``."""
-    for suffix, unit in (("d", DAY), ("h", HOUR), ("m", MINUTE), ("s", SECOND)):
-        if not duration % unit:
-            return f"{duration // unit}{suffix}"
-    return f"{micros(duration)}us"
+    return next(f"{duration // unit}{name}" for name, unit in UNITS.items() if not duration % unit)
 
 
 def shift(ts: ColumnOrName, by: timedelta) -> Column:
