@@ -5,11 +5,11 @@ from __future__ import annotations
 from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.clock import DAY, bucket_index, date_of_day, first_bucket_from
-from faultcast.functions.numbers import add_all, index_range, zero_if_null
+from faultcast.functions.numbers import add_all, zero_if_null
 from faultcast.operators.relational import one_row_each, spread, union_all
 
 _WORKING_STATES = ("quiet", "low", "high")
@@ -82,6 +82,29 @@ def error_level_segments(devices: DataFrame, errors: DataFrame, min_gain: int) -
     )
 
 
+def _moves(series: DataFrame, errors: DataFrame, failures: DataFrame, high_errors: int) -> DataFrame:
+    """Rows whose ``count`` sums to the pairs of consecutive days in ``state`` and then ``next``.
+
+    Most pairs are two quiet days. They are never listed, but found as what the others leave over.
+    """
+    states = F.lit([*_WORKING_STATES, "failed"])
+    rank = F.when(F.col("tickets") > 0, 3).when(F.col("n") >= high_errors, 2).otherwise(1)
+    day = F.col("day")
+    roles = [{"day": day, "state": rank, "next": 0}, {"day": day - 1, "state": 0, "next": rank}]
+    eventful = (
+        union_all([_per_day(errors, "n"), _per_day(failures, "tickets")])
+        .select("device_id", one_row_each(roles))
+        .groupBy("device_id", "day")
+        .agg(states[F.max("state")].alias("state"), states[F.max("next")].alias("next"))
+        .join(series, "device_id")
+        .where((day >= F.col("start")) & (day + 1 < F.col("stop")))
+    )
+    quiet = {"state": "quiet", "next": "quiet"}
+    every_pair = [quiet | {"count": F.col("stop") - F.col("start") - 1}]
+    correction = [{"state": F.col("state"), "next": F.col("next"), "count": 1}, quiet | {"count": -1}]
+    return union_all([series.select(one_row_each(every_pair)), eventful.select(one_row_each(correction))])
+
+
 def health_outlook(
     devices: DataFrame, errors: DataFrame, failures: DataFrame, high_errors: int, max_days: int
 ) -> DataFrame:
@@ -90,28 +113,7 @@ def health_outlook(
     A day is failed, or else quiet, low or high by its errors. The fleet's day-to-day moves give a
     Markov chain in which failed, and any state that no device was seen to leave, is final.
     """
-    days = spread(_whole_days(devices), "device_id").select(
-        "device_id",
-        F.explode(index_range(F.col("start"), F.col("stop"))).alias("day"),
-        F.lit(True).alias("observed"),
-    )
-    state = (
-        F.when(F.max("n_failures") > 0, "failed")
-        .when(F.max("n_errors") >= high_errors, "high")
-        .when(F.max("n_errors") > 0, "low")
-        .otherwise("quiet")
-    )
-    moves = (
-        union_all([days, _per_day(errors, "n_errors"), _per_day(failures, "n_failures")])
-        .repartition("device_id")
-        .groupBy("device_id", "day")
-        .agg(state.alias("state"), F.max("observed").alias("observed"))
-        .where("observed")
-        .withColumn("next", F.lead("state").over(Window.partitionBy("device_id").orderBy("day")))
-        .groupBy("state", "next")
-        .count()
-    )
-
+    moves = _moves(_whole_days(devices), errors, failures, high_errors)
     targets = (*_WORKING_STATES, "failed")
     matrix = moves.agg(
         *(

@@ -28,7 +28,7 @@ def fit_failure_model(
 ) -> PipelineModel:
     """Fit a classifier to samples with a ``label`` and a ``weight``.
 
-    The returned pipeline fills a missing feature with its median in the training samples. It can
+    The returned pipeline fills a missing feature with its mean in the training samples. It can
     be saved, and scores tables and streams alike through :func:`score_samples`.
     """
     classifier = RandomForestClassifier(
@@ -72,7 +72,7 @@ def _fit(train: DataFrame, features: Sequence[str], learner: Estimator) -> Pipel
     never_seen = [name for name, count in zip(features, present) if count == 0]
     filled = [f"{name}_filled" for name in features]
     stages = [
-        Imputer(strategy="median", inputCols=list(features), outputCols=filled),
+        Imputer(strategy="mean", inputCols=list(features), outputCols=filled),
         VectorAssembler(inputCols=filled, outputCol="features"),
         learner,
     ]

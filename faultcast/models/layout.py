@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 _ROWS_PER_PARTITION = 250_000
-_MIN_PARTITIONS = 4
+_MIN_PARTITIONS = 8
 
 
 @contextmanager

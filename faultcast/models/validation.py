@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import reduce
 from itertools import product
 from statistics import fmean
 
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from faultcast.models.forests import SEED, fit_failure_model, score_samples
 from faultcast.operators.evaluation import ranking_quality
 from faultcast.operators.relational import one_row_each, spread, union_all
-from faultcast.operators.samples import NEXT_WEEK, LabelRange, downsample_negatives
+from faultcast.operators.samples import NEXT_WEEK, LabelRange, downsample_negatives, survives_downsampling
 from faultcast.sources.workspace import materialize
 
 NEGATIVE_RATE = 0.1
@@ -26,6 +28,25 @@ _CONCURRENT_FITS = 6
 _ROWS_PER_SHUFFLE_GROUP = 1000
 
 
+def working_set(
+    samples: DataFrame,
+    columns: Sequence[str],
+    cutoff: datetime,
+    label_range: LabelRange = NEXT_WEEK,
+    *,
+    scored: Column | None = None,
+) -> DataFrame:
+    """Checkpoint the samples that :func:`fit_before` learns from, and those to be ``scored``.
+
+    By default these are the samples from the cutoff on. Catalyst moves the choice in front of the
+    feature joins, so features are never attached to the negatives that training drops.
+    """
+    learned_from = label_range.ends_by(cutoff) & survives_downsampling(NEGATIVE_RATE, SEED)
+    scored = F.col("t") >= F.lit(cutoff) if scored is None else scored
+    needed = samples.where(scored | learned_from)
+    return materialize(needed.select("device_id", "t", "label", *columns))
+
+
 def fit_before(
     samples: DataFrame,
     features: Sequence[str],
@@ -59,7 +80,6 @@ def walk_forward(
 
     ``is_best`` marks the depth with the highest mean area, the shallowest on ties.
     """
-    samples = materialize(samples.select("device_id", "t", "label", *features))
 
     def in_test(cutoff: datetime) -> Column:
         return (F.col("t") >= F.lit(cutoff)) & (F.col("t") < F.lit(cutoff + test_span))
@@ -72,11 +92,14 @@ def walk_forward(
             F.count_if(in_test(cutoff) & (F.col("label") == 1)),
         )
 
+    in_any_test = reduce(operator.or_, map(in_test, cutoffs))
+    needed = working_set(samples, features, max(cutoffs), label_range, scored=in_any_test)
+
     def scored_test(trial: tuple[int, int]) -> DataFrame:
         fold, depth = trial
-        model = fit_before(samples, features, cutoffs[fold], label_range, max_depth=depth)
-        scored = score_samples(model, samples.where(in_test(cutoffs[fold])))
-        return scored.select(F.lit(fold).alias("fold"), F.lit(depth).alias("depth"), "label", "score")
+        model = fit_before(needed, features, cutoffs[fold], label_range, max_depth=depth)
+        scored = score_samples(model, needed.where(in_test(cutoffs[fold])))
+        return scored.withColumns({"fold": F.lit(fold), "depth": F.lit(depth)})
 
     folds = samples.agg(*map(census, cutoffs)).first()
     trials = list(product(range(len(cutoffs)), depths))
@@ -104,7 +127,7 @@ def permutation_importance(
     samples: DataFrame, features: Sequence[str], cutoff: datetime, label_range: LabelRange = NEXT_WEEK
 ) -> DataFrame:
     """How much the ROC area after the cutoff drops when each feature is shuffled among samples."""
-    samples = materialize(samples.select("device_id", "t", "label", *features))
+    samples = working_set(samples, features, cutoff, label_range)
     in_test = F.col("t") >= F.lit(cutoff)
     trainable, n_test = samples.agg(
         _has_both_labels(label_range.ends_by(cutoff)), F.count_if(in_test)

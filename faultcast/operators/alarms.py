@@ -20,8 +20,20 @@ def rule_scores(samples: DataFrame, rules: Mapping[str, float]) -> DataFrame:
 
 
 def top_risk(scores: DataFrame, k: int, *, key: str = "device_id", time: str = "t") -> DataFrame:
-    """The ``k`` highest scores at each time, ranked in ``risk_rank``; ties go to the lower key."""
-    ranked = top_per_group(scores, [time], [F.desc("score"), key], k, "risk_rank")
+    """The ``k`` highest scores at each time, ranked in ``risk_rank``; ties go to the lower key.
+
+    Repeated rows count once. Each task first keeps its own leaders, so the rest is never shuffled.
+    """
+    order = [F.desc("score"), key]
+    place = F.dense_rank().over(Window.partitionBy("task", time).orderBy(*order))
+    leaders = (
+        scores.withColumn("task", F.spark_partition_id())
+        .withColumn("place", place)
+        .where(F.col("place") <= k)
+        .select(time, key, "score")
+        .distinct()
+    )
+    ranked = top_per_group(leaders, [time], order, k, "risk_rank")
     return ranked.select(time, "risk_rank", key, "score")
 
 

@@ -28,8 +28,8 @@ from faultcast.operators.trailing import (
     event_count,
     trailing_aggregates,
     trailing_distinct,
+    trailing_tally,
 )
-from faultcast.sources.schemas import CELL
 
 # The measures of spread, and the address columns whose distinct values each one counts.
 SPREAD = {
@@ -108,8 +108,8 @@ def add_worst_cell(
     samples: DataFrame, errors: DataFrame, window: timedelta, *, step: timedelta = DAY
 ) -> DataFrame:
     """Add ``max_cell_errors``, the most errors that one cell had in the window."""
-    cells = trailing_aggregates(errors, {"n": event_count(window)}, step=step, keys=CELL)
-    worst = cells.groupBy("device_id", "t").agg(F.max("n").alias("max_cell_errors"))
+    cells = trailing_tally(errors, ["device_id"], SPREAD["n_cells"], window, step=step)
+    worst = cells.select("device_id", "t", F.col("most_per_value").alias("max_cell_errors"))
     return attach_features(samples, worst, counts=["max_cell_errors"])
 
 

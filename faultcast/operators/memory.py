@@ -17,7 +17,7 @@ from faultcast.functions.numbers import ceil_div, zero_if_null
 from faultcast.operators.components import connected_components
 from faultcast.operators.relational import one_row_each, top_per_group, union_all
 from faultcast.operators.samples import DAILY, Grid
-from faultcast.operators.trailing import Trailing, attach_features, event_count, trailing_aggregates
+from faultcast.operators.trailing import Trailing, attach_features, trailing_aggregates, trailing_tally
 from faultcast.sources.schemas import BANK, CELL, MEMORY_ROW, MODULE
 
 UNITS = {"device": ("device_id",), "module": MODULE, "cell": CELL}
@@ -59,25 +59,29 @@ def fault_mode_escalation(errors: DataFrame, *, block: timedelta = HOUR) -> Data
 def _mode_changes(errors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the mode changes. A row's ``weight`` counts itself and the rows dropped after it."""
     in_order = Window.partitionBy(*keys).orderBy("ts", "event_id")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def just_one(column: str) -> Column:
-        return F.min(column).over(so_far) == F.max(column).over(so_far)
+    def sole_earlier(column: str) -> Column:
+        lowest = F.min(column).over(earlier)
+        return F.when(lowest == F.max(column).over(earlier), lowest)
 
-    position = F.sum("weight").over(so_far) - F.col("weight") + 1
-    next_position = F.coalesce(F.lead("n_errors").over(in_order), F.col("total") + 1)
+    position, row, col = F.col("n_errors"), F.col("sole_row"), F.col("sole_col")
+    mode = fault_mode(position == 1, row == F.col("row_id"), col == F.col("col_id"))
+    previous = F.when(position > 1, fault_mode(position == 2, row.isNotNull(), col.isNotNull()))
+    next_position = F.coalesce(F.lead(position).over(in_order), F.col("total") + 1)
     return (
         errors.withColumns(
             {
-                "n_errors": position,
+                "n_errors": zero_if_null(F.sum("weight").over(earlier)) + 1,
                 "total": F.sum("weight").over(whole),
-                "mode": fault_mode(position == 1, just_one("row_id"), just_one("col_id")),
+                "sole_row": sole_earlier("row_id"),
+                "sole_col": sole_earlier("col_id"),
             }
         )
-        .withColumn("previous_mode", F.lag("mode").over(in_order))
+        .withColumns({"mode": mode, "previous_mode": previous})
         .where(~F.col("mode").eqNullSafe(F.col("previous_mode")))
-        .withColumn("weight", next_position - F.col("n_errors"))
+        .withColumn("weight", next_position - position)
     )
 
 
@@ -225,11 +229,10 @@ def repair_watchlist(
     grid: Grid = DAILY,
 ) -> DataFrame:
     """Per grid time and site, the modules with the most faulty cells among the errors known then."""
-    known = {"n": event_count(window, known_at="received_at")}
+    address = [column for column in CELL if column not in MODULE]
     modules = (
-        trailing_aggregates(errors, known, step=grid.step, keys=CELL)
-        .groupBy(*MODULE, "t")
-        .agg(F.sum("n").alias("n_errors"), F.count("n").alias("n_cells"))
+        trailing_tally(errors, MODULE, address, window, step=grid.step, known_at="received_at")
+        .withColumnsRenamed({"n_events": "n_errors", "n_values": "n_cells"})
         .where(F.col("n_errors") >= min_errors)
     )
     candidates = modules.join(devices, "device_id").where(grid.covers())

@@ -4,90 +4,115 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.numbers import add_all
-from faultcast.operators.relational import one_row_each, spread, top_per_group, union_all
+from faultcast.operators.relational import spread, top_per_group, union_all
 from faultcast.sources.workspace import materialize
 
 _RADIUS_GROWTH = 3
+_SALTS = 32
 
 
 def nearest_neighbours(
-    points: DataFrame, key: str, owner: str, axes: Sequence[str], k: int, tolerance: float
+    points: DataFrame,
+    key: str,
+    owner: str,
+    axes: Sequence[str],
+    k: int,
+    *,
+    tolerance: float,
+    slack: float,
+    max_broadcast_rows: int = 500_000,
 ) -> DataFrame:
     """For each point, ``k`` close points of other owners, or all of those if there are fewer.
 
-    Returns ``key``, ``neighbour_rank``, ``neighbour`` and the true Euclidean ``distance``, which
-    is at most ``tolerance`` more than that of the exact neighbour of the same rank.
+    Returns ``key``, ``neighbour_rank``, ``neighbour`` and the true Euclidean ``distance``. In every
+    row that is at most ``tolerance`` plus ``1 + slack`` times the exact distance of its rank.
 
     Points look within a radius by joining on grid cells, and those with too few finds look again
-    with a larger one. Crowded points settle at a small radius, so few of them ever search widely.
+    with a larger one. Crowded points settle at a small radius. An owner's points that lie close
+    together, compared with how far they have already looked in vain, share one search.
     """
-    points = materialize(points.select(key, owner, *axes))
-    extent = points.agg(*(F.max(axis) - F.min(axis) for axis in axes)).first()
-    diameter = math.hypot(*(length or 0.0 for length in extent))
-    targets = materialize(_thin_out(points, key, owner, axes, k, tolerance))
+    pending = materialize(points.select(key, owner, *axes))
+    targets = materialize(_thin_out(pending, key, owner, axes, k, tolerance / 2 / (1 + slack)))
+    n_targets, *extent = targets.agg(F.count("*"), *(F.max(a) - F.min(a) for a in axes)).first()
+    diameter = math.hypot(*(length or 0.0 for length in extent)) + tolerance
+    small = n_targets <= max_broadcast_rows
 
-    found, pending, radius = [], points, tolerance
+    # The first radius would hold some dozen targets if they all lay evenly along one line.
+    radius = max(tolerance, 20 * k * diameter / max(n_targets, 1))
+    searches, searched = [], 0.0
     while True:
-        nearest = _nearest_within(pending, targets, key, owner, axes, k, radius)
-        if radius > diameter:
-            return union_all([*found, nearest])
-        complete = F.count("*").over(Window.partitionBy(key)) == k
-        settled = nearest.withColumn("complete", complete).where("complete").drop("complete")
-        found.append(materialize(settled))
-        pending = materialize(pending.join(found[-1], key, "left_anti"))
-        if pending.isEmpty():
-            return union_all(found)
-        radius *= _RADIUS_GROWTH
+        offset = (tolerance / 2 + slack * searched) / 2
+        placed = pending.withColumn("origin", _cell_centre(axes, diagonal=2 * offset))
+        origins = spread(placed.select(owner, "origin").distinct(), owner, "origin")
+        pairs = _pairs_within(origins, targets, axes, radius, broadcast=small)
+        pairs = pairs.where(F.col(owner) != F.col("other")[owner])
+        finds = (
+            top_per_group(pairs, [owner, "origin"], ["distance", F.col("other")[key]], k, "rank")
+            .groupBy(owner, "origin")
+            .agg(F.collect_list("other").alias("finds"))
+        )
+        searches.append(materialize(placed.join(finds, [owner, "origin"], "left")))
+        short = F.col("finds").isNull() | (F.size("finds") < k)
+        pending = searches[-1].where(short).select(key, owner, *axes)
+        searched, radius = radius - offset, radius * _RADIUS_GROWTH
+        if searched > diameter or pending.count() == 0:
+            break
+
+    distance = _distance_to_other(F.struct(*axes), axes).alias("distance")
+    candidates = (
+        union_all(searches)
+        .withColumn("other", F.explode("finds"))
+        .select(key, F.col("other")[key].alias("neighbour"), distance)
+        .distinct()
+    )
+    ranked = top_per_group(candidates, [key], ["distance", "neighbour"], k, "neighbour_rank")
+    return ranked.select(key, "neighbour_rank", "neighbour", "distance")
+
+
+def _cell_centre(axes: Sequence[str], diagonal: float) -> Column:
+    side = diagonal / math.sqrt(len(axes))
+    return F.struct(*(((F.floor(F.col(axis) / side) + 0.5) * side).alias(axis) for axis in axes))
+
+
+def _distance_to_other(point: Column, axes: Sequence[str]) -> Column:
+    gaps = [point[axis] - F.col("other")[axis] for axis in axes]
+    return F.sqrt(add_all(gap * gap for gap in gaps))
 
 
 def _thin_out(
-    points: DataFrame, key: str, owner: str, axes: Sequence[str], k: int, tolerance: float
+    points: DataFrame, key: str, owner: str, axes: Sequence[str], k: int, width: float
 ) -> DataFrame:
-    """Keep enough of each clump, no wider than the tolerance, to offer any owner ``k`` others."""
-    side = tolerance / math.sqrt(len(axes))
-    clumped = points.withColumn("clump", F.struct(*(F.floor(F.col(axis) / side) for axis in axes)))
+    """Keep enough of each clump of points, no wider than ``width``, to offer any owner ``k``."""
+    clumped = points.withColumn("clump", _cell_centre(axes, width))
     few_per_owner = top_per_group(clumped, ["clump", owner], [key], k, "rank")
     return top_per_group(few_per_owner, ["clump"], [key], 2 * k, "rank").select(*points.columns)
 
 
-def _nearest_within(
-    points: DataFrame,
-    targets: DataFrame,
-    key: str,
-    owner: str,
-    axes: Sequence[str],
-    k: int,
-    radius: float,
+def _pairs_within(
+    origins: DataFrame, targets: DataFrame, axes: Sequence[str], radius: float, *, broadcast: bool
 ) -> DataFrame:
+    """Each ``origin`` with every target, as ``other``, whose ``distance`` is within the radius."""
     # With cells as wide as a ball's diameter, the ball touches at most two cells along each axis.
-    side = 2 * radius
-    cells = [f"cell_{axis}" for axis in axes]
-    touched = one_row_each(
+    side, origin = 2 * radius, F.col("origin")
+    corners = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(axes) - 1)))
+    looking = origins.withColumn("corner", corners).withColumns(
         {
-            cell: F.floor((F.col(axis) - radius) / side) + offset
-            for cell, axis, offset in zip(cells, axes, offsets)
+            axis: F.floor((origin[axis] - radius) / side) + F.getbit("corner", F.lit(bit))
+            for bit, axis in enumerate(axes)
         }
-        for offsets in product((0, 1), repeat=len(axes))
-    )
-    placed = targets.select(
-        F.struct(*targets.columns).alias("other"),
-        *(F.floor(F.col(axis) / side).alias(cell) for cell, axis in zip(cells, axes)),
-    )
-    other = F.col("other")
-    distance = F.sqrt(add_all(F.pow(F.col(axis) - other[axis], 2) for axis in axes))
-    candidates = (
-        spread(points, key)
-        .select("*", touched)
-        .join(placed, cells)
-        .where(F.col(owner) != other[owner])
-        .select(key, other[key].alias("neighbour"), distance.alias("distance"))
-        .where(F.col("distance") <= radius)
     )
-    ranked = top_per_group(candidates, [key], ["distance", "neighbour"], k, "neighbour_rank")
-    return ranked.select(key, "neighbour_rank", "neighbour", "distance")
+    cells = [F.floor(F.col(axis) / side).alias(axis) for axis in axes]
+    filed = targets.select(F.struct(*targets.columns).alias("other"), *cells)
+    if broadcast:
+        pairs = looking.join(F.broadcast(filed), list(axes))
+    else:
+        salted = looking.withColumn("salt", F.pmod(F.hash(*origins.columns), _SALTS))
+        copied = filed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        pairs = spread(salted, *axes, "salt").join(copied, [*axes, "salt"])
+    measured = pairs.select(*origins.columns, "other", _distance_to_other(origin, axes).alias("distance"))
+    return measured.where(F.col("distance") <= radius)

@@ -15,14 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faultcast.functions.clock import HOUR, bucket_index, shift
-from faultcast.functions.numbers import (
-    ColumnOrName,
-    as_column,
-    floor_div,
-    magnitude_band,
-    zero_if_null,
-)
-from faultcast.operators.relational import one_row_each, union_all
+from faultcast.functions.numbers import ColumnOrName, as_column, floor_div, magnitude_band
+from faultcast.operators.relational import join_groups, one_row_each, union_all
 
 
 class Fold(NamedTuple):
@@ -44,25 +38,33 @@ def running_aggregates(
     before: Folds | None = None,
     after: Folds | None = None,
     overall: Folds | None = None,
+    only: Column | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the group before each row, after it, and over all of them.
 
     ``before`` and ``after`` leave out the row itself and are null where no row is left. The
     ``order`` columns must not be null, and ``block`` must never fall as they rise. A task sorts
-    either the rows of one block or one row for each block of a group.
+    either the rows of one block or one row for each block of a group. With ``only``, just those
+    rows are returned, and blocks without any are summed up but never sorted.
     """
     before, after, overall = before or {}, after or {}, overall or {}
     folds = {**before, **after, **overall}
     inputs = {name: f"_input_{name}" for name in folds}
+    within = [*keys, "_block"]
 
     def over(window: WindowSpec, names: Folds) -> dict[str, Column]:
         return {name: folds[name].combine(inputs[name]).over(window) for name in names}
 
     blocked = rows.withColumns(
-        {"_block": block, **{inputs[name]: as_column(fold.value) for name, fold in folds.items()}}
+        {
+            "_block": block,
+            "_wanted": F.lit(True) if only is None else only,
+            **{inputs[name]: as_column(fold.value) for name, fold in folds.items()},
+        }
     )
-    totals = blocked.groupBy(*keys, "_block").agg(
-        *(fold.combine(inputs[name]).alias(inputs[name]) for name, fold in folds.items())
+    totals = blocked.groupBy(*within).agg(
+        F.lit(True).alias("_needed") if only is None else F.bool_or("_wanted").alias("_needed"),
+        *(fold.combine(inputs[name]).alias(inputs[name]) for name, fold in folds.items()),
     )
     other_blocks = {
         **over(_preceding(keys, [F.asc("_block")]), before),
@@ -70,18 +72,20 @@ def running_aggregates(
         **over(Window.partitionBy(*keys), overall),
     }
     carried = totals.select(
-        *keys, "_block", *(value.alias(inputs[name]) for name, value in other_blocks.items())
-    )
+        *within, "_needed", *(value.alias(inputs[name]) for name, value in other_blocks.items())
+    ).where("_needed")
+    if only is not None:
+        wanted_blocks = blocked.where("_wanted").select(*within).distinct()
+        blocked = join_groups(blocked, wanted_blocks, within, "left_semi")
 
     # A carried row has no order values, so it sorts first in both directions.
-    within = [*keys, "_block"]
     forward = _preceding(within, [F.asc_nulls_first(column) for column in order])
     backward = _preceding(within, [F.desc_nulls_first(column) for column in order])
     return (
         union_all([blocked.drop(*(inputs[name] for name in overall)), carried])
         .withColumns({**over(forward, {**before, **overall}), **over(backward, after)})
-        .where(F.col(order[0]).isNotNull())
-        .drop("_block", *inputs.values())
+        .where("_wanted")
+        .drop("_block", "_wanted", "_needed", *inputs.values())
     )
 
 
@@ -127,8 +131,9 @@ def asof_aggregates(
         bucket_index("_at", block),
         before={name: Fold(fold.combine, name) for name, fold in before.items()},
         after={name: Fold(fold.combine, name) for name, fold in onward.items()},
+        only=~F.col("_is_event"),
     )
-    return answered.where(~F.col("_is_event")).drop("_at", "_is_event")
+    return answered.drop("_at", "_is_event")
 
 
 def flag_event_within(
@@ -168,33 +173,62 @@ def flag_event_within(
 
 
 def describe_exactly(
-    rows: DataFrame, keys: Sequence[str], value: str, *, weight: ColumnOrName | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *,
+    weight: str | None = None,
+    resolution: int = 256,
 ) -> DataFrame:
     """Per group: ``n``, ``min``, ``mean``, ``max``, the exact ``median`` and ``lower_median``.
 
     For an even count ``median`` is the mean of the two middle values and ``lower_median`` the
-    lower one. Values must be finite and not null. A row counts ``weight`` times.
+    lower one. Values must be finite and not null, and a row counts ``weight`` times. A histogram
+    of magnitude bands shows where the middle lies, and only the distinct values there are sorted.
     """
-    count = F.count("*") if weight is None else F.sum(weight)
-    tally = rows.groupBy(*keys, F.col(value).alias("_value")).agg(count.alias("_n"))
-    ranked = running_aggregates(
-        tally,
-        keys,
-        ["_value"],
-        magnitude_band("_value"),
-        before={"_below": Fold(F.sum, "_n")},
-        overall={"_total": Fold(F.sum, "_n")},
+    number, n, total = F.col("_value"), F.col("_n"), F.col("_total")
+    tally = (
+        rows.groupBy(*keys, F.col(value).alias("_value"))
+        .agg(F.sum(weight or F.lit(1)).alias("_n"))
+        .withColumn("_band", magnitude_band(number, resolution))
     )
 
-    counted = F.when(F.col("_n") > 0, F.col("_value"))
-    reached = zero_if_null("_below") + F.col("_n")
-    lower = F.min(F.when(reached >= floor_div(F.col("_total") + 1, 2), counted))
-    upper = F.min(F.when(reached > floor_div("_total", 2), counted))
-    return ranked.groupBy(*keys).agg(
-        F.sum("_n").alias("n"),
-        F.min(counted).alias("min"),
-        F.try_divide(F.sum(counted.cast("double") * F.col("_n")), F.sum("_n")).alias("mean"),
-        F.max(counted).alias("max"),
-        (lower / 2 + upper / 2).alias("median"),
-        lower.alias("lower_median"),
+    group = Window.partitionBy(*keys)
+    counted = F.when(n > 0, number)
+    lower_rank, upper_rank = floor_div(total + 1, 2), floor_div(total, 2) + 1
+    middle_bands = (
+        tally.groupBy(*keys, "_band")
+        .agg(
+            F.sum(n).alias("_n"),
+            F.min(counted).alias("min"),
+            F.sum(number.cast("double") * n).alias("sum"),
+            F.max(counted).alias("max"),
+        )
+        .select(
+            *keys,
+            "_band",
+            (F.sum(n).over(group.orderBy("_band")) - n).alias("_below"),
+            F.sum(n).over(group).alias("_total"),
+            F.min("min").over(group).alias("min"),
+            F.try_divide(F.sum("sum").over(group), F.sum(n).over(group)).alias("mean"),
+            F.max("max").over(group).alias("max"),
+            n,
+        )
+        .where((F.col("_below") < upper_rank) & (F.col("_below") + n >= lower_rank))
+        .drop("_n")
+    )
+
+    in_band = Window.partitionBy(*keys, "_band").orderBy(number)
+    lower = F.min(F.when(F.col("_reached") >= lower_rank, counted))
+    upper = F.min(F.when(F.col("_reached") >= upper_rank, counted))
+    return (
+        join_groups(tally, middle_bands, [*keys, "_band"])
+        .withColumn("_reached", F.col("_below") + F.sum(n).over(in_band))
+        .groupBy(*keys)
+        .agg(
+            F.max(total).alias("n"),
+            *(F.max(name).alias(name) for name in ("min", "mean", "max")),
+            (lower / 2 + upper / 2).alias("median"),
+            lower.alias("lower_median"),
+        )
     )

@@ -85,35 +85,23 @@ def frequent_sequences(events: DataFrame, gap: timedelta, min_support: Fraction)
         bucket_index("ts", gap).alias("bucket"),
         F.struct("ts", "event_id").alias("position"),
     )
-    spans = (
-        placed.groupBy("device_id", "bucket", "kind")
-        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
-        .withColumns({"first_ts": F.col("first.ts"), "last_ts": F.col("last.ts")})
-    )
     episode = ["device_id", "episode"]
-    spans = materialize(number_runs(spans, ["device_id"], gap, "episode").drop("first_ts", "last_ts"))
-    n_episodes = spans.select(*episode).distinct().count()
+    spans = materialize(_episode_spans(placed, gap))
+    n_episodes = spans.where("opens").count()
     is_frequent = _reaches_share(F.col("n_episodes"), n_episodes, min_support)
 
-    frequent_kinds = (
-        spans.groupBy("kind").agg(F.count_distinct(*episode).alias("n_episodes")).where(is_frequent)
+    kinds = (
+        spans.where(~F.col("alone"))
+        .groupBy(*episode, "kind")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
+    frequent_kinds = kinds.groupBy("kind").agg(F.count("*").alias("n_episodes")).where(is_frequent)
+    buckets = F.sequence(bucket_index(F.min("first.ts"), gap), bucket_index(F.max("last.ts"), gap))
     summaries = (
-        spans.join(frequent_kinds, "kind", "left_semi")
-        .groupBy(*episode, "kind")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.collect_list("bucket").alias("buckets"),
-        )
+        kinds.join(frequent_kinds, "kind", "left_semi")
         .groupBy(*episode)
-        .agg(
-            F.collect_list(F.struct("kind", "first", "last")).alias("kinds"),
-            F.array_distinct(F.flatten(F.collect_list("buckets"))).alias("buckets"),
-            (F.min("first") < F.max("last")).alias("several"),
-        )
-        .where("several")
-        .select(*episode, "kinds", F.explode("buckets").alias("bucket"))
+        .agg(F.collect_list(F.struct("kind", "first", "last")).alias("kinds"), buckets.alias("bucket"))
+        .withColumn("bucket", F.explode("bucket"))
     )
 
     # The kinds that follow an event shrink as the episode goes on, so the longest list is enough.
@@ -126,8 +114,9 @@ def frequent_sequences(events: DataFrame, gap: timedelta, min_support: Fraction)
         .groupBy(*episode, "first_kind", F.col("kind").alias("second_kind"))
         .agg(F.max_by("after", F.size("after")).alias("after"))
     )
+    third_or_none = F.explode(F.array_append("after", F.lit(None).cast("string")))
     return (
-        pairs.withColumn("third_kind", F.explode(F.array_append("after", F.lit(None).cast("string"))))
+        pairs.withColumn("third_kind", third_or_none)
         .groupBy("first_kind", "second_kind", "third_kind")
         .agg(F.count("*").alias("n_episodes"))
         .where(is_frequent)
@@ -135,6 +124,25 @@ def frequent_sequences(events: DataFrame, gap: timedelta, min_support: Fraction)
     )
 
 
+def _episode_spans(placed: DataFrame, gap: timedelta) -> DataFrame:
+    """The ``first`` and ``last`` position per device, bucket and kind, with the ``episode``.
+
+    Marks the span that ``opens`` each episode, and those that are an episode of one event ``alone``.
+    """
+    spans = (
+        placed.groupBy("device_id", "bucket", "kind")
+        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
+        .withColumns({"first_ts": F.col("first.ts"), "last_ts": F.col("last.ts")})
+    )
+    in_time = Window.partitionBy("device_id").orderBy("first_ts", "last_ts")
+    opens = F.lag("episode", 1, -1).over(in_time) != F.col("episode")
+    closes = F.lead("episode", 1, -1).over(in_time) != F.col("episode")
+    alone = opens & closes & (F.col("first") == F.col("last"))
+    return number_runs(spans, ["device_id"], gap, "episode").select(
+        "device_id", "episode", "kind", "first", "last", opens.alias("opens"), alone.alias("alone")
+    )
+
+
 def failure_code_rules(
     events: DataFrame,
     devices: DataFrame,

@@ -20,18 +20,34 @@ from faultcast.operators.neighbours import nearest_neighbours
 from faultcast.operators.ordered import Fold, asof_aggregates
 from faultcast.operators.relational import one_row_each, union_all
 from faultcast.operators.timing import bursts
-from faultcast.sources.schemas import MEMORY_COLUMN, MEMORY_ROW, MODULE
+from faultcast.sources.schemas import CELL, MEMORY_COLUMN, MEMORY_ROW, MODULE
 from faultcast.sources.workspace import materialize
 
 _FAILURE = ("device_id", "ts", "failure_id")
+_NO_TIME = timedelta(0)
 
 
-def near_failures(events: DataFrame, failures: DataFrame, window: timedelta) -> DataFrame:
-    """The events on days that overlap the ``window`` before a failure of their device."""
+def _errors_near(failures: DataFrame, errors: DataFrame, window: timedelta) -> DataFrame:
+    """The distinct errors on days that overlap the ``window`` before a failure of their device."""
     days = F.sequence(bucket_index(shift("ts", -window), DAY), bucket_index("ts", DAY))
-    wanted = failures.select("device_id", F.explode(days).alias("_day")).distinct()
-    dated = events.withColumn("_day", bucket_index("ts", DAY))
-    return dated.join(wanted, ["device_id", "_day"], "left_semi").drop("_day")
+    wanted = failures.select("device_id", F.explode(days).alias("day")).distinct()
+    dated = errors.withColumn("day", bucket_index("ts", DAY))
+    nearby = dated.join(wanted, ["device_id", "day"], "left_semi").drop("day")
+    return materialize(nearby.distinct().drop("event_id"))
+
+
+def _edges(windows: Sequence[timedelta]) -> Column:
+    """A generator of the times ``t`` at which a failure's windows end and start."""
+    return one_row_each({"back": micros(w), "t": shift("ts", -w)} for w in (_NO_TIME, *windows))
+
+
+def _at_edge(column: str, back: timedelta = _NO_TIME) -> Column:
+    return F.max(F.when(F.col("back") == micros(back), F.col(column)))
+
+
+def _open_within(window: timedelta, begun: str, ended: str) -> Column:
+    """From running totals: what began before the failure, less what ended before its window."""
+    return zero_if_null(_at_edge(begun)) - zero_if_null(_at_edge(ended, window))
 
 
 def failure_precursors(
@@ -43,36 +59,25 @@ def failure_precursors(
     module with the most errors; ties go to the lowest.
     """
     longest = max(windows)
-    instants = materialize(
-        near_failures(errors, failures, longest)
-        .groupBy(*MODULE, "ts")
-        .agg(F.count_distinct("event_id").alias("n"))
-    )
-    edges = [{"back": micros(back), "t": shift("ts", -back)} for back in (timedelta(0), *windows)]
+    nearby = _errors_near(failures, errors.select("event_id", *MODULE, "ts"), longest)
     probes = (
         failures.select(*_FAILURE)
-        .join(instants.select(*MODULE).distinct(), "device_id", "left")
-        .select("*", one_row_each(edges))
+        .join(materialize(nearby.select(*MODULE).distinct()), "device_id", "left")
+        .select("*", _edges(windows))
     )
     totals = asof_aggregates(
         probes,
-        instants,
+        nearby,
         MODULE,
-        before={"seen": Fold(F.sum, "n"), "previous": Fold(F.max, "ts")},
+        before={"seen": Fold(F.sum, F.lit(1)), "previous": Fold(F.max, "ts")},
         onward={"next": Fold(F.min, "ts")},
     )
 
-    def at_edge(column: str, back: timedelta = timedelta(0)) -> Column:
-        return F.max(F.when(F.col("back") == micros(back), F.col(column)))
-
-    counts = {
-        error_count_name(w): zero_if_null(at_edge("seen")) - zero_if_null(at_edge("seen", w))
-        for w in windows
-    }
+    counts = {error_count_name(window): _open_within(window, "seen", "seen") for window in windows}
     modules = totals.groupBy(*_FAILURE, "dimm").agg(
         *(count.alias(name) for name, count in counts.items()),
-        at_edge("next", longest).alias("first"),
-        at_edge("previous").alias("last"),
+        _at_edge("next", longest).alias("first"),
+        _at_edge("previous").alias("last"),
     )
     in_range = F.col(error_count_name(longest))
     blame = F.when((in_range > 0) & F.col("dimm").isNotNull(), F.struct(-in_range, "dimm"))
@@ -90,36 +95,41 @@ def failure_profiles(
     """For failures with errors in the ``window`` before them, the volume and spread of those.
 
     ``n_errors`` counts them and ``n_recent`` those in the shorter window; ``n_rows`` and
-    ``n_cols`` count their distinct memory rows and columns. Each of these things is counted over
-    a stretch of time, so it is +1 at the stretch's start and -1 at its end in a running total.
+    ``n_cols`` count their distinct memory rows and columns. A row's errors form bursts with pauses
+    no longer than the window, and the row is in a window exactly if one of those overlaps it.
     """
-    nearby = materialize(near_failures(errors, failures, window).dropDuplicates(["event_id"]))
-
-    def stretch(measure: str, start: str, end: str, lasts: timedelta) -> list[dict[str, object]]:
-        return [
-            {"measure": measure, "at": F.col(start), "change": 1},
-            {"measure": measure, "at": shift(end, lasts), "change": -1},
-        ]
-
-    per_error = [*stretch("n_errors", "ts", "ts", window), *stretch("n_recent", "ts", "ts", recent)]
-    changes = [nearby.select("device_id", one_row_each(per_error))]
-    for measure, address in (("n_rows", MEMORY_ROW), ("n_cols", MEMORY_COLUMN)):
-        per_burst = one_row_each(stretch(measure, "first_ts", "last_ts", window))
-        changes.append(bursts(nearby, window, keys=address).select("device_id", per_burst))
+    nearby = _errors_near(failures, errors.select("event_id", *CELL, "ts"), window)
+    marks = [nearby.select("device_id", "ts", F.lit("error").alias("mark"))]
+    for line, address in (("row", MEMORY_ROW), ("col", MEMORY_COLUMN)):
+        ends = [{"ts": F.col(f"{end}_ts"), "mark": f"{end}_of_{line}"} for end in ("first", "last")]
+        marks.append(bursts(nearby, window, keys=address).select("device_id", one_row_each(ends)))
 
     totals = {
-        measure: Fold(F.sum, F.when(F.col("measure") == measure, F.col("change")))
-        for measure in ("n_errors", "n_recent", "n_rows", "n_cols")
+        mark: Fold(F.sum, F.when(F.col("mark") == mark, 1))
+        for mark in ("error", "first_of_row", "last_of_row", "first_of_col", "last_of_col")
     }
-    profiles = asof_aggregates(
-        failures.select(*_FAILURE), union_all(changes), ["device_id"], before=totals, at="ts", time="at"
+    probes = failures.select(*_FAILURE, _edges([recent, window]))
+    return (
+        asof_aggregates(probes, union_all(marks), ["device_id"], before=totals)
+        .groupBy(*_FAILURE)
+        .agg(
+            _open_within(window, "error", "error").alias("n_errors"),
+            _open_within(recent, "error", "error").alias("n_recent"),
+            _open_within(window, "first_of_row", "last_of_row").alias("n_rows"),
+            _open_within(window, "first_of_col", "last_of_col").alias("n_cols"),
+        )
+        .where(F.col("n_errors") > 0)
     )
-    return profiles.where(F.col("n_errors") > 0)
 
 
-def similar_failures(profiles: DataFrame, k: int, tolerance: float) -> DataFrame:
-    """The ``k`` failures of other devices whose :func:`failure_profiles` are closest in log scale."""
+def similar_failures(profiles: DataFrame, k: int, tolerance: float, slack: float) -> DataFrame:
+    """The ``k`` failures of other devices with the closest :func:`failure_profiles`, in log scale.
+
+    Each distance is within ``tolerance`` plus the share ``slack`` of the best possible one.
+    """
     axes = [column for column in profiles.columns if column not in _FAILURE]
     points = profiles.withColumns({axis: F.log1p(axis) for axis in axes})
-    neighbours = nearest_neighbours(points, "failure_id", "device_id", axes, k, tolerance)
+    neighbours = nearest_neighbours(
+        points, "failure_id", "device_id", axes, k, tolerance=tolerance, slack=slack
+    )
     return neighbours.withColumnRenamed("neighbour", "similar_failure_id")

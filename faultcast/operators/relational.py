@@ -19,7 +19,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join in which null is a key like any other, as it is in groupBy."""
+    """An inner, left or semi join in which null is a key like any other, as it is in groupBy."""
     aliases = {key: f"_right_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())

@@ -152,10 +152,8 @@ def temporal_split(
     return samples.withColumn("split", split)
 
 
-def downsample_negatives(
-    samples: DataFrame, rate: float, seed: int, *, key: str = "device_id"
-) -> DataFrame:
-    """Keep every positive with ``weight`` 1 and a share of the negatives with ``1 / rate``.
+def survives_downsampling(rate: float, seed: int, *, key: str = "device_id") -> Column:
+    """True for every positive sample and for the share ``rate`` of the negatives.
 
     The choice is a hash of the seed and the sample, so it survives reruns, retried tasks and
     changes to other samples, and any system with MD5 can repeat it.
@@ -164,7 +162,12 @@ def downsample_negatives(
         raise ValueError(f"rate must be in (0, 1], not {rate}")
     digest = F.md5(F.concat_ws("|", F.lit(seed), key, F.unix_micros("t")))
     draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    positive = F.col("label") == 1
-    chosen = (F.col("label") == 0) & (draw < math.ceil(rate * 16**8))
-    weight = F.when(positive, 1.0).otherwise(1 / rate)
-    return samples.where(positive | chosen).withColumn("weight", weight)
+    return (F.col("label") == 1) | ((F.col("label") == 0) & (draw < math.ceil(rate * 16**8)))
+
+
+def downsample_negatives(
+    samples: DataFrame, rate: float, seed: int, *, key: str = "device_id"
+) -> DataFrame:
+    """Keep every positive with ``weight`` 1 and a share of the negatives with ``1 / rate``."""
+    kept = samples.where(survives_downsampling(rate, seed, key=key))
+    return kept.withColumn("weight", F.when(F.col("label") == 1, 1.0).otherwise(1 / rate))

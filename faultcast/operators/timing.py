@@ -97,7 +97,8 @@ def interarrival_stats(
         {"gap": 0, "weight": F.col("n") - 1, "keep": F.col("n") > 1},
     ]
     gaps = linked.select(key, one_row_each(kinds_of_gap)).where("keep")
-    return describe_exactly(gaps, [key], "gap", weight="weight").select(
+    # Gaps spread over many orders of magnitude, so wide bands split them well enough.
+    return describe_exactly(gaps, [key], "gap", weight="weight", resolution=8).select(
         key,
         F.col("n").alias("n_gaps"),
         *(
@@ -117,30 +118,26 @@ def storms(
     """
     block = _WINDOWS_PER_BLOCK * width
     own_block = bucket_index(time, block)
+    blocks_reached = F.sequence(bucket_index(shift(time, -width), block), own_block)
     instants = (
         events.groupBy(key, time)
         .agg(F.count("*").alias("n"))
-        .withColumn("block", F.explode(F.sequence(bucket_index(shift(time, -width), block), own_block)))
+        .withColumn("block", F.explode(blocks_reached))
         .withColumn("clock", F.unix_micros(time))
     )
     in_time = Window.partitionBy(key, "block").orderBy("clock")
-
-    def count_through(offset: int) -> Column:
-        frame = in_time.rangeBetween(Window.unboundedPreceding, offset)
-        return zero_if_null(F.sum("n").over(frame))
-
-    rates = instants.withColumn("rate", count_through(micros(width) - 1) - count_through(-1))
-    peak = F.min(F.struct((-F.col("rate")).alias("negated_rate"), F.col(time).alias("start")))
+    to_the_end = F.sum("n").over(in_time.rangeBetween(Window.unboundedPreceding, micros(width) - 1))
+    to_here = F.sum("n").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        rates.where(F.col("block") == own_block)
-        .groupBy(key, utc_date(time).alias("day"))
-        .agg(peak.alias("peak"), F.sum("n").alias("n_errors"))
-        .select(
-            key,
-            "day",
-            (-F.col("peak.negated_rate")).alias("peak_errors"),
-            F.col("peak.start").alias("peak_start"),
-            "n_errors",
+        instants.withColumn("rate", to_the_end - to_here + F.col("n"))
+        .where(F.col("block") == own_block)
+        .groupBy(key, utc_date(time).alias("day"), "rate")
+        .agg(F.min(time).alias("start"), F.sum("n").alias("n"))
+        .groupBy(key, "day")
+        .agg(
+            F.max("rate").alias("peak_errors"),
+            F.max_by("start", "rate").alias("peak_start"),
+            F.sum("n").alias("n_errors"),
         )
         .where(F.col("peak_errors") >= min_rate)
     )

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.clock import DAY, bucket_index, bucket_start, whole_steps
 from faultcast.functions.numbers import ColumnOrName
-from faultcast.operators.relational import union_all
+from faultcast.operators.relational import one_row_each, union_all
 
 _WORD_BITS = 64
+_PAGE_STEPS = 8
 
 
 class Trailing(NamedTuple):
@@ -89,9 +90,8 @@ def trailing_distinct(
     """
     first = bucket_index(time, step) + 1
     last = first + (whole_steps(window, step) - 1)
-    words = F.sequence(first - F.pmod(first, _WORD_BITS), last, F.lit(_WORD_BITS))
     bits = _bits_between(first - F.col("_word"), last - F.col("_word"))
-    marked = events.withColumn("_word", F.explode(words)).withColumn("_bits", bits)
+    marked = events.withColumn("_word", _each_page(first, last, _WORD_BITS)).withColumn("_bits", bits)
 
     columns = list(dict.fromkeys(column for group in features.values() for column in group))
     levels = {name: _grouping_id(columns, group) for name, group in features.items()}
@@ -109,6 +109,53 @@ def trailing_distinct(
     )
 
 
+def trailing_tally(
+    events: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    window: timedelta,
+    *,
+    step: timedelta = DAY,
+    time: str = "ts",
+    known_at: str | None = None,
+) -> DataFrame:
+    """Per key and grid time ``t``: ``n_events``, distinct ``n_values``, and ``most_per_value``.
+
+    With ``known_at``, an event counts only at grid times after the instant in that column. A row
+    holds a value's counts for a page of consecutive grid times, which keeps the shuffle short.
+    """
+    last = bucket_index(time, step) + whole_steps(window, step)
+    first = bucket_index(F.greatest(time, known_at) if known_at else time, step) + 1
+    offsets = {f"_at_{offset}": F.col("_page") + offset for offset in range(_PAGE_STEPS)}
+    pages = (
+        events.withColumns({"_first": first, "_last": last})
+        .where(F.col("_first") <= F.col("_last"))
+        .withColumn("_page", _each_page(F.col("_first"), F.col("_last"), _PAGE_STEPS))
+        .groupBy(*keys, *values, "_page")
+        .agg(
+            *(
+                F.count_if(index.between(F.col("_first"), F.col("_last"))).alias(name)
+                for name, index in offsets.items()
+            )
+        )
+    )
+    tallies = one_row_each(
+        {
+            "t": bucket_start(index, step),
+            "n_events": F.sum(name),
+            "n_values": F.count_if(F.col(name) > 0),
+            "most_per_value": F.max(name),
+        }
+        for name, index in offsets.items()
+    )
+    return pages.groupBy(*keys, "_page").agg(tallies).where(F.col("n_events") > 0).drop("_page")
+
+
+def _each_page(first: Column, last: Column, size: int) -> Column:
+    """A generator of the starts of the aligned runs of ``size`` that ``[first, last]`` touches."""
+    return F.explode(F.sequence(first - F.pmod(first, size), last, F.lit(size)))
+
+
 def _bits_between(low: Column, high: Column) -> Column:
     ones = F.lit(-1).cast("bigint")
     skip_low = F.greatest(low, F.lit(0)).cast("int")

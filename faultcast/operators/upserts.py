@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faultcast.functions.clock import utc_date
 from faultcast.operators.feeds import earliest_per_event
 from faultcast.operators.relational import union_all
-from faultcast.sources.stores import REMOVED, IncrementalTable
+from faultcast.sources.stores import REMOVED, IncrementalTable, read_like
 from faultcast.sources.workspace import Location, materialize
 
 
@@ -24,10 +24,8 @@ def split_into_batches(
     """
     filed = rows.withColumn("batch", period).hint("rebalance", "batch")
     filed.write.mode("append").partitionBy("batch").parquet(scratch.path)
-    for folder in scratch.names():
-        if folder.startswith("batch="):
-            batch = rows.sparkSession.read.schema(rows.schema).parquet((scratch / folder).path)
-            yield folder.removeprefix("batch="), batch
+    for name in scratch.partitions("batch"):
+        yield name, read_like(rows, (scratch / f"batch={name}").path)
 
 
 def daily_error_counts(errors: DataFrame, *by: Column) -> DataFrame:

@@ -27,7 +27,7 @@ def rule_scores(spark: SparkSession, data_dir: str, *, rules: Mapping[str, float
 
 def top_risk(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The riskiest devices at every scoring time."""
-    return alarms.top_risk(Fleet(spark, data_dir).scores(), k)
+    return alarms.top_risk(Fleet(spark, data_dir).scores(keep_copies=True), k)
 
 
 def suppress_alarms(

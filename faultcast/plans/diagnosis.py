@@ -26,11 +26,12 @@ def failure_precursors(
     return postmortem.failure_precursors(fleet.failures(), fleet.errors(keep_copies=True), windows)
 
 
-def similar_failures(spark: SparkSession, data_dir: str, *, k: int = 3, tolerance: float = 0.05) -> DataFrame:
+def similar_failures(spark: SparkSession, data_dir: str, *, k: int = 3, tolerance: float = 0.05, slack: float = 0.2) -> DataFrame:
     """For each failure, those of other devices with the most similar week of errors before them."""
     fleet = Fleet(spark, data_dir)
     errors = fleet.addressed_errors(keep_copies=True)
-    return postmortem.similar_failures(postmortem.failure_profiles(fleet.failures(), errors, WEEK, DAY), k, tolerance)
+    profiles = postmortem.failure_profiles(fleet.failures(), errors, WEEK, DAY)
+    return postmortem.similar_failures(profiles, k, tolerance, slack)
 
 
 def incident_root_cause_ranking(spark: SparkSession, data_dir: str, *, window: timedelta = 3 * DAY) -> DataFrame:

@@ -11,7 +11,7 @@ from faultcast.operators import sketches
 from faultcast.operators.feeds import attach_inventory
 from faultcast.sources.fleet import Fleet
 from faultcast.sources.schemas import CELL
-from faultcast.sources.stores import replace_partitions
+from faultcast.sources.stores import read_like, replace_partitions
 from faultcast.sources.workspace import output_location
 
 
@@ -38,7 +38,8 @@ def approx_rolling_error_devices(
     errors = attach_inventory(fleet.errors(keep_copies=True), fleet.devices())
     daily = sketches.daily_device_sketches(errors.withColumn("day", utc_date("ts")), "site")
     table = output_location(spark, output_dir, "approx_rolling_error_devices") / "sketches"
-    return sketches.rolling_device_counts(replace_partitions(daily, table.path, "day"), "site", days)
+    replace_partitions(daily, table.path, "day")
+    return sketches.rolling_device_counts(read_like(daily, table.path), "site", days)
 
 
 def approx_value_quantiles(

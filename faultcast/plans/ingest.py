@@ -53,7 +53,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, *, output_dir: str |
     quarantine = replace_table(rejected, (output / "quarantine").path, "outcome")
     valid = records.where(F.col("outcome").isNull()).select(*EXPORT_RECORD.names)
     events = feeds.earliest_per_event(valid, ["device_id", "kind", "value", "code"])
-    stored = replace_table(events.withColumn("day", utc_date("ts")), (output / "events").path, "day")
+    stored = write_by_day(events, (output / "events").path, keep_other_days=False)
 
     def ledger(rows: DataFrame, outcome: str, n_lines: int, *keys: str) -> DataFrame:
         return rows.select(F.lit(outcome).alias("outcome"), *keys, F.lit(n_lines).alias("n"))
@@ -88,7 +88,7 @@ def consolidate_event_store(spark: SparkSession, data_dir: str, *, output_dir: s
 
     ties = ["source", "device_id", "received_at", "kind", "code", "sensor"]
     events = feeds.attach_inventory(feeds.earliest_per_event(rows.where(usable), ties), fleet.devices())
-    stored = replace_table(events.withColumn("day", utc_date("ts")), (output / "events").path, "day")
+    stored = write_by_day(events, (output / "events").path, keep_other_days=False)
     return stored.groupBy("day", "source").agg(
         F.count("*").alias("n_events"),
         F.count_distinct("device_id").alias("n_devices"),
@@ -135,7 +135,7 @@ def merge_into_day_store(spark: SparkSession, data_dir: str, *, output_dir: str
         }
     )
     table = IncrementalTable(output / "events", initial.schema, "day")
-    table.apply("initial", lambda: initial)
+    table.load(initial)
 
     controller = fleet.table("controller_events").withColumn("source", F.lit("controller"))
     with output.scratch_child("batches") as scratch:

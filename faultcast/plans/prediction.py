@@ -12,7 +12,7 @@ from faultcast.functions.clock import DAY, HOUR, WEEK, elapsed, utc
 from faultcast.models import inputs
 from faultcast.models.forests import estimate_remaining_time, score_samples
 from faultcast.models.regression import logistic_odds
-from faultcast.models.validation import fit_before, permutation_importance, walk_forward
+from faultcast.models.validation import fit_before, permutation_importance, walk_forward, working_set
 from faultcast.operators.alarm_quality import alarm_metrics
 from faultcast.operators.alarms import suppress_alarms
 from faultcast.operators.features import SPREAD, add_error_counts, add_error_spread
@@ -42,17 +42,17 @@ def failure_model_scores(
 ) -> DataFrame:
     """The failure probability of every sample from the cutoff on, from errors and telemetry.
 
-    The fitted model is saved as ``output_dir/model``, for ``PipelineModel.load``.
+    Given an ``output_dir``, the fitted model is saved there as ``model``, to score other samples.
     """
     fleet = Fleet(spark, data_dir)
     features = [*ERROR_FEATURES, *inputs.TELEMETRY_FEATURES]
     samples = _with_error_features(label_grid(sample_grid(fleet.devices()), fleet.tickets()), fleet)
     samples = inputs.add_telemetry_features(samples, fleet.events())
-    samples = materialize(samples.select("device_id", "t", "label", *features))
+    samples = working_set(samples, features, cutoff)
 
     model = fit_before(samples, features, cutoff)
-    saved = output_location(spark, output_dir, "failure_model_scores") / "model"
-    model.write().overwrite().save(saved.path)
+    if output_dir is not None:
+        model.write().overwrite().save(f"{output_dir}/model")
     scored = score_samples(model, samples.where(F.col("t") >= F.lit(cutoff)))
     return scored.select("device_id", "t", "label", "score")
 
@@ -73,7 +73,7 @@ def train_score_and_alarm(
     """
     fleet = Fleet(spark, data_dir)
     samples = _with_error_features(labelled_grid(fleet.devices(), fleet.tickets()), fleet)
-    samples = materialize(samples.select("device_id", "t", "label", "failure_ts", *ERROR_FEATURES))
+    samples = working_set(samples, ["failure_ts", *ERROR_FEATURES], cutoff)
     model = fit_before(samples, ERROR_FEATURES, cutoff)
     scored = score_samples(model, samples.where(F.col("t") >= F.lit(cutoff)))
     scored = materialize(scored.drop(*ERROR_FEATURES))

@@ -60,10 +60,10 @@ class Fleet:
         by_failure = self.tickets().groupBy("device_id", "ts")
         return by_failure.agg(F.min("failure_id").alias("failure_id"))
 
-    def scores(self) -> DataFrame:
+    def scores(self, *, keep_copies: bool = False) -> DataFrame:
         """The finite scores of the outside predictor, one per device and time."""
-        rows = self.table("risk_scores").where(is_finite("score"))
-        return rows.select("device_id", "t", "score").distinct()
+        rows = self.table("risk_scores").where(is_finite("score")).drop("received_at")
+        return rows if keep_copies else rows.distinct()
 
     def log_lines(self) -> DataFrame:
         """Raw console lines, each once."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,38 +15,46 @@ from faultcast.sources.workspace import Location
 REMOVED = "_removed"
 
 
-def replace_partitions(rows: DataFrame, path: str, partition: str) -> DataFrame:
-    """Replace the partitions that occur in ``rows``, leave the rest, and return the whole table."""
-    return _overwrite(rows, path, partition, "dynamic")
+def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    """Replace the partitions that occur in ``rows``, and leave the others as they are."""
+    # Rebalancing gives a small partition one file and splits a large one over many tasks.
+    _overwrite(rows.hint("rebalance", partition), path, partition, "dynamic")
 
 
 def replace_table(rows: DataFrame, path: str, partition: str) -> DataFrame:
-    """Replace a partitioned table as a whole and return it as stored."""
-    return _overwrite(rows, path, partition, "static")
+    """Replace a table of a few partitions as a whole, without a shuffle; return it as stored."""
+    _overwrite(rows, path, partition, "static")
+    return read_like(rows, path)
 
 
-def write_by_day(rows: DataFrame, path: str, *, time: str = "ts") -> DataFrame:
-    """Store rows by ``day``, the UTC date of ``time``, and return the whole table.
+def write_by_day(rows: DataFrame, path: str, *, time: str = "ts", keep_other_days: bool = True) -> DataFrame:
+    """Store rows by ``day``, the UTC date of ``time``, and return the whole table as stored.
 
-    A rerun replaces only the dates that it holds.
+    A rerun replaces only the dates that it holds, unless ``keep_other_days`` is off.
     """
-    return replace_partitions(rows.withColumn("day", utc_date(time)), path, "day")
+    dated = rows.withColumn("day", utc_date(time))
+    _overwrite(dated.hint("rebalance", "day"), path, "day", "dynamic" if keep_other_days else "static")
+    return read_like(dated, path)
 
 
-def _overwrite(rows: DataFrame, path: str, partition: str, mode: str) -> DataFrame:
-    # Rebalancing gives a small partition one file and splits a large one over many tasks.
-    writer = rows.hint("rebalance", partition).write.partitionBy(partition)
-    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
+def read_like(rows: DataFrame, path: str) -> DataFrame:
+    """The Parquet table at a path, with the columns and types of ``rows``."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def _overwrite(rows: DataFrame, path: str, partition: str, scope: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
+    writer.partitionBy(partition).parquet(path)
+
+
 @dataclass(frozen=True)
 class IncrementalTable:
-    """A partitioned Parquet table to which one writer applies each named batch exactly once.
+    """A Parquet table to which one writer applies each named batch exactly once.
 
-    Overwriting several partitions is not atomic, and their new rows derive from the old ones.
-    So a batch first stages its result under ``_batches``, then copies it into place, then leaves
-    a marker. After a stop at any point, applying the batch again finishes the work.
+    It is partitioned by a non-null date or number. Overwriting several partitions is not atomic,
+    and their new rows derive from the old ones. So a batch first stages its result under
+    ``_batches``, then copies it into place, then leaves a marker. After a stop at any point,
+    applying the batch again finishes the work.
     """
 
     location: Location
@@ -55,14 +63,18 @@ class IncrementalTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first batch."""
-        self.location.make_folder()
-        reader = self.location.spark.read.schema(self.schema)
-        return reader.parquet(self.location.path).select(*self.schema.names)
+        return self._read_folders([self.location] if self.location.exists() else [])
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that occur in ``rows``. No other file is opened."""
-        touched = [row[0] for row in rows.select(self.partition).distinct().collect()]
-        return self.read().where(F.col(self.partition).isin(touched))
+        """The stored rows of the partitions that occur in ``rows``. No other one is even listed."""
+        touched = [self._folder(row[0]) for row in rows.select(self.partition).distinct().collect()]
+        return self._read_folders([folder for folder in touched if folder.exists()])
+
+    def load(self, rows: DataFrame) -> None:
+        """Fill the table before its first batch, unless that is done."""
+        marker = self.location / "_batches" / "loaded"
+        if not marker.exists():
+            self._publish(rows, marker)
 
     def apply(self, batch: str, revise: Callable[[], DataFrame]) -> None:
         """Replace partitions with the rows that ``revise`` returns, unless the batch is done.
@@ -71,20 +83,20 @@ class IncrementalTable:
         optional ``_removed`` column is true name their partition but are not stored, which is
         how a batch empties one.
         """
-        journal = self.location / "_batches" / batch
+        spark, journal = self.location.spark, self.location / "_batches" / batch
         if (journal / "done").exists():
             return
         for attempt in journal.names():
             if (journal / attempt / "_SUCCESS").exists():
-                self._publish(journal / attempt, journal / "done")
+                self._publish(spark.read.parquet((journal / attempt).path), journal / "done")
                 return
         with journal.scratch_child("staged") as staged:
-            revise().write.mode("append").parquet(staged.path)
+            rows = revise()
+            rows.write.mode("append").parquet(staged.path)
             (staged / "_SUCCESS").touch()
-            self._publish(staged, journal / "done")
+            self._publish(spark.read.schema(rows.schema).parquet(staged.path), journal / "done")
 
-    def _publish(self, staged: Location, marker: Location) -> None:
-        rows = self.location.spark.read.parquet(staged.path)
+    def _publish(self, rows: DataFrame, marker: Location) -> None:
         if REMOVED in rows.columns:
             self._empty_vacated_partitions(rows)
             rows = rows.where(~F.col(REMOVED))
@@ -96,5 +108,13 @@ class IncrementalTable:
         by_partition = rows.groupBy(self.partition).agg(F.bool_and(REMOVED).alias("vacated"))
         nothing = rows.drop(REMOVED, self.partition).limit(0)
         for value, _ in by_partition.where("vacated").collect():
-            folder = self.location / f"{self.partition}={value}"
-            nothing.write.mode("overwrite").parquet(folder.path)
+            nothing.write.mode("overwrite").parquet(self._folder(value).path)
+
+    def _folder(self, value: object) -> Location:
+        return self.location / f"{self.partition}={value}"
+
+    def _read_folders(self, folders: Sequence[Location]) -> DataFrame:
+        reader = self.location.spark.read.schema(self.schema)
+        if folders:
+            reader = reader.option("basePath", self.location.path)
+        return reader.parquet(*(folder.path for folder in folders)).select(*self.schema.names)

@@ -33,6 +33,11 @@ class Location:
         file_system, path = self._hadoop()
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def partitions(self, column: str) -> list[str]:
+        """The values in the names of this folder's ``column=value`` children."""
+        prefix = f"{column}="
+        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
+
     def make_folder(self) -> None:
         """Create this folder and its parents where they are missing."""
         file_system, path = self._hadoop()

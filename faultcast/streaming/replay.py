@@ -22,7 +22,9 @@ STREAM_SETTINGS = {
 }
 DELIVERIES = 3
 
-_ROWS_PER_STATE_PARTITION = 50_000
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+_MIN_ROWS_PER_PARTITION = 50_000
+_MAX_BATCH_ROWS_PER_PARTITION = 500_000
 
 
 def replay(
@@ -34,35 +36,42 @@ def replay(
     """Stream stored feeds to their end through the sinks of ``build``; return what each wrote.
 
     ``build`` takes one stream per feed, by name. The feeds are cut into equal spans of
-    ``received_at``, which land in an inbox one by one, the last with an end marker. For each, the
-    queries resume from their checkpoints, catch up and stop, as a scheduled job would. Calling
-    this again with the same folder finishes an interrupted replay and leaves a complete one as is.
+    ``received_at``: ``deliveries`` of them, or more if that keeps the state of a batch in bounds.
+    These land in an inbox one by one, the last with an end marker. For each, the queries resume
+    from their checkpoints, catch up and stop, as a scheduled job would. Calling this again with
+    the same folder finishes an interrupted replay, and leaves a complete one as it is.
     """
-    arrivals = union_all(feed.select(F.unix_micros("received_at").alias("at")) for feed in feeds.values())
-    n_rows, first, last = (value or 0 for value in arrivals.agg(F.count("*"), F.min("at"), F.max("at")).first())
-    delivery = floor_div(F.unix_micros("received_at") - first, (last - first) // deliveries + 1)
+    arrival = F.unix_micros("received_at")
+    census = union_all(feeds.values()).agg(F.count("*"), F.min(arrival), F.max(arrival))
+    n_rows, first, last = census.fillna(0).first()
+    partitions = _state_partitions(folder.spark, n_rows)
+    deliveries = max(deliveries, math.ceil(n_rows / partitions / _MAX_BATCH_ROWS_PER_PARTITION))
+    delivery = floor_div(arrival - first, (last - first) // deliveries + 1)
 
-    session = _stream_session(folder.spark, n_rows)
+    session = stream_session(folder.spark, partitions)
+    waiting, inbox = folder / "waiting", folder / "inbox"
     streams = {}
     for name, feed in feeds.items():
-        waiting, inbox = folder / "waiting" / name, folder / "inbox" / name
-        if not inbox.exists():
+        if not (inbox / name).exists():
             closing = end_marker(feed).withColumn("delivery", F.lit(deliveries - 1))
             filed = union_all([feed.withColumn("delivery", delivery), closing])
-            filed.write.mode("overwrite").partitionBy("delivery").parquet(waiting.path)
-            inbox.make_folder()
+            filed.write.mode("overwrite").partitionBy("delivery").parquet((waiting / name).path)
+            (inbox / name).make_folder()
         reader = session.readStream.schema(feed.schema).option("recursiveFileLookup", "true")
-        streams[name] = reader.parquet(inbox.path)
+        streams[name] = reader.parquet((inbox / name).path)
 
     sinks = build(**streams)
-    for number in range(deliveries):
+    due = sorted({int(n) for name in feeds for n in (waiting / name).partitions("delivery")})
+    for number in due:
         for name in feeds:
-            waiting = folder / "waiting" / name / f"delivery={number}"
-            if waiting.exists():
-                waiting.move_to(folder / "inbox" / name / str(number))
-        # The next delivery emits what this one made final; only the last needs a batch for that.
-        session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", number == deliveries - 1)
-        catch_up(sinks)
+            if (files := waiting / name / f"delivery={number}").exists():
+                files.move_to(inbox / name / str(number))
+        if number != due[-1]:
+            # The next delivery emits what this one made final, which saves a batch without data.
+            session.conf.set(_BATCHES_WITHOUT_DATA, False)
+            catch_up(sinks)
+    session.conf.set(_BATCHES_WITHOUT_DATA, True)
+    catch_up(sinks)
     return [sink.read() for sink in sinks]
 
 
@@ -79,13 +88,21 @@ def catch_up(sinks: Sequence[Sink]) -> None:
             query.stop()
 
 
-def _stream_session(spark: SparkSession, n_rows: int) -> SparkSession:
-    """A copy of the session with the streaming settings, which leaves the caller's untouched."""
+def stream_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of a session with the streaming settings and a number of state partitions."""
     session = spark.newSession()
     inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
-    # Adaptive execution cannot merge state partitions, and each one costs files in every batch.
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(configured, max(1, math.ceil(n_rows / _ROWS_PER_STATE_PARTITION)))
-    for key, value in {**inherited, **STREAM_SETTINGS, "spark.sql.shuffle.partitions": partitions}.items():
+    settings = inherited | STREAM_SETTINGS | {"spark.sql.shuffle.partitions": partitions}
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
+
+
+def _state_partitions(spark: SparkSession, n_rows: int) -> int:
+    """The configured shuffle partitions, or fewer for a small feed.
+
+    Adaptive execution cannot merge state partitions, and each one writes files in every batch.
+    """
+    to_use_the_cores = min(spark.sparkContext.defaultParallelism, n_rows / _MIN_ROWS_PER_PARTITION)
+    useful = math.ceil(max(1, to_use_the_cores, n_rows / _MAX_BATCH_ROWS_PER_PARTITION))
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))

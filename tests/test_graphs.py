@@ -48,7 +48,7 @@ def test_a_long_staircase_is_one_region_even_if_no_task_may_hold_it(spark, edges
     )
 
 
-def assert_near_enough(found, ids, owners, positions, k, tolerance):
+def assert_near_enough(found, ids, owners, positions, k, tolerance, slack):
     found = {key: rows.sort_values("neighbour_rank") for key, rows in found.groupby(found.columns[0])}
     place = {key: index for index, key in enumerate(ids)}
     for key, owner, position in zip(ids, owners, positions):
@@ -59,12 +59,14 @@ def assert_near_enough(found, ids, owners, positions, k, tolerance):
         assert rows.neighbour_rank.tolist() == list(range(1, len(exact) + 1))
         assert len(set(others)) == len(others) and owner not in owners[others]
         np.testing.assert_allclose(rows.distance, distances[others], atol=1e-12)
-        assert rows.distance.is_monotonic_increasing and (rows.distance <= exact + tolerance).all()
+        assert rows.distance.is_monotonic_increasing
+        assert (rows.distance <= tolerance + (1 + slack) * exact).all()
     assert not found
 
 
+@pytest.mark.parametrize("slack", [0.0, 0.2])
 @pytest.mark.parametrize("fleet", ["sf0.1", "awkward"])
-def test_similar_failures(spark, fleet_dir, fleet):
+def test_similar_failures(spark, fleet_dir, fleet, slack):
     profiles = query(
         fleet_dir(fleet),
         """SELECT f.device_id, failure_id, count(*), count(*) FILTER (e.ts >= f.ts - INTERVAL 1 DAY),
@@ -77,17 +79,19 @@ def test_similar_failures(spark, fleet_dir, fleet):
     counted = failure_profiles(tables.failures(), tables.addressed_errors(keep_copies=True), WEEK, DAY)
     assert_rows(counted.drop("ts"), profiles.itertuples(index=False))
 
-    found = to_pandas(JOBS["similar_failures"](spark, fleet_dir(fleet)))
+    found = to_pandas(JOBS["similar_failures"](spark, fleet_dir(fleet), slack=slack))
     positions = np.log1p(profiles.iloc[:, 2:].to_numpy())
-    assert_near_enough(found, profiles.failure_id, profiles.device_id.to_numpy(), positions, 3, 0.05)
+    assert_near_enough(found, profiles.failure_id, profiles.device_id.to_numpy(), positions, 3, 0.05, slack)
 
 
-def test_an_owner_of_nearly_all_points_gets_the_few_others_however_far(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_an_owner_of_nearly_all_points_gets_the_few_others(spark, max_broadcast_rows):
     positions = np.concatenate([np.zeros((200, 2)), [[0.0, 0.01], [9.0, 9.0]]])
     owners = np.array([1] * 200 + [2, 3])
     points = spark.createDataFrame(
         [(key, owner, *xy) for key, (owner, xy) in enumerate(zip(owners.tolist(), positions.tolist()))],
         ["key", "owner", "x", "y"],
     )
-    found = to_pandas(nearest_neighbours(points, "key", "owner", ["x", "y"], 3, 0.5))
-    assert_near_enough(found, range(202), owners, positions, 3, 0.5)
+    limits = {"tolerance": 0.5, "slack": 0.0, "max_broadcast_rows": max_broadcast_rows}
+    found = to_pandas(nearest_neighbours(points, "key", "owner", ["x", "y"], 3, **limits))
+    assert_near_enough(found, range(202), owners, positions, 3, 0.5, 0.0)
