@@ -17,7 +17,7 @@ from faultcast.plans.catalog import JOBS
 from faultcast.session import build_session
 
 _VALUE_FORMS = (
-    "Durations look like 3d, 6h, 30m or 60s, times like 2024-02-08 (UTC unless they say otherwise), "
+    "Durations look like 3d, 6h, 30m or 60s, times like 2024-02-08 (UTC by default), "
     "lists like 1d,3d and settings with parts like step=6h,warmup=1d."
 )
 
@@ -76,7 +76,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
-        _add_options(commands.add_parser(name, help=summary, description=about, epilog=_VALUE_FORMS), job)
+        _add_options(
+            commands.add_parser(name, help=summary, description=about, epilog=_VALUE_FORMS), job
+        )
 
     options = vars(parser.parse_args(argv))
     job, master, result_path = (options.pop(name) for name in ("job", "master", "result"))

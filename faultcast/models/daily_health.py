@@ -35,10 +35,14 @@ def error_level_segments(devices: DataFrame, errors: DataFrame, min_gain: int) -
     lowers its sum of squares most, as long as it lowers it by more than ``min_gain``.
     """
     busy_day = F.struct("day", "n", F.length(F.bin("n")).cast("bigint").alias("level"))
-    busy_days = _per_day(errors, "n").groupBy("device_id").agg(F.collect_list(busy_day).alias("busy"))
+    busy_days = _per_day(errors, "n").groupBy("device_id").agg(
+        F.collect_list(busy_day).alias("busy")
+    )
 
     @F.pandas_udf("array<bigint>")
-    def boundaries(start: pd.Series, stop: pd.Series, days: pd.Series, levels: pd.Series) -> pd.Series:
+    def boundaries(
+        start: pd.Series, stop: pd.Series, days: pd.Series, levels: pd.Series
+    ) -> pd.Series:
         def split(start, stop, days, levels):
             if days is None:
                 return [start, stop]
@@ -82,7 +86,9 @@ def error_level_segments(devices: DataFrame, errors: DataFrame, min_gain: int) -
     )
 
 
-def _moves(series: DataFrame, errors: DataFrame, failures: DataFrame, high_errors: int) -> DataFrame:
+def _moves(
+    series: DataFrame, errors: DataFrame, failures: DataFrame, high_errors: int
+) -> DataFrame:
     """Rows whose ``count`` sums to the pairs of consecutive days in ``state`` and then ``next``.
 
     Most pairs are two quiet days. They are never listed, but found as what the others leave over.
@@ -101,8 +107,13 @@ def _moves(series: DataFrame, errors: DataFrame, failures: DataFrame, high_error
     )
     quiet = {"state": "quiet", "next": "quiet"}
     every_pair = [quiet | {"count": F.col("stop") - F.col("start") - 1}]
-    correction = [{"state": F.col("state"), "next": F.col("next"), "count": 1}, quiet | {"count": -1}]
-    return union_all([series.select(one_row_each(every_pair)), eventful.select(one_row_each(correction))])
+    correction = [
+        {"state": F.col("state"), "next": F.col("next"), "count": 1},
+        quiet | {"count": -1},
+    ]
+    return union_all(
+        [series.select(one_row_each(every_pair)), eventful.select(one_row_each(correction))]
+    )
 
 
 def health_outlook(

@@ -29,7 +29,7 @@ TELEMETRY_FEATURES = (*(f"n_{kind}" for kind in _KINDS), "temp_mean", "temp_max"
 
 
 def add_volume_features(samples: DataFrame, errors: DataFrame) -> DataFrame:
-    """How many errors a device had in the last two weeks, how recently, and how they are growing."""
+    """How many errors a device had in the last two weeks, how recently, and their growth."""
     counts = {error_count_name(window): event_count(window) for window in _WINDOWS}
     extremes = {
         "first": Trailing(F.min, "ts", max(_WINDOWS)),
@@ -41,7 +41,9 @@ def add_volume_features(samples: DataFrame, errors: DataFrame) -> DataFrame:
         "growth_3d": F.col("errors_3d") / (F.col("errors_14d") + 1),
         **{f"hours_since_{end}_error": elapsed(end, "t", HOUR) for end in extremes},
     }
-    return attach_features(samples, history, counts=list(counts)).withColumns(derived).drop(*extremes)
+    return attach_features(
+        samples, history, counts=list(counts)
+    ).withColumns(derived).drop(*extremes)
 
 
 def add_spread_features(samples: DataFrame, addressed_errors: DataFrame) -> DataFrame:

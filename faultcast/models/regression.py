@@ -64,10 +64,14 @@ def logistic_odds(samples: DataFrame, features: Sequence[str], penalty: float) -
     Minimises the mean log loss plus ``penalty`` times the sum of squared feature coefficients.
     """
     profiles = materialize(
-        samples.groupBy(*features).agg(F.count("label").alias("n"), F.sum("label").alias("positive"))
+        samples.groupBy(*features).agg(
+            F.count("label").alias("n"), F.sum("label").alias("positive")
+        )
     )
     n, positive = F.col("n"), F.col("positive")
-    n_samples, n_positive = profiles.agg(zero_if_null(F.sum(n)), zero_if_null(F.sum(positive))).first()
+    n_samples, n_positive = profiles.agg(
+        zero_if_null(F.sum(n)), zero_if_null(F.sum(positive))
+    ).first()
 
     logit = F.col("logit")
     chance = 1 / (1 + F.exp(-logit))
@@ -89,7 +93,10 @@ def logistic_odds(samples: DataFrame, features: Sequence[str], penalty: float) -
         ridge = np.array([0.0, *[2 * penalty * n_samples] * len(features)])
         odds = np.exp(_maximise(likelihood, start, ridge)).tolist()
     return samples.sparkSession.createDataFrame(
-        [(term, ratio, n_samples, n_positive) for term, ratio in zip(["intercept", *features], odds)],
+        [
+            (term, ratio, n_samples, n_positive)
+            for term, ratio in zip(["intercept", *features], odds)
+        ],
         "term string, odds_ratio double, n_samples bigint, n_positive bigint",
     )
 
@@ -101,7 +108,9 @@ def cox_hazard_ratios(lives: DataFrame, features: Sequence[str], penalty: float)
     sum of squared coefficients. A pass returns one small matrix per day of the study.
     """
     profiles = materialize(
-        lives.groupBy("day", *features).agg(F.count("*").alias("n"), F.count_if("failed").alias("d"))
+        lives.groupBy("day", *features).agg(
+            F.count("*").alias("n"), F.count_if("failed").alias("d")
+        )
     )
     n_devices, n_failed, failed_sums = profiles.agg(
         zero_if_null(F.sum("n")), zero_if_null(F.sum("d")), _moments(F.col("d"), features)[0]

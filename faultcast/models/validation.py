@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 from faultcast.models.forests import SEED, fit_failure_model, score_samples
 from faultcast.operators.evaluation import ranking_quality
 from faultcast.operators.relational import one_row_each, spread, union_all
-from faultcast.operators.samples import NEXT_WEEK, LabelRange, downsample_negatives, survives_downsampling
+from faultcast.operators.samples import (
+    NEXT_WEEK,
+    LabelRange,
+    downsample_negatives,
+    survives_downsampling,
+)
 from faultcast.sources.workspace import materialize
 
 NEGATIVE_RATE = 0.1
@@ -124,7 +129,9 @@ def walk_forward(
 
 
 def permutation_importance(
-    samples: DataFrame, features: Sequence[str], cutoff: datetime, label_range: LabelRange = NEXT_WEEK
+    samples: DataFrame, features: Sequence[
+        str
+    ], cutoff: datetime, label_range: LabelRange = NEXT_WEEK
 ) -> DataFrame:
     """How much the ROC area after the cutoff drops when each feature is shuffled among samples."""
     samples = working_set(samples, features, cutoff, label_range)
@@ -160,7 +167,9 @@ def _shuffled_variants(samples: DataFrame, features: Sequence[str], n_samples: i
     variants = [
         {
             "shuffled": shuffled,
-            **{name: F.col("donor")[name] if name == shuffled else F.col(name) for name in features},
+            **{
+                name: F.col("donor")[name] if name == shuffled else F.col(name) for name in features
+            },
         }
         for shuffled in (None, *features)
     ]

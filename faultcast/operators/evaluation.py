@@ -47,7 +47,9 @@ def sample_metrics(
         }
 
     labelled = samples.where(F.col("label").isNotNull())
-    return labelled.groupBy(*by).agg(one_row_each(map(confusion, thresholds))).withColumns(_ratios())
+    return labelled.groupBy(*by).agg(
+        one_row_each(map(confusion, thresholds))
+    ).withColumns(_ratios())
 
 
 def score_tally(samples: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:
@@ -190,7 +192,9 @@ def f1_confidence_interval(
         for batch in batches:
             for threshold, group in batch.groupby("threshold"):
                 sums = np.zeros((resamples, 2), dtype=np.int64)
-                for *terms, n_devices in group[["numerator", "denominator", "n_devices"]].to_numpy():
+                for *terms, n_devices in group[
+                    ["numerator", "denominator", "n_devices"]
+                ].to_numpy():
                     draws = np.random.default_rng([seed, *terms]).poisson(n_devices, resamples)
                     sums += np.outer(draws, terms)
                 frame = pd.DataFrame(sums, columns=["numerator", "denominator"])

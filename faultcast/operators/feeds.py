@@ -80,9 +80,13 @@ def clock_offsets(events: DataFrame, other_feed: DataFrame, tolerance: timedelta
     A device is ``skewed`` if its median offset is beyond the tolerance in either direction.
     """
     other_times = (
-        other_feed.where(F.col("ts").isNotNull()).groupBy("event_id").agg(F.min("ts").alias("other"))
+        other_feed.where(F.col("ts").isNotNull()).groupBy("event_id").agg(
+            F.min("ts").alias("other")
+        )
+    )
+    offsets = events.join(other_times, "event_id").withColumn(
+        "offset", elapsed_micros("ts", "other")
     )
-    offsets = events.join(other_times, "event_id").withColumn("offset", elapsed_micros("ts", "other"))
     return describe_exactly(offsets, ["device_id"], "offset").select(
         "device_id",
         F.col("n").alias("n_pairs"),

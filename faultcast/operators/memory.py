@@ -17,7 +17,12 @@ from faultcast.functions.numbers import ceil_div, zero_if_null
 from faultcast.operators.components import connected_components
 from faultcast.operators.relational import one_row_each, top_per_group, union_all
 from faultcast.operators.samples import DAILY, Grid
-from faultcast.operators.trailing import Trailing, attach_features, trailing_aggregates, trailing_tally
+from faultcast.operators.trailing import (
+    Trailing,
+    attach_features,
+    trailing_aggregates,
+    trailing_tally,
+)
 from faultcast.sources.schemas import BANK, CELL, MEMORY_ROW, MODULE
 
 UNITS = {"device": ("device_id",), "module": MODULE, "cell": CELL}
@@ -194,7 +199,9 @@ def row_retirement_yield(errors: DataFrame, policies: Sequence[int]) -> DataFram
     at_retirement = (
         earliest.withColumn("seen", seen)
         .groupBy(*MEMORY_ROW)
-        .agg(*(F.min(F.when(F.col("seen") >= n, F.col("seen"))).alias(f"seen_{n}") for n in policies))
+        .agg(
+            *(F.min(F.when(F.col("seen") >= n, F.col("seen"))).alias(f"seen_{n}") for n in policies)
+        )
     )
     devices = (
         totals.join(at_retirement, list(MEMORY_ROW))
@@ -228,7 +235,7 @@ def repair_watchlist(
     length: int,
     grid: Grid = DAILY,
 ) -> DataFrame:
-    """Per grid time and site, the modules with the most faulty cells among the errors known then."""
+    """Per grid time and site, the modules with the most faulty cells as far as known then."""
     address = [column for column in CELL if column not in MODULE]
     modules = (
         trailing_tally(errors, MODULE, address, window, step=grid.step, known_at="received_at")

@@ -114,5 +114,7 @@ def _pairs_within(
         salted = looking.withColumn("salt", F.pmod(F.hash(*origins.columns), _SALTS))
         copied = filed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         pairs = spread(salted, *axes, "salt").join(copied, [*axes, "salt"])
-    measured = pairs.select(*origins.columns, "other", _distance_to_other(origin, axes).alias("distance"))
+    measured = pairs.select(
+        *origins.columns, "other", _distance_to_other(origin, axes).alias("distance")
+    )
     return measured.where(F.col("distance") <= radius)

@@ -85,7 +85,7 @@ def running_aggregates(
         union_all([blocked.drop(*(inputs[name] for name in overall)), carried])
         .withColumns({**over(forward, {**before, **overall}), **over(backward, after)})
         .where("_wanted")
-        .drop("_block", "_wanted", "_needed", *inputs.values())
+        .select(*(column for column in rows.columns if column not in folds), *folds)
     )
 
 

@@ -45,7 +45,9 @@ def site_incidents(
     reporting = F.col("reporting")
     is_hit = (reporting >= min_devices) & _reaches_share(reporting, F.col("installed"), min_share)
     # Within a run of consecutive buckets, the bucket number minus its rank stays the same.
-    run = F.col("bucket") - F.row_number().over(Window.partitionBy("site", "kind").orderBy("bucket"))
+    run = F.col("bucket") - F.row_number().over(
+        Window.partitionBy("site", "kind").orderBy("bucket")
+    )
     hits = materialize(
         reports.groupBy("site", "kind", "bucket")
         .agg(F.count("*").alias("reporting"))
@@ -100,7 +102,10 @@ def frequent_sequences(events: DataFrame, gap: timedelta, min_support: Fraction)
     summaries = (
         kinds.join(frequent_kinds, "kind", "left_semi")
         .groupBy(*episode)
-        .agg(F.collect_list(F.struct("kind", "first", "last")).alias("kinds"), buckets.alias("bucket"))
+        .agg(
+            F.collect_list(F.struct("kind", "first", "last")).alias("kinds"),
+            buckets.alias("bucket"),
+        )
         .withColumn("bucket", F.explode("bucket"))
     )
 
@@ -127,7 +132,7 @@ def frequent_sequences(events: DataFrame, gap: timedelta, min_support: Fraction)
 def _episode_spans(placed: DataFrame, gap: timedelta) -> DataFrame:
     """The ``first`` and ``last`` position per device, bucket and kind, with the ``episode``.
 
-    Marks the span that ``opens`` each episode, and those that are an episode of one event ``alone``.
+    Marks the span that ``opens`` each episode, and events that are ``alone`` in theirs.
     """
     spans = (
         placed.groupBy("device_id", "bucket", "kind")
@@ -160,10 +165,14 @@ def failure_code_rules(
     day_end = bucket_start(bucket_index("ts", DAY) + 1, DAY).alias("t")
     codes = events.where(F.col("code").isNotNull()).select("device_id", day_end, "code").distinct()
     items = materialize(
-        label_scores(codes, devices, failures, label_range).select("device_id", "t", "label", "code")
+        label_scores(codes, devices, failures, label_range).select(
+            "device_id", "t", "label", "code"
+        )
     )
     basket = ["device_id", "t", "label"]
-    n_baskets, base_rate = items.select(*basket).distinct().agg(F.count("*"), F.avg("label")).first()
+    n_baskets, base_rate = items.select(*basket).distinct().agg(
+        F.count("*"), F.avg("label")
+    ).first()
 
     def frequent_among(candidates: DataFrame, column: str) -> DataFrame:
         counts = candidates.groupBy(column).agg(

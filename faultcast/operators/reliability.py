@@ -33,7 +33,10 @@ def observed_devices(devices: DataFrame) -> DataFrame:
 def while_observed(events: DataFrame, devices: DataFrame) -> DataFrame:
     """The events within their device's ``[observed_from, observed_to)``, with its columns."""
     inside = (F.col("ts") >= F.col("observed_from")) & (F.col("ts") < F.col("observed_to"))
-    return events.join(devices, "device_id").where(inside)
+    joined = events.join(devices, "device_id").where(inside)
+    # Spark splits a noisy device's join partition only if no later step relies on the join's
+    # partitioning. Deriving the key anew gives a grouping by device its own, much smaller shuffle.
+    return joined.withColumn("device_id", F.col("device_id") + 0)
 
 
 def lifetimes(devices: DataFrame, failures: DataFrame, *, from_start: bool = True) -> DataFrame:
@@ -105,7 +108,9 @@ def log_rank(lives: DataFrame, by: str) -> DataFrame:
         _risk_table(lives, by)
         .withColumn("since", previous + 1)
         .withColumn("today", F.explode(F.sequence("since", "day")))
-        .withColumn("failing", F.when(F.col("today") == F.col("day"), F.col("n_failed")).otherwise(0))
+        .withColumn(
+            "failing", F.when(F.col("today") == F.col("day"), F.col("n_failed")).otherwise(0)
+        )
     )
     fleet = Window.partitionBy("today")
     d, n = F.col("fleet_failing"), F.col("fleet_at_risk")

@@ -27,7 +27,10 @@ def approx_distinct(
     """Per group, the exact ``n_rows`` and the estimated distinct values of each list of columns."""
     return rows.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
-        *(F.hll_sketch_estimate(_distinct_sketch(of)).alias(name) for name, of in estimates.items()),
+        *(
+            F.hll_sketch_estimate(_distinct_sketch(of)).alias(name)
+            for name, of in estimates.items()
+        ),
     )
 
 

@@ -90,7 +90,11 @@ def _mask_variable_words(wordings: DataFrame, min_variants: int) -> DataFrame:
     variables = (
         words.join(slots, "context", "left")
         .groupBy("token")
-        .agg((F.sum(F.when(F.col("count").isNotNull(), F.col("n_lines"))) / F.sum("n_lines")).alias("share"))
+        .agg(
+            (
+                F.sum(F.when(F.col("count").isNotNull(), F.col("n_lines"))) / F.sum("n_lines")
+            ).alias("share")
+        )
         .where(F.col("share") > 0.5)
     )
     masked = F.when(F.col("share").isNull(), F.col("token")).otherwise(_WORD)
@@ -106,7 +110,9 @@ def _constant_values(skeletons: DataFrame, shapes: DataFrame) -> DataFrame:
     """Per ``shape_id``, a map from position to the values on which all its lines agree."""
     extremes = [F.min("low").alias("low"), F.max("high").alias("high")]
     return (
-        skeletons.select(F.xxhash64("skeleton").alias("wording"), F.posexplode("values").alias("place", "low"))
+        skeletons.select(
+            F.xxhash64("skeleton").alias("wording"), F.posexplode("values").alias("place", "low")
+        )
         .withColumn("high", F.col("low"))
         .groupBy("wording", "place")
         .agg(*extremes)

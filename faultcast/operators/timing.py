@@ -18,7 +18,6 @@ from faultcast.functions.clock import (
     shift,
     utc_date,
 )
-from faultcast.functions.numbers import zero_if_null
 from faultcast.operators.ordered import Fold, describe_exactly, running_aggregates
 from faultcast.operators.relational import one_row_each
 

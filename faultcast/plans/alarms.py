@@ -18,11 +18,15 @@ from faultcast.sources.fleet import Fleet
 BASELINE_RULES = {"errors_1d": 1, "errors_3d": 3, "errors_7d": 10, "temp_max": 70}
 
 
-def rule_scores(spark: SparkSession, data_dir: str, *, rules: Mapping[str, float] = BASELINE_RULES) -> DataFrame:
+def rule_scores(
+    spark: SparkSession, data_dir: str, *, rules: Mapping[str, float] = BASELINE_RULES
+) -> DataFrame:
     """Every sample scored by the share of simple rules it meets, as a baseline for models."""
     counted = trailing_features(spark, data_dir, windows=[DAY, 3 * DAY, WEEK])
     events = Fleet(spark, data_dir).events(keep_copies=True)
-    return alarms.rule_scores(add_telemetry_summary(counted, events, 3 * DAY).drop("temp_mean"), rules)
+    return alarms.rule_scores(
+        add_telemetry_summary(counted, events, 3 * DAY).drop("temp_mean"), rules
+    )
 
 
 def top_risk(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
@@ -31,7 +35,11 @@ def top_risk(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
 
 
 def suppress_alarms(
-    spark: SparkSession, data_dir: str, *, threshold: float = ALARM_THRESHOLD, cooldown: timedelta = ALARM_COOLDOWN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = ALARM_THRESHOLD,
+    cooldown: timedelta = ALARM_COOLDOWN,
 ) -> DataFrame:
     """High scores as alarms, without those inside a device's cooldown."""
     scores = Fleet(spark, data_dir).scores()

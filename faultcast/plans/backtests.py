@@ -50,10 +50,14 @@ def event_table_backtest(
     devices = customers_as_devices(fleet.table("customer"), events, observed_from, observed_to)
     errors, failures = split_error_events(events, fatal_value)
     rule = {RULE_WINDOW: RULE_MIN_ERRORS}
-    return _backtest(labelled_grid(devices, failures), errors, rule, [1.0], ["model"]).drop("threshold")
+    return _backtest(
+        labelled_grid(devices, failures), errors, rule, [1.0], ["model"]
+    ).drop("threshold")
 
 
-def raw_log_backtest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def raw_log_backtest(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The quality of two error rules, straight from console text.
 
     Threshold 0.5 flags a device that meets either rule and 1.0 one that meets both. Lines that do

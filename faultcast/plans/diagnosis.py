@@ -15,7 +15,18 @@ from faultcast.operators import patterns, postmortem, root_cause, thermal
 from faultcast.operators.logs import parse_log_lines
 from faultcast.sources.fleet import Fleet
 
-EVENT_KINDS = ("temp", "load", "power", "fan", "disk", "link", "kernel", "error", "throttle", "reboot")
+EVENT_KINDS = (
+    "temp",
+    "load",
+    "power",
+    "fan",
+    "disk",
+    "link",
+    "kernel",
+    "error",
+    "throttle",
+    "reboot",
+)
 
 
 def failure_precursors(
@@ -26,7 +37,9 @@ def failure_precursors(
     return postmortem.failure_precursors(fleet.failures(), fleet.errors(keep_copies=True), windows)
 
 
-def similar_failures(spark: SparkSession, data_dir: str, *, k: int = 3, tolerance: float = 0.05, slack: float = 0.2) -> DataFrame:
+def similar_failures(
+    spark: SparkSession, data_dir: str, *, k: int = 3, tolerance: float = 0.05, slack: float = 0.2
+) -> DataFrame:
     """For each failure, those of other devices with the most similar week of errors before them."""
     fleet = Fleet(spark, data_dir)
     errors = fleet.addressed_errors(keep_copies=True)
@@ -34,7 +47,9 @@ def similar_failures(spark: SparkSession, data_dir: str, *, k: int = 3, toleranc
     return postmortem.similar_failures(profiles, k, tolerance, slack)
 
 
-def incident_root_cause_ranking(spark: SparkSession, data_dir: str, *, window: timedelta = 3 * DAY) -> DataFrame:
+def incident_root_cause_ranking(
+    spark: SparkSession, data_dir: str, *, window: timedelta = 3 * DAY
+) -> DataFrame:
     """The likely causes of each failure, such as memory, cooling or power, from all signals."""
     fleet = Fleet(spark, data_dir)
     feeds = [fleet.events(keep_copies=True), parse_log_lines(fleet.table("log_lines"))]
@@ -43,20 +58,30 @@ def incident_root_cause_ranking(spark: SparkSession, data_dir: str, *, window: t
 
 
 def site_incidents(
-    spark: SparkSession, data_dir: str, *, min_devices: int = 3, min_share: Fraction = Fraction(1, 10)
+    spark: SparkSession, data_dir: str, *, min_devices: int = 3, min_share: Fraction = Fraction(
+        1, 10
+    )
 ) -> DataFrame:
-    """Hours in which many devices of a site report the same kind of event, and the failures then."""
+    """Hours in which many devices of a site report one kind of event, and the failures in them."""
     fleet = Fleet(spark, data_dir)
     return patterns.site_incidents(
-        fleet.events(keep_copies=True), fleet.devices(), fleet.tickets(), HOUR, min_devices, min_share
+        fleet.events(
+            keep_copies=True
+        ), fleet.devices(), fleet.tickets(), HOUR, min_devices, min_share
     )
 
 
 def frequent_event_sequences(
-    spark: SparkSession, data_dir: str, *, gap: timedelta = 30 * MINUTE, min_support: Fraction = Fraction(1, 1000)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gap: timedelta = 30 * MINUTE,
+    min_support: Fraction = Fraction(1, 1000),
 ) -> DataFrame:
     """Chains of event kinds that often follow each other, such as fan, temp, throttle."""
-    return patterns.frequent_sequences(Fleet(spark, data_dir).events(keep_copies=True), gap, min_support)
+    return patterns.frequent_sequences(
+        Fleet(spark, data_dir).events(keep_copies=True), gap, min_support
+    )
 
 
 def failure_code_rules(
@@ -70,11 +95,15 @@ def failure_code_rules(
     """Combinations of a day's event codes, and how strongly each signals a failure next week."""
     fleet = Fleet(spark, data_dir)
     return patterns.failure_code_rules(
-        fleet.events(keep_copies=True), fleet.devices(), fleet.tickets(), min_baskets, min_support, max_codes
+        fleet.events(
+            keep_copies=True
+        ), fleet.devices(), fleet.tickets(), min_baskets, min_support, max_codes
     )
 
 
-def temperature_error_rates(spark: SparkSession, data_dir: str, *, band_width: int = 10) -> DataFrame:
+def temperature_error_rates(
+    spark: SparkSession, data_dir: str, *, band_width: int = 10
+) -> DataFrame:
     """Memory errors by a device's peak temperature of the day, from plausible readings only."""
     fleet = Fleet(spark, data_dir)
     plausible = (F.col("kind") == "temp") & (F.col("value") >= 0) & (F.col("value") < 150)

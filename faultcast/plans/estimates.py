@@ -27,7 +27,11 @@ def approx_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_error_devices(
-    spark: SparkSession, data_dir: str, *, days: Sequence[int] = (1, 7, 30), output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, days: Sequence[int] = (
+        1,
+        7,
+        30,
+    ), output_dir: str | None = None
 ) -> DataFrame:
     """The estimated devices per site with errors in the last day, week and month.
 
@@ -43,9 +47,13 @@ def approx_rolling_error_devices(
 
 
 def approx_value_quantiles(
-    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (50, 95, 99), rank_error: float = 0.001
+    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (
+        50,
+        95,
+        99,
+    ), rank_error: float = 0.001
 ) -> DataFrame:
-    """Typical and extreme readings per hardware model and event kind, as a basis for alert limits."""
+    """Typical and extreme readings per hardware model and event kind, to set alert limits by."""
     fleet = Fleet(spark, data_dir)
     readings = attach_inventory(fleet.readings(), fleet.devices())
     return sketches.approx_quantiles(readings, ["model", "kind"], percents, rank_error)
@@ -53,4 +61,6 @@ def approx_value_quantiles(
 
 def approx_heavy_cells(spark: SparkSession, data_dir: str, *, share: float = 0.001) -> DataFrame:
     """The memory cells that flood the error log, redelivered rows included."""
-    return sketches.heavy_hitters(Fleet(spark, data_dir).addressed_errors(keep_copies=True), CELL, share)
+    return sketches.heavy_hitters(
+        Fleet(spark, data_dir).addressed_errors(keep_copies=True), CELL, share
+    )

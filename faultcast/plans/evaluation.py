@@ -27,10 +27,14 @@ def sample_metrics(
     return evaluation.sample_metrics(_labelled_scores(spark, data_dir), thresholds, ["model"])
 
 
-def alarm_metrics(spark: SparkSession, data_dir: str, *, threshold: float = ALARM_THRESHOLD) -> DataFrame:
+def alarm_metrics(
+    spark: SparkSession, data_dir: str, *, threshold: float = ALARM_THRESHOLD
+) -> DataFrame:
     """The share of alarms that were right, the share of failures caught, and the warning time."""
     return alarm_quality.alarm_metrics(
-        _labelled_scores(spark, data_dir), F.col("score") >= threshold, Fleet(spark, data_dir).failures()
+        _labelled_scores(spark, data_dir), F.col("score") >= threshold, Fleet(
+            spark, data_dir
+        ).failures()
     )
 
 
@@ -43,7 +47,9 @@ def alarm_policy_sweep(
 ) -> DataFrame:
     """Alarms raised and failures caught under each combination of threshold and cooldown."""
     return alarm_quality.policy_sweep(
-        _labelled_scores(spark, data_dir), Fleet(spark, data_dir).failures(), thresholds, cooldown_days
+        _labelled_scores(spark, data_dir), Fleet(
+            spark, data_dir
+        ).failures(), thresholds, cooldown_days
     )
 
 
@@ -68,7 +74,9 @@ def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return isotonic_calibration(_labelled_scores(spark, data_dir))
 
 
-def inspection_budget_yield(spark: SparkSession, data_dir: str, *, budgets: Sequence[int] = (1, 5, 10)) -> DataFrame:
+def inspection_budget_yield(
+    spark: SparkSession, data_dir: str, *, budgets: Sequence[int] = (1, 5, 10)
+) -> DataFrame:
     """The coming failures found by inspecting the riskiest few percent of devices each midnight."""
     nightly = _labelled_scores(spark, data_dir).where(F.col("t") == utc_midnight(utc_date("t")))
     return evaluation.inspection_yield(nightly, budgets)

@@ -20,7 +20,12 @@ def sample_grid(spark: SparkSession, data_dir: str, *, grid: Grid = DAILY) -> Da
 
 
 def trailing_features(
-    spark: SparkSession, data_dir: str, *, windows: Sequence[timedelta] = (DAY, 3 * DAY, WEEK, 2 * WEEK)
+    spark: SparkSession, data_dir: str, *, windows: Sequence[timedelta] = (
+        DAY,
+        3 * DAY,
+        WEEK,
+        2 * WEEK,
+    )
 ) -> DataFrame:
     """Each device's errors over several trailing windows."""
     errors = Fleet(spark, data_dir).errors()
@@ -45,7 +50,9 @@ def spatial_features(spark: SparkSession, data_dir: str, *, window: timedelta =
     return features.add_worst_cell(spread, fleet.addressed_errors(), window)
 
 
-def telemetry_features(spark: SparkSession, data_dir: str, *, window: timedelta = 3 * DAY) -> DataFrame:
+def telemetry_features(
+    spark: SparkSession, data_dir: str, *, window: timedelta = 3 * DAY
+) -> DataFrame:
     """A device's recent system events and temperatures, and the time since its last reboot."""
     fleet = Fleet(spark, data_dir)
     with_copies = fleet.events(keep_copies=True)
@@ -53,7 +60,14 @@ def telemetry_features(spark: SparkSession, data_dir: str, *, window: timedelta
     rows = features.add_hours_since(rows, with_copies, "reboot")
     rows = features.add_telemetry_summary(rows, fleet.events(), window, ["kernel", "throttle"])
     return features.add_code_variety(rows, with_copies, window).select(
-        "device_id", "t", "n_kernel", "n_throttle", "n_codes", "temp_mean", "temp_max", "hours_since_reboot"
+        "device_id",
+        "t",
+        "n_kernel",
+        "n_throttle",
+        "n_codes",
+        "temp_mean",
+        "temp_max",
+        "hours_since_reboot",
     )
 
 
@@ -65,14 +79,20 @@ def decayed_error_load(
     return features.add_decayed_load(sample_grid(spark, data_dir), errors, half_lives)
 
 
-def rate_anomalies(spark: SparkSession, data_dir: str, *, history: int = 7, z: float = 3.0) -> DataFrame:
+def rate_anomalies(
+    spark: SparkSession, data_dir: str, *, history: int = 7, z: float = 3.0
+) -> DataFrame:
     """The days on which a device's error count jumps far above its own recent history."""
     daily = trailing_features(spark, data_dir, windows=[DAY])
     return features.rate_anomalies(daily, features.error_count_name(DAY), history, z)
 
 
 def late_arrival_feature_skew(
-    spark: SparkSession, data_dir: str, *, window: timedelta = RULE_WINDOW, min_errors: int = RULE_MIN_ERRORS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window: timedelta = RULE_WINDOW,
+    min_errors: int = RULE_MIN_ERRORS,
 ) -> DataFrame:
     """How far late rows make live error counts fall short of those computed in hindsight."""
     errors = Fleet(spark, data_dir).errors()
@@ -89,6 +109,8 @@ def feature_drift(
 ) -> DataFrame:
     """How far the distribution of the error count has drifted, per hardware model and week."""
     fleet = Fleet(spark, data_dir)
-    counted = features.add_error_counts(samples.sample_grid(fleet.devices()), fleet.errors(), [window])
+    counted = features.add_error_counts(
+        samples.sample_grid(fleet.devices()), fleet.errors(), [window]
+    )
     column = features.error_count_name(window)
     return features.weekly_drift(counted, column, bin_edges, baseline_end, "model")

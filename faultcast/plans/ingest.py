@@ -35,7 +35,9 @@ def _read_exports(fleet: Fleet, fmt: str, empty_folder: Location) -> DataFrame:
     return read_logs(fleet.spark, files.path, EXPORT_RECORD, fmt)
 
 
-def ingest_export_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def ingest_export_files(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Load the CSV and JSON exports into a table by event date, and account for every line.
 
     Each event is stored once in ``output_dir/events``, with its earliest time. Corrupt and
@@ -68,7 +70,9 @@ def ingest_export_files(spark: SparkSession, data_dir: str, *, output_dir: str |
     return totals.where(F.col("n_lines") > 0)
 
 
-def consolidate_event_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def consolidate_event_store(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Build one event store from the agent, console and controller feeds, with the inventory.
 
     Events go to ``output_dir/events`` by date, and rows without a device or time, unparsed lines
@@ -87,7 +91,9 @@ def consolidate_event_store(spark: SparkSession, data_dir: str, *, output_dir: s
     replace_table(rows.where(~usable), (output / "rejected").path, "source")
 
     ties = ["source", "device_id", "received_at", "kind", "code", "sensor"]
-    events = feeds.attach_inventory(feeds.earliest_per_event(rows.where(usable), ties), fleet.devices())
+    events = feeds.attach_inventory(
+        feeds.earliest_per_event(rows.where(usable), ties), fleet.devices()
+    )
     stored = write_by_day(events, (output / "events").path, keep_other_days=False)
     return stored.groupBy("day", "source").agg(
         F.count("*").alias("n_events"),
@@ -97,7 +103,9 @@ def consolidate_event_store(spark: SparkSession, data_dir: str, *, output_dir: s
 
 
 def rewrite_days(
-    spark: SparkSession, data_dir: str, *, month: date = date(2024, 2, 1), output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, month: date = date(
+        2024, 2, 1
+    ), output_dir: str | None = None
 ) -> DataFrame:
     """Store the raw errors by date, then replace one month's dates with their cleaned rows.
 
@@ -107,7 +115,9 @@ def rewrite_days(
     fleet = Fleet(spark, data_dir)
     store = output_location(spark, output_dir, "rewrite_days") / "errors"
     write_by_day(fleet.table("memory_errors").where(F.col("ts").isNotNull()), store.path)
-    stored = write_by_day(fleet.errors().where(month_start("ts") == month.replace(day=1)), store.path)
+    stored = write_by_day(
+        fleet.errors().where(month_start("ts") == month.replace(day=1)), store.path
+    )
     return stored.groupBy("day").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("event_id").alias("n_events"),
@@ -117,7 +127,9 @@ def rewrite_days(
     )
 
 
-def merge_into_day_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def merge_into_day_store(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Upsert the controller feed, month by month, into telemetry stored by event date.
 
     The table is ``output_dir/events``, and a stopped run resumes where it left off. Returns, per
@@ -139,7 +151,9 @@ def merge_into_day_store(spark: SparkSession, data_dir: str, *, output_dir: str
 
     controller = fleet.table("controller_events").withColumn("source", F.lit("controller"))
     with output.scratch_child("batches") as scratch:
-        for month, events in upserts.split_into_batches(controller, month_start("received_at"), scratch):
+        for month, events in upserts.split_into_batches(
+            controller, month_start("received_at"), scratch
+        ):
             upserts.upsert_events(table, month, events)
 
     replaced = F.col("first_day").isNotNull() & (F.col("source") == "controller")
@@ -151,7 +165,9 @@ def merge_into_day_store(spark: SparkSession, data_dir: str, *, output_dir: str
     )
 
 
-def upsert_daily_error_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def upsert_daily_error_counts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Keep daily error counts per device current, one week of arrivals at a time.
 
     A late error corrects its own day, however old. The table is ``output_dir/daily_counts``, and
@@ -183,14 +199,20 @@ def attach_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.attach_inventory(errors, fleet.devices())
 
 
-def feed_quality_audit(spark: SparkSession, data_dir: str, *, late_after: timedelta = EVENT_DELAY) -> DataFrame:
+def feed_quality_audit(
+    spark: SparkSession, data_dir: str, *, late_after: timedelta = EVENT_DELAY
+) -> DataFrame:
     """Repeats, missing keys, unknown devices, late rows and wrong clocks, per feed and day."""
     fleet = Fleet(spark, data_dir)
-    audited = {name: fleet.table(name) for name in ("memory_errors", "telemetry", "controller_events")}
+    audited = {
+        name: fleet.table(name) for name in ("memory_errors", "telemetry", "controller_events")
+    }
     return feeds.audit_feeds(audited, fleet.devices(), late_after)
 
 
-def controller_clock_offsets(spark: SparkSession, data_dir: str, *, tolerance: timedelta = MINUTE) -> DataFrame:
+def controller_clock_offsets(
+    spark: SparkSession, data_dir: str, *, tolerance: timedelta = MINUTE
+) -> DataFrame:
     """How far each device's controller clock is from its agent's, which decides merges."""
     fleet = Fleet(spark, data_dir)
     return feeds.clock_offsets(fleet.events(), fleet.table("controller_events"), tolerance)

@@ -25,7 +25,9 @@ def mined_log_templates(spark: SparkSession, data_dir: str, *, min_variants: int
     return mine_templates(Fleet(spark, data_dir).log_lines(), min_variants=min_variants)
 
 
-def template_daily_trend(spark: SparkSession, data_dir: str, *, min_lines: int = 5, factor: int = 3) -> DataFrame:
+def template_daily_trend(
+    spark: SparkSession, data_dir: str, *, min_lines: int = 5, factor: int = 3
+) -> DataFrame:
     """Templates that are new or suddenly frequent on a day, as after a firmware roll-out."""
     return logs.template_daily_trend(Fleet(spark, data_dir).log_lines(), min_lines, factor)
 

@@ -16,7 +16,9 @@ from faultcast.sources.stores import write_by_day
 from faultcast.sources.workspace import output_location
 
 
-def fault_modes(spark: SparkSession, data_dir: str, *, as_of: datetime = utc(2024, 1, 31)) -> DataFrame:
+def fault_modes(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = utc(2024, 1, 31)
+) -> DataFrame:
     """Every memory bank classified by the spatial pattern of its errors as of a date."""
     return memory.fault_modes(Fleet(spark, data_dir).addressed_errors(), as_of)
 
@@ -26,7 +28,9 @@ def fault_mode_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     return memory.fault_mode_escalation(Fleet(spark, data_dir).addressed_errors())
 
 
-def fault_mode_failure_risk(spark: SparkSession, data_dir: str, *, window: timedelta = WEEK) -> DataFrame:
+def fault_mode_failure_risk(
+    spark: SparkSession, data_dir: str, *, window: timedelta = WEEK
+) -> DataFrame:
     """The chance of a failure in the next week, by the worst fault mode that a device shows."""
     fleet = Fleet(spark, data_dir)
     samples = labelled_grid(fleet.devices(), fleet.tickets())
@@ -46,7 +50,9 @@ def error_concentration(
     return memory.error_concentration(Fleet(spark, data_dir).addressed_errors(), percents)
 
 
-def row_retirement_yield(spark: SparkSession, data_dir: str, *, after_errors: Sequence[int] = (1, 2, 5, 10)) -> DataFrame:
+def row_retirement_yield(
+    spark: SparkSession, data_dir: str, *, after_errors: Sequence[int] = (1, 2, 5, 10)
+) -> DataFrame:
     """Errors avoided against memory lost, if a memory row were retired after its first errors."""
     return memory.row_retirement_yield(Fleet(spark, data_dir).addressed_errors(), after_errors)
 
@@ -65,6 +71,8 @@ def repair_watchlist(
     The lists go to ``output_dir/watchlist`` by date, and a rerun replaces only the dates it holds.
     """
     fleet = Fleet(spark, data_dir)
-    lists = memory.repair_watchlist(fleet.addressed_errors(), fleet.devices(), window, min_errors, length)
+    lists = memory.repair_watchlist(
+        fleet.addressed_errors(), fleet.devices(), window, min_errors, length
+    )
     table = output_location(spark, output_dir, "repair_watchlist") / "watchlist"
     return write_by_day(lists, table.path, time="t").drop("day")

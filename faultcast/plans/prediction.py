@@ -12,7 +12,12 @@ from faultcast.functions.clock import DAY, HOUR, WEEK, elapsed, utc
 from faultcast.models import inputs
 from faultcast.models.forests import estimate_remaining_time, score_samples
 from faultcast.models.regression import logistic_odds
-from faultcast.models.validation import fit_before, permutation_importance, walk_forward, working_set
+from faultcast.models.validation import (
+    fit_before,
+    permutation_importance,
+    walk_forward,
+    working_set,
+)
 from faultcast.operators.alarm_quality import alarm_metrics
 from faultcast.operators.alarms import suppress_alarms
 from faultcast.operators.features import SPREAD, add_error_counts, add_error_spread
@@ -80,7 +85,9 @@ def train_score_and_alarm(
     alarms = materialize(suppress_alarms(scored.where(F.col("score") >= threshold), cooldown))
 
     raised = alarms.select("device_id", "t", F.lit(True).alias("raised"))
-    report = alarm_metrics(scored.join(raised, ["device_id", "t"], "left"), F.col("raised"), fleet.failures())
+    report = alarm_metrics(
+        scored.join(raised, ["device_id", "t"], "left"), F.col("raised"), fleet.failures()
+    )
     output = output_location(spark, output_dir, "train_score_and_alarm")
     report.write.mode("overwrite").parquet((output / "alarm_report").path)
     return alarms.select(
@@ -105,29 +112,46 @@ def walk_forward_tuning(
     return walk_forward(samples, ERROR_FEATURES, cutoffs, depths, WEEK)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF) -> DataFrame:
-    """The features of a failure classifier, rated by what shuffling each costs on the test period."""
+def feature_importance(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """A failure classifier's features, rated by the test quality lost by shuffling each."""
     samples = _readable_samples(Fleet(spark, data_dir))
     samples = samples.withColumn("age_days", elapsed("observed_from", "t", DAY))
-    return permutation_importance(samples, ["errors_1d", "errors_7d", "cells_7d", "age_days", "site"], cutoff)
+    return permutation_importance(
+        samples, ["errors_1d", "errors_7d", "cells_7d", "age_days", "site"], cutoff
+    )
 
 
-def logistic_failure_odds(spark: SparkSession, data_dir: str, *, penalty: float = 0.0005) -> DataFrame:
+def logistic_failure_odds(
+    spark: SparkSession, data_dir: str, *, penalty: float = 0.0005
+) -> DataFrame:
     """How recent error volume and spread, each as ln(1 + count), change the odds of a failure."""
     features = ["errors_1d", "errors_7d", "cells_7d"]
     samples = _readable_samples(Fleet(spark, data_dir))
-    return logistic_odds(samples.withColumns({name: F.log1p(name) for name in features}), features, penalty)
+    return logistic_odds(
+        samples.withColumns({name: F.log1p(name) for name in features}), features, penalty
+    )
 
 
-def time_to_failure_estimates(spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF) -> DataFrame:
-    """For devices with recent errors, the hours left if they are about to fail, to order repairs."""
+def time_to_failure_estimates(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """The hours left if a device with recent errors is about to fail, to order repairs by."""
     fleet = Fleet(spark, data_dir)
     samples = materialize(
         _with_error_features(labelled_grid(fleet.devices(), fleet.tickets()), fleet)
         .where(F.col("errors_3d") > 0)
-        .select("device_id", "t", elapsed("t", "failure_ts", HOUR).alias("actual_hours"), *ERROR_FEATURES)
+        .select(
+            "device_id",
+            "t",
+            elapsed("t", "failure_ts", HOUR).alias("actual_hours"),
+            *ERROR_FEATURES,
+        )
     )
     train = samples.where(NEXT_WEEK.ends_by(cutoff) & F.col("actual_hours").isNotNull())
     test = samples.where(F.col("t") >= F.lit(cutoff))
-    estimates = estimate_remaining_time(train, test, ERROR_FEATURES, "actual_hours", "predicted_hours")
+    estimates = estimate_remaining_time(
+        train, test, ERROR_FEATURES, "actual_hours", "predicted_hours"
+    )
     return estimates.drop(*ERROR_FEATURES)

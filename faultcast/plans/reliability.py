@@ -18,7 +18,9 @@ from faultcast.operators import reliability
 from faultcast.sources.fleet import Fleet
 
 
-def fleet_failure_rates(spark: SparkSession, data_dir: str, *, dims: Sequence[str] = ("model", "site")) -> DataFrame:
+def fleet_failure_rates(
+    spark: SparkSession, data_dir: str, *, dims: Sequence[str] = ("model", "site")
+) -> DataFrame:
     """Failures per observed device-year by hardware model and site, with subtotals."""
     fleet = Fleet(spark, data_dir)
     return reliability.failure_rates(fleet.devices(), fleet.failures(), dims)
@@ -36,7 +38,9 @@ def survival_log_rank(spark: SparkSession, data_dir: str, *, by: str = "model")
     return reliability.log_rank(reliability.lifetimes(fleet.devices(), fleet.tickets()), by)
 
 
-def weibull_lifetime_fit(spark: SparkSession, data_dir: str, *, by: str = "model", min_durations: int = 5) -> DataFrame:
+def weibull_lifetime_fit(
+    spark: SparkSession, data_dir: str, *, by: str = "model", min_durations: int = 5
+) -> DataFrame:
     """A lifetime distribution per hardware model, to tell early-life failures from wear-out."""
     fleet = Fleet(spark, data_dir)
     lives = reliability.lifetimes(fleet.devices(), fleet.tickets(), from_start=False)
@@ -44,13 +48,19 @@ def weibull_lifetime_fit(spark: SparkSession, data_dir: str, *, by: str = "model
 
 
 def cox_hazard_ratios(
-    spark: SparkSession, data_dir: str, *, landmark: datetime = utc(2024, 1, 15), window: timedelta = 2 * WEEK
+    spark: SparkSession, data_dir: str, *, landmark: datetime = utc(
+        2024, 1, 15
+    ), window: timedelta = 2 * WEEK
 ) -> DataFrame:
     """How the volume and spread of errors before a date multiply the hazard of failing after it."""
     fleet = Fleet(spark, data_dir)
     start = F.lit(landmark)
-    cohort = fleet.devices().where(F.col("observed_from") <= start).withColumn("observed_from", start)
-    recent = fleet.addressed_errors().where((F.col("ts") >= F.lit(landmark - window)) & (F.col("ts") < start))
+    cohort = fleet.devices().where(F.col("observed_from") <= start).withColumn(
+        "observed_from", start
+    )
+    recent = fleet.addressed_errors().where(
+        (F.col("ts") >= F.lit(landmark - window)) & (F.col("ts") < start)
+    )
     features = ["errors", "rows", "cols"]
     lives = (
         reliability.lifetimes(cohort, fleet.tickets())
@@ -61,7 +71,9 @@ def cox_hazard_ratios(
     return regression.cox_hazard_ratios(lives, features, penalty=0.5)
 
 
-def repeat_failure_rates(spark: SparkSession, data_dir: str, *, within: timedelta = WEEK, by: str = "model") -> DataFrame:
+def repeat_failure_rates(
+    spark: SparkSession, data_dir: str, *, within: timedelta = WEEK, by: str = "model"
+) -> DataFrame:
     """How often a failed device fails again within a week, and the time between its failures."""
     fleet = Fleet(spark, data_dir)
     return reliability.repeat_failure_rates(fleet.devices(), fleet.failures(), within, by)
@@ -73,7 +85,9 @@ def monthly_error_rates(spark: SparkSession, data_dir: str, *, by: str = "model"
     return reliability.monthly_error_rates(fleet.devices(), fleet.errors(), by)
 
 
-def health_state_outlook(spark: SparkSession, data_dir: str, *, high_errors: int = 10, max_days: int = 30) -> DataFrame:
+def health_state_outlook(
+    spark: SparkSession, data_dir: str, *, high_errors: int = 10, max_days: int = 30
+) -> DataFrame:
     """The chance of a failure over the next month, from daily moves between health states."""
     fleet = Fleet(spark, data_dir)
     return health_outlook(fleet.devices(), fleet.errors(), fleet.tickets(), high_errors, max_days)
@@ -87,4 +101,6 @@ def site_failure_forecast(
 ) -> DataFrame:
     """Each site's forecast and actual failures per week, for planning spare parts and staff."""
     fleet = Fleet(spark, data_dir)
-    return weekly_failure_forecast(fleet.devices(), fleet.errors(), fleet.failures(), "site", week_starts)
+    return weekly_failure_forecast(
+        fleet.devices(), fleet.errors(), fleet.failures(), "site", week_starts
+    )

@@ -34,7 +34,9 @@ def _feeds(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFra
 
 
 def _bucket_sink(telemetry: DataFrame, output: Location) -> Sink:
-    counts = windows.bucket_counts(telemetry, defaults.BUCKET_WIDTH, defaults.COUNTED_KINDS, defaults.EVENT_DELAY)
+    counts = windows.bucket_counts(
+        telemetry, defaults.BUCKET_WIDTH, defaults.COUNTED_KINDS, defaults.EVENT_DELAY
+    )
     return append_sink(counts, output / "buckets")
 
 
@@ -50,7 +52,11 @@ def _alarm_sink(risk_scores: DataFrame, output: Location) -> Sink:
 
 
 def stream_bucket_counts(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = DELIVERIES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Live telemetry counts per device and six-hour bucket, ignoring redelivered events."""
     output = output_location(spark, output_dir, "stream_bucket_counts")
@@ -62,7 +68,11 @@ def stream_bucket_counts(
 
 
 def stream_error_bursts(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = DELIVERIES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Each device's error bursts, emitted as they close."""
     output = output_location(spark, output_dir, "stream_error_bursts")
@@ -74,7 +84,11 @@ def stream_error_bursts(
 
 
 def stream_suppress_alarms(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = DELIVERIES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Alarms with a cooldown, from live scores that arrive out of order."""
     output = output_location(spark, output_dir, "stream_suppress_alarms")
@@ -86,13 +100,21 @@ def stream_suppress_alarms(
 
 
 def live_fleet_monitor(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = DELIVERIES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Run the bucket, burst and alarm streams side by side, and sum up their output per device."""
     output = output_location(spark, output_dir, "live_fleet_monitor")
 
     def build(telemetry: DataFrame, memory_errors: DataFrame, risk_scores: DataFrame) -> list[Sink]:
-        return [_bucket_sink(telemetry, output), _burst_sink(memory_errors, output), _alarm_sink(risk_scores, output)]
+        return [
+            _bucket_sink(telemetry, output),
+            _burst_sink(memory_errors, output),
+            _alarm_sink(risk_scores, output),
+        ]
 
     feeds = _feeds(spark, data_dir, "telemetry", "memory_errors", "risk_scores")
     return (
@@ -108,7 +130,11 @@ def live_fleet_monitor(
 
 
 def stream_log_ingest(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = DELIVERIES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Parse live console lines into a table by event date and a quarantine, and count both."""
     output = output_location(spark, output_dir, "stream_log_ingest")
@@ -117,12 +143,18 @@ def stream_log_ingest(
         return tables.log_store(log_lines, output)
 
     store, quarantine = replay(_feeds(spark, data_dir, "log_lines"), build, output, deliveries)
-    lines = union_all([store.withColumn("parsed", F.lit(True)), quarantine.withColumn("parsed", F.lit(False))])
+    lines = union_all(
+        [store.withColumn("parsed", F.lit(True)), quarantine.withColumn("parsed", F.lit(False))]
+    )
     return lines.groupBy("parsed", "day", "kind").agg(F.count("*").alias("n_lines"))
 
 
 def stream_device_status(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = DELIVERIES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """A table of every device's latest reading of each kind, kept current."""
     output = output_location(spark, output_dir, "stream_device_status")
@@ -134,7 +166,11 @@ def stream_device_status(
 
 
 def stream_fault_modes(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = DELIVERIES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The fault mode of every memory bank, with the changed banks published after each batch."""
     output = output_location(spark, output_dir, "stream_fault_modes")
@@ -157,7 +193,9 @@ def stream_silent_devices(
     output = output_location(spark, output_dir, "stream_silent_devices")
 
     def build(telemetry: DataFrame) -> list[Sink]:
-        return [tables.silent_devices(telemetry, output / "activity", silence, defaults.EVENT_DELAY)]
+        return [
+            tables.silent_devices(telemetry, output / "activity", silence, defaults.EVENT_DELAY)
+        ]
 
     return replay(_feeds(spark, data_dir, "telemetry"), build, output, deliveries)[0]
 
@@ -184,7 +222,11 @@ def stream_rule_alarms(
 
 
 def stream_alarm_outcomes(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = DELIVERIES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Live alarms matched with live failure tickets; an alarm is false once its week has passed."""
     output = output_location(spark, output_dir, "stream_alarm_outcomes")
@@ -205,14 +247,18 @@ def stream_model_scoring(
     deliveries: int = DELIVERIES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Score devices live with a model that is trained in batch and saved as ``output_dir/model``."""
+    """Score devices live with a model trained in batch and saved as ``output_dir/model``."""
     fleet = Fleet(spark, data_dir)
     output = output_location(spark, output_dir, "stream_model_scoring")
     spans = [DAY, 3 * DAY]
-    history = windows.trailing_error_counts(fleet.table("memory_errors"), spans, defaults.EVENT_DELAY)
+    history = windows.trailing_error_counts(
+        fleet.table("memory_errors"), spans, defaults.EVENT_DELAY
+    )
     samples = label_scores(history, fleet.devices(), fleet.tickets())
     # Only devices with recent errors have samples here, so there are few negatives to thin out.
-    model = fit_before(samples, list(map(error_count_name, spans)), cutoff, negative_rate=1.0, max_depth=4)
+    model = fit_before(
+        samples, list(map(error_count_name, spans)), cutoff, negative_rate=1.0, max_depth=4
+    )
     model.write().overwrite().save((output / "model").path)
 
     def build(memory_errors: DataFrame) -> list[Sink]:

@@ -15,7 +15,9 @@ from faultcast.sources.fleet import Fleet
 
 
 def bucket_counts(
-    spark: SparkSession, data_dir: str, *, width: timedelta = BUCKET_WIDTH, kinds: Sequence[str] = COUNTED_KINDS
+    spark: SparkSession, data_dir: str, *, width: timedelta = BUCKET_WIDTH, kinds: Sequence[
+        str
+    ] = COUNTED_KINDS
 ) -> DataFrame:
     """Telemetry events per device and six-hour bucket, with a column per listed kind."""
     return timing.bucket_counts(Fleet(spark, data_dir).events(), width, kinds)
@@ -31,12 +33,16 @@ def error_bursts(spark: SparkSession, data_dir: str, *, gap: timedelta = BURST_G
     return timing.bursts(Fleet(spark, data_dir).errors(), gap)
 
 
-def error_storms(spark: SparkSession, data_dir: str, *, width: timedelta = MINUTE, min_errors: int = 10) -> DataFrame:
+def error_storms(
+    spark: SparkSession, data_dir: str, *, width: timedelta = MINUTE, min_errors: int = 10
+) -> DataFrame:
     """The days on which a device logs a storm of errors within one minute, with each day's peak."""
     return timing.storms(Fleet(spark, data_dir).errors(), width, min_errors)
 
 
-def error_rate_change_points(spark: SparkSession, data_dir: str, *, min_gain: int = 10) -> DataFrame:
-    """Each device's periods of steady error level, which show when a fault began or was repaired."""
+def error_rate_change_points(
+    spark: SparkSession, data_dir: str, *, min_gain: int = 10
+) -> DataFrame:
+    """Each device's periods of steady error level, showing when a fault began or was repaired."""
     fleet = Fleet(spark, data_dir)
     return error_level_segments(fleet.devices(), fleet.errors(), min_gain)

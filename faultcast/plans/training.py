@@ -17,10 +17,14 @@ from faultcast.sources.stores import replace_table
 from faultcast.sources.workspace import output_location
 
 
-def label_samples(spark: SparkSession, data_dir: str, *, label_range: LabelRange = NEXT_WEEK) -> DataFrame:
+def label_samples(
+    spark: SparkSession, data_dir: str, *, label_range: LabelRange = NEXT_WEEK
+) -> DataFrame:
     """Whether a failure follows each prediction time; unknown where observation ends too soon."""
     fleet = Fleet(spark, data_dir)
-    labelled = samples.label_grid(samples.sample_grid(fleet.devices()), fleet.tickets(), label_range)
+    labelled = samples.label_grid(
+        samples.sample_grid(fleet.devices()), fleet.tickets(), label_range
+    )
     return labelled.select("device_id", "t", "label")
 
 
@@ -31,12 +35,19 @@ def temporal_split(spark: SparkSession, data_dir: str, *, cutoff: datetime = CUT
 
 
 def downsample_negatives(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF, rate: float = 0.1, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = CUTOFF,
+    rate: float = 0.1,
+    seed: int = 42,
 ) -> DataFrame:
     """All positive training samples, and a repeatable, reweighted share of the negatives."""
     fleet = Fleet(spark, data_dir)
     train = samples.labelled_grid(fleet.devices(), fleet.tickets()).where(NEXT_WEEK.ends_by(cutoff))
-    return samples.downsample_negatives(train, rate, seed).select("device_id", "t", "label", "weight")
+    return samples.downsample_negatives(train, rate, seed).select(
+        "device_id", "t", "label", "weight"
+    )
 
 
 def build_training_set(

@@ -23,5 +23,7 @@ def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master`` it runs wherever spark-submit put it."""
-    builder = SparkSession.builder.appName("faultcast").config(map={**SETTINGS, **(overrides or {})})
+    builder = SparkSession.builder.appName("faultcast").config(
+        map={**SETTINGS, **(overrides or {})}
+    )
     return (builder.master(master) if master else builder).getOrCreate()

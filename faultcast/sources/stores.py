@@ -27,13 +27,17 @@ def replace_table(rows: DataFrame, path: str, partition: str) -> DataFrame:
     return read_like(rows, path)
 
 
-def write_by_day(rows: DataFrame, path: str, *, time: str = "ts", keep_other_days: bool = True) -> DataFrame:
+def write_by_day(
+    rows: DataFrame, path: str, *, time: str = "ts", keep_other_days: bool = True
+) -> DataFrame:
     """Store rows by ``day``, the UTC date of ``time``, and return the whole table as stored.
 
     A rerun replaces only the dates that it holds, unless ``keep_other_days`` is off.
     """
     dated = rows.withColumn("day", utc_date(time))
-    _overwrite(dated.hint("rebalance", "day"), path, "day", "dynamic" if keep_other_days else "static")
+    _overwrite(
+        dated.hint("rebalance", "day"), path, "day", "dynamic" if keep_other_days else "static"
+    )
     return read_like(dated, path)
 
 

@@ -37,7 +37,9 @@ def suppress_alarms(alarms: DataFrame, cooldown: timedelta, delay: timedelta) ->
     ) -> Iterator[pd.DataFrame]:
         due, waiting_times, waiting_scores = state.get if state.exists else (0, [], [])
         arrivals = [(np.array(waiting_times, np.int64), np.array(waiting_scores, np.float64))]
-        arrivals += [(batch["at"].to_numpy(), batch["score"].to_numpy()) for batch in batches if len(batch)]
+        arrivals += [
+            (batch["at"].to_numpy(), batch["score"].to_numpy()) for batch in batches if len(batch)
+        ]
         times, scores = map(np.concatenate, zip(*arrivals))
         times, first_copy = np.unique(times, return_index=True)
         scores = scores[first_copy]
@@ -78,16 +80,22 @@ def suppress_alarms(alarms: DataFrame, cooldown: timedelta, delay: timedelta) ->
 
 
 def alarm_outcomes(
-    alarms: DataFrame, tickets: DataFrame, ticket_delay: timedelta, label_range: LabelRange = NEXT_WEEK
+    alarms: DataFrame,
+    tickets: DataFrame,
+    ticket_delay: timedelta,
+    label_range: LabelRange = NEXT_WEEK,
 ) -> DataFrame:
     """Pair each of :func:`raise_alarms` with the failure tickets in its label range.
 
-    An alarm without one is emitted with a null ticket once none can come any more. Joining on a
-    bucket of time as well spreads a noisy device's state and keeps lookups short. Spark derives
-    the expiry of state from interval arithmetic, so the session time zone must be UTC.
+    An alarm without one is emitted with a null ticket once both streams have moved on so far that
+    none can come. Joining on a bucket of time as well spreads a noisy device's state and keeps
+    lookups short. Spark derives the expiry of state from interval arithmetic, so the session time
+    zone must be UTC.
     """
     width = label_range.horizon / 4
-    warnings = alarms.dropDuplicates(["device_id", "t"]).withColumn("bucket", bucket_index("t", width))
+    warnings = alarms.dropDuplicates(["device_id", "t"]).withColumn(
+        "bucket", bucket_index("t", width)
+    )
     warning_buckets = F.sequence(
         bucket_index(shift("ts", -label_range.reach), width),
         bucket_index(shift("ts", -label_range.lead), width),

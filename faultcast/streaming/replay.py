@@ -91,7 +91,9 @@ def catch_up(sinks: Sequence[Sink]) -> None:
 def stream_session(spark: SparkSession, partitions: int) -> SparkSession:
     """A copy of a session with the streaming settings and a number of state partitions."""
     session = spark.newSession()
-    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    inherited = {
+        key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)
+    }
     settings = inherited | STREAM_SETTINGS | {"spark.sql.shuffle.partitions": partitions}
     for key, value in settings.items():
         session.conf.set(key, value)

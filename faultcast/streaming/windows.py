@@ -35,7 +35,11 @@ def error_bursts(stream: DataFrame, gap: timedelta, delay: timedelta) -> DataFra
     return (
         on_time_once(stream, delay)
         .groupBy("device_id", F.session_window("ts", interval(gap)))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_errors"))
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("n_errors"),
+        )
         .drop("session_window")
     )
 

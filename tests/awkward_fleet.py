@@ -73,7 +73,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "risk_scores": dice.redeliver(_scores(dice)),
         "events": dice.redeliver([_user_event(dice) for _ in range(1500)]),
         "customer": [
-            {"c_custkey": key, "c_mktsegment": dice.or_null(dice.choice("AB"))} for key in range(120)
+            {
+                "c_custkey": key,
+                "c_mktsegment": dice.or_null(dice.choice("AB")),
+            } for key in range(120)
         ],
     }
 
@@ -141,7 +144,9 @@ def _export_line(dice: _Dice, line_id: int) -> dict[str, object]:
     record = {
         "event_id": dice.or_null(dice.randrange(400)),
         "device_id": dice.or_null(dice.choice([dice.device()] * 20 + ["unknown", 1.5, 2**63])),
-        "ts": dice.or_null(dice.choice([f"{dice.instant():%Y-%m-%d %H:%M:%S.%f}"] * 20 + [5, "today"])),
+        "ts": dice.or_null(
+            dice.choice([f"{dice.instant():%Y-%m-%d %H:%M:%S.%f}"] * 20 + [5, "today"])
+        ),
         "kind": dice.or_null(dice.choice([*_KINDS, 'fan, "rear"', "Lüfter\\"])),
         "value": dice.or_null(dice.choice([1.5, -2, 1e30] * 7 + ["n/a"])),
         "code": dice.or_null(dice.choice([3] * 20 + [2**31])),
@@ -151,7 +156,9 @@ def _export_line(dice: _Dice, line_id: int) -> dict[str, object]:
         line = json.dumps(record | dice.choice([{}, {"agent": {"notes": [1]}}]), ensure_ascii=False)
     else:
         fields = ["" if value is None else str(value) for value in record.values()]
-        line = ",".join('"' + text.replace('"', '""') + '"' if "," in text else text for text in fields)
+        line = ",".join(
+            '"' + text.replace('"', '""') + '"' if "," in text else text for text in fields
+        )
     spoiled = [None, "", " \t", line[:9], line + ",7", line + "\n" + line, f"[{line}]", "null"]
     return {"line_id": line_id, "fmt": fmt, "line": dice.choice([*spoiled, *[line] * 60])}
 

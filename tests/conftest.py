@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from faultcast.session import build_session
@@ -14,6 +15,17 @@ from faultcast.sources.workspace import Location
 from tests.awkward_fleet import awkward_tables
 from tests.support import write_fleet
 
+# Each example is a Spark job, so there are few of them, each with many rows, and no shrinking.
+settings.register_profile(
+    "spark",
+    max_examples=5,
+    phases=[Phase.generate],
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

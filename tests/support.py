@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from faultcast.plans.catalog import with_shared_views
@@ -25,6 +25,11 @@ def at(days: float = 0, **more: float) -> datetime:
     return START + timedelta(days=days, **more)
 
 
+def feed(spark: SparkSession, name: str, *rows: Mapping[str, object]) -> DataFrame:
+    """Rows of a fleet table as a DataFrame. Columns left out are null."""
+    return spark.createDataFrame(rows, TABLES[name])
+
+
 def write_fleet(folder: Path, **tables: Iterable[Mapping[str, object]]) -> str:
     """Write a full set of fleet tables. Tables left out are empty, and columns left out null."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -61,6 +66,15 @@ def roc_area(scores: pd.Series, labels: pd.Series) -> float:
     return (rank_sum - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def keep_after_cooldown(alarms: Iterable[tuple], cooldown: timedelta) -> list[tuple]:
+    """The (device, time, ...) alarms that one plain pass in time order keeps."""
+    kept = []
+    for alarm in sorted(alarms):
+        if not kept or alarm[0] != kept[-1][0] or alarm[1] >= kept[-1][1] + cooldown:
+            kept.append(alarm)
+    return kept
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as sorted tuples, with timestamps in UTC whatever the machine's time zone."""
     table = _with_utc_timestamps(result)

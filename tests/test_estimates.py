@@ -80,9 +80,14 @@ def test_value_quantiles(spark, fleet_dir, fleet):
 
 @on_both_fleets
 def test_heavy_cells(spark, fleet_dir, fleet):
-    truth = query(fleet_dir(fleet), f"SELECT {', '.join(CELL)}, count(*) AS n FROM {ADDRESSED_ROWS} GROUP BY ALL")
+    truth = query(
+        fleet_dir(fleet),
+        f"SELECT {', '.join(CELL)}, count(*) AS n FROM {ADDRESSED_ROWS} GROUP BY ALL",
+    )
     total = truth.n.sum()
-    reported = to_pandas(JOBS["approx_heavy_cells"](spark, fleet_dir(fleet))).merge(truth, how="left")
+    reported = to_pandas(
+        JOBS["approx_heavy_cells"](spark, fleet_dir(fleet))
+    ).merge(truth, how="left")
     assert (reported.total_rows == total).all() and (reported.n >= total / 2000).all()
     assert (reported.n >= total / 1000).sum() == (truth.n >= total / 1000).sum() > 0
     assert ((reported.approx_rows - reported.n).abs() <= total / 2000).all()

@@ -18,7 +18,9 @@ from tests.support import assert_rows, query, to_pandas
 
 
 def regions_by_flooding(data_dir):
-    cells = query(data_dir, f"SELECT {', '.join(CELL)}, count(*) AS n FROM addressed_errors GROUP BY ALL")
+    cells = query(
+        data_dir, f"SELECT {', '.join(CELL)}, count(*) AS n FROM addressed_errors GROUP BY ALL"
+    )
     for bank, group in cells.groupby(list(BANK)):
         left = list(zip(group.row_id, group.col_id, group.n))
         while left:
@@ -33,7 +35,9 @@ def regions_by_flooding(data_dir):
 
 @pytest.mark.parametrize("fleet", ["sf0.01", "awkward"])
 def test_fault_regions(spark, fleet_dir, fleet):
-    assert_rows(JOBS["fault_regions"](spark, fleet_dir(fleet)), regions_by_flooding(fleet_dir(fleet)))
+    assert_rows(
+        JOBS["fault_regions"](spark, fleet_dir(fleet)), regions_by_flooding(fleet_dir(fleet))
+    )
 
 
 @pytest.mark.parametrize("edges_per_task", [10_000, 250])
@@ -41,15 +45,22 @@ def test_a_long_staircase_is_one_region_even_if_no_task_may_hold_it(spark, edges
     columns = random.Random(0).sample(range(5000), 501)
     stairs = [(2**62, 0, 0, row, columns[row + step]) for row in range(500) for step in (0, 1)]
     apart = [(2**62, 0, 0, 900, 6000), (2**62 + 1, 0, 0, 0, columns[0])]
-    errors = spark.createDataFrame(stairs + apart, "device_id bigint, dimm int, bank int, row_id int, col_id int")
+    errors = spark.createDataFrame(
+        stairs + apart, "device_id bigint, dimm int, bank int, row_id int, col_id int"
+    )
     assert_rows(
         fault_regions(errors, edges_per_task=edges_per_task),
-        [(2**62, 0, 0, 0, min(columns), 1000, 500, 501, 1000), *((*cell, 1, 1, 1, 1) for cell in apart)],
+        [
+            (2**62, 0, 0, 0, min(columns), 1000, 500, 501, 1000),
+            *((*cell, 1, 1, 1, 1) for cell in apart),
+        ],
     )
 
 
 def assert_near_enough(found, ids, owners, positions, k, tolerance, slack):
-    found = {key: rows.sort_values("neighbour_rank") for key, rows in found.groupby(found.columns[0])}
+    found = {
+        key: rows.sort_values("neighbour_rank") for key, rows in found.groupby(found.columns[0])
+    }
     place = {key: index for index, key in enumerate(ids)}
     for key, owner, position in zip(ids, owners, positions):
         distances = np.linalg.norm(positions - position, axis=1)
@@ -69,19 +80,24 @@ def assert_near_enough(found, ids, owners, positions, k, tolerance, slack):
 def test_similar_failures(spark, fleet_dir, fleet, slack):
     profiles = query(
         fleet_dir(fleet),
-        """SELECT f.device_id, failure_id, count(*), count(*) FILTER (e.ts >= f.ts - INTERVAL 1 DAY),
+        """SELECT f.device_id, failure_id, count(*),
+            count(*) FILTER (e.ts >= f.ts - INTERVAL 1 DAY),
             count(DISTINCT (dimm, bank, row_id)), count(DISTINCT (dimm, bank, col_id))
         FROM distinct_failures f JOIN addressed_errors e
             ON e.device_id = f.device_id AND e.ts >= f.ts - INTERVAL 7 DAY AND e.ts < f.ts
         GROUP BY ALL""",
     )
     tables = Fleet(spark, fleet_dir(fleet))
-    counted = failure_profiles(tables.failures(), tables.addressed_errors(keep_copies=True), WEEK, DAY)
+    counted = failure_profiles(
+        tables.failures(), tables.addressed_errors(keep_copies=True), WEEK, DAY
+    )
     assert_rows(counted.drop("ts"), profiles.itertuples(index=False))
 
     found = to_pandas(JOBS["similar_failures"](spark, fleet_dir(fleet), slack=slack))
     positions = np.log1p(profiles.iloc[:, 2:].to_numpy())
-    assert_near_enough(found, profiles.failure_id, profiles.device_id.to_numpy(), positions, 3, 0.05, slack)
+    assert_near_enough(
+        found, profiles.failure_id, profiles.device_id.to_numpy(), positions, 3, 0.05, slack
+    )
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
@@ -89,7 +105,10 @@ def test_an_owner_of_nearly_all_points_gets_the_few_others(spark, max_broadcast_
     positions = np.concatenate([np.zeros((200, 2)), [[0.0, 0.01], [9.0, 9.0]]])
     owners = np.array([1] * 200 + [2, 3])
     points = spark.createDataFrame(
-        [(key, owner, *xy) for key, (owner, xy) in enumerate(zip(owners.tolist(), positions.tolist()))],
+        [
+            (key, owner, *xy)
+            for key, (owner, xy) in enumerate(zip(owners.tolist(), positions.tolist()))
+        ],
         ["key", "owner", "x", "y"],
     )
     limits = {"tolerance": 0.5, "slack": 0.0, "max_broadcast_rows": max_broadcast_rows}

@@ -49,7 +49,9 @@ def test_classifier_recovers_a_planted_signal_however_the_input_is_partitioned(s
     train, test = planted_samples(spark, 0), planted_samples(spark, 2000)
     scored = score_samples(fit_failure_model(train, features), test)
     assert sample_metrics(scored, [0.5]).first().f1 > 0.95
-    assert rows_of(score_samples(fit_failure_model(train.repartition(3), features), test)) == rows_of(scored)
+    assert rows_of(
+        score_samples(fit_failure_model(train.repartition(3), features), test)
+    ) == rows_of(scored)
 
 
 def test_remaining_time_is_null_without_training_samples(spark):
@@ -70,11 +72,18 @@ def test_failure_scores_rank_well_and_are_probabilities(spark, large_fleet, held
 
 
 @pytest.mark.parametrize(
-    "name, outcome", [("failure_model_scores", "label"), ("time_to_failure_estimates", "actual_hours")]
+    "name, outcome", [
+        ("failure_model_scores", "label"),
+        ("time_to_failure_estimates", "actual_hours"),
+    ]
 )
-def test_failures_from_the_cutoff_on_change_no_prediction(spark, fleet_dir, tmp_path, name, outcome):
+def test_failures_from_the_cutoff_on_change_no_prediction(
+    spark, fleet_dir, tmp_path, name, outcome
+):
     with_future = rows_of(JOBS[name](spark, fleet_dir("awkward")).drop(outcome))
-    assert with_future == rows_of(JOBS[name](spark, cut_off(tmp_path, CUTOFF, "failures")).drop(outcome))
+    assert with_future == rows_of(
+        JOBS[name](spark, cut_off(tmp_path, CUTOFF, "failures")).drop(outcome)
+    )
 
 
 def test_model_alarms_beat_chance_and_keep_their_cooldown(spark, large_fleet, held_out, folder):
@@ -94,7 +103,9 @@ def test_model_alarms_beat_chance_and_keep_their_cooldown(spark, large_fleet, he
 def test_walk_forward_tests_each_depth_on_the_week_after_each_cutoff(spark, large_fleet):
     trials = to_pandas(JOBS["walk_forward_tuning"](spark, large_fleet))
     assert len(trials) == 6 and (trials.roc_auc >= 0.65).all()
-    assert trials.is_best.equals(trials.max_depth == trials.groupby("max_depth").roc_auc.mean().idxmax())
+    assert trials.is_best.equals(
+        trials.max_depth == trials.groupby("max_depth").roc_auc.mean().idxmax()
+    )
     for trial in trials.itertuples():
         in_test = f"t >= '{trial.cutoff}' AND t < DATE '{trial.cutoff}' + 7"
         sizes = query(
@@ -143,9 +154,13 @@ def test_site_forecast_is_no_worse_than_repeating_the_last_week(spark, large_fle
         FROM (SELECT *, DATE '2024-02-05' + unnest([0, 7, 14]) AS week_start FROM inventory)
         LEFT JOIN distinct_failures USING (device_id) GROUP BY ALL""",
     ).sort_values(keys)
-    assert result[["n_devices", "actual"]].values.tolist() == truth[["n_devices", "actual"]].values.tolist()
+    assert result[["n_devices", "actual"]].values.tolist() == truth[
+        ["n_devices", "actual"]
+    ].values.tolist()
     assert result.forecast.sum() == pytest.approx(result.actual.sum(), rel=0.3)
-    assert (result.forecast - result.actual).abs().mean() <= (truth.previous - truth.actual).abs().mean()
+    assert (result.forecast - result.actual).abs().mean() <= (
+        truth.previous - truth.actual
+    ).abs().mean()
 
 
 def test_site_forecast_ignores_rows_from_its_week_on(spark, fleet_dir, tmp_path):

@@ -24,7 +24,9 @@ def weibull_by_bisection(durations: np.ndarray, failed: np.ndarray) -> tuple[flo
     for _ in range(200):
         shape = np.sqrt(low * high)
         powers = relative**shape
-        slope = 1 / shape + np.log(relative[failed]).mean() - powers @ np.log(relative) / powers.sum()
+        slope = 1 / shape + np.log(
+            relative[failed]
+        ).mean() - powers @ np.log(relative) / powers.sum()
         low, high = (shape, high) if slope > 0 else (low, shape)
     return shape, durations.max() * (powers.sum() / failed.sum()) ** (1 / shape)
 
@@ -37,7 +39,8 @@ def test_weibull_fit_solves_the_likelihood_equation(spark, fleet_dir, fleet):
             (epoch_us(coalesce(min(ts), observed_to)) - epoch_us(observed_from)) / 8.64e10 AS days
         FROM inventory d LEFT JOIN tickets f
             ON f.device_id = d.device_id AND ts > observed_from AND ts < observed_to
-        WHERE observed_from < observed_to GROUP BY d.device_id, model, observed_from, observed_to""",
+        WHERE observed_from < observed_to
+        GROUP BY d.device_id, model, observed_from, observed_to""",
     )
     expected = []
     for model, group in lives.groupby("model", dropna=False):
@@ -50,7 +53,10 @@ def test_weibull_fit_solves_the_likelihood_equation(spark, fleet_dir, fleet):
 
 
 @pytest.mark.parametrize(
-    "durations", [[30 + minutes / 1440 for minutes in range(6)], [10.0**power for power in range(-9, 4)]]
+    "durations", [
+        [30 + minutes / 1440 for minutes in range(6)],
+        [10.0**power for power in range(-9, 4)],
+    ]
 )
 def test_weibull_fit_stays_exact_for_extreme_shapes(spark, durations):
     lives = spark.createDataFrame(
@@ -126,7 +132,9 @@ def test_recalibration_is_the_isotonic_fit(spark, fleet_dir, fleet):
         pooled = (hits[None, :] - hits[:, None]) / (n[None, :] - n[:, None])
     fit = [pooled[: index + 1, index + 1 :].min(axis=1).max() for index in range(len(tally))]
     assert_rows(
-        JOBS["recalibrate_scores"](spark, fleet_dir(fleet)), zip(tally.score, tally.n, tally.hits, fit)
+        JOBS["recalibrate_scores"](spark, fleet_dir(fleet)), zip(
+            tally.score, tally.n, tally.hits, fit
+        )
     )
 
 
@@ -134,7 +142,9 @@ def segment_lengths(levels: list[int]) -> list[int]:
     def cost(run: list[int]) -> Fraction:
         return sum(level**2 for level in run) - Fraction(sum(run) ** 2, len(run))
 
-    gains = {cut: cost(levels) - cost(levels[:cut]) - cost(levels[cut:]) for cut in range(1, len(levels))}
+    gains = {
+        cut: cost(levels) - cost(levels[:cut]) - cost(levels[cut:]) for cut in range(1, len(levels))
+    }
     cut = max(gains, key=gains.get, default=None)
     if cut is None or gains[cut] <= 10:
         return [len(levels)]
@@ -159,10 +169,14 @@ def test_change_points_match_exact_binary_segmentation(spark, fleet_dir, fleet):
 
 
 def test_a_gain_of_exactly_the_minimum_does_not_split(spark):
-    devices = spark.createDataFrame([(1, at(0), at(4))], ["device_id", "observed_from", "observed_to"])
+    devices = spark.createDataFrame(
+        [(1, at(0), at(4))], ["device_id", "observed_from", "observed_to"]
+    )
     errors = spark.createDataFrame([(1, at(2)), (1, at(3))] * 4, ["device_id", "ts"])
     assert error_level_segments(devices, errors, min_gain=9).count() == 1
-    assert_rows(error_level_segments(devices, errors, min_gain=8).select("mean_level"), [(0.0,), (3.0,)])
+    assert_rows(
+        error_level_segments(devices, errors, min_gain=8).select("mean_level"), [(0.0,), (3.0,)]
+    )
 
 
 @on_both_fleets
@@ -177,7 +191,9 @@ def test_event_mix_score_is_the_distance_from_the_principal_components(spark, fl
     weeks = weeks.set_index(keys).sort_index()
     vectors = (np.log1p(weeks) - np.log1p(weeks).mean()).to_numpy()
     leading = np.linalg.svd(vectors, full_matrices=False).Vh[:3]
-    result = to_pandas(JOBS["event_mix_anomalies"](spark, fleet_dir(fleet))).set_index(keys).sort_index()
+    result = to_pandas(
+        JOBS["event_mix_anomalies"](spark, fleet_dir(fleet))
+    ).set_index(keys).sort_index()
     assert result.n_events.equals(weeks.sum(axis=1))
     expected = ((vectors - vectors @ leading.T @ leading) ** 2).sum(axis=1)
     np.testing.assert_allclose(result.anomaly_score, expected, atol=1e-9)
@@ -211,7 +227,9 @@ def test_bootstrap_interval_is_close_to_one_from_resampling_devices(spark, fleet
     assert result == rows_of(JOBS["f1_confidence_interval"](spark, data_dir))
     for threshold, n_devices, f1, f1_low, f1_high in result:
         flagged = (samples.score >= threshold).astype(int)
-        terms = pd.DataFrame({"top": 2 * flagged * samples.positive, "bottom": flagged + samples.positive})
+        terms = pd.DataFrame(
+            {"top": 2 * flagged * samples.positive, "bottom": flagged + samples.positive}
+        )
         top, bottom = terms.groupby(samples.device_id).sum().to_numpy().T
         draws = np.random.default_rng(0).integers(len(top), size=(10_000, len(top)))
         low, high = np.percentile(top[draws].sum(axis=1) / bottom[draws].sum(axis=1), [2.5, 97.5])
