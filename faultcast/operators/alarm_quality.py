@@ -1,6 +1,6 @@
 """Alarms judged as operators see them: was the alarm right, and was the failure caught?
 
-Both functions take scored samples with a known ``label``, and failures that are distinct in
+The functions take scored samples with a known ``label``, and failures that are distinct in
 device and time. A failure that no sample could have predicted does not count against recall.
 """
 
@@ -25,22 +25,11 @@ def _earliest_warning(label_range: LabelRange) -> Column:
     return shift("ts", MICROSECOND - label_range.reach)
 
 
-def alarm_metrics(
-    samples: DataFrame, is_alarm: Column, failures: DataFrame, label_range: LabelRange = NEXT_WEEK
-) -> DataFrame:
-    """One row: alarm precision, the share of failures caught, and their mean warning time.
-
-    The warning time runs from the earliest alarm that predicted the failure.
-    """
-    positive = F.col("label") == 1
-    relevant = materialize(
-        samples.select("device_id", "t", "label", is_alarm.alias("alarm")).where(
-            positive | F.col("alarm")
-        )
-    )
+def _warning_times(positives: DataFrame, failures: DataFrame, label_range: LabelRange) -> DataFrame:
+    """Per failure that a sample could predict, the ``warning_hours`` of its earliest ``alarm``."""
     firsts = asof_aggregates(
         failures.select("device_id", "ts", _earliest_warning(label_range).alias("since")),
-        relevant.where(positive),
+        positives,
         ["device_id"],
         onward={
             "first_sample": Fold(F.min, "t"),
@@ -49,15 +38,29 @@ def alarm_metrics(
         at="since",
         time="t",
     )
-
     latest_warning = shift("ts", -label_range.lead)
-    caught = F.col("first_alarm") <= latest_warning
-    totals = union_all([relevant, firsts]).agg(
+    warning = F.when(F.col("first_alarm") <= latest_warning, elapsed("first_alarm", "ts", HOUR))
+    predictable = firsts.where(F.col("first_sample") <= latest_warning)
+    return predictable.select("device_id", "ts", warning.alias("warning_hours"))
+
+
+def alarm_metrics(
+    samples: DataFrame, is_alarm: Column, failures: DataFrame, label_range: LabelRange = NEXT_WEEK
+) -> DataFrame:
+    """One row: alarm precision, the share of failures caught, and their mean warning time.
+
+    The warning time runs from the earliest alarm that predicted the failure.
+    """
+    positive = F.col("label") == 1
+    marked = samples.select("device_id", "t", "label", is_alarm.alias("alarm"))
+    relevant = materialize(marked.where(positive | F.col("alarm")))
+    warnings = _warning_times(relevant.where(positive), failures, label_range)
+    totals = union_all([relevant, warnings]).agg(
         F.count_if("alarm").alias("n_alarms"),
         F.count_if(F.col("alarm") & positive).alias("n_true_alarms"),
-        F.count_if(F.col("first_sample") <= latest_warning).alias("n_failures"),
-        F.count_if(caught).alias("n_caught"),
-        F.avg(F.when(caught, elapsed("first_alarm", "ts", HOUR))).alias("mean_warning_hours"),
+        F.count("ts").alias("n_failures"),
+        F.count("warning_hours").alias("n_caught"),
+        F.avg("warning_hours").alias("mean_warning_hours"),
     )
     return totals.select(
         "n_alarms",
@@ -70,6 +73,27 @@ def alarm_metrics(
     )
 
 
+def warning_time_profile(
+    samples: DataFrame,
+    is_alarm: Column,
+    failures: DataFrame,
+    notice_hours: Sequence[int],
+    label_range: LabelRange = NEXT_WEEK,
+) -> DataFrame:
+    """For each period of notice, the share of failures that an alarm foretold at least so early."""
+    positives = samples.where(F.col("label") == 1).select("device_id", "t", is_alarm.alias("alarm"))
+    recalls = one_row_each(
+        {
+            "notice_hours": hours,
+            "n_failures": F.count("*"),
+            "n_warned": F.count_if(F.col("warning_hours") >= hours),
+        }
+        for hours in notice_hours
+    )
+    warnings = _warning_times(materialize(positives), failures, label_range)
+    return warnings.agg(recalls).withColumn("recall", F.try_divide("n_warned", "n_failures"))
+
+
 def policy_sweep(
     samples: DataFrame,
     failures: DataFrame,

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from faultcast.operators.relational import one_row_each
 from faultcast.sources.workspace import materialize
 
+_EDGES_PER_SHARD = 50_000
+
 
 def connected_components(
     edges: DataFrame, keys: Sequence[str], source: str, target: str, *, edges_per_task: int
@@ -22,7 +24,7 @@ def connected_components(
 
     ``keys`` tell the graphs apart; they and the nodes are non-null integers. Graphs of up to
     ``edges_per_task`` edges are solved inside tasks, many at a time. Larger ones are first shrunk
-    to that size by rounds of joins, each of which merges about a quarter of the nodes or more.
+    to that size by repeated joins, each of which merges about a quarter of the nodes or more.
     """
     labelled = materialize(edges.withColumns({"_a": F.col(source), "_b": F.col(target)}))
     for seed in count():
@@ -35,7 +37,7 @@ def connected_components(
         merges = _merge_neighbours(crossing.join(oversized, list(keys), "left_semi"), keys, seed)
         labelled = materialize(_relabel(_relabel(labelled, merges, keys, "_a"), merges, keys, "_b"))
 
-    roots = _solve_in_tasks(crossing, keys, shards=math.ceil((total or 1) / edges_per_task))
+    roots = _solve_in_tasks(crossing, keys, shards=math.ceil((total or 1) / _EDGES_PER_SHARD))
     return _relabel(labelled, roots, keys, "_a").withColumnRenamed("_a", "component").drop("_b")
 
 

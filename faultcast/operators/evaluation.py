@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -52,6 +52,15 @@ def sample_metrics(
     ).withColumns(_ratios())
 
 
+def flag_agreement(samples: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
+    """The samples and their failure rate under each combination of several predictors' flags."""
+    return samples.groupBy(*(flag.alias(name) for name, flag in flags.items())).agg(
+        F.count("*").alias("n_samples"),
+        F.sum("label").alias("n_positive"),
+        F.avg("label").alias("failure_rate"),
+    )
+
+
 def score_tally(samples: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:
     """``n_samples`` and ``n_positive`` per group and distinct score, with any extra aggregates."""
     return samples.groupBy(*by, "score").agg(

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultcast.functions.clock import HOUR, bucket_index
+from faultcast.functions.clock import HOUR, bucket_index, shift
 from faultcast.functions.fault_modes import FOOTPRINT, SEVERITY, fault_mode, footprint_mode
 from faultcast.functions.numbers import ceil_div, zero_if_null
 from faultcast.operators.components import connected_components
@@ -154,6 +154,37 @@ def fault_regions(errors: DataFrame, *, edges_per_task: int = 1_000_000) -> Data
     )
 
 
+def fault_persistence(
+    errors: DataFrame, devices: DataFrame, lasting: timedelta, by: str
+) -> DataFrame:
+    """Count faulty cells and their errors per device attribute and ``persistence``.
+
+    A cell is "one_off" with a single error, "lasting" if its errors span at least that long, and
+    otherwise "brief". Unknown devices join the group whose attribute is null.
+    """
+    persistence = (
+        F.when(F.count("*") == 1, "one_off")
+        .when(F.max("ts") >= shift(F.min("ts"), lasting), "lasting")
+        .otherwise("brief")
+    )
+    return (
+        errors.groupBy(*CELL)
+        .agg(persistence.alias("persistence"), F.count("*").alias("n_errors"))
+        .groupBy("device_id", "persistence")
+        .agg(F.count("*").alias("n_cells"), F.sum("n_errors").alias("n_errors"))
+        .join(devices, "device_id", "left")
+        .groupBy(by, "persistence")
+        .agg(
+            F.count("*").alias("n_devices"),
+            F.sum("n_cells").alias("n_cells"),
+            F.sum("n_errors").alias("n_errors"),
+        )
+        .withColumn(
+            "error_share", F.col("n_errors") / F.sum("n_errors").over(Window.partitionBy(by))
+        )
+    )
+
+
 def error_concentration(
     errors: DataFrame, percents: Sequence[int], units: Mapping[str, Sequence[str]] = UNITS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What led up to each failure.
+"""What led up to each failure, and what followed it.
 
 Failures are distinct in device and time here, and named by ``failure_id``. A failure is never
 joined to single errors: windows are read off running totals, so a device with very many of both
@@ -89,6 +89,40 @@ def failure_precursors(
     )
 
 
+def repair_outcomes(
+    failures: DataFrame,
+    errors: DataFrame,
+    devices: DataFrame,
+    window: timedelta,
+    cured_share: float,
+) -> DataFrame:
+    """Per failure, its device's errors in the ``window`` before it and in the one from it on.
+
+    The ``outcome`` is "unrelated" without errors before, "cured" if they fell to ``cured_share``
+    or less, and else "persisting". It is null unless the device stayed observed for the window.
+    """
+    ends = failures.select(*_FAILURE).withColumn("ts", shift("ts", window))
+    nearby = _errors_near(ends, errors.select("event_id", "device_id", "ts"), 2 * window)
+    probes = ends.select("*", _edges([window, 2 * window]))
+    later, both = (_open_within(span, "seen", "seen") for span in (window, 2 * window))
+    counts = (
+        asof_aggregates(probes, nearby, ["device_id"], before={"seen": Fold(F.sum, F.lit(1))})
+        .groupBy(*_FAILURE)
+        .agg((both - later).alias("errors_before"), later.alias("errors_after"))
+    )
+    outcome = (
+        F.when(F.col("errors_before") == 0, "unrelated")
+        .when(F.col("errors_after") / F.col("errors_before") <= cured_share, "cured")
+        .otherwise("persisting")
+    )
+    watched = F.col("ts") <= F.col("observed_to")
+    return (
+        counts.join(devices, "device_id", "left")
+        .select(*counts.columns, F.when(watched, outcome).alias("outcome"))
+        .withColumn("ts", shift("ts", -window))
+    )
+
+
 def failure_profiles(
     failures: DataFrame, errors: DataFrame, window: timedelta, recent: timedelta
 ) -> DataFrame:

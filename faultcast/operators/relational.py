@@ -25,6 +25,18 @@ def join_groups(
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def aggregate_joined(
+    joined: DataFrame, keys: Sequence[ColumnOrName], *aggregates: Column
+) -> DataFrame:
+    """Group the result of a join by keys that include the join's, without giving up skew handling.
+
+    Spark splits a hot key's join partition only if no later step relies on the join's
+    partitioning. Packed into a struct, the keys get a shuffle of their own, of partial aggregates.
+    """
+    grouped = joined.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return grouped.select("_keys.*", "*").drop("_keys")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str
 ) -> DataFrame:

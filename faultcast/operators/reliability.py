@@ -21,6 +21,7 @@ from faultcast.functions.clock import (
 )
 from faultcast.functions.numbers import floor_div, zero_if_null
 from faultcast.operators.ordered import Fold, running_aggregates
+from faultcast.operators.relational import aggregate_joined
 
 YEAR = 365 * DAY
 
@@ -33,10 +34,7 @@ def observed_devices(devices: DataFrame) -> DataFrame:
 def while_observed(events: DataFrame, devices: DataFrame) -> DataFrame:
     """The events within their device's ``[observed_from, observed_to)``, with its columns."""
     inside = (F.col("ts") >= F.col("observed_from")) & (F.col("ts") < F.col("observed_to"))
-    joined = events.join(devices, "device_id").where(inside)
-    # Spark splits a noisy device's join partition only if no later step relies on the join's
-    # partitioning. Deriving the key anew gives a grouping by device its own, much smaller shuffle.
-    return joined.withColumn("device_id", F.col("device_id") + 0)
+    return events.join(devices, "device_id").where(inside)
 
 
 def lifetimes(devices: DataFrame, failures: DataFrame, *, from_start: bool = True) -> DataFrame:
@@ -48,7 +46,7 @@ def lifetimes(devices: DataFrame, failures: DataFrame, *, from_start: bool = Tru
     counted = while_observed(failures, devices)
     if not from_start:
         counted = counted.where(F.col("ts") > F.col("observed_from"))
-    first = counted.groupBy("device_id").agg(F.min("ts").alias("failed_at"))
+    first = aggregate_joined(counted, ["device_id"], F.min("ts").alias("failed_at"))
     duration = elapsed_micros("observed_from", F.coalesce("failed_at", "observed_to"))
     return (
         observed_devices(devices)
@@ -67,7 +65,8 @@ def failure_rates(devices: DataFrame, failures: DataFrame, dims: Sequence[str])
 
     ``grouping_id`` tells a subtotal from a group whose attribute is null.
     """
-    per_device = while_observed(failures, devices).groupBy("device_id").agg(F.count("*").alias("n"))
+    counted = while_observed(failures, devices)
+    per_device = aggregate_joined(counted, ["device_id"], F.count("*").alias("n"))
     return (
         observed_devices(devices)
         .join(per_device, "device_id", "left")
@@ -167,10 +166,9 @@ def monthly_error_rates(devices: DataFrame, errors: DataFrame, by: str) -> DataF
         .withColumn("days", _observed_days_in_month())
         .where(F.col("days") > 0)
     )
-    counts = (
-        while_observed(errors, devices)
-        .groupBy("device_id", month_start("ts").alias("month_start"))
-        .agg(F.count("*").alias("n"))
+    device_month = ["device_id", month_start("ts").alias("month_start")]
+    counts = aggregate_joined(
+        while_observed(errors, devices), device_month, F.count("*").alias("n")
     )
     # The median keeps one counter per distinct count, and n errors allow under sqrt(2 n) of those.
     return (

@@ -37,6 +37,17 @@ def failure_precursors(
     return postmortem.failure_precursors(fleet.failures(), fleet.errors(keep_copies=True), windows)
 
 
+def repair_outcomes(
+    spark: SparkSession, data_dir: str, *, window: timedelta = WEEK, cured_share: float = 0.1
+) -> DataFrame:
+    """Whether memory errors stopped after each failure, to find repairs that missed the fault."""
+    fleet = Fleet(spark, data_dir)
+    errors = fleet.errors(keep_copies=True)
+    return postmortem.repair_outcomes(
+        fleet.failures(), errors, fleet.devices(), window, cured_share
+    )
+
+
 def similar_failures(
     spark: SparkSession, data_dir: str, *, k: int = 3, tolerance: float = 0.05, slack: float = 0.2
 ) -> DataFrame:

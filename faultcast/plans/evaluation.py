@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from faultcast.functions.clock import utc_date, utc_midnight, week_start
 from faultcast.models.calibration import isotonic_calibration
 from faultcast.operators import alarm_quality, evaluation
+from faultcast.operators.features import add_error_counts, error_count_name
 from faultcast.operators.samples import label_scores
-from faultcast.plans.defaults import ALARM_THRESHOLD
+from faultcast.plans.defaults import ALARM_THRESHOLD, RULE_MIN_ERRORS, RULE_WINDOW
 from faultcast.sources.fleet import Fleet
 
 
@@ -20,6 +21,10 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_scores(fleet.scores(), fleet.devices(), fleet.tickets())
 
 
+def _nightly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _labelled_scores(spark, data_dir).where(F.col("t") == utc_midnight(utc_date("t")))
+
+
 def sample_metrics(
     spark: SparkSession, data_dir: str, *, thresholds: Sequence[float] = (0.1, 0.3, 0.5, 0.7, 0.9)
 ) -> DataFrame:
@@ -38,6 +43,32 @@ def alarm_metrics(
     )
 
 
+def warning_time_profile(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = ALARM_THRESHOLD,
+    notice_hours: Sequence[int] = (1, 6, 24, 48, 96),
+) -> DataFrame:
+    """The share of failures caught with enough notice to move work or to order a part."""
+    samples, failures = _labelled_scores(spark, data_dir), Fleet(spark, data_dir).failures()
+    is_alarm = F.col("score") >= threshold
+    return alarm_quality.warning_time_profile(samples, is_alarm, failures, notice_hours)
+
+
+def predictor_rule_agreement(
+    spark: SparkSession, data_dir: str, *, threshold: float = ALARM_THRESHOLD
+) -> DataFrame:
+    """Where the predictor and the error rule disagree at midnight, and which of them is right."""
+    errors = Fleet(spark, data_dir).errors()
+    samples = add_error_counts(_nightly_scores(spark, data_dir), errors, [RULE_WINDOW])
+    flags = {
+        "rule_flag": F.col(error_count_name(RULE_WINDOW)) >= RULE_MIN_ERRORS,
+        "predictor_flag": F.col("score") >= threshold,
+    }
+    return evaluation.flag_agreement(samples, flags)
+
+
 def alarm_policy_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -78,8 +109,7 @@ def inspection_budget_yield(
     spark: SparkSession, data_dir: str, *, budgets: Sequence[int] = (1, 5, 10)
 ) -> DataFrame:
     """The coming failures found by inspecting the riskiest few percent of devices each midnight."""
-    nightly = _labelled_scores(spark, data_dir).where(F.col("t") == utc_midnight(utc_date("t")))
-    return evaluation.inspection_yield(nightly, budgets)
+    return evaluation.inspection_yield(_nightly_scores(spark, data_dir), budgets)
 
 
 def f1_confidence_interval(

@@ -14,7 +14,7 @@ from faultcast.operators.relational import union_all
 from faultcast.plans.defaults import EVENT_DELAY
 from faultcast.sources.fleet import Fleet
 from faultcast.sources.log_files import CORRUPT_RECORD, read_logs, write_lines
-from faultcast.sources.schemas import EXPORT_RECORD
+from faultcast.sources.schemas import EXPORT_RECORD, FLEET_TABLES
 from faultcast.sources.stores import IncrementalTable, replace_table, write_by_day
 from faultcast.sources.workspace import Location, materialize, output_location
 
@@ -183,6 +183,27 @@ def upsert_daily_error_counts(
     return table.read()
 
 
+def compact_feeds(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Remove redelivered rows once, so that other jobs skip their largest shuffle.
+
+    ``output_dir`` must be new, and can then serve as their ``data_dir``. Returns the rows read and
+    kept per table.
+    """
+    raw = Fleet(spark, data_dir)
+    compact = raw.compact_to(output_location(spark, output_dir, "compact_feeds").path)
+
+    def rows_of(fleet: Fleet, kept: bool) -> DataFrame:
+        marks = {name: fleet.table(name).select(F.lit(kept).alias("kept")) for name in FLEET_TABLES}
+        return feeds.unite_sources(marks, "feed")
+
+    both = union_all([rows_of(raw, False), rows_of(compact, True)])
+    return both.groupBy("feed").agg(
+        F.count_if(~F.col("kept")).alias("n_rows"), F.count_if("kept").alias("n_kept")
+    )
+
+
 def merge_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event from the agent and controller feeds: the one with the earliest time."""
     fleet = Fleet(spark, data_dir)

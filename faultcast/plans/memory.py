@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultcast.functions.clock import WEEK, utc
+from faultcast.functions.clock import DAY, WEEK, utc
 from faultcast.operators import memory
 from faultcast.operators.samples import labelled_grid
 from faultcast.plans.defaults import RULE_MIN_ERRORS, RULE_WINDOW
@@ -43,6 +43,14 @@ def fault_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return memory.fault_regions(Fleet(spark, data_dir).addressed_errors())
 
 
+def fault_persistence(
+    spark: SparkSession, data_dir: str, *, lasting: timedelta = DAY, by: str = "model"
+) -> DataFrame:
+    """How much of each hardware model's error load comes from lasting faults, which need repair."""
+    fleet = Fleet(spark, data_dir)
+    return memory.fault_persistence(fleet.addressed_errors(), fleet.devices(), lasting, by)
+
+
 def error_concentration(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (1, 5, 10, 20, 50, 100)
 ) -> DataFrame:

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.functions.numbers import is_finite
 from faultcast.sources import schemas
+from faultcast.sources.workspace import Location
+
+_COMPACTED = "_COMPACTED"
+_EVENT = ("event_id", "device_id", "ts")
 
 
 @dataclass(frozen=True)
@@ -16,7 +21,8 @@ class Fleet:
     """Reads ``<data_dir>/<table>.parquet``, a file or a folder, with the table's fixed schema.
 
     The views drop redelivered rows, which costs a shuffle. A job whose result cannot depend on
-    them (a maximum, a distinct count) saves it with ``keep_copies=True``.
+    them (a maximum, a distinct count) saves it with ``keep_copies=True``, and every job saves it
+    on a folder written by :meth:`compact_to`.
     """
 
     spark: SparkSession
@@ -24,8 +30,7 @@ class Fleet:
 
     def table(self, name: str) -> DataFrame:
         """A table as stored."""
-        path = f"{self.data_dir}/{name}.parquet"
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._path(name))
 
     def devices(self) -> DataFrame:
         """The inventory, one row per device."""
@@ -34,22 +39,22 @@ class Fleet:
     def errors(self, *, keep_copies: bool = False) -> DataFrame:
         """Memory errors that name a device and a time."""
         rows = self._complete("memory_errors", "device_id", "ts")
-        return rows if keep_copies else rows.dropDuplicates(["event_id", "device_id", "ts"])
+        return rows if keep_copies else self._once(rows, *_EVENT)
 
     def addressed_errors(self, *, keep_copies: bool = False) -> DataFrame:
         """Memory errors that also name their cell."""
         rows = self._complete("memory_errors", *schemas.CELL, "ts")
-        return rows if keep_copies else rows.dropDuplicates(["event_id", "device_id", "ts"])
+        return rows if keep_copies else self._once(rows, *_EVENT)
 
     def events(self, *, keep_copies: bool = False) -> DataFrame:
         """Telemetry events that name a device and a time."""
         rows = self._complete("telemetry", "device_id", "ts")
-        return rows if keep_copies else rows.dropDuplicates(["event_id", "device_id", "ts", "kind"])
+        return rows if keep_copies else self._once(rows, *_EVENT, "kind")
 
     def readings(self) -> DataFrame:
         """Telemetry events with a kind and a finite value, whatever their device and time."""
         rows = self._complete("telemetry", "kind").where(is_finite("value"))
-        return rows.select("event_id", "device_id", "kind", "value").distinct()
+        return self._once(rows, "event_id", "kind")
 
     def tickets(self) -> DataFrame:
         """Failure tickets that name a device and a time. One failure may have several."""
@@ -63,12 +68,38 @@ class Fleet:
     def scores(self, *, keep_copies: bool = False) -> DataFrame:
         """The finite scores of the outside predictor, one per device and time."""
         rows = self.table("risk_scores").where(is_finite("score")).drop("received_at")
-        return rows if keep_copies else rows.distinct()
+        return rows if keep_copies else self._once(rows, *rows.columns)
 
     def log_lines(self) -> DataFrame:
         """Raw console lines, each once."""
-        return self.table("log_lines").distinct()
+        return self._once(self.table("log_lines"), "event_id", "line")
+
+    def compact_to(self, target_dir: str) -> Fleet:
+        """Copy the fleet's own tables to a new folder, without redelivered rows.
+
+        The copy is marked as free of them, so nothing that repeats a row may be added to it.
+        """
+        target = Fleet(self.spark, target_dir)
+        for name in schemas.FLEET_TABLES:
+            rows = self.table(name)
+            if "received_at" in rows.columns:
+                rows = rows.distinct().sortWithinPartitions("received_at")
+            rows.write.parquet(target._path(name))
+        (Location(self.spark, target_dir) / _COMPACTED).touch()
+        return target
+
+    @cached_property
+    def _is_compact(self) -> bool:
+        return (Location(self.spark, self.data_dir) / _COMPACTED).exists()
+
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
 
     def _complete(self, name: str, *required: str) -> DataFrame:
         # Unlike dropna, plain IS NOT NULL predicates reach the Parquet scan.
         return self.table(name).where(" AND ".join(f"{column} IS NOT NULL" for column in required))
+
+    def _once(self, rows: DataFrame, *keys: str) -> DataFrame:
+        # Copies agree in every column, so any key that includes the identifier will do. Later
+        # filters on key columns still reach the scan, and unused other columns are not read.
+        return rows if self._is_compact else rows.dropDuplicates(list(keys))

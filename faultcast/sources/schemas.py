@@ -55,7 +55,7 @@ EXPORT_RECORD = _schema(event_id=_ID, device_id=_ID, ts=_TIME, kind=_TEXT, value
 EVENTS = _schema(event_id=_ID, ts=_TIME, user_id=_ID, event_type=_TEXT, value=_REAL, props=_TEXT)
 CUSTOMER = _schema(c_custkey=_ID, c_nationkey=_INT, c_mktsegment=_TEXT)
 
-TABLES = {
+FLEET_TABLES = {
     "devices": DEVICES,
     "memory_errors": MEMORY_ERRORS,
     "telemetry": TELEMETRY,
@@ -64,9 +64,8 @@ TABLES = {
     "export_lines": EXPORT_LINES,
     "failures": FAILURES,
     "risk_scores": RISK_SCORES,
-    "events": EVENTS,
-    "customer": CUSTOMER,
 }
+TABLES = FLEET_TABLES | {"events": EVENTS, "customer": CUSTOMER}
 
 # The columns that name each level of the memory hierarchy.
 MODULE = ("device_id", "dimm")
