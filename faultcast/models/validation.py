@@ -134,7 +134,6 @@ def permutation_importance(
     ], cutoff: datetime, label_range: LabelRange = NEXT_WEEK
 ) -> DataFrame:
     """How much the ROC area after the cutoff drops when each feature is shuffled among samples."""
-    samples = working_set(samples, features, cutoff, label_range)
     in_test = F.col("t") >= F.lit(cutoff)
     trainable, n_test = samples.agg(
         _has_both_labels(label_range.ends_by(cutoff)), F.count_if(in_test)
@@ -142,8 +141,9 @@ def permutation_importance(
 
     areas = {}
     if trainable:
-        model = fit_before(samples, features, cutoff, label_range)
-        variants = _shuffled_variants(samples.where(in_test), features, n_test)
+        needed = working_set(samples, features, cutoff, label_range)
+        model = fit_before(needed, features, cutoff, label_range)
+        variants = _shuffled_variants(needed.where(in_test), features, n_test)
         quality = ranking_quality(score_samples(model, variants), ["shuffled"])
         areas = {row.shuffled: row.roc_auc for row in quality.collect()}
     base = areas.get(None)

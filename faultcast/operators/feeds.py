@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.clock import elapsed_micros, micros, utc_date
 from faultcast.operators.ordered import describe_exactly
-from faultcast.operators.relational import first_per_group, union_all
+from faultcast.operators.relational import aggregate_joined, first_per_group, union_all
 
 
 def unite_sources(sources: Mapping[str, DataFrame], name: str = "source") -> DataFrame:
@@ -78,15 +78,12 @@ def clock_offsets(events: DataFrame, other_feed: DataFrame, tolerance: timedelta
     """Per device, how far another feed's clock is ahead, over the events that both report.
 
     A device is ``skewed`` if its median offset is beyond the tolerance in either direction.
+    Repeated events count once.
     """
-    other_times = (
-        other_feed.where(F.col("ts").isNotNull()).groupBy("event_id").agg(
-            F.min("ts").alias("other")
-        )
-    )
-    offsets = events.join(other_times, "event_id").withColumn(
-        "offset", elapsed_micros("ts", "other")
-    )
+    timed = other_feed.where(F.col("ts").isNotNull())
+    paired = events.join(timed.groupBy("event_id").agg(F.min("ts").alias("other")), "event_id")
+    offset = F.min(elapsed_micros("ts", "other")).alias("offset")
+    offsets = aggregate_joined(paired, ["event_id", "device_id"], offset)
     return describe_exactly(offsets, ["device_id"], "offset").select(
         "device_id",
         F.col("n").alias("n_pairs"),

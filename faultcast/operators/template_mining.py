@@ -12,14 +12,15 @@ WILDCARD = "<*>"
 
 # Private-use characters that hold the place of a value and of a variable word.
 _VALUE, _WORD = "\ue000", "\ue001"
-# A run of letters and digits with a digit in it, and any further such runs joined to it.
+# A possible value: a run of letters and digits with a digit in it, and further such runs joined to
+# it. A placeholder that occurs in a line is a value too, so it cannot be mistaken for one of ours.
 _RUN = r"(?=\p{L}*+\p{N})[\p{L}\p{N}]++"
-_VALUES = rf"(?<![\p{{L}}\p{{N}}])-?{_RUN}(?:[-.:, ]{_RUN})*+"
+_VALUES = rf"(?<![\p{{L}}\p{{N}}])-?{_RUN}(?:[-.:, ]{_RUN})*+|[{_VALUE}{_WORD}]"
 _WORD_EDGE = r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})"
 
 
 def mine_templates(lines: DataFrame, *, min_variants: int = 4, min_lines: int = 10) -> DataFrame:
-    """Group non-null lines by a learned ``template`` in which the variable parts are ``<*>``.
+    """Group distinct, non-null lines by a learned ``template`` whose variable parts are ``<*>``.
 
     Lines are first grouped by their skeleton, which leaves out everything with digits in it. A
     word is then taken for a variable, such as a task name, if it mostly stands where otherwise
@@ -29,48 +30,48 @@ def mine_templates(lines: DataFrame, *, min_variants: int = 4, min_lines: int =
     Returns the templates with a stable ``template_id``, ``n_lines``, ``n_wordings`` (the skeletons
     merged), and the ``first_event_id`` and its line as an ``example``.
     """
-    text = F.translate("line", _VALUE + _WORD, "\ufffd\ufffd")
-    skeletons = materialize(
-        lines.where(F.col("line").isNotNull()).select(
-            "event_id",
-            "line",
-            F.regexp_replace(text, _VALUES, _VALUE).alias("skeleton"),
-            F.regexp_extract_all(text, F.lit(_VALUES), 0).alias("values"),
-        )
+    lines = materialize(
+        lines.where(F.col("line").isNotNull()).select("event_id", "line", _skeleton())
     )
     wordings = materialize(
-        skeletons.groupBy("skeleton")
-        .agg(F.count("*").alias("n_lines"), F.min(F.struct("event_id", "line")).alias("first"))
+        lines.groupBy("skeleton")
+        .agg(F.count("*").alias("n_lines"), F.min("event_id").alias("event_id"))
         .withColumn("wording", F.xxhash64("skeleton"))
     )
-    shapes = materialize(wordings.join(_mask_variable_words(wordings, min_variants), "wording"))
-    templates = shapes.groupBy("shape").agg(
+    shaped = materialize(
+        wordings.join(_mask_variable_words(wordings, min_variants), "wording")
+        .withColumn("shape_id", F.xxhash64("shape"))
+        .drop("skeleton")
+    )
+    shapes = shaped.groupBy("shape_id", "shape").agg(
         F.sum("n_lines").alias("n_lines"),
         F.count("*").alias("n_wordings"),
-        F.min("first").alias("first"),
+        F.min("event_id").alias("event_id"),
     )
 
-    constants = F.when(F.col("n_lines") >= min_lines, F.col("constants"))
+    constants = F.when(F.col("n_lines") >= min_lines, F.col("constant_places"))
     return (
-        templates.withColumn("shape_id", F.xxhash64("shape"))
-        .join(_constant_values(skeletons, shapes), "shape_id", "left")
-        .groupBy(_spell_out(F.col("shape"), constants).alias("template"))
+        shapes.join(lines.drop("skeleton"), "event_id")
+        .join(_constant_places(lines, shaped), "shape_id", "left")
+        .groupBy(_spell_out(constants).alias("template"))
         .agg(
             F.sum("n_lines").alias("n_lines"),
             F.sum("n_wordings").alias("n_wordings"),
-            F.min("first").alias("first"),
-        )
-        .select(
-            F.xxhash64("template").alias("template_id"),
-            "template",
-            "n_lines",
-            "n_wordings",
-            F.col("first.event_id").alias("first_event_id"),
-            F.col("first.line").alias("example"),
+            F.min("event_id").alias("first_event_id"),
+            F.min_by("line", "event_id").alias("example"),
         )
+        .select(F.xxhash64("template").alias("template_id"), "*")
     )
 
 
+def _skeleton() -> Column:
+    return F.regexp_replace("line", _VALUES, _VALUE).alias("skeleton")
+
+
+def _values() -> Column:
+    return F.regexp_extract_all("line", F.lit(_VALUES), 0)
+
+
 def _mask_variable_words(wordings: DataFrame, min_variants: int) -> DataFrame:
     """Each ``wording`` with its ``shape``: the skeleton with the variable words blanked."""
     # A token's context is the rest of its skeleton. XOR-ing the token out of a hash of the whole
@@ -85,19 +86,18 @@ def _mask_variable_words(wordings: DataFrame, min_variants: int) -> DataFrame:
         .select("wording", "n_lines", "whole", F.posexplode("tokens").alias("place", "token"))
         .withColumn("context", context)
     )
+
     words = tokens.where(F.col("token").rlike(r"\A\p{L}"))
     slots = words.groupBy("context").count().where(F.col("count") >= min_variants)
+    lines_in_slots = F.sum(F.when(F.col("count").isNotNull(), F.col("n_lines")))
     variables = (
         words.join(slots, "context", "left")
         .groupBy("token")
-        .agg(
-            (
-                F.sum(F.when(F.col("count").isNotNull(), F.col("n_lines"))) / F.sum("n_lines")
-            ).alias("share")
-        )
-        .where(F.col("share") > 0.5)
+        .agg((2 * lines_in_slots > F.sum("n_lines")).alias("variable"))
+        .where("variable")
     )
-    masked = F.when(F.col("share").isNull(), F.col("token")).otherwise(_WORD)
+
+    masked = F.when(F.col("variable"), _WORD).otherwise(F.col("token"))
     in_order = F.sort_array(F.collect_list(F.struct("place", masked.alias("token"))))
     return (
         tokens.join(variables, "token", "left")
@@ -106,29 +106,28 @@ def _mask_variable_words(wordings: DataFrame, min_variants: int) -> DataFrame:
     )
 
 
-def _constant_values(skeletons: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Per ``shape_id``, a map from position to the values on which all its lines agree."""
-    extremes = [F.min("low").alias("low"), F.max("high").alias("high")]
+def _constant_places(lines: DataFrame, shaped: DataFrame) -> DataFrame:
+    """Per ``shape_id``, the positions of the values on which all its lines agree."""
     return (
-        skeletons.select(
-            F.xxhash64("skeleton").alias("wording"), F.posexplode("values").alias("place", "low")
-        )
-        .withColumn("high", F.col("low"))
+        lines.withColumn("wording", F.xxhash64("skeleton"))
+        .select("wording", F.posexplode(_values()).alias("place", "value"))
         .groupBy("wording", "place")
-        .agg(*extremes)
-        .join(shapes.select("wording", F.xxhash64("shape").alias("shape_id")), "wording")
+        .agg(F.min(F.xxhash64("value")).alias("low"), F.max(F.xxhash64("value")).alias("high"))
+        .join(shaped, "wording")
         .groupBy("shape_id", "place")
-        .agg(*extremes)
-        .where(F.col("low") == F.col("high"))
+        .agg((F.min("low") == F.max("high")).alias("constant"))
+        .where("constant")
         .groupBy("shape_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("place", "low"))).alias("constants"))
+        .agg(F.collect_list("place").alias("constant_places"))
     )
 
 
-def _spell_out(shape: Column, constants: Column) -> Column:
-    def with_value_before(piece: Column, place: Column) -> Column:
-        value = F.coalesce(F.try_element_at(constants, place - 1), F.lit(WILDCARD))
-        return F.when(place == 0, piece).otherwise(F.concat(value, piece))
+def _spell_out(constant_places: Column) -> Column:
+    """The ``shape`` with wildcards, and with the values of ``line`` at the constant places."""
+
+    def shown(value: Column, place: Column) -> Column:
+        return F.when(F.array_contains(constant_places, place), value).otherwise(WILDCARD)
 
-    pieces = F.split(F.replace(shape, F.lit(_WORD), F.lit(WILDCARD)), _VALUE)
-    return F.array_join(F.transform(pieces, with_value_before), "")
+    texts = F.split(F.replace("shape", F.lit(_WORD), F.lit(WILDCARD)), _VALUE)
+    pieces = F.zip_with(texts, F.transform(_values(), shown), lambda a, b: F.concat_ws("", a, b))
+    return F.array_join(pieces, "")

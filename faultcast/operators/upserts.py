@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.functions.clock import utc_date
+from faultcast.functions.clock import utc_date, utc_midnight
 from faultcast.operators.feeds import earliest_per_event
 from faultcast.operators.relational import union_all
 from faultcast.sources.stores import REMOVED, IncrementalTable, read_like
 from faultcast.sources.workspace import Location, materialize
 
 
+def not_yet_applied(rows: DataFrame, period: Column, table: IncrementalTable) -> DataFrame:
+    """The rows whose period of ``received_at`` comes after the table's last finished batch."""
+    applied = table.applied()
+    if not applied:
+        return rows
+    last = F.lit(date.fromisoformat(max(applied)))
+    # The plain comparison reaches the scan, which then skips the files of earlier batches.
+    return rows.where((F.col("received_at") > utc_midnight(last)) & (period > last))
+
+
 def split_into_batches(
     rows: DataFrame, period: Column, scratch: Location
 ) -> Iterator[tuple[str, DataFrame]]:
@@ -66,7 +77,9 @@ def upsert_events(table: IncrementalTable, batch: str, events: DataFrame) -> Non
     def revise() -> DataFrame:
         ties = [column for column in events.columns if column not in ("event_id", "ts")]
         offered = earliest_per_event(events.where(F.col("ts").isNotNull()), ties)
-        known = table.read().select(
+        # Unlike the outer join below, a semi join lets Spark broadcast a small batch.
+        known = table.read().join(events, "event_id", "left_semi")
+        known = known.select(
             "event_id", "first_day", F.col("ts").alias("old_ts"), F.col("day").alias("old_day")
         )
         changes = materialize(

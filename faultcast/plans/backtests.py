@@ -66,10 +66,10 @@ def raw_log_backtest(
     fleet = Fleet(spark, data_dir)
     output = output_location(spark, output_dir, "raw_log_backtest")
     raw = fleet.table("log_lines")
-    lines = parse_log_lines(raw)
-    unparsed = lines.where(~F.col("parsed")).select(*raw.columns).distinct()
+    unparsed = parse_log_lines(raw).where(~F.col("parsed")).select(*raw.columns).distinct()
     unparsed.write.mode("overwrite").parquet((output / "unparsed").path)
 
+    lines = parse_log_lines(raw.where(F.col("line").contains(" error ")))
     errors = lines.where(F.col("kind") == "error").select("event_id", "device_id", "ts").distinct()
     samples = labelled_grid(fleet.devices(), fleet.tickets())
     report = _backtest(samples, errors, {DAY: 1, RULE_WINDOW: RULE_MIN_ERRORS}, [0.5, 1.0], [])

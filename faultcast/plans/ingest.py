@@ -149,15 +149,15 @@ def merge_into_day_store(
     table = IncrementalTable(output / "events", initial.schema, "day")
     table.load(initial)
 
-    controller = fleet.table("controller_events").withColumn("source", F.lit("controller"))
+    month = month_start("received_at")
+    controller = upserts.not_yet_applied(fleet.table("controller_events"), month, table)
     with output.scratch_child("batches") as scratch:
-        for month, events in upserts.split_into_batches(
-            controller, month_start("received_at"), scratch
-        ):
-            upserts.upsert_events(table, month, events)
+        for batch, events in upserts.split_into_batches(controller, month, scratch):
+            upserts.upsert_events(table, batch, events.withColumn("source", F.lit("controller")))
 
     replaced = F.col("first_day").isNotNull() & (F.col("source") == "controller")
-    return table.read().groupBy("day").agg(
+    stored = table.read()
+    return stored.groupBy("day").agg(
         F.count("*").alias("n_events"),
         F.count_if(F.col("first_day").isNull()).alias("n_inserted"),
         F.count_if(replaced).alias("n_replaced"),
@@ -174,9 +174,13 @@ def upsert_daily_error_counts(
     a stopped run resumes with the first unfinished week.
     """
     output = output_location(spark, output_dir, "upsert_daily_error_counts")
-    week = week_start("received_at").alias("week")
-    counts = upserts.daily_error_counts(Fleet(spark, data_dir).errors(), week)
-    table = IncrementalTable(output / "daily_counts", counts.drop("week").schema, "day")
+    errors, week = Fleet(spark, data_dir).errors(keep_copies=True), week_start("received_at")
+    schema = upserts.daily_error_counts(errors).schema
+    table = IncrementalTable(output / "daily_counts", schema, "day")
+
+    # A redelivered row repeats its time of arrival, so all copies fall into the same batch.
+    new = upserts.not_yet_applied(errors, week, table).dropDuplicates(["event_id"])
+    counts = upserts.daily_error_counts(new, week.alias("week"))
     with output.scratch_child("batches") as scratch:
         for monday, arrivals in upserts.split_into_batches(counts, F.col("week"), scratch):
             upserts.upsert_daily_counts(table, monday, arrivals)
@@ -236,4 +240,5 @@ def controller_clock_offsets(
 ) -> DataFrame:
     """How far each device's controller clock is from its agent's, which decides merges."""
     fleet = Fleet(spark, data_dir)
-    return feeds.clock_offsets(fleet.events(), fleet.table("controller_events"), tolerance)
+    events = fleet.events(keep_copies=True)
+    return feeds.clock_offsets(events, fleet.table("controller_events"), tolerance)

@@ -14,6 +14,13 @@ from faultcast.sources.workspace import Location
 
 _COMPACTED = "_COMPACTED"
 _EVENT = ("event_id", "device_id", "ts")
+_COMPACT_ORDER = {
+    "memory_errors": ("device_id", "ts", "event_id"),
+    "telemetry": ("device_id", "ts", "event_id"),
+    "controller_events": ("event_id", "ts"),
+    "log_lines": ("received_at", "event_id"),
+    "risk_scores": ("device_id", "t"),
+}
 
 
 @dataclass(frozen=True)
@@ -77,13 +84,14 @@ class Fleet:
     def compact_to(self, target_dir: str) -> Fleet:
         """Copy the fleet's own tables to a new folder, without redelivered rows.
 
-        The copy is marked as free of them, so nothing that repeats a row may be added to it.
+        Feeds are sorted by device and time, so that later jobs reduce them before any shuffle.
+        The copy is marked as free of repeats, and nothing that repeats a row may be added to it.
         """
         target = Fleet(self.spark, target_dir)
         for name in schemas.FLEET_TABLES:
             rows = self.table(name)
-            if "received_at" in rows.columns:
-                rows = rows.distinct().sortWithinPartitions("received_at")
+            if order := _COMPACT_ORDER.get(name):
+                rows = rows.distinct().sort(*order)
             rows.write.parquet(target._path(name))
         (Location(self.spark, target_dir) / _COMPACTED).touch()
         return target

@@ -74,9 +74,14 @@ class IncrementalTable:
         touched = [self._folder(row[0]) for row in rows.select(self.partition).distinct().collect()]
         return self._read_folders([folder for folder in touched if folder.exists()])
 
+    def applied(self) -> list[str]:
+        """The names of the finished batches."""
+        journal = self.location / "_batches"
+        return [batch for batch in journal.names() if (journal / batch / "done").exists()]
+
     def load(self, rows: DataFrame) -> None:
         """Fill the table before its first batch, unless that is done."""
-        marker = self.location / "_batches" / "loaded"
+        marker = self.location / "_loaded"
         if not marker.exists():
             self._publish(rows, marker)
 

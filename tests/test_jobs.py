@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from faultcast.plans.catalog import JOBS, defining_sql
@@ -10,15 +12,27 @@ from tests.support import assert_rows, assert_same_table, run_sql
 SQL = defining_sql()
 
 
-@pytest.mark.parametrize("fleet", ["sf0.01", "awkward", "empty"])
+@pytest.fixture(scope="module")
+def runs(request, spark, fleet_dir):
+    """The selected tests' jobs by (name, fleet), run a few at a time to keep all cores busy."""
+
+    def run(name, fleet):
+        return JOBS[name](spark, fleet_dir(fleet)).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["fleet"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, fleet_dir, name, fleet):
-    data_dir = fleet_dir(fleet)
-    assert_same_table(JOBS[name](spark, data_dir), run_sql(data_dir, SQL[name]))
+@pytest.mark.parametrize("fleet", ["sf0.01", "awkward", "empty"])
+def test_job_matches_its_sql(runs, fleet_dir, name, fleet):
+    assert_same_table(runs[name, fleet].result(), run_sql(fleet_dir(fleet), SQL[name]))
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in SQL])
-def test_job_without_sql_gives_only_its_fixed_rows_on_an_empty_fleet(spark, fleet_dir, name):
+@pytest.mark.parametrize("name, fleet", [(name, "empty") for name in JOBS if name not in SQL])
+def test_job_without_sql_gives_only_its_fixed_rows(runs, name, fleet):
     fixed_rows = {
         "cox_hazard_ratios": 3,
         "f1_confidence_interval": 3,
@@ -26,7 +40,7 @@ def test_job_without_sql_gives_only_its_fixed_rows_on_an_empty_fleet(spark, flee
         "logistic_failure_odds": 4,
         "walk_forward_tuning": 6,
     }
-    assert len(JOBS[name](spark, fleet_dir("empty")).collect()) == fixed_rows.get(name, 0)
+    assert len(runs[name, fleet].result()) == fixed_rows.get(name, 0)
 
 
 def test_event_table_backtest_gives_the_known_counts(spark, fleet_dir):
