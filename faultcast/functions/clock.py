@@ -60,6 +60,11 @@ def elapsed_micros(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def epoch_hours(ts: ColumnOrName) -> Column:
+    """The fractional hours from 1970 to ``ts``."""
+    return F.unix_micros(ts) / micros(HOUR)
+
+
 def bucket_index(ts: ColumnOrName, width: timedelta) -> Column:
     """The number of the epoch-aligned bucket that holds ``ts``."""
     return floor_div(F.unix_micros(ts), micros(width))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_BELOW_ANY_LOG = -750
+
 
 def as_column(column: ColumnOrName) -> Column:
     """A column given by itself or by name."""
@@ -49,10 +51,10 @@ def index_range(start: Column, stop: Column) -> Column:
     return F.when(start < stop, F.sequence(start, stop - 1))
 
 
-def magnitude_band(value: ColumnOrName, resolution: int = 256) -> Column:
-    """An order-keeping coarsening of a finite number, for sorting a large group piecewise.
+def magnitude(value: ColumnOrName) -> Column:
+    """An order-keeping logarithm of any finite number, negative ones included.
 
-    Bands widen with the value, ``resolution`` of them to a factor of e, so their number has a
-    fixed bound whatever the range of the data.
+    It grows by 1 for each factor of e and stays within 1500 of zero, so it cuts values of unknown
+    range into a bounded number of bands.
     """
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+    return zero_if_null(F.signum(value) * (F.log(F.abs(value)) - _BELOW_ANY_LOG))

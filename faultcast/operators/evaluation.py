@@ -9,13 +9,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.functions.numbers import ceil_div, magnitude_band, zero_if_null
+from faultcast.functions.numbers import ceil_div, magnitude, zero_if_null
 from faultcast.operators.ordered import Fold, running_aggregates
 from faultcast.operators.relational import one_row_each, union_all
 from faultcast.sources.workspace import materialize
 
-# The devices that tie on one score are ranked in this many pieces.
-_TIE_BLOCKS = 1024
+# Scores are ranked in at least this many bands to a factor of e.
+_SCORE_BANDS = 64
 
 
 def _ratios() -> dict[str, Column]:
@@ -75,10 +75,10 @@ def _rank_scores(tally: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = {"samples": Fold(F.sum, "n_samples"), "positive": Fold(F.sum, "n_positive")}
     above = {f"{name}_above": fold for name, fold in counts.items()}
     ranked = running_aggregates(
-        tally.withColumn("descending", -F.col("score")),
+        materialize(tally).withColumn("descending", -F.col("score")),
         by,
         ["descending"],
-        magnitude_band("descending", resolution=4096),
+        magnitude("descending") * _SCORE_BANDS,
         before=above,
         overall={f"{name}_total": fold for name, fold in counts.items()},
     )
@@ -157,10 +157,10 @@ def inspection_yield(samples: DataFrame, budgets: Sequence[int]) -> DataFrame:
 
     device, lowest, highest = (F.col(c).cast("double") for c in ("device_id", "lowest", "highest"))
     tied = running_aggregates(
-        samples.join(materialize(cuts), ["t", "score"]),
+        materialize(samples.join(cuts, ["t", "score"])),
         ["t", "budget_pct"],
         ["device_id"],
-        F.floor((device - lowest) / (highest - lowest + 1) * _TIE_BLOCKS),
+        (device - lowest) / (highest - lowest + 1),
         before={"ahead": Fold(F.sum, F.lit(1))},
     )
     picked = zero_if_null("ahead") < F.col("places")

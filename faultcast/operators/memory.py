@@ -11,10 +11,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultcast.functions.clock import HOUR, bucket_index, shift
+from faultcast.functions.clock import epoch_hours, shift
 from faultcast.functions.fault_modes import FOOTPRINT, SEVERITY, fault_mode, footprint_mode
 from faultcast.functions.numbers import ceil_div, zero_if_null
 from faultcast.operators.components import connected_components
+from faultcast.operators.ordered import add_blocks
 from faultcast.operators.relational import one_row_each, top_per_group, union_all
 from faultcast.operators.samples import DAILY, Grid
 from faultcast.operators.trailing import (
@@ -48,14 +49,14 @@ def fault_modes(errors: DataFrame, as_of: datetime) -> DataFrame:
     return banks.withColumn("mode", mode)
 
 
-def fault_mode_escalation(errors: DataFrame, *, block: timedelta = HOUR) -> DataFrame:
+def fault_mode_escalation(errors: DataFrame) -> DataFrame:
     """The errors that change their bank's fault mode; ``n_errors`` is each one's position.
 
     An error that changes the mode of its bank also changes the mode of its own block of time.
     So the search runs within blocks first, and then over the at most four finds of each block.
     """
-    blocked = errors.withColumns({"block": bucket_index("ts", block), "weight": F.lit(1)})
-    candidates = _mode_changes(blocked, [*BANK, "block"])
+    blocked = add_blocks(errors, ["device_id"], epoch_hours("ts"), "block")
+    candidates = _mode_changes(blocked.withColumn("weight", F.lit(1)), [*BANK, "block"])
     return _mode_changes(candidates, BANK).select(
         *BANK, "mode", "previous_mode", "event_id", "ts", "n_errors"
     )

@@ -1,8 +1,9 @@
 """Order-dependent aggregates that never sort a whole group in one task.
 
 A plain window sends all rows of a key to one task, and adaptive execution cannot split it. Here
-each group is cut into blocks of neighbouring values: a stretch of time, a band of scores. Blocks
-are sorted independently, and each receives one extra row that sums up the other blocks.
+each group is cut into blocks of neighbouring values, such as stretches of time, which are narrower
+where rows are dense. Blocks are sorted independently, and each receives one extra row that sums up
+the other blocks.
 """
 
 from __future__ import annotations
@@ -14,10 +15,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from faultcast.functions.clock import HOUR, bucket_index, shift
-from faultcast.functions.numbers import ColumnOrName, as_column, floor_div, magnitude_band
+from faultcast.functions.clock import bucket_index, epoch_hours, shift
+from faultcast.functions.numbers import ColumnOrName, as_column, floor_div, magnitude
 from faultcast.operators.relational import join_groups, one_row_each, union_all
 
+ROWS_PER_BLOCK = 100_000
+
+_SAMPLED_PER_BLOCK = 100
+_MAX_SPLIT_UNITS = 100_000
+
 
 class Fold(NamedTuple):
     """An aggregate that can be applied to its own results: ``F.sum``, ``F.min`` or ``F.max``."""
@@ -29,11 +35,36 @@ class Fold(NamedTuple):
 Folds = Mapping[str, Fold]
 
 
+def add_blocks(rows: DataFrame, keys: Sequence[str], position: Column, block: str) -> DataFrame:
+    """Add a ``block`` number that never falls as ``position`` rises within a group.
+
+    A block is one whole unit of ``position``, or an equal part of it where the unit holds more than
+    ``ROWS_PER_BLOCK`` rows, as an hour does in an error storm. A hash sample finds the fullest
+    units, of which a fixed number at most are broadcast. The others stay whole, which affects only
+    speed.
+    """
+    stride = max(1, ROWS_PER_BLOCK // _SAMPLED_PER_BLOCK)
+    unit = [*keys, "_unit"]
+    placed = rows.withColumn("_unit", F.floor(position))
+    fullest = (
+        placed.where(F.pmod(F.xxhash64(*keys, position), stride) == 0)
+        .groupBy(*unit)
+        .agg(F.ceil(F.count("*") * stride / ROWS_PER_BLOCK).alias("_parts"))
+        .where(F.col("_parts") > 1)
+        .orderBy(F.desc("_parts"), *unit)
+        .limit(_MAX_SPLIT_UNITS)
+    )
+    parts = F.coalesce("_parts", F.lit(1))
+    start = F.col("_unit") + F.floor((position - F.col("_unit")) * parts) / parts
+    joined = join_groups(placed, F.broadcast(fullest), unit, "left")
+    return joined.select(*rows.columns, start.alias(block))
+
+
 def running_aggregates(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    position: Column,
     *,
     before: Folds | None = None,
     after: Folds | None = None,
@@ -43,21 +74,20 @@ def running_aggregates(
     """Add aggregates over the rows of the group before each row, after it, and over all of them.
 
     ``before`` and ``after`` leave out the row itself and are null where no row is left. The
-    ``order`` columns must not be null, and ``block`` must never fall as they rise. A task sorts
-    either the rows of one block or one row for each block of a group. With ``only``, just those
-    rows are returned, and blocks without any are summed up but never sorted.
+    ``order`` columns must not be null, and ``position``, which :func:`add_blocks` cuts by, must
+    never fall as they rise. A task sorts either the rows of one block or one row for each block of
+    a group. With ``only``, just those rows are returned, and blocks without any are never sorted.
     """
     before, after, overall = before or {}, after or {}, overall or {}
     folds = {**before, **after, **overall}
     inputs = {name: f"_input_{name}" for name in folds}
-    within = [*keys, "_block"]
+    within = ["_block", *keys]
 
     def over(window: WindowSpec, names: Folds) -> dict[str, Column]:
         return {name: folds[name].combine(inputs[name]).over(window) for name in names}
 
-    blocked = rows.withColumns(
+    blocked = add_blocks(rows, keys, position, "_block").withColumns(
         {
-            "_block": block,
             "_wanted": F.lit(True) if only is None else only,
             **{inputs[name]: as_column(fold.value) for name, fold in folds.items()},
         }
@@ -103,7 +133,6 @@ def asof_aggregates(
     onward: Folds | None = None,
     at: str = "t",
     time: str = "ts",
-    block: timedelta = HOUR,
 ) -> DataFrame:
     """Add aggregates of the key's events strictly before each probe's time, and from it onward.
 
@@ -128,7 +157,7 @@ def asof_aggregates(
         timeline,
         keys,
         ["_at", "_is_event"],
-        bucket_index("_at", block),
+        epoch_hours("_at"),
         before={name: Fold(fold.combine, name) for name, fold in before.items()},
         after={name: Fold(fold.combine, name) for name, fold in onward.items()},
         only=~F.col("_is_event"),
@@ -190,7 +219,7 @@ def describe_exactly(
     tally = (
         rows.groupBy(*keys, F.col(value).alias("_value"))
         .agg(F.sum(weight or F.lit(1)).alias("_n"))
-        .withColumn("_band", magnitude_band(number, resolution))
+        .withColumn("_band", F.floor(magnitude(number) * resolution))
     )
 
     group = Window.partitionBy(*keys)

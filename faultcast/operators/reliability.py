@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from faultcast.functions.clock import (
     DAY,
     HOUR,
-    bucket_index,
     elapsed,
     elapsed_micros,
+    epoch_hours,
     micros,
     month_start,
     shift,
@@ -141,7 +141,7 @@ def repeat_failure_rates(
         while_observed(failures, devices).select("device_id", "ts", by, "observed_to"),
         ["device_id"],
         ["ts"],
-        bucket_index("ts", HOUR),
+        epoch_hours("ts"),
         after={"next_ts": Fold(F.min, "ts")},
     )
     watched = shift("ts", within) <= F.col("observed_to")

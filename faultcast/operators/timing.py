@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.functions.clock import (
-    HOUR,
     SECOND,
     bucket_index,
     bucket_start,
     elapsed_micros,
+    epoch_hours,
     micros,
     shift,
     utc_date,
@@ -21,9 +21,6 @@ from faultcast.functions.clock import (
 from faultcast.operators.ordered import Fold, describe_exactly, running_aggregates
 from faultcast.operators.relational import one_row_each
 
-# A storm search sorts blocks of this many windows, and copies one window between neighbours.
-_WINDOWS_PER_BLOCK = 15
-
 
 def kind_counts(kinds: Sequence[str]) -> list[Column]:
     """The aggregates ``n_events``, over all kinds, and ``n_<kind>`` for each listed kind."""
@@ -79,13 +76,11 @@ def bursts(
     )
 
 
-def interarrival_stats(
-    events: DataFrame, *, key: str = "device_id", time: str = "ts", block: timedelta = HOUR
-) -> DataFrame:
+def interarrival_stats(events: DataFrame, *, key: str = "device_id", time: str = "ts") -> DataFrame:
     """Per key: the number of gaps between events and their minimum, mean, median and maximum."""
     instants = events.groupBy(key, time).agg(F.count("*").alias("n"))
     linked = running_aggregates(
-        instants, [key], [time], bucket_index(time, block), before={"previous": Fold(F.max, time)}
+        instants, [key], [time], epoch_hours(time), before={"previous": Fold(F.max, time)}
     )
     # An instant gives one gap from the instant before, and a gap of 0 for each further event on
     # it. The first instant gives a weightless row, so that a key with a single event stays.
@@ -112,24 +107,21 @@ def storms(
 ) -> DataFrame:
     """The days on which some ``[ts, ts + width)`` of a key holds at least ``min_rate`` events.
 
-    ``peak_errors`` is the day's highest such count and ``peak_start`` its earliest ``ts``. A count
-    is the difference of two running sums, so a dense storm costs no more per event than a lull.
+    ``peak_errors`` is the day's highest such count and ``peak_start`` its earliest ``ts``. An event
+    enters the count one width before its time and leaves it at its time, so the counts are one
+    running sum, and a dense storm costs no more per event than a lull.
     """
-    block = _WINDOWS_PER_BLOCK * width
-    own_block = bucket_index(time, block)
-    blocks_reached = F.sequence(bucket_index(shift(time, -width), block), own_block)
-    instants = (
-        events.groupBy(key, time)
-        .agg(F.count("*").alias("n"))
-        .withColumn("block", F.explode(blocks_reached))
-        .withColumn("clock", F.unix_micros(time))
-    )
-    in_time = Window.partitionBy(key, "block").orderBy("clock")
-    to_the_end = F.sum("n").over(in_time.rangeBetween(Window.unboundedPreceding, micros(width) - 1))
-    to_here = F.sum("n").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    n = F.col("n")
+    changes = [
+        {time: shift(time, -width), "enters": True, "n": n},
+        {time: F.col(time), "enters": False, "n": n},
+    ]
+    instants = events.groupBy(key, time).agg(F.count("*").alias("n"))
+    timeline = instants.select(key, one_row_each(changes))
+    rate = {"rate": Fold(F.sum, F.when(F.col("enters"), n).otherwise(-n))}
     return (
-        instants.withColumn("rate", to_the_end - to_here + F.col("n"))
-        .where(F.col("block") == own_block)
+        running_aggregates(timeline, [key], [time, "enters"], epoch_hours(time), before=rate)
+        .where(~F.col("enters"))
         .groupBy(key, utc_date(time).alias("day"), "rate")
         .agg(F.min(time).alias("start"), F.sum("n").alias("n"))
         .groupBy(key, "day")

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import statistics
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from faultcast.functions.clock import HOUR, MINUTE
+from faultcast.operators import ordered
 from faultcast.operators.ordered import (
     Fold,
+    add_blocks,
     asof_aggregates,
     describe_exactly,
     flag_event_within,
     running_aggregates,
 )
-from tests.support import assert_rows, at
+from faultcast.plans.catalog import JOBS, defining_sql
+from tests.support import assert_rows, assert_same_table, at, run_sql
 
 keys = st.sampled_from([None, 1, 2])
 instants = st.builds(
@@ -26,13 +30,37 @@ instants = st.builds(
 )
 
 
+@pytest.fixture(autouse=True)
+def tiny_blocks(monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_BLOCK", 2)
+
+
+def test_a_storm_is_cut_into_small_blocks_and_a_quiet_hour_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_BLOCK", 1000)
+    rows = spark.range(50_000).select(
+        (F.col("id") % 100 == 0).alias("quiet"), (F.col("id") / 50_000).alias("hours")
+    )
+    sizes = add_blocks(rows, ["quiet"], F.col("hours"), "block").groupBy("quiet", "block").count()
+    assert sizes.where("quiet").count() == 1
+    assert sizes.agg(F.max("count")).first()[0] < 1200
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["interarrival_stats", "error_storms", "fault_mode_escalation", "inspection_budget_yield"],
+)
+def test_results_do_not_depend_on_the_size_of_blocks(spark, fleet_dir, name):
+    data_dir = fleet_dir("awkward")
+    assert_same_table(JOBS[name](spark, data_dir), run_sql(data_dir, defining_sql()[name]))
+
+
 @given(st.sets(st.tuples(keys, st.integers(-40, 40)), min_size=30))
 def test_running_aggregates(spark, rows):
     result = running_aggregates(
         spark.createDataFrame(list(rows), "key int, x bigint"),
         ["key"],
         ["x"],
-        F.floor(F.col("x") / 7),
+        F.col("x") / 20,
         before={"sum_before": Fold(F.sum, "x")},
         after={"next": Fold(F.min, "x")},
         overall={"size": Fold(F.sum, F.lit(1))},
