@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
@@ -81,6 +82,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         )
 
     options = vars(parser.parse_args(argv))
+    logging.basicConfig()
+    logging.getLogger("faultcast").setLevel(logging.INFO)
     job, master, result_path = (options.pop(name) for name in ("job", "master", "result"))
     result = JOBS[job](build_session(master), **options)
     if result_path:

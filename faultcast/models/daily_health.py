@@ -35,9 +35,8 @@ def error_level_segments(devices: DataFrame, errors: DataFrame, min_gain: int) -
     lowers its sum of squares most, as long as it lowers it by more than ``min_gain``.
     """
     busy_day = F.struct("day", "n", F.length(F.bin("n")).cast("bigint").alias("level"))
-    busy_days = _per_day(errors, "n").groupBy("device_id").agg(
-        F.collect_list(busy_day).alias("busy")
-    )
+    daily = _per_day(errors, "n")
+    busy_days = daily.groupBy("device_id").agg(F.collect_list(busy_day).alias("busy"))
 
     @F.pandas_udf("array<bigint>")
     def boundaries(
@@ -126,15 +125,13 @@ def health_outlook(
     """
     moves = _moves(_whole_days(devices), errors, failures, high_errors)
     targets = (*_WORKING_STATES, "failed")
-    matrix = moves.agg(
-        *(
-            zero_if_null(
-                F.sum(F.when((F.col("state") == a) & (F.col("next") == b), F.col("count")))
-            ).alias(f"{a}_{b}")
-            for a in _WORKING_STATES
-            for b in targets
-        )
-    ).withColumns({a: add_all(F.col(f"{a}_{b}") for b in targets) for a in _WORKING_STATES})
+
+    def moved(a: str, b: str) -> Column:
+        count = F.when((F.col("state") == a) & (F.col("next") == b), F.col("count"))
+        return zero_if_null(F.sum(count)).alias(f"{a}_{b}")
+
+    totals = {a: add_all(F.col(f"{a}_{b}") for b in targets) for a in _WORKING_STATES}
+    matrix = moves.agg(*(moved(a, b) for a in _WORKING_STATES for b in targets)).withColumns(totals)
 
     def one_day_more(risk: Column, _: Column) -> Column:
         def starting_in(a: str) -> Column:

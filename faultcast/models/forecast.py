@@ -37,14 +37,13 @@ def weekly_failure_forecast(
     weeks = spread(devices, "device_id").withColumn("t", F.explode(F.lit(sorted(origins))))
     past_week = trailing_aggregates(failures, {"actual": event_count(WEEK)})
     coming_week = past_week.withColumn("t", shift("t", -WEEK))
-    weeks = attach_features(
-        add_error_counts(weeks, errors, [3 * DAY]), coming_week, counts=["actual"]
-    )
+    weeks = add_error_counts(weeks, errors, [3 * DAY])
+    weeks = attach_features(weeks, coming_week, counts=["actual"])
 
+    # Devices that are not observed can still fail, and form a tier of their own, the null one.
     observed = (F.col("observed_from") <= F.col("t")) & (F.col("t") < F.col("observed_to"))
-    tier = F.when(
-        observed, add_all((F.col("errors_3d") >= edge).cast("int") for edge in _TIER_EDGES)
-    )
+    edges_reached = add_all((F.col("errors_3d") >= edge).cast("int") for edge in _TIER_EDGES)
+    tier = F.when(observed, edges_reached)
     tiers = weeks.groupBy(by, "t", tier.alias("tier")).agg(
         F.count("*").alias("n"), F.sum("actual").alias("actual")
     )

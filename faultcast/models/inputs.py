@@ -41,9 +41,8 @@ def add_volume_features(samples: DataFrame, errors: DataFrame) -> DataFrame:
         "growth_3d": F.col("errors_3d") / (F.col("errors_14d") + 1),
         **{f"hours_since_{end}_error": elapsed(end, "t", HOUR) for end in extremes},
     }
-    return attach_features(
-        samples, history, counts=list(counts)
-    ).withColumns(derived).drop(*extremes)
+    attached = attach_features(samples, history, counts=list(counts))
+    return attached.withColumns(derived).drop(*extremes)
 
 
 def add_spread_features(samples: DataFrame, addressed_errors: DataFrame) -> DataFrame:

@@ -129,9 +129,10 @@ def walk_forward(
 
 
 def permutation_importance(
-    samples: DataFrame, features: Sequence[
-        str
-    ], cutoff: datetime, label_range: LabelRange = NEXT_WEEK
+    samples: DataFrame,
+    features: Sequence[str],
+    cutoff: datetime,
+    label_range: LabelRange = NEXT_WEEK,
 ) -> DataFrame:
     """How much the ROC area after the cutoff drops when each feature is shuffled among samples."""
     in_test = F.col("t") >= F.lit(cutoff)

@@ -106,6 +106,7 @@ def ranking_quality(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact ROC area, with ties counting half, and the average precision of each group."""
     positives = F.col("n_positive")
     negatives = F.col("n_samples") - positives
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
     pairs_won = F.sum(negatives * (F.col("positive_above") + positives / 2))
     precision = F.try_divide(
         F.col("positive_above") + positives, F.col("samples_above") + F.col("n_samples")
@@ -116,9 +117,7 @@ def ranking_quality(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(
             zero_if_null(F.sum(positives)).alias("n_positive"),
             zero_if_null(F.sum(negatives)).alias("n_negative"),
-            F.try_divide(pairs_won, F.sum(positives).cast("double") * F.sum(negatives)).alias(
-                "roc_auc"
-            ),
+            F.try_divide(pairs_won, pairs).alias("roc_auc"),
             F.try_divide(F.sum(positives * precision), F.sum(positives)).alias("average_precision"),
         )
     )
@@ -201,9 +200,8 @@ def f1_confidence_interval(
         for batch in batches:
             for threshold, group in batch.groupby("threshold"):
                 sums = np.zeros((resamples, 2), dtype=np.int64)
-                for *terms, n_devices in group[
-                    ["numerator", "denominator", "n_devices"]
-                ].to_numpy():
+                counts = group[["numerator", "denominator", "n_devices"]].to_numpy()
+                for *terms, n_devices in counts:
                     draws = np.random.default_rng([seed, *terms]).poisson(n_devices, resamples)
                     sums += np.outer(draws, terms)
                 frame = pd.DataFrame(sums, columns=["numerator", "denominator"])

@@ -164,15 +164,10 @@ def failure_code_rules(
     """
     day_end = bucket_start(bucket_index("ts", DAY) + 1, DAY).alias("t")
     codes = events.where(F.col("code").isNotNull()).select("device_id", day_end, "code").distinct()
-    items = materialize(
-        label_scores(codes, devices, failures, label_range).select(
-            "device_id", "t", "label", "code"
-        )
-    )
     basket = ["device_id", "t", "label"]
-    n_baskets, base_rate = items.select(*basket).distinct().agg(
-        F.count("*"), F.avg("label")
-    ).first()
+    items = materialize(label_scores(codes, devices, failures, label_range).select(*basket, "code"))
+    baskets = items.select(*basket).distinct()
+    n_baskets, base_rate = baskets.agg(F.count("*"), F.avg("label")).first()
 
     def frequent_among(candidates: DataFrame, column: str) -> DataFrame:
         counts = candidates.groupBy(column).agg(

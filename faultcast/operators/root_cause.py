@@ -41,9 +41,8 @@ def cause_signals(
     rest. The feeds have ``kind`` and ``value``.
     """
     kind = F.lower(F.trim("kind"))
-    cause = F.try_element_at(
-        F.map_from_arrays(F.lit(list(causes)), F.lit(list(causes.values()))), kind
-    )
+    lookup = F.map_from_arrays(F.lit(list(causes)), F.lit(list(causes.values())))
+    cause = F.try_element_at(lookup, kind)
     telling = (kind != "temp") | F.col("value").between(*HOT_DEGREES)
     signs = [feed.where(telling).select("device_id", "ts", cause.alias("cause")) for feed in feeds]
     return (
@@ -79,23 +78,17 @@ def rank_causes(
     sites = devices.select("device_id", "site")
     signals = materialize(signals.join(sites, "device_id", "left"))
     failures = failures.select("failure_id", "device_id", "ts").join(sites, "device_id", "left")
-    exposure = observed_devices(devices).withColumn(
-        "hours", elapsed("observed_from", "observed_to", HOUR)
-    )
-    fleet_hours = exposure.select(F.sum("hours")).scalar()
-    rates = materialize(
-        signals.groupBy("cause").count().select(
-            "cause", (F.col("count") / fleet_hours).alias("fleet_rate")
-        )
-    )
+    hours = elapsed("observed_from", "observed_to", HOUR)
+    exposure = observed_devices(devices).withColumn("hours", hours)
+    fleet_rate = F.col("count") / exposure.select(F.sum("hours")).scalar()
+    rates = materialize(signals.groupBy("cause").count().withColumn("fleet_rate", fleet_rate))
 
+    unexplained = {"cause": F.lit(UNEXPLAINED), "score": F.lit(_UNEXPLAINED_EVIDENCE)}
     evidence = union_all(
         [
             _device_evidence(failures, signals, rates, window, baseline),
             _site_evidence(failures, signals, exposure),
-            failures.withColumns(
-                {"cause": F.lit(UNEXPLAINED), "score": F.lit(_UNEXPLAINED_EVIDENCE)}
-            ),
+            failures.withColumns(unexplained),
         ]
     )
     rivals = Window.partitionBy("failure_id")
@@ -157,9 +150,8 @@ def _device_evidence(
 def _site_evidence(failures: DataFrame, signals: DataFrame, exposure: DataFrame) -> DataFrame:
     watched = exposure.groupBy("site").agg(F.avg("hours").alias("hours_watched"))
     usual = F.sum("count").over(Window.partitionBy("site", "cause")) / F.col("hours_watched")
-    hourly = signals.groupBy(
-        "site", "cause", "hour"
-    ).count().join(watched, "site").withColumn("usual", usual)
+    counts = signals.groupBy("site", "cause", "hour").count()
+    hourly = counts.join(watched, "site").withColumn("usual", usual)
     hours = [bucket_index("ts", HOUR) - back for back in (0, 1)]
     return (
         failures.withColumn("hour", F.explode(F.array(*hours)))

@@ -1,4 +1,4 @@
-"""When events happen: buckets, daily counts, gaps, bursts and storms."""
+"""When events happen: buckets, gaps, bursts and storms."""
 
 from __future__ import annotations
 

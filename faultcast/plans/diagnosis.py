@@ -69,16 +69,21 @@ def incident_root_cause_ranking(
 
 
 def site_incidents(
-    spark: SparkSession, data_dir: str, *, min_devices: int = 3, min_share: Fraction = Fraction(
-        1, 10
-    )
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_devices: int = 3,
+    min_share: Fraction = Fraction(1, 10),
 ) -> DataFrame:
     """Hours in which many devices of a site report one kind of event, and the failures in them."""
     fleet = Fleet(spark, data_dir)
     return patterns.site_incidents(
-        fleet.events(
-            keep_copies=True
-        ), fleet.devices(), fleet.tickets(), HOUR, min_devices, min_share
+        fleet.events(keep_copies=True),
+        fleet.devices(),
+        fleet.tickets(),
+        HOUR,
+        min_devices,
+        min_share,
     )
 
 
@@ -106,9 +111,12 @@ def failure_code_rules(
     """Combinations of a day's event codes, and how strongly each signals a failure next week."""
     fleet = Fleet(spark, data_dir)
     return patterns.failure_code_rules(
-        fleet.events(
-            keep_copies=True
-        ), fleet.devices(), fleet.tickets(), min_baskets, min_support, max_codes
+        fleet.events(keep_copies=True),
+        fleet.devices(),
+        fleet.tickets(),
+        min_baskets,
+        min_support,
+        max_codes,
     )
 
 

@@ -27,11 +27,11 @@ def approx_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_error_devices(
-    spark: SparkSession, data_dir: str, *, days: Sequence[int] = (
-        1,
-        7,
-        30,
-    ), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Sequence[int] = (1, 7, 30),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The estimated devices per site with errors in the last day, week and month.
 
@@ -47,11 +47,11 @@ def approx_rolling_error_devices(
 
 
 def approx_value_quantiles(
-    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (
-        50,
-        95,
-        99,
-    ), rank_error: float = 0.001
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    percents: Sequence[int] = (50, 95, 99),
+    rank_error: float = 0.001,
 ) -> DataFrame:
     """Typical and extreme readings per hardware model and event kind, to set alert limits by."""
     fleet = Fleet(spark, data_dir)

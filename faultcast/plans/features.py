@@ -20,12 +20,10 @@ def sample_grid(spark: SparkSession, data_dir: str, *, grid: Grid = DAILY) -> Da
 
 
 def trailing_features(
-    spark: SparkSession, data_dir: str, *, windows: Sequence[timedelta] = (
-        DAY,
-        3 * DAY,
-        WEEK,
-        2 * WEEK,
-    )
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    windows: Sequence[timedelta] = (DAY, 3 * DAY, WEEK, 2 * WEEK),
 ) -> DataFrame:
     """Each device's errors over several trailing windows."""
     errors = Fleet(spark, data_dir).errors()

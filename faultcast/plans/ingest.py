@@ -13,7 +13,7 @@ from faultcast.operators.logs import parse_console_lines
 from faultcast.operators.relational import union_all
 from faultcast.plans.defaults import EVENT_DELAY
 from faultcast.sources.fleet import Fleet
-from faultcast.sources.log_files import CORRUPT_RECORD, read_logs, write_lines
+from faultcast.sources.log_files import CORRUPT_RECORD, LINE, decode_lines, read_logs, write_lines
 from faultcast.sources.schemas import EXPORT_RECORD, FLEET_TABLES
 from faultcast.sources.stores import IncrementalTable, replace_table, write_by_day
 from faultcast.sources.workspace import Location, materialize, output_location
@@ -21,18 +21,21 @@ from faultcast.sources.workspace import Location, materialize, output_location
 
 def read_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded CSV exports as typed rows; a malformed line is kept in ``_corrupt_record``."""
-    return _read_exports(Fleet(spark, data_dir), "csv", output_location(spark, None, "exports"))
+    files = _export_files(Fleet(spark, data_dir), "csv", output_location(spark, None, "exports"))
+    return read_logs(spark, files, EXPORT_RECORD, "csv")
 
 
 def read_json_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded JSON exports as typed rows; a malformed line is kept in ``_corrupt_record``."""
-    return _read_exports(Fleet(spark, data_dir), "json", output_location(spark, None, "exports"))
+    files = _export_files(Fleet(spark, data_dir), "json", output_location(spark, None, "exports"))
+    return read_logs(spark, files, EXPORT_RECORD, "json")
 
 
-def _read_exports(fleet: Fleet, fmt: str, empty_folder: Location) -> DataFrame:
-    files = empty_folder / fmt
-    write_lines(fleet.table("export_lines").where(F.col("fmt") == fmt), files.path)
-    return read_logs(fleet.spark, files.path, EXPORT_RECORD, fmt)
+def _export_files(fleet: Fleet, fmt: str, new_folder: Location) -> str:
+    """Lay the uploaded lines of one format out as files again, and return their path."""
+    path = (new_folder / fmt).path
+    write_lines(fleet.table("export_lines").where(F.col("fmt") == fmt), path)
+    return path
 
 
 def ingest_export_files(
@@ -47,11 +50,15 @@ def ingest_export_files(
     output = output_location(spark, output_dir, "ingest_export_files")
     lacks_key = F.col("event_id").isNull() | F.col("device_id").isNull() | F.col("ts").isNull()
     defect = F.when(F.col(CORRUPT_RECORD).isNotNull(), "corrupt").when(lacks_key, "incomplete")
-    with output.scratch_child("files") as files:
-        records = union_all(_read_exports(fleet, fmt, files) for fmt in ("csv", "json"))
-        records = materialize(records.withColumn("outcome", defect))
-
-    rejected = records.where(F.col("outcome").isNotNull())
+    with output.scratch_child("files") as scratch:
+        records = union_all(
+            decode_lines(spark.read.text(_export_files(fleet, fmt, scratch)), EXPORT_RECORD, fmt)
+            for fmt in ("csv", "json")
+        )
+        verdict = {"outcome": defect, "line": F.when(defect.isNotNull(), F.col(LINE))}
+        records = materialize(records.withColumns(verdict).drop(LINE, CORRUPT_RECORD))
+
+    rejected = records.where(F.col("outcome").isNotNull()).select("outcome", "line")
     quarantine = replace_table(rejected, (output / "quarantine").path, "outcome")
     valid = records.where(F.col("outcome").isNull()).select(*EXPORT_RECORD.names)
     events = feeds.earliest_per_event(valid, ["device_id", "kind", "value", "code"])
@@ -91,9 +98,8 @@ def consolidate_event_store(
     replace_table(rows.where(~usable), (output / "rejected").path, "source")
 
     ties = ["source", "device_id", "received_at", "kind", "code", "sensor"]
-    events = feeds.attach_inventory(
-        feeds.earliest_per_event(rows.where(usable), ties), fleet.devices()
-    )
+    merged = feeds.earliest_per_event(rows.where(usable), ties)
+    events = feeds.attach_inventory(merged, fleet.devices())
     stored = write_by_day(events, (output / "events").path, keep_other_days=False)
     return stored.groupBy("day", "source").agg(
         F.count("*").alias("n_events"),
@@ -103,9 +109,11 @@ def consolidate_event_store(
 
 
 def rewrite_days(
-    spark: SparkSession, data_dir: str, *, month: date = date(
-        2024, 2, 1
-    ), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    month: date = date(2024, 2, 1),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store the raw errors by date, then replace one month's dates with their cleaned rows.
 
@@ -115,9 +123,8 @@ def rewrite_days(
     fleet = Fleet(spark, data_dir)
     store = output_location(spark, output_dir, "rewrite_days") / "errors"
     write_by_day(fleet.table("memory_errors").where(F.col("ts").isNotNull()), store.path)
-    stored = write_by_day(
-        fleet.errors().where(month_start("ts") == month.replace(day=1)), store.path
-    )
+    cleaned = fleet.errors().where(month_start("ts") == month.replace(day=1))
+    stored = write_by_day(cleaned, store.path)
     return stored.groupBy("day").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("event_id").alias("n_events"),

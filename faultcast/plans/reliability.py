@@ -48,19 +48,19 @@ def weibull_lifetime_fit(
 
 
 def cox_hazard_ratios(
-    spark: SparkSession, data_dir: str, *, landmark: datetime = utc(
-        2024, 1, 15
-    ), window: timedelta = 2 * WEEK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landmark: datetime = utc(2024, 1, 15),
+    window: timedelta = 2 * WEEK,
 ) -> DataFrame:
     """How the volume and spread of errors before a date multiply the hazard of failing after it."""
     fleet = Fleet(spark, data_dir)
     start = F.lit(landmark)
-    cohort = fleet.devices().where(F.col("observed_from") <= start).withColumn(
-        "observed_from", start
-    )
-    recent = fleet.addressed_errors().where(
-        (F.col("ts") >= F.lit(landmark - window)) & (F.col("ts") < start)
-    )
+    present = fleet.devices().where(F.col("observed_from") <= start)
+    cohort = present.withColumn("observed_from", start)
+    in_window = (F.col("ts") >= F.lit(landmark - window)) & (F.col("ts") < start)
+    recent = fleet.addressed_errors().where(in_window)
     features = ["errors", "rows", "cols"]
     lives = (
         reliability.lifetimes(cohort, fleet.tickets())

@@ -15,9 +15,11 @@ from faultcast.sources.fleet import Fleet
 
 
 def bucket_counts(
-    spark: SparkSession, data_dir: str, *, width: timedelta = BUCKET_WIDTH, kinds: Sequence[
-        str
-    ] = COUNTED_KINDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    width: timedelta = BUCKET_WIDTH,
+    kinds: Sequence[str] = COUNTED_KINDS,
 ) -> DataFrame:
     """Telemetry events per device and six-hour bucket, with a column per listed kind."""
     return timing.bucket_counts(Fleet(spark, data_dir).events(), width, kinds)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from faultcast.functions.text import fits_schema, parse_csv, parse_json, parse_utc_timestamp
 
 CORRUPT_RECORD = "_corrupt_record"
+LINE = "_line"
 
 # Each text format's parser, and the type in which it hands over text and timestamp fields.
 # Spark's own conversion of those is too forgiving: it takes a JSON number for a timestamp, and
@@ -28,11 +29,9 @@ def read_logs(
     if fmt == "parquet":
         rows = reader.schema(schema).parquet(path)
         return rows.withColumn(CORRUPT_RECORD, F.lit(None).cast("string"))
-    if fmt not in _TEXT_FORMATS:
-        raise ValueError(f"unknown log format {fmt!r}")
     # The csv and json sources check only the columns that a query selects, so whether a line is
     # malformed would depend on the query. Parsing whole lines gives each one a single verdict.
-    return _decode_lines(reader.text(path), schema, fmt)
+    return decode_lines(reader.text(path), schema, fmt).drop(LINE)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -42,7 +41,10 @@ def write_lines(lines: DataFrame, path: str) -> None:
     single_lines.select("line").write.mode("append").text(path)
 
 
-def _decode_lines(lines: DataFrame, schema: StructType, fmt: str) -> DataFrame:
+def decode_lines(lines: DataFrame, schema: StructType, fmt: str) -> DataFrame:
+    """Turn the rows of a text source into those of :func:`read_logs`, each with its ``_line``."""
+    if fmt not in _TEXT_FORMATS:
+        raise ValueError(f"unknown log format {fmt!r}")
     parse, text_type = _TEXT_FORMATS[fmt]
     textual = [field for field in schema if field.dataType in (StringType(), TimestampType())]
     raw_schema = StructType(
@@ -50,7 +52,7 @@ def _decode_lines(lines: DataFrame, schema: StructType, fmt: str) -> DataFrame:
     )
     # Exploding a one-element array keeps Catalyst from copying the parser into later filters.
     records = lines.select(
-        F.col("value").alias("line"), F.explode(F.array(parse("value", raw_schema))).alias("record")
+        F.col("value").alias(LINE), F.explode(F.array(parse("value", raw_schema))).alias("record")
     )
 
     values = {name: F.col("record")[name] for name in schema.names}
@@ -64,7 +66,8 @@ def _decode_lines(lines: DataFrame, schema: StructType, fmt: str) -> DataFrame:
 
     return records.withColumn("well_formed", well_formed).select(
         *(F.when(F.col("well_formed"), value).alias(name) for name, value in values.items()),
-        F.when(~F.col("well_formed"), F.col("line")).alias(CORRUPT_RECORD),
+        F.when(~F.col("well_formed"), F.col(LINE)).alias(CORRUPT_RECORD),
+        LINE,
     )
 
 

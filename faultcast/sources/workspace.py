@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -88,7 +89,9 @@ def output_location(spark: SparkSession, output_dir: str | None, job: str) -> Lo
     """The folder a job writes to: the caller's, or else a new one below the shared root."""
     if output_dir is not None:
         return Location(spark, output_dir)
-    return shared_root(spark) / f"{job}-{uuid.uuid4().hex}"
+    folder = shared_root(spark) / f"{job}-{uuid.uuid4().hex}"
+    logging.getLogger(__name__).info("%s writes to %s", job, folder.path)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -93,9 +93,8 @@ def alarm_outcomes(
     zone must be UTC.
     """
     width = label_range.horizon / 4
-    warnings = alarms.dropDuplicates(["device_id", "t"]).withColumn(
-        "bucket", bucket_index("t", width)
-    )
+    distinct = alarms.dropDuplicates(["device_id", "t"])
+    warnings = distinct.withColumn("bucket", bucket_index("t", width))
     warning_buckets = F.sequence(
         bucket_index(shift("ts", -label_range.reach), width),
         bucket_index(shift("ts", -label_range.lead), width),

@@ -49,9 +49,8 @@ def test_classifier_recovers_a_planted_signal_however_the_input_is_partitioned(s
     train, test = planted_samples(spark, 0), planted_samples(spark, 2000)
     scored = score_samples(fit_failure_model(train, features), test)
     assert sample_metrics(scored, [0.5]).first().f1 > 0.95
-    assert rows_of(
-        score_samples(fit_failure_model(train.repartition(3), features), test)
-    ) == rows_of(scored)
+    refitted = fit_failure_model(train.repartition(3), features)
+    assert rows_of(score_samples(refitted, test)) == rows_of(scored)
 
 
 def test_remaining_time_is_null_without_training_samples(spark):
@@ -154,13 +153,11 @@ def test_site_forecast_is_no_worse_than_repeating_the_last_week(spark, large_fle
         FROM (SELECT *, DATE '2024-02-05' + unnest([0, 7, 14]) AS week_start FROM inventory)
         LEFT JOIN distinct_failures USING (device_id) GROUP BY ALL""",
     ).sort_values(keys)
-    assert result[["n_devices", "actual"]].values.tolist() == truth[
-        ["n_devices", "actual"]
-    ].values.tolist()
+    exact = ["n_devices", "actual"]
+    assert result[exact].values.tolist() == truth[exact].values.tolist()
     assert result.forecast.sum() == pytest.approx(result.actual.sum(), rel=0.3)
-    assert (result.forecast - result.actual).abs().mean() <= (
-        truth.previous - truth.actual
-    ).abs().mean()
+    baseline_error = (truth.previous - truth.actual).abs().mean()
+    assert (result.forecast - result.actual).abs().mean() <= baseline_error
 
 
 def test_site_forecast_ignores_rows_from_its_week_on(spark, fleet_dir, tmp_path):

@@ -191,9 +191,8 @@ def test_event_mix_score_is_the_distance_from_the_principal_components(spark, fl
     weeks = weeks.set_index(keys).sort_index()
     vectors = (np.log1p(weeks) - np.log1p(weeks).mean()).to_numpy()
     leading = np.linalg.svd(vectors, full_matrices=False).Vh[:3]
-    result = to_pandas(
-        JOBS["event_mix_anomalies"](spark, fleet_dir(fleet))
-    ).set_index(keys).sort_index()
+    scored = to_pandas(JOBS["event_mix_anomalies"](spark, fleet_dir(fleet)))
+    result = scored.set_index(keys).sort_index()
     assert result.n_events.equals(weeks.sum(axis=1))
     expected = ((vectors - vectors @ leading.T @ leading) ** 2).sum(axis=1)
     np.testing.assert_allclose(result.anomaly_score, expected, atol=1e-9)
