@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.operators.relational import join_groups
+from faultcast.operators.relational import join_groups, lookup_table
 from faultcast.sources.workspace import materialize
 
 _BINS_PER_E_FOLD = 32
@@ -45,7 +45,7 @@ def weibull_fit(lives: DataFrame, by: str, min_durations: int) -> DataFrame:
         for order in range(_SERIES_TERMS)
     ]
     bins = (
-        join_groups(lives, groups.where(F.col("n_durations") >= min_durations), [by])
+        join_groups(lives, lookup_table(groups.where(F.col("n_durations") >= min_durations)), [by])
         .withColumn("centre", centre.otherwise(0.0))
         .groupBy(by, "longest", "n_failed", "centre")
         .agg(F.array(*terms).alias("series"), F.sum(F.when(F.col("failed"), v)).alias("failed_v"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.numbers import ceil_div, magnitude, zero_if_null
 from faultcast.operators.ordered import Fold, running_aggregates
-from faultcast.operators.relational import one_row_each, union_all
+from faultcast.operators.relational import lookup_table, one_row_each, union_all
 from faultcast.sources.workspace import materialize
 
 # Scores are ranked in at least this many bands to a factor of e.
@@ -156,7 +156,7 @@ def inspection_yield(samples: DataFrame, budgets: Sequence[int]) -> DataFrame:
 
     device, lowest, highest = (F.col(c).cast("double") for c in ("device_id", "lowest", "highest"))
     tied = running_aggregates(
-        materialize(samples.join(cuts, ["t", "score"])),
+        materialize(samples.join(lookup_table(cuts), ["t", "score"])),
         ["t", "budget_pct"],
         ["device_id"],
         (device - lowest) / (highest - lowest + 1),

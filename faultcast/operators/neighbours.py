@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.numbers import add_all
-from faultcast.operators.relational import spread, top_per_group, union_all
+from faultcast.operators.relational import MAX_BROADCAST_ROWS, spread, top_per_group, union_all
 from faultcast.sources.workspace import materialize
 
 _RADIUS_GROWTH = 3
@@ -25,7 +25,7 @@ def nearest_neighbours(
     *,
     tolerance: float,
     slack: float,
-    max_broadcast_rows: int = 500_000,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """For each point, ``k`` close points of other owners, or all of those if there are fewer.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.functions.clock import DAY, bucket_index, bucket_start
-from faultcast.operators.relational import spread, union_all
+from faultcast.operators.relational import lookup_table, spread, union_all
 from faultcast.operators.samples import NEXT_WEEK, LabelRange, label_scores
 from faultcast.operators.timing import number_runs
 from faultcast.sources.workspace import materialize
@@ -48,7 +48,7 @@ def site_incidents(
     run = F.col("bucket") - F.row_number().over(
         Window.partitionBy("site", "kind").orderBy("bucket")
     )
-    hits = materialize(
+    hits = lookup_table(
         reports.groupBy("site", "kind", "bucket")
         .agg(F.count("*").alias("reporting"))
         .join(sited.groupBy("site").agg(F.count("*").alias("installed")), "site")
@@ -100,7 +100,7 @@ def frequent_sequences(events: DataFrame, gap: timedelta, min_support: Fraction)
     frequent_kinds = kinds.groupBy("kind").agg(F.count("*").alias("n_episodes")).where(is_frequent)
     buckets = F.sequence(bucket_index(F.min("first.ts"), gap), bucket_index(F.max("last.ts"), gap))
     summaries = (
-        kinds.join(frequent_kinds, "kind", "left_semi")
+        kinds.join(lookup_table(frequent_kinds), "kind", "left_semi")
         .groupBy(*episode)
         .agg(
             F.collect_list(F.struct("kind", "first", "last")).alias("kinds"),
@@ -115,6 +115,7 @@ def frequent_sequences(events: DataFrame, gap: timedelta, min_support: Fraction)
     pairs = (
         placed.join(summaries, ["device_id", "bucket"])
         .select(*episode, "kind", before.alias("before"), after.alias("after"))
+        .distinct()
         .withColumn("first_kind", F.explode("before"))
         .groupBy(*episode, "first_kind", F.col("kind").alias("second_kind"))
         .agg(F.max_by("after", F.size("after")).alias("after"))
@@ -169,28 +170,32 @@ def failure_code_rules(
     baskets = items.select(*basket).distinct()
     n_baskets, base_rate = baskets.agg(F.count("*"), F.avg("label")).first()
 
-    def frequent_among(candidates: DataFrame, column: str) -> DataFrame:
+    def frequent_among(candidates: DataFrame, column: str, copies: Column) -> DataFrame:
         counts = candidates.groupBy(column).agg(
-            F.count("*").alias("n_baskets"), F.sum("label").alias("n_positive")
+            F.sum(copies).alias("n_baskets"), F.sum(copies * F.col("label")).alias("n_positive")
         )
         held = F.col("n_baskets")
-        return counts.where((held >= min_baskets) & _reaches_share(held, n_baskets, min_support))
+        frequent = (held >= min_baskets) & _reaches_share(held, n_baskets, min_support)
+        return lookup_table(counts.where(frequent))
 
-    common = items.join(frequent_among(items, "code"), "code", "left_semi")
-    growing = (
-        spread(common, *basket)
+    # A row holds a set of `codes`, and the `rest` of its baskets' codes that could extend it.
+    growing = materialize(
+        items.join(frequent_among(items, "code", F.lit(1)), "code", "left_semi")
         .groupBy(*basket)
         .agg(F.sort_array(F.collect_list("code")).alias("rest"))
-        .select("label", F.lit(None).cast("string").alias("codes"), "rest")
+        .groupBy("label", "rest")
+        .agg(F.count("*").alias("copies"), F.lit(None).cast("string").alias("codes"))
+        .transform(spread, "rest")
     )
     levels = []
     for _ in range(max_size):
         extended = growing.select("*", F.posexplode("rest").alias("index", "code")).select(
             "label",
+            "copies",
             F.concat_ws(",", "codes", "code").alias("codes"),
             F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
         )
-        levels.append(materialize(frequent_among(extended, "codes")))
+        levels.append(frequent_among(extended, "codes", F.col("copies")))
         growing = extended.join(levels[-1], "codes", "left_semi")
 
     confidence = F.col("n_positive") / F.col("n_baskets")

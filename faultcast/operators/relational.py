@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.functions.numbers import ColumnOrName
+from faultcast.sources.workspace import materialize
+
+MAX_BROADCAST_ROWS = 500_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,6 +28,16 @@ def join_groups(
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Checkpoint narrow rows for use in joins, marked for broadcast if a count shows they are few.
+
+    Spark cannot foresee the size of a derived table, and would shuffle the large side of the join
+    before finding out. Above the limit the join is an ordinary one.
+    """
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def aggregate_joined(
     joined: DataFrame, keys: Sequence[ColumnOrName], *aggregates: Column
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.clock import DAY, HOUR, bucket_index, elapsed, shift
 from faultcast.functions.numbers import zero_if_null
-from faultcast.operators.relational import union_all
+from faultcast.operators.relational import lookup_table, union_all
 from faultcast.operators.reliability import observed_devices
 from faultcast.sources.workspace import materialize
 
@@ -81,7 +81,7 @@ def rank_causes(
     hours = elapsed("observed_from", "observed_to", HOUR)
     exposure = observed_devices(devices).withColumn("hours", hours)
     fleet_rate = F.col("count") / exposure.select(F.sum("hours")).scalar()
-    rates = materialize(signals.groupBy("cause").count().withColumn("fleet_rate", fleet_rate))
+    rates = lookup_table(signals.groupBy("cause").count().withColumn("fleet_rate", fleet_rate))
 
     unexplained = {"cause": F.lit(UNEXPLAINED), "score": F.lit(_UNEXPLAINED_EVIDENCE)}
     evidence = union_all(

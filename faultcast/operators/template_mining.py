@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.operators.relational import spread
+from faultcast.operators.relational import lookup_table, spread
 from faultcast.sources.workspace import materialize
 
 WILDCARD = "<*>"
@@ -49,9 +49,10 @@ def mine_templates(lines: DataFrame, *, min_variants: int = 4, min_lines: int =
         F.min("event_id").alias("event_id"),
     )
 
+    examples = lines.join(lookup_table(shapes.select("event_id")), "event_id", "left_semi")
     constants = F.when(F.col("n_lines") >= min_lines, F.col("constant_places"))
     return (
-        shapes.join(lines.drop("skeleton"), "event_id")
+        shapes.join(examples, "event_id")
         .join(_constant_places(lines, shaped), "shape_id", "left")
         .groupBy(_spell_out(constants).alias("template"))
         .agg(

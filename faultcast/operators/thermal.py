@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faultcast.functions.clock import utc_date
 from faultcast.functions.numbers import floor_div, zero_if_null
 from faultcast.operators.ordered import describe_exactly
-from faultcast.operators.relational import join_groups
+from faultcast.operators.relational import join_groups, lookup_table
 from faultcast.sources.workspace import materialize
 
 
@@ -53,7 +53,7 @@ def peer_outliers(
 
     def with_peer_median(rows: DataFrame, value: str, name: str) -> DataFrame:
         peers = describe_exactly(rows, [by], value).select(by, F.col("lower_median").alias(name))
-        return join_groups(rows, materialize(peers), [by])
+        return join_groups(rows, lookup_table(peers), [by])
 
     difference = F.col("median_temp") - F.col("peer_median")
     centred = with_peer_median(medians, "median_temp", "peer_median")

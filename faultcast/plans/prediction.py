@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,21 +44,30 @@ def _readable_samples(fleet: Fleet) -> DataFrame:
 
 
 def failure_model_scores(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = CUTOFF,
+    output_dir: str | None = None,
+    saved_model: str | None = None,
 ) -> DataFrame:
     """The failure probability of every sample from the cutoff on, from errors and telemetry.
 
-    Given an ``output_dir``, the fitted model is saved there as ``model``, to score other samples.
+    Given an ``output_dir``, the fitted model is saved there as ``model``. With that path as
+    ``saved_model``, a later run scores other samples without training.
     """
     fleet = Fleet(spark, data_dir)
     features = [*ERROR_FEATURES, *inputs.TELEMETRY_FEATURES]
     samples = _with_error_features(label_grid(sample_grid(fleet.devices()), fleet.tickets()), fleet)
     samples = inputs.add_telemetry_features(samples, fleet.events())
-    samples = working_set(samples, features, cutoff)
 
-    model = fit_before(samples, features, cutoff)
-    if output_dir is not None:
-        model.write().overwrite().save(f"{output_dir}/model")
+    if saved_model is not None:
+        model = PipelineModel.load(saved_model)
+    else:
+        samples = working_set(samples, features, cutoff)
+        model = fit_before(samples, features, cutoff)
+        if output_dir is not None:
+            model.write().overwrite().save(f"{output_dir}/model")
     scored = score_samples(model, samples.where(F.col("t") >= F.lit(cutoff)))
     return scored.select("device_id", "t", "label", "score")
 

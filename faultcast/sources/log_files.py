@@ -72,4 +72,4 @@ def decode_lines(lines: DataFrame, schema: StructType, fmt: str) -> DataFrame:
 
 
 def _json_string(member: Column) -> Column:
-    return F.when(F.to_json(member).startswith('"'), member.cast("string"))
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))

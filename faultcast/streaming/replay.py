@@ -20,6 +20,14 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# Keeps state on the executors' disks. For a small feed that takes about twice as long.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+LARGE_FEED_ROWS = 50_000_000
 DELIVERIES = 3
 
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -48,7 +56,7 @@ def replay(
     deliveries = max(deliveries, math.ceil(n_rows / partitions / _MAX_BATCH_ROWS_PER_PARTITION))
     delivery = floor_div(arrival - first, (last - first) // deliveries + 1)
 
-    session = stream_session(folder.spark, partitions)
+    session = stream_session(folder.spark, partitions, large_state=n_rows > LARGE_FEED_ROWS)
     waiting, inbox = folder / "waiting", folder / "inbox"
     streams = {}
     for name, feed in feeds.items():
@@ -88,13 +96,17 @@ def catch_up(sinks: Sequence[Sink]) -> None:
             query.stop()
 
 
-def stream_session(spark: SparkSession, partitions: int) -> SparkSession:
+def stream_session(
+    spark: SparkSession, partitions: int, *, large_state: bool = False
+) -> SparkSession:
     """A copy of a session with the streaming settings and a number of state partitions."""
-    session = spark.newSession()
-    inherited = {
+    settings = {
         key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)
     }
-    settings = inherited | STREAM_SETTINGS | {"spark.sql.shuffle.partitions": partitions}
+    settings |= STREAM_SETTINGS | {"spark.sql.shuffle.partitions": partitions}
+    if large_state:
+        settings |= LARGE_STATE_SETTINGS
+    session = spark.newSession()
     for key, value in settings.items():
         session.conf.set(key, value)
     return session

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from faultcast.operators import feeds, reliability
+from faultcast.operators import feeds, relational, reliability
 from faultcast.plans.catalog import JOBS
 from tests.support import assert_same_table, at
 
@@ -40,6 +40,17 @@ def test_compacted_tables_give_the_same_report_without_looking_for_copies(
     assert_same_table(report, JOBS["rule_backtest_by_model"](spark, fleet_dir("awkward")))
 
 
+@pytest.mark.parametrize("limit, strategy", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_lookup_table_is_broadcast_only_up_to_the_limit(
+    spark, monkeypatch, capsys, limit, strategy
+):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = session.range(100).join(relational.lookup_table(session.range(10)), "id")
+    assert strategy in executed_plan(joined, capsys)
+
+
 def test_top_lists_are_cut_before_their_shuffles(spark, fleet_dir, capsys):
     plan = executed_plan(JOBS["top_risk"](spark, fleet_dir("sf0.001")), capsys)
     assert re.search(r"dense_rank\(.*, 10, Partial", plan) and "row_number(), 10, Partial" in plan

@@ -67,7 +67,9 @@ def test_failure_scores_rank_well_and_are_probabilities(spark, large_fleet, held
     assert scores.score.between(0, 1).all()
     assert roc_area(labelled.score, labelled.label) >= 0.7
     assert 1 / 2 < labelled.score.mean() / labelled.label.mean() < 2
-    assert PipelineModel.load((folder / "model").path).stages[-1].numClasses == 2
+
+    rescored = JOBS["failure_model_scores"](spark, large_fleet, saved_model=(folder / "model").path)
+    assert sorted(to_pandas(rescored).score) == sorted(scores.score)
 
 
 @pytest.mark.parametrize(

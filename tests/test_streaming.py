@@ -172,3 +172,11 @@ def test_a_replay_in_more_batches_survives_a_stop_before_a_commit(
         JOBS[name](spark, data_dir, deliveries=5, output_dir=folder.path)
     resumed = JOBS[name](spark, data_dir, deliveries=5, output_dir=folder.path)
     assert_same_table(resumed, run_sql(data_dir, defining_sql()[name]))
+
+
+def test_a_large_feed_keeps_its_state_on_disk(spark, fleet_dir, folder, monkeypatch):
+    monkeypatch.setattr(replay, "LARGE_FEED_ROWS", 0)
+    name, data_dir = "stream_error_bursts", fleet_dir("awkward")
+    bursts = JOBS[name](spark, data_dir, output_dir=folder.path)
+    assert_same_table(bursts, run_sql(data_dir, defining_sql()[name]))
+    assert list(Path(folder.path).rglob("*.changelog"))
