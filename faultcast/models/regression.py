@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.numbers import add_all, zero_if_null
+from faultcast.operators.relational import literal_table
 from faultcast.sources.workspace import materialize
 
 _MAX_PASSES = 200
@@ -92,7 +93,8 @@ def logistic_odds(samples: DataFrame, features: Sequence[str], penalty: float) -
         start = np.array([math.log(n_positive / (n_samples - n_positive)), *[0.0] * len(features)])
         ridge = np.array([0.0, *[2 * penalty * n_samples] * len(features)])
         odds = np.exp(_maximise(likelihood, start, ridge)).tolist()
-    return samples.sparkSession.createDataFrame(
+    return literal_table(
+        samples.sparkSession,
         [
             (term, ratio, n_samples, n_positive)
             for term, ratio in zip(["intercept", *features], odds)
@@ -136,7 +138,8 @@ def cox_hazard_ratios(lives: DataFrame, features: Sequence[str], penalty: float)
     if n_failed:
         coefficients = _maximise(likelihood, coefficients, np.full(len(features), 2 * penalty))
     ratios = np.exp(coefficients).tolist()
-    return lives.sparkSession.createDataFrame(
+    return literal_table(
+        lives.sparkSession,
         [(name, ratio, n_devices, n_failed) for name, ratio in zip(features, ratios)],
         "feature string, hazard_ratio double, n_devices bigint, n_failed bigint",
     )

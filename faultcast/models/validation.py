@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from faultcast.models.forests import SEED, fit_failure_model, score_samples
 from faultcast.operators.evaluation import ranking_quality
-from faultcast.operators.relational import one_row_each, spread, union_all
+from faultcast.operators.relational import literal_table, one_row_each, spread, union_all
 from faultcast.operators.samples import (
     NEXT_WEEK,
     LabelRange,
@@ -73,6 +73,12 @@ def _has_both_labels(among: Column) -> Column:
     return F.min(F.when(among, F.col("label"))) < F.max(F.when(among, F.col("label")))
 
 
+def _roc_areas(scored: DataFrame, *trial: str) -> dict[tuple, float]:
+    """The ROC area of each trial that has one. Equal samples come as one row with a ``count``."""
+    quality = ranking_quality(scored, trial, weight="count").dropna(subset="roc_auc")
+    return {tuple(row[name] for name in trial): row.roc_auc for row in quality.collect()}
+
+
 def walk_forward(
     samples: DataFrame,
     features: Sequence[str],
@@ -103,7 +109,8 @@ def walk_forward(
     def scored_test(trial: tuple[int, int]) -> DataFrame:
         fold, depth = trial
         model = fit_before(needed, features, cutoffs[fold], label_range, max_depth=depth)
-        scored = score_samples(model, needed.where(in_test(cutoffs[fold])))
+        distinct = needed.where(in_test(cutoffs[fold])).groupBy("label", *features).count()
+        scored = score_samples(model, distinct)
         return scored.withColumns({"fold": F.lit(fold), "depth": F.lit(depth)})
 
     folds = samples.agg(*map(census, cutoffs)).first()
@@ -111,14 +118,14 @@ def walk_forward(
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         in_thread = inheritable_thread_target(samples.sparkSession)(scored_test)
         tests = list(pool.map(in_thread, [trial for trial in trials if folds[trial[0]].trainable]))
-    quality = ranking_quality(union_all(tests), ["fold", "depth"]).collect() if tests else []
-    areas = {(row.fold, row.depth): row.roc_auc for row in quality if row.roc_auc is not None}
+    areas = _roc_areas(union_all(tests), "fold", "depth") if tests else {}
 
     def mean_area(depth: int) -> float:
         return fmean([area for (_, of), area in areas.items() if of == depth] or [-math.inf])
 
     best = max(sorted(depths), key=mean_area)
-    return samples.sparkSession.createDataFrame(
+    return literal_table(
+        samples.sparkSession,
         [
             (cutoffs[fold].date(), depth, *folds[fold][1:], areas.get((fold, depth)), depth == best)
             for fold, depth in trials
@@ -145,10 +152,11 @@ def permutation_importance(
         needed = working_set(samples, features, cutoff, label_range)
         model = fit_before(needed, features, cutoff, label_range)
         variants = _shuffled_variants(needed.where(in_test), features, n_test)
-        quality = ranking_quality(score_samples(model, variants), ["shuffled"])
-        areas = {row.shuffled: row.roc_auc for row in quality.collect()}
+        scored = score_samples(model, variants.groupBy(*variants.columns).count())
+        areas = {name: area for (name,), area in _roc_areas(scored, "shuffled").items()}
     base = areas.get(None)
-    return samples.sparkSession.createDataFrame(
+    return literal_table(
+        samples.sparkSession,
         [(name, n_test, base, None if base is None else base - areas[name]) for name in features],
         "feature string, n_test bigint, base_auc double, importance double",
     )

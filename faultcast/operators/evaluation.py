@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.numbers import ceil_div, magnitude, zero_if_null
 from faultcast.operators.ordered import Fold, running_aggregates
-from faultcast.operators.relational import lookup_table, one_row_each, union_all
+from faultcast.operators.relational import literal_table, lookup_table, one_row_each, union_all
 from faultcast.sources.workspace import materialize
 
 # Scores are ranked in at least this many bands to a factor of e.
@@ -61,12 +61,14 @@ def flag_agreement(samples: DataFrame, flags: Mapping[str, Column]) -> DataFrame
     )
 
 
-def score_tally(samples: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:
+def score_tally(
+    samples: DataFrame, by: Sequence[str] = (), *extra: Column, weight: str | None = None
+) -> DataFrame:
     """``n_samples`` and ``n_positive`` per group and distinct score, with any extra aggregates."""
-    return samples.groupBy(*by, "score").agg(
-        F.count("label").alias("n_samples"),
-        F.count_if(F.col("label") == 1).alias("n_positive"),
-        *extra,
+    n = F.col(weight) if weight else F.lit(1)
+    labelled = samples.where(F.col("label").isNotNull())
+    return labelled.groupBy(*by, "score").agg(
+        F.sum(n).alias("n_samples"), F.sum(n * F.col("label")).alias("n_positive"), *extra
     )
 
 
@@ -102,8 +104,13 @@ def precision_recall_curve(samples: DataFrame) -> DataFrame:
     return curve.withColumn("is_best", F.col("threshold") == best)
 
 
-def ranking_quality(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact ROC area, with ties counting half, and the average precision of each group."""
+def ranking_quality(
+    samples: DataFrame, by: Sequence[str] = (), *, weight: str | None = None
+) -> DataFrame:
+    """The exact ROC area, with ties counting half, and the average precision of each group.
+
+    A row stands for ``weight`` samples, if that column is named.
+    """
     positives = F.col("n_positive")
     negatives = F.col("n_samples") - positives
     pairs = F.sum(positives).cast("double") * F.sum(negatives)
@@ -112,7 +119,7 @@ def ranking_quality(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.col("positive_above") + positives, F.col("samples_above") + F.col("n_samples")
     )
     return (
-        _rank_scores(score_tally(samples, by), by)
+        _rank_scores(score_tally(samples, by, weight=weight), by)
         .groupBy(*by)
         .agg(
             zero_if_null(F.sum(positives)).alias("n_positive"),
@@ -220,9 +227,7 @@ def f1_confidence_interval(
         .groupBy("threshold", "resample")
         .agg(F.try_divide(F.sum("numerator"), F.sum("denominator")).alias("resampled_f1"))
     )
-    every_threshold = samples.sparkSession.range(1).select(
-        one_row_each({"threshold": float(threshold)} for threshold in thresholds)
-    )
+    every_threshold = literal_table(samples.sparkSession, zip(thresholds), "threshold double")
     tail = (1 - confidence) / 2
     totals = [F.sum(F.col(term) * F.col("n_devices")) for term in ("numerator", "denominator")]
     return (

@@ -186,6 +186,7 @@ def add_decayed_load(
     steps = errors.groupBy("device_id", step_end.alias("t")).agg(
         *(F.sum(F.pow(0.5, elapsed("ts", step_end, life))).alias(n) for n, life in loads.items())
     )
+    # A device has one row per grid step at most, so the calendar bounds its list.
     histories = steps.groupBy("device_id").agg(
         F.sort_array(F.collect_list(F.struct("t", *loads))).alias("steps")
     )

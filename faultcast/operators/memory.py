@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultcast.functions.clock import epoch_hours, shift
+from faultcast.functions.clock import DAY, epoch_hours, shift
 from faultcast.functions.fault_modes import FOOTPRINT, SEVERITY, fault_mode, footprint_mode
 from faultcast.functions.numbers import ceil_div, zero_if_null
 from faultcast.operators.components import connected_components
@@ -92,7 +92,7 @@ def _mode_changes(errors: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def add_worst_fault_mode(
-    samples: DataFrame, errors: DataFrame, window: timedelta, *, step: timedelta = DAILY.step
+    samples: DataFrame, errors: DataFrame, window: timedelta, *, step: timedelta = DAY
 ) -> DataFrame:
     """Add ``mode``, the worst fault mode among the device's banks in the trailing window."""
     footprint = {name: Trailing(*source, window) for name, source in FOOTPRINT.items()}
@@ -112,6 +112,7 @@ def failure_risk_by_mode(samples: DataFrame) -> DataFrame:
         F.sum("label").alias("n_positive"),
         F.avg("label").alias("failure_rate"),
     )
+    # There is one row per mode, so they all fit next to their base in a single row.
     without_errors = F.when(F.col("mode") == SEVERITY[0], F.col("failure_rate"))
     all_modes = rates.agg(
         F.collect_list(F.struct(*rates.columns)).alias("modes"), F.max(without_errors).alias("base")
@@ -168,6 +169,7 @@ def fault_persistence(
         .when(F.max("ts") >= shift(F.min("ts"), lasting), "lasting")
         .otherwise("brief")
     )
+    group_errors = F.sum("n_errors").over(Window.partitionBy(by))
     return (
         errors.groupBy(*CELL)
         .agg(persistence.alias("persistence"), F.count("*").alias("n_errors"))
@@ -180,9 +182,7 @@ def fault_persistence(
             F.sum("n_cells").alias("n_cells"),
             F.sum("n_errors").alias("n_errors"),
         )
-        .withColumn(
-            "error_share", F.col("n_errors") / F.sum("n_errors").over(Window.partitionBy(by))
-        )
+        .withColumn("error_share", F.col("n_errors") / group_errors)
     )
 
 

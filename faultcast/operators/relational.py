@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faultcast.functions.numbers import ColumnOrName
 from faultcast.sources.workspace import materialize
@@ -78,6 +79,16 @@ def one_row_each(variants: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A few computed rows as a DataFrame. Unlike createDataFrame, this starts no Python workers."""
+    fields = StructType.fromDDL(schema).fields
+    typed = [
+        {field.name: F.lit(value).cast(field.dataType) for field, value in zip(fields, row)}
+        for row in rows
+    ]
+    return spark.range(0, 1, numPartitions=1).select(one_row_each(typed))
+
+
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Hash rows over all cores before a step that multiplies them or works hard on each.
 

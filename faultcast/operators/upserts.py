@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.clock import utc_date, utc_midnight
 from faultcast.operators.feeds import earliest_per_event
-from faultcast.operators.relational import union_all
+from faultcast.operators.relational import lookup_table, union_all
 from faultcast.sources.stores import REMOVED, IncrementalTable, read_like
-from faultcast.sources.workspace import Location, materialize
+from faultcast.sources.workspace import Location
 
 
 def not_yet_applied(rows: DataFrame, period: Column, table: IncrementalTable) -> DataFrame:
@@ -82,7 +82,7 @@ def upsert_events(table: IncrementalTable, batch: str, events: DataFrame) -> Non
         known = known.select(
             "event_id", "first_day", F.col("ts").alias("old_ts"), F.col("day").alias("old_day")
         )
-        changes = materialize(
+        changes = lookup_table(
             offered.join(known, "event_id", "left")
             .where(F.col("old_ts").isNull() | (F.col("ts") < F.col("old_ts")))
             .withColumn("day", utc_date("ts"))

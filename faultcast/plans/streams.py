@@ -247,19 +247,22 @@ def stream_model_scoring(
     deliveries: int = DELIVERIES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Score devices live with a model trained in batch and saved as ``output_dir/model``."""
+    """Score devices live with a model trained in batch and saved as ``output_dir/model``.
+
+    A resumed run keeps the saved model, so all scores in one folder come from the same one.
+    """
     fleet = Fleet(spark, data_dir)
     output = output_location(spark, output_dir, "stream_model_scoring")
     spans = [DAY, 3 * DAY]
-    history = windows.trailing_error_counts(
-        fleet.table("memory_errors"), spans, defaults.EVENT_DELAY
-    )
-    samples = label_scores(history, fleet.devices(), fleet.tickets())
-    # Only devices with recent errors have samples here, so there are few negatives to thin out.
-    model = fit_before(
-        samples, list(map(error_count_name, spans)), cutoff, negative_rate=1.0, max_depth=4
-    )
-    model.write().overwrite().save((output / "model").path)
+    if not (output / "model" / "_SUCCESS").exists():
+        errors = fleet.table("memory_errors")
+        history = windows.trailing_error_counts(errors, spans, defaults.EVENT_DELAY)
+        samples = label_scores(history, fleet.devices(), fleet.tickets())
+        features = list(map(error_count_name, spans))
+        # Only devices with recent errors have samples here, so there are few negatives to thin out.
+        model = fit_before(samples, features, cutoff, negative_rate=1.0, max_depth=4)
+        model.write().overwrite().save((output / "model").path)
+        (output / "model" / "_SUCCESS").touch()
 
     def build(memory_errors: DataFrame) -> list[Sink]:
         counts = windows.trailing_error_counts(memory_errors, spans, defaults.EVENT_DELAY)
