@@ -58,7 +58,7 @@ def _option_value(default: object, text: str) -> object:
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    parser.add_argument("data_dir", help="the folder of fleet tables")
+    parser.add_argument("data_dir", help="the folder of input tables")
     parser.add_argument("--result", help="write the result to this new Parquet folder")
     parser.add_argument("--master", help="a Spark master, if not run through spark-submit")
     for name, parameter in inspect.signature(job).parameters.items():
@@ -70,11 +70,13 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS
+) -> None:
+    """Run the one of ``jobs`` that the arguments name."""
     parser = argparse.ArgumentParser(prog="faultcast", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         _add_options(
@@ -85,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("faultcast").setLevel(logging.INFO)
     job, master, result_path = (options.pop(name) for name in ("job", "master", "result"))
-    result = JOBS[job](build_session(master), **options)
+    result = jobs[job](build_session(master), **options)
     if result_path:
         result.write.parquet(result_path)
     else:

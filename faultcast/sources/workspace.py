@@ -22,6 +22,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full URI, with the scheme of Spark's default file system if the path has none."""
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         file_system, path = self._hadoop()
