@@ -28,7 +28,7 @@ MIN_SCORE = 0.3
 # Shares are taken of this many more words or bytes, so that a tiny text shows no extreme one.
 _SMOOTHING_WORDS, _SMOOTHING_BYTES = 2, 10
 _SCORE_BINS = 1000
-_STEPS, _LEARNING_RATE, _RIDGE = 400, 0.1, 1e-4
+_STEPS, _LEARNING_RATE = 400, 0.1
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000) -> DataFrame:
@@ -41,9 +41,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_
     A null text is empty and gets a score like any other. Repeated rows and null or repeated ids
     each keep their row, null and repeated labels do no harm, and no rows give no rows.
     """
-    trusted = labels.where((F.col("quality") == 1) & ~is_held_out()).select("doc_id").distinct()
+    good = labels.where((F.col("quality") == 1) & ~is_held_out())
+    trusted = good.groupBy("doc_id").agg(F.lit(True).alias("trusted"))
     measured = docs.select("doc_id", text_statistics().alias("statistics"))
-    examples = materialize(measured.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left"))
+    examples = materialize(measured.join(trusted, "doc_id", "left"))
     model = fit_quality_model(examples, max_examples=max_examples)
     return examples.select("doc_id", model.score("statistics").alias("score"))
 
@@ -74,7 +75,7 @@ def _measure(texts: pa.Array) -> np.ndarray:
     lengths, triples = words.ends - words.starts, shingles(hashes, 3)
     marked = [lengths <= 3, lengths >= 12, ~run_starts(hashes.values, owners)]
     repeats = [items.lengths - items.distinct().lengths for items in (hashes, triples)]
-    tallies = np.column_stack([*(np.bincount(owners[m], minlength=count) for m in marked), *repeats])
+    tallies = np.column_stack([np.bincount(owners[m], minlength=count) for m in marked] + repeats)
 
     shares = np.column_stack(
         [
@@ -111,13 +112,13 @@ def fit_quality_model(examples: DataFrame, *, max_examples: int = 20_000) -> Qua
     Repeated rows count as often as they occur, ids only choose the sample, and other columns are
     ignored. Without a trusted row there is nothing to reject by, and every text scores 1.
     """
-    examples = examples.select("doc_id", "statistics", F.col("trusted").eqNullSafe(True).alias("good"))
+    examples = examples.select("doc_id", "statistics", "trusted")
 
     def sample(rows: DataFrame) -> pa.Array:
         chosen = bounded_sample(rows, max_examples, "doc_id", "statistics")
         return chosen.toArrow()["statistics"].combine_chunks()
 
-    trusted = sample(examples.where("good"))
+    trusted = sample(examples.where("trusted"))
     if not len(trusted):
         return QualityModel((), 0.0, 1.0)
     fit = _Fit(matrix(trusted), matrix(sample(examples)))
@@ -131,13 +132,14 @@ def _estimate_prior(examples: DataFrame, ranker: QualityModel) -> float:
     trusted texts have. The score with the lowest upper confidence bound on that ratio is used.
     """
     band = F.floor(ranker.score("statistics") * _SCORE_BINS).alias("band")
-    tallies = examples.groupBy(band).agg(F.count("*"), F.count_if("good")).collect()
+    tallies = examples.groupBy(band).agg(F.count("*"), F.count_if("trusted")).collect()
     above = np.cumsum(np.array(sorted(tallies, reverse=True))[:, 1:], axis=0)
     corpus, trusted = (above / above[-1])[above[:, 1] > 0].T
     slack = sum(math.sqrt(2 / total) for total in above[-1])
     best = np.argmin((corpus + slack) / trusted)
     prior = min(corpus[best] / trusted[best], 1.0)
-    # Too high a prior lets bad texts pass, while too low a one only lowers all good scores a little.
+    # Less one standard error: too high a prior lets bad texts pass, and too low a one only lowers
+    # all good scores a little.
     return float(prior - math.sqrt(prior * (1 - prior) / above[-1, 0]))
 
 
@@ -150,6 +152,8 @@ class _Fit:
             np.pad((rows - self.mean) / self.scale, ((0, 0), (0, 1)), constant_values=1)
             for rows in (trusted, unlabelled)
         )
+        # With few trusted texts, weights must stay small, or they tell those from other good ones.
+        self.ridge = 1e-4 + 2 / len(trusted)
 
     def trusted_against_all(self) -> QualityModel:
         """An ordinary classifier of the two samples. It ranks well, but its scale means nothing."""
@@ -179,7 +183,7 @@ class _Fit:
         """Adam with a step size that falls to zero."""
         weights, mean, square = np.zeros((3, self.trusted.shape[1]), np.float32)
         for step in range(1, _STEPS + 1):
-            slope = gradient(weights) + _RIDGE * weights
+            slope = gradient(weights) + self.ridge * weights
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
