@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.functions.numbers import ColumnOrName
-from faultcast.operators.relational import lookup_table
+from faultcast.operators.relational import aggregate_joined, lookup_table
 
 _LOTS = 1 << 53
 
@@ -36,14 +36,23 @@ def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["rejected"], "left_anti")
 
 
-def bounded_sample(rows: DataFrame, limit: int, *identity: ColumnOrName) -> DataFrame:
+def group_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates per key, to be joined back to rows of which one key may have very many.
+
+    Spark splits a hot key's join partition only if both sides come straight from a shuffle. A plain
+    aggregate would keep its own partitioning, and so leave all rows of that key to one task.
+    """
+    return aggregate_joined(rows, [key], *aggregates)
+
+
+def bounded_sample(rows: DataFrame, limit: int, *identity: str) -> DataFrame:
     """At most ``limit`` rows to fit a model on, chosen and ordered by a hash of ``identity``.
 
     The rows are thinned where they lie, so that only about ``limit`` of them meet in one task.
     """
     lot = F.pmod(F.xxhash64(*identity), F.lit(_LOTS))
     share = (1.2 * limit + 100) / max(rows.count(), 1)
-    return rows.where(lot < share * _LOTS).orderBy(lot, *identity).limit(limit)
+    return rows.where(lot < share * _LOTS).orderBy(lot, *rows.columns).limit(limit)
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultcast.llm.arrays import CHUNK_BYTES, Batches, column, slices, text_chunks
 from faultcast.llm.files import Folder, MemberReader, MemberWriter
-from faultcast.llm.frames import whole_text
+from faultcast.llm.frames import group_totals, whole_text
 from faultcast.sources.workspace import Location, materialize
 
 # The standard's name for a revisit whose payload equals an earlier one's.
@@ -93,9 +93,9 @@ def write_archives(
                     if archive.size >= bytes_per_file:
                         break
 
-    written = _with_originals(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(_CAPTURES))
-    written.write.parquet((folder / "captures").path)
-    return _with_responses(pages.sparkSession.read.parquet((folder / "captures").path))
+    marked, table = _with_originals(pages, min_revisit_bytes), (folder / "captures").path
+    marked.mapInArrow(write, from_arrow_schema(_CAPTURES)).write.parquet(table)
+    return _with_responses(pages.sparkSession.read.parquet(table))
 
 
 def read_records(captures: DataFrame, folder: Location) -> DataFrame:
@@ -137,11 +137,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     ).withColumn("content", F.unhex(F.sha2("text", 256)))
     eligible = F.col("page_id").isNotNull() & (F.octet_length("text") >= min_revisit_bytes)
     digests = materialize(rows.where(eligible).drop("text"))
-    originals = (
-        digests.groupBy("content")
-        .agg(F.min(F.struct("page_id", "url")).alias("original"), F.max("page_id").alias("last"))
-        .where("original.page_id < last")
-    )
+    first = F.min(F.struct("page_id", "url")).alias("original")
+    last = F.max("page_id").alias("last")
+    originals = group_totals(digests, "content", first, last).where("original.page_id < last")
     revisits = materialize(
         digests.join(originals, "content")
         .where("page_id > original.page_id")
@@ -157,9 +155,7 @@ def _with_responses(captures: DataFrame) -> DataFrame:
     place = F.struct(*_PLACE)
     plain = ["page_id", "url", "payload_bytes", place.alias("record")]
     responses = captures.where("original_id is null")
-    places = responses.groupBy(F.col("record_id").alias("original_id")).agg(
-        F.min(place).alias("response")
-    )
+    places = group_totals(responses, "record_id", F.min(place)).toDF("original_id", "response")
     revisits = captures.join(places, "original_id").select(*plain, "response")
     return responses.select(*plain, place.alias("response")).union(revisits)
 
