@@ -64,9 +64,8 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) ->
     """
     margin = 1 + _DOUBT * min_sites * 1.04 / math.sqrt(2**sketch_bits)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
-    likely = materialize(
-        lines.groupBy("line").agg(estimate.alias("sites")).where(F.col("sites") >= min_sites - margin)
-    )
+    spread = lines.groupBy("line").agg(estimate.alias("sites"))
+    likely = materialize(spread.where(F.col("sites") >= min_sites - margin))
     certain = F.col("sites") > min_sites + margin
     confirmed = (
         lines.join(likely.where(~certain), "line", "left_semi")

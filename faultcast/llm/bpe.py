@@ -128,7 +128,8 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
             parts = (Ragged.from_arrow(ids[part], ID_TYPE) for part in text_slices(ids))
             yield pa.concat_arrays([codec.decode(part) for part in parts])
 
-    return encoded.withColumn("decoded", F.arrow_udf(texts, "string")(F.coalesce("ids", F.lit(b""))))
+    ids = F.coalesce("ids", F.lit(b""))
+    return encoded.withColumn("decoded", F.arrow_udf(texts, "string")(ids))
 
 
 def halve(text: str, leaf_chars: int) -> list[str]:

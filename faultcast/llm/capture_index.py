@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultcast.llm.arrays import Batches, batches_of
 from faultcast.llm.files import Folder, MemberReader, MemberWriter
+from faultcast.llm.frames import broadcast
 from faultcast.llm.warc import target_uri
 from faultcast.sources.workspace import Location
 
@@ -42,7 +43,7 @@ def url_key(url: Column) -> Column:
     It is lower-cased and has no scheme, user, leading www, default port or fragment. Its query is
     sorted, and white space and control characters become ``%20``.
     """
-    plain = F.regexp_replace(F.lower(target_uri(url)), r"[\x00-\x20\x85  ]", "%20")
+    plain = F.regexp_replace(F.lower(target_uri(url)), r"[\x00-\x20\x85\u2028\u2029]", "%20")
     host, port, path, query = (F.regexp_extract(plain, _URL, group) for group in range(1, 5))
     labels = F.split(F.regexp_replace(host, r"^www[0-9]*\.|\.$", ""), r"\.")
     arguments = F.array_join(F.sort_array(F.split(F.substr(query, F.lit(2)), "&")), "&")
@@ -95,7 +96,7 @@ def look_up(wanted: DataFrame, folder: Location) -> DataFrame:
     """
     spark, source = wanted.sparkSession, Folder((folder / "index").uri())
     listed = spark.read.parquet((folder / "shards").path).collect()
-    shards = spark.sparkContext.broadcast(sorted((bytes(a), bytes(b), name) for a, b, name in listed))
+    shards = broadcast(spark, sorted((bytes(low), bytes(high), name) for low, high, name in listed))
 
     def search_directories(batches: Batches) -> Iterator[pa.RecordBatch]:
         @lru_cache(maxsize=2)

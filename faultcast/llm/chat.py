@@ -117,7 +117,8 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     ``loss_sha256`` the text under the loss mask. A digest has to see a conversation in order, so
     its parts stream through one task, which holds a few of them at a time.
     """
-    plain = F.transform(parse_turns(F.col("text")), lambda t: F.format_string("%s\n%s\n", t.role, t.text))
+    turns = parse_turns(F.col("text"))
+    plain = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = formatted.select(
         "conv_id",
         "part",
@@ -142,7 +143,7 @@ def _restore(text: Column, escapes: Sequence[tuple[str, str]]) -> Column:
 
 def _assemble(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(text_chunks(batches), _PART):
-        start, feed, end = (pa.repeat(mark, batch.num_rows) for mark in (TURN_START, "\n", TURN_END))
+        start, feed, end = (pa.repeat(mark, len(batch)) for mark in (TURN_START, "\n", TURN_END))
         segments = [start, batch["role"], feed, batch["text"], end]
         content, per_turn = 3, len(segments)
         sources = [Ragged.from_arrow(segment) for segment in segments]
@@ -161,11 +162,12 @@ def _assemble(batches: Batches) -> Iterator[pa.RecordBatch]:
         origins = chars[np.repeat(parts[:-1], np.diff(parts))[masked] * per_turn]
         edges = [chars[masked * per_turn + segment] - origins for segment in (content, content + 1)]
         spans = pa.StructArray.from_arrays(edges, ["start", "end"])
+        loss_spans = pa.ListArray.from_arrays(masked.searchsorted(parts), spans)
         yield (
             batch.select(_PART)
             .take(parts[:-1])
             .append_column("text", texts.cast(pa.string()))
-            .append_column("loss_spans", pa.ListArray.from_arrays(masked.searchsorted(parts), spans))
+            .append_column("loss_spans", loss_spans)
         )
 
 

@@ -96,11 +96,12 @@ def find_leaks(
 def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``contaminated``, ``n_items`` leaked and their best ``containment``."""
     per_document = leaks.groupBy("doc_id").agg(
-        F.count("*").alias("n_items"), F.max("containment").alias("containment")
+        F.lit(True).alias("contaminated"),
+        F.count("*").alias("n_items"),
+        F.max("containment").alias("containment"),
     )
     joined = docs.select("doc_id").join(per_document, "doc_id", "left")
-    counted = joined.fillna({"n_items": 0, "containment": 0.0})
-    return counted.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), *counted.columns[1:])
+    return joined.fillna({"contaminated": False, "n_items": 0, "containment": 0.0})
 
 
 def _size_partitions(sets: Ragged) -> np.ndarray:
@@ -166,7 +167,9 @@ class _ItemIndex:
     def _slots(values: np.ndarray) -> np.ndarray:
         return (values >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
 
-    def candidates(self, rows: np.ndarray, values: np.ndarray, reach: np.ndarray) -> Iterator:
+    def candidates(
+        self, rows: np.ndarray, values: np.ndarray, reach: np.ndarray
+    ) -> Iterator[np.ndarray]:
         """The document rows and item numbers that agree in a bin, a bounded number at a time."""
         probed = np.flatnonzero(self.occupied[self._slots(values)])
         starts = self.values.searchsorted(values[probed])
@@ -186,7 +189,8 @@ def _probe_in_tasks(texts: DataFrame, items: DataFrame, search: _Search) -> Data
         for batch in text_chunks(batches):
             sets = search.rule.sets(batch["text"])
             for rows, found in index.candidates(*search.signatures(sets)):
-                shares = np.array([_containment(index.sets[i], sets[r]) for r, i in zip(rows, found)])
+                pairs = ((index.sets[item], sets[row]) for row, item in zip(rows, found))
+                shares = np.array([_containment(*pair) for pair in pairs])
                 columns = [column(batch, "doc_id")[rows], index.ids[found], shares]
                 verified = pa.record_batch(columns, ["doc_id", "item_id", "containment"])
                 yield verified.filter(shares >= search.rule.threshold)

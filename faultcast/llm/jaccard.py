@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -75,13 +76,8 @@ class JaccardRule:
         posterior, whose mass above p is the chance of at most m successes in compared + 1 trials
         of probability p. A sketch keeps one byte of each value, so 1 in 256 match by accident.
         """
-        p, trials = self.threshold + (1 - self.threshold) / 256, compared + 1
-        if p == 1:
-            return compared
-        chances = (
-            math.exp(math.log(math.comb(trials, m)) + m * math.log(p) + (trials - m) * math.log1p(-p))
-            for m in range(compared)
-        )
+        p, trials = Decimal(self.threshold + (1 - self.threshold) / 256), compared + 1
+        chances = (math.comb(trials, m) * p**m * (1 - p) ** (trials - m) for m in range(compared))
         return sum(posterior < self.tolerance for posterior in accumulate(chances))
 
 

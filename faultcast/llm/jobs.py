@@ -111,7 +111,9 @@ def boilerplate_free_texts(spark: SparkSession, data_dir: str, *, min_sites: int
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
-def quality_scores(spark: SparkSession, data_dir: str, *, min_score: float = MIN_SCORE) -> DataFrame:
+def quality_scores(
+    spark: SparkSession, data_dir: str, *, min_score: float = MIN_SCORE
+) -> DataFrame:
     """Each document's chance of being good, learned from good examples outside a held-out fifth."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return score_quality(docs, labels).select(

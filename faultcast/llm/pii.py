@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultcast.llm.arrays import Batches, text_chunks
 from faultcast.llm.frames import broadcast, ids_and_texts
@@ -27,11 +28,10 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9]+)+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "checked": pa.bool_()})
-_FOUND = (
-    "doc_id long, spans array<struct<start: long, end: long, kind: string, checked: boolean>>, "
-    "redacted string"
+_SPANS = pa.list_(
+    pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "checked": pa.bool_()})
 )
+_FOUND = pa.schema({"doc_id": pa.int64(), "spans": _SPANS, "redacted": pa.string()})
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -59,15 +59,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
                 text = texts[row].as_py()
                 spans[row] = _merged(pattern_spans(text), learned.get(row, []))
                 redacted.append(_redacted(text, spans[row]))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "spans": pa.array(spans, pa.list_(_SPAN)),
-                    "redacted": pc.replace_with_mask(texts, suspect, pa.array(redacted, texts.type)),
-                }
-            )
-
-    return ids_and_texts(docs).mapInArrow(find, _FOUND)
+            texts = pc.replace_with_mask(texts, suspect, pa.array(redacted, texts.type))
+            yield pa.record_batch([batch["doc_id"], spans, texts], schema=_FOUND)
+
+    return ids_and_texts(docs).mapInArrow(find, from_arrow_schema(_FOUND))
 
 
 def format_spans(spans: Column) -> Column:

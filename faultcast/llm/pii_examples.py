@@ -111,7 +111,7 @@ def planted_examples(docs: DataFrame, count: int = 3000) -> DataFrame:
 
     The result depends on the rows of ``docs`` alone, and has the same size if there are none.
     """
-    chosen = bounded_sample(ids_and_texts(docs).withColumn("text", _passage()), count, "doc_id", "text")
+    chosen = bounded_sample(ids_and_texts(docs).withColumn("text", _passage()), count, "doc_id")
     filler = docs.sparkSession.range(0, 1, 1, 1).select("id", F.lit(_FILLER))
     passages = materialize(chosen.union(filler))
     variants = F.explode(F.sequence(F.lit(1), F.lit(max(1, round(count / passages.count())))))

@@ -108,7 +108,7 @@ def _pick_pivots(nodes: DataFrame, index: PivotIndex, max_cosine: float) -> np.n
     """Unit vectors from a bounded sample, none too close to an earlier one; short ones padded."""
     count, longest = nodes.agg(F.count("*"), F.coalesce(F.max("dimensions"), F.lit(1))).first()
     limit = min(4 * math.isqrt(count), index.max_pivots, max(1, _MAX_PIVOT_NUMBERS // longest))
-    sample = bounded_sample(nodes, limit, "node").select("embedding").toArrow()["embedding"]
+    sample = bounded_sample(nodes.select("node", "embedding"), limit, "node").toArrow()["embedding"]
     pivots, kept = np.zeros((len(sample), longest), np.float32), 0
     for vector in sample:
         unit = _unit(vector.values.to_numpy()[None])[0]

@@ -20,7 +20,9 @@ MAX_TOKENS = 16
 FEATURE_BITS = 17
 
 # Words that announce a name or a secret, or spell out the marks of an e-mail address.
-CUE_WORDS = "@ dot mr mrs ms dr prof herr frau mme sr sra dear name regards password token key secret"
+CUE_WORDS = (
+    "mr mrs ms dr prof herr frau mme sr sra dear name regards password token key secret @ dot"
+)
 
 _CONTEXT = 3
 _STARTS_AT_ONCE = 4096
@@ -53,7 +55,8 @@ class Tokens:
             holders = starts.searchsorted(np.flatnonzero(kinds == kind), "right")
             return np.bincount(holders, minlength=len(starts) + 1)[1:]
 
-        lengths, digits, uppers = ends - starts, count_after_starts(DIGIT), count_after_starts(UPPER)
+        lengths = ends - starts
+        digits, uppers = count_after_starts(DIGIT), count_after_starts(UPPER)
         self._gaps = np.where(starts == np.roll(ends, 1), _GLUED, _SPACED)
         self._gaps[np.roll(count_after_starts(NEWLINE), 1) > 0] = _NEW_LINE
         self._gaps[run_starts(self.texts)] = _NEW_TEXT

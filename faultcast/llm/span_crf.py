@@ -89,7 +89,7 @@ def fit_span_model(
     """
     short = examples.select(whole_text().alias("text"), "spans")
     short = short.where(F.length("text") <= max_example_chars)
-    sample = bounded_sample(short, max_examples, "text", "spans").toArrow()
+    sample = bounded_sample(short, max_examples, "text").toArrow()
     annotations = [spans or [] for spans in sample["spans"].to_pylist()]
     kinds = sorted({span["kind"] for spans in annotations for span in spans})
     shapes = (1 << FEATURE_BITS, len(kinds)), (len(kinds), len(kinds))

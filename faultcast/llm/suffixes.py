@@ -282,7 +282,8 @@ def _without_words(words: Words, removed: np.ndarray) -> tuple[pa.Array, pa.Arra
     texts = Ragged(np.delete(data, gone), bounds - gone.searchsorted(bounds))
 
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
-    first, start, end = (at - continuations.searchsorted(at) for at in (bounds[owners], starts, ends))
+    places = bounds[owners], starts, ends
+    first, start, end = (at - continuations.searchsorted(at) for at in places)
     spans = pa.StructArray.from_arrays([start - first, end - first], _SPAN.names).cast(_SPAN)
     offsets = owners.searchsorted(np.arange(len(bounds)))
     return texts.to_arrow(pa.string()), pa.ListArray.from_arrays(offsets, spans)

@@ -15,7 +15,7 @@ CLASHING_NAMES = (
     "content original key count score statistics trusted spans ids digest leaf part text_hash"
 ).split()
 
-ODD_TEXTS = [None, "", " \n\t ", "x", "two words", "Ünï çödé 字 😀 İß", "a\x00b \x1c c"]
+ODD_TEXTS = [None, "", " \n\t ", "x", "two words", "Ünï\u00a0çödé\u2003字 😀 İß", "a\x00b \x1c c"]
 
 
 def prose(words: int, seed: object, vocabulary: int = 5000) -> str:

@@ -6,6 +6,7 @@ import hashlib
 from collections import Counter
 from functools import cache
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, row_set, texts_of
 
 BOTH_KINDS = pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 # Made-up pieces whose tokens depend on their neighbours.
-PIECES = [*"a's!1 \n Σİ字😀̣́각", "the", "'ll", "<|endoftext|>"]
+PIECES = [*"a's!1 \n\u00a0Σİ字😀\u0301\u0323\u1100\u1161\u11a8", "the", "'ll", "<|endoftext|>"]
 
 
 def tokenizer_file(name):
@@ -60,17 +61,18 @@ def test_joined_leaves_equal_the_whole(name, runs, leaf_chars):
 
 def test_a_join_encodes_only_a_small_window(monkeypatch):
     name, text = "word_bpe_49k.json", prose(20_000, "long")
-    codec, lengths = codec_of(name), []
-    encode_each = codec._encode_each
-    monkeypatch.setattr(codec, "_encode_each", lambda t: lengths.extend(map(len, t)) or encode_each(t))
-    codec.concatenate([(leaf, reference(name, leaf)[0]) for leaf in bpe.halve(text, 20_000)])
-    assert 0 < sum(lengths) < len(text) / 10
+    leaves = [(leaf, reference(name, leaf)[0]) for leaf in bpe.halve(text, 20_000)]
+    watched = Mock(wraps=codec_of(name).tokenizer)
+    monkeypatch.setattr(codec_of(name), "tokenizer", watched)
+    codec_of(name).concatenate(leaves)
+    assert 0 < sum(len(call.args[0]) for call in watched.encode.call_args_list) < len(text) / 10
 
 
 @BOTH_KINDS
 def test_long_and_odd_rows(spark, small_batches, name):
     long = prose(20_000, "long")
-    texts = [*ODD_TEXTS, " ".join(PIECES), "  ".join(PIECES) * 40, "a" * 9001, long.replace(" ", "")]
+    unsplit = ["a" * 9001, long.replace(" ", "")]
+    texts = [*ODD_TEXTS, *unsplit, " ".join(PIECES), "  ".join(PIECES) * 40]
     rows = [*enumerate(texts), (50, long), (50, long), (50, long[1:]), (None, long), (None, "x")]
     path = str(tokenizer_file(name))
     result = bpe.decode(bpe.encode(documents(spark, rows), path, leaf_chars=1000), path).collect()

@@ -49,7 +49,8 @@ def test_no_text_or_role_can_forge_a_marker(spark):
     tricks = ["".join(parts) for parts in product(pieces, repeat=3)]
     rows = [(n, 0, trick, trick) for n, trick in enumerate(tricks)]
     formatted = format_conversations(table(spark, rows))
-    for conv_id, text, turns in formatted.select("conv_id", "text", parse_turns(F.col("text"))).collect():
+    parsed = formatted.select("conv_id", "text", parse_turns(F.col("text")))
+    for conv_id, text, turns in parsed.collect():
         assert text.count("<|") == 2
         assert [tuple(turn) for turn in turns] == [(tricks[conv_id], tricks[conv_id])]
 

@@ -1,4 +1,4 @@
-"""Personal data: the patterns, the span model and its dynamic programs. All entities are made up."""
+"""Personal data: the patterns, the span model and its dynamic programs. Entities are made up."""
 
 from __future__ import annotations
 
@@ -74,7 +74,8 @@ def test_marginals_equal_a_sum_over_all_labellings():
     entities, touched, total = np.zeros_like(lattice), np.zeros((2, 2)), 0
     for labelling in labellings(5, 2):
         cells = [(first, last - first, 0, kind) for first, last, kind in labelling]
-        weight = math.exp(sum(lattice[c] for c in cells) + sum(touching[t] for t in touches(labelling)))
+        score = sum(lattice[c] for c in cells) + sum(touching[t] for t in touches(labelling))
+        weight = math.exp(score)
         total += weight
         for cell in cells:
             entities[cell] += weight

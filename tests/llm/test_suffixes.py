@@ -50,7 +50,8 @@ def test_sample_corpus(spark, corpus_dir):
 @pytest.mark.parametrize(("width", "seed_words"), [(12, 3), (9, 1), (10, 10)])
 def test_texts_of_two_words_repeat_in_every_way(spark, small_batches, width, seed_words):
     rows = [(n, prose(70, n, vocabulary=2)) for n in range(25)]
-    result = remove_repeated_passages(documents(spark, rows), min_words=width, seed_words=seed_words)
+    docs = documents(spark, rows)
+    result = remove_repeated_passages(docs, min_words=width, seed_words=seed_words)
     assert found(result) == brute_force(rows, width)
 
 
@@ -59,7 +60,7 @@ def test_a_common_passage_and_odd_rows(spark, small_batches):
     texts = [
         *(f"{prose(n, (n, 1))} {common} {prose(40 - n, (n, 2))}" for n in range(40)),
         *(f"{prose(30, (n, 3))} {exact} {prose(30, (n, 4))} {short}" for n in range(2)),
-        exact.replace(" ", "\n "),
+        exact.replace(" ", "\n\u00a0"),
         long,
         edited(long, 100, 1),
         " ".join([prose(60, "only within one text")] * 2),

@@ -89,7 +89,8 @@ def test_the_files_are_plain_warc_with_each_payload_once(archive):
 
 def test_a_key_is_found_across_blocks_and_shards(spark, archive):
     wanted = urls(spark, "HTTPS://www.Busy.example.org", "http://unknown.example/", "a", "zzz.zzz")
-    assert sorted(row.page_id for row in look_up(wanted, archive[1]).collect()) == [*range(200, 240)]
+    found = look_up(wanted, archive[1]).collect()
+    assert sorted(row.page_id for row in found) == list(range(200, 240))
 
 
 def test_a_lookup_reads_only_its_own_block(spark, folder):

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from faultcast.llm.words import shingles, split_words
 from tests.llm.support import word_shingles
 
-TEXTS = st.lists(st.text("ab \n\x00é字😀  ", max_size=40), max_size=6)
+TEXTS = st.lists(st.text("ab \n\x00é字😀\u00a0\u2003", max_size=40), max_size=6)
 
 
 @settings(max_examples=300)
