@@ -27,7 +27,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove the lines that many sources share, and the documents that had nothing else."""
     # The caller's columns travel in a struct, so one named like an added column is kept.
     packed = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("rest"))
-    cleaned = remove_boilerplate(packed).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
+    cleaned = remove_boilerplate(packed).where(~emptied)
     unpacked = cleaned.select("text", "rest.*").withColumn("n_chars", F.length("text").cast("long"))
     return unpacked.to(docs.schema)
 
