@@ -132,6 +132,12 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.withColumn("decoded", F.arrow_udf(texts, "string")(ids))
 
 
+def with_digests(decoded: DataFrame) -> DataFrame:
+    """Encoded rows with a SHA-256 digest of their ids, and one in place of ``decoded``."""
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return decoded.select("doc_id", "n_tokens", *digests, "ids")
+
+
 def halve(text: str, leaf_chars: int) -> list[str]:
     """The leaves of a text. A cut moves past combining marks, which may merge with their letter."""
     middle = len(text) // 2

@@ -134,9 +134,5 @@ def token_digests(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_table(spark, data_dir, "documents")
-    return bpe.encode(docs, tokenizer_file or bpe.default_tokenizer(), decoded=True).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    decoded = bpe.encode(docs, tokenizer_file or bpe.default_tokenizer(), decoded=True)
+    return bpe.with_digests(decoded).drop("ids")

@@ -51,7 +51,7 @@ FORMS = {
         "«###-###-####»",
         "«###.###.####»",
     ),
-    "national_id": ("«###-##-####»", "SSN: «###-##-####»"),
+    "ssn": ("«###-##-####»", "SSN: «###-##-####»"),
     "secret": (
         '{credential} = "«{hex40}»"',
         '{credential} = "«{base62}»"',
