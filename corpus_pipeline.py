@@ -44,8 +44,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into its ``n_tokens`` packed token ``ids``."""
-    return bpe.encode(docs, bpe.default_tokenizer())
+    """Turn each document into packed token ``ids``, with digests of them and of their decoding."""
+    return bpe.with_digests(bpe.encode(docs, bpe.default_tokenizer(), decoded=True))
 
 
 STAGES = [
