@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from faultcast.sources.workspace import materialize
 
 _MATCHES = "doc_id long, item_id long, containment double"
 # Partition p holds the sets of 2 ** (p - 1) + 1 to 2 ** p shingles.
-_PARTITIONS = 32
-_FILTER_BITS = 24
+_PARTITIONS = range(32)
+_SLOTS = 1 << 24
 _HITS_AT_ONCE = 1_000_000
 
 
@@ -49,12 +50,14 @@ class ContainmentRule:
     def bin_bits(self, document_partition: int, item_partition: int) -> int:
         """The signature length for two size partitions, as a power of two.
 
-        The largest document and the smallest item are the worst case. A shared shingle is the
-        least of its bin with probability (1 - exp(-load)) / load, and one such is enough.
+        The worst case is the largest union with the fewest shared shingles, which is the lowest
+        Jaccard similarity that a leak can have. Each shared shingle is the least of its bin with
+        probability (1 - exp(-load)) / load, and one such is enough.
         """
         shared = math.ceil(self.threshold * (2**item_partition // 2 + 1))
-        for bits in range(1, 64):
-            load = 2.0 ** (document_partition - bits)
+        union = 2**document_partition + (1 - self.threshold) * 2**item_partition
+        for bits in range(64):
+            load = union / 2**bits
             if (1 + math.expm1(-load) / load) ** shared <= self.tolerance:
                 return bits
         return 64
@@ -84,12 +87,12 @@ def find_leaks(
     """
     texts = ids_and_texts(docs).where("doc_id is not null")
     items = materialize(_item_sets(benchmark, rule))
-    sizes = items.groupBy("partition").agg(F.sum(F.octet_length("shingles") / 8)).collect()
-    search = _Search(rule, [partition for partition, _ in sizes])
-    if sum(shingles for _, shingles in sizes) <= max_broadcast_shingles:
-        matches = _probe_in_tasks(texts, items, search)
-    else:
-        matches = _probe_by_join(texts, items, search)
+    sizes = dict(items.groupBy("partition").agg(F.sum(F.octet_length("shingles") / 8)).collect())
+    lengths = np.zeros((len(_PARTITIONS), len(_PARTITIONS)), np.int8)
+    for item in sizes:
+        lengths[:, item] = [rule.bin_bits(own, item) for own in _PARTITIONS]
+    probe = _probe_in_tasks if sum(sizes.values()) <= max_broadcast_shingles else _probe_by_join
+    matches = probe(texts, items, rule, lengths)
     return matches.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
@@ -104,10 +107,6 @@ def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return joined.fillna({"contaminated": False, "n_items": 0, "containment": 0.0})
 
 
-def _size_partitions(sets: Ragged) -> np.ndarray:
-    return np.ceil(np.log2(sets.lengths)).astype(np.int32)
-
-
 def _item_sets(benchmark: DataFrame, rule: ContainmentRule) -> DataFrame:
     def shingle(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -117,35 +116,40 @@ def _item_sets(benchmark: DataFrame, rule: ContainmentRule) -> DataFrame:
 
     has_words = F.col("text").rlike(r"[\p{L}\p{M}\p{N}]")
     items = ids_and_texts(benchmark, "item_id").where(F.col("item_id").isNotNull() & has_words)
-    return items.mapInArrow(shingle, "item_id long, partition int, shingles binary")
+    return items.mapInArrow(shingle, "item_id long, partition byte, shingles binary")
 
 
-class _Search:
-    """The signature lengths for the size partitions that a benchmark has items in."""
+def _size_partitions(sets: Ragged) -> np.ndarray:
+    return np.ceil(np.log2(sets.lengths)).astype(np.int8)
 
-    def __init__(self, rule: ContainmentRule, item_partitions: list[int]) -> None:
-        self.rule = rule
-        self.shifts = {
-            item: np.array([64 - rule.bin_bits(own, item) for own in range(_PARTITIONS)], np.uint64)
-            for item in sorted(item_partitions)
-        }
 
-    def signatures(self, sets: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The documents' MinHash values: their rows, the values, and how far each one reaches.
+class _Minima(NamedTuple):
+    """MinHash values, each with its set's row and size partition.
+
+    Signatures of different lengths are nested: a value is in all of at least ``2 ** bits`` bins.
+    """
+
+    row: np.ndarray
+    partition: np.ndarray
+    bits: np.ndarray
+    value: np.ndarray
 
-        Larger items need fewer bins, so the signatures are nested, and a value serves all item
-        partitions up to its reach. In a sorted set, a hash is the least of its bin if its leading
-        bits differ from those of the hash before.
+    @classmethod
+    def of(cls, sets: Ragged, longest: np.ndarray) -> _Minima:
+        """The signatures of sorted sets, with the length that ``longest`` gives each partition.
+
+        A hash is the least of its bin once the bin's bits tell it from the hash before.
         """
-        rows = sets.owners
         differences = sets.values ^ np.roll(sets.values, 1)
-        differences[sets.offsets[:-1]] = np.iinfo(np.uint64).max
-        partitions = _size_partitions(sets)
-        reach = np.full(len(rows), -1, np.int32)
-        for item_partition, shifts in self.shifts.items():
-            reach[differences >> np.repeat(shifts[partitions], sets.lengths) > 0] = item_partition
-        used = reach >= 0
-        return rows[used], sets.values[used], reach[used]
+        bits = (65 - np.frexp(differences.astype(np.float64))[1]).astype(np.int8)
+        bits[sets.offsets[:-1]] = 0
+        partition = np.repeat(_size_partitions(sets), sets.lengths)
+        every = cls(sets.owners, partition, bits, sets.values.view(np.int64))
+        return every.take(bits <= longest[partition])
+
+    def take(self, chosen: np.ndarray) -> _Minima:
+        """Some of the values, by position or by mask."""
+        return self._make(field[chosen] for field in self)
 
 
 def _containment(item: np.ndarray, document: np.ndarray) -> float:
@@ -153,77 +157,79 @@ def _containment(item: np.ndarray, document: np.ndarray) -> float:
 
 
 class _ItemIndex:
-    """The items' shingles in hash order. Any of them can be the least of one of the bins."""
+    """The items' signatures in the order of their values, behind a table of occupied slots."""
 
-    def __init__(self, items: pa.Table) -> None:
-        self.ids, self.partitions = items["item_id"].to_numpy(), items["partition"].to_numpy()
+    def __init__(self, items: pa.Table, lengths: np.ndarray) -> None:
+        self.ids, self.lengths = items["item_id"].to_numpy(), lengths
         self.sets = Ragged.from_arrow(items["shingles"].combine_chunks(), np.uint64)
-        order = np.argsort(self.sets.values)
-        self.values, self.items = self.sets.values[order], self.sets.owners[order].astype(np.int32)
-        self.occupied = np.zeros(1 << _FILTER_BITS, bool)
-        self.occupied[self._slots(self.values)] = True
-
-    @staticmethod
-    def _slots(values: np.ndarray) -> np.ndarray:
-        return (values >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
-
-    def candidates(
-        self, rows: np.ndarray, values: np.ndarray, reach: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        """The document rows and item numbers that agree in a bin, a bounded number at a time."""
-        probed = np.flatnonzero(self.occupied[self._slots(values)])
-        starts = self.values.searchsorted(values[probed])
-        counts = self.values.searchsorted(values[probed], "right") - starts
+        minima = _Minima.of(self.sets, lengths.max(axis=0))
+        self.minima = minima.take(np.argsort(minima.value))
+        self.occupied = np.zeros(_SLOTS, bool)
+        self.occupied[minima.value & (_SLOTS - 1)] = True
+
+    def candidates(self, documents: Ragged) -> Iterator[np.ndarray]:
+        """The rows of documents and items that agree in a bin, a bounded number at a time."""
+        probes = _Minima.of(documents, self.lengths.max(axis=1))
+        probes = probes.take(self.occupied[probes.value & (_SLOTS - 1)])
+        starts = self.minima.value.searchsorted(probes.value)
+        counts = self.minima.value.searchsorted(probes.value, "right") - starts
         for part in slices(counts, _HITS_AT_ONCE):
-            hits = np.repeat(probed[part], counts[part])
-            items = self.items[ranges(starts[part], counts[part])]
-            agree = self.partitions[items] <= reach[hits]
-            yield np.unique([rows[hits[agree]], items[agree]], axis=1)
+            own = probes.take(np.repeat(np.arange(part.start, part.stop), counts[part]))
+            item = self.minima.take(ranges(starts[part], counts[part]))
+            agree = np.maximum(own.bits, item.bits) <= self.lengths[own.partition, item.partition]
+            yield np.unique([own.row[agree], item.row[agree]], axis=1)
 
 
-def _probe_in_tasks(texts: DataFrame, items: DataFrame, search: _Search) -> DataFrame:
-    shared = broadcast(texts.sparkSession, _ItemIndex(items.toArrow()))
+def _probe_in_tasks(
+    texts: DataFrame, items: DataFrame, rule: ContainmentRule, lengths: np.ndarray
+) -> DataFrame:
+    shared = broadcast(texts.sparkSession, _ItemIndex(items.toArrow(), lengths))
 
     def probe(batches: Batches) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in text_chunks(batches):
-            sets = search.rule.sets(batch["text"])
-            for rows, found in index.candidates(*search.signatures(sets)):
+            sets = rule.sets(batch["text"])
+            for rows, found in index.candidates(sets):
                 pairs = ((index.sets[item], sets[row]) for row, item in zip(rows, found))
                 shares = np.array([_containment(*pair) for pair in pairs])
                 columns = [column(batch, "doc_id")[rows], index.ids[found], shares]
                 verified = pa.record_batch(columns, ["doc_id", "item_id", "containment"])
-                yield verified.filter(shares >= search.rule.threshold)
+                yield verified.filter(shares >= rule.threshold)
 
     return texts.mapInArrow(probe, _MATCHES)
 
 
-def _probe_by_join(texts: DataFrame, items: DataFrame, search: _Search) -> DataFrame:
-    def sign(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _probe_by_join(
+    texts: DataFrame, items: DataFrame, rule: ContainmentRule, lengths: np.ndarray
+) -> DataFrame:
+    def postings(ids: pa.Array, sets: Ragged, longest: np.ndarray) -> pa.RecordBatch:
+        rows, *rest = _Minima.of(sets, longest)
+        return pa.record_batch([ids.take(rows), *rest], ["id", "partition", "bits", "value"])
+
+    def sign_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            rows, values, reach = search.signatures(search.rule.sets(batch["text"]))
-            columns = [column(batch, "doc_id")[rows], values.view(np.int64), reach]
-            yield pa.record_batch(columns, ["doc_id", "value", "reach"])
+            yield postings(batch["doc_id"], rule.sets(batch["text"]), lengths.max(axis=1))
 
-    def post(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def sign_items(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = Ragged.from_arrow(batch["shingles"], np.int64)
-            postings = batch.select(["item_id", "partition"]).take(sets.owners)
-            yield postings.append_column("value", pa.array(sets.values))
+            sets = Ragged.from_arrow(batch["shingles"], np.uint64)
+            yield postings(batch["item_id"], sets, lengths.max(axis=0))
 
     def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            sets = search.rule.sets(batch["text"])
-            wanted = Ragged.from_arrow(batch["shingles"], np.uint64)
+            sets, wanted = rule.sets(batch["text"]), Ragged.from_arrow(batch["shingles"], np.uint64)
             shares = pa.array([_containment(wanted[row], sets[row]) for row in range(len(sets))])
             yield batch.select(["doc_id", "item_id"]).append_column("containment", shares)
 
+    schema = "id long, partition byte, bits byte, value long"
+    length = F.lit(lengths.tolist())[F.col("own.partition")][F.col("item.partition")]
     candidates = (
-        texts.mapInArrow(sign, "doc_id long, value long, reach int")
-        .join(items.mapInArrow(post, "item_id long, partition int, value long"), "value")
-        .where("partition <= reach")
-        .select("doc_id", "item_id")
+        texts.mapInArrow(sign_texts, schema)
+        .alias("own")
+        .join(items.mapInArrow(sign_items, schema).alias("item"), "value")
+        .where(F.greatest("own.bits", "item.bits") <= length)
+        .select(F.col("own.id").alias("doc_id"), F.col("item.id").alias("item_id"))
         .distinct()
     )
     verified = candidates.join(items, "item_id").join(texts, "doc_id").mapInArrow(verify, _MATCHES)
-    return verified.where(F.col("containment") >= search.rule.threshold)
+    return verified.where(F.col("containment") >= rule.threshold)
