@@ -41,12 +41,25 @@ def score_quality(docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_
     A null text is empty and gets a score like any other. Repeated rows and null or repeated ids
     each keep their row, null and repeated labels do no harm, and no rows give no rows.
     """
+    examples = _examples(docs, labels)
+    model = fit_quality_model(examples, max_examples=max_examples)
+    return examples.select("doc_id", model.score("statistics").alias("score"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The whole rows that ``score_quality`` gives at least ``min_score``.
+
+    Measuring the texts a second time is cheaper than shuffling them to meet their scores.
+    """
+    model = fit_quality_model(_examples(docs, labels))
+    return docs.where(model.score(text_statistics()) >= min_score)
+
+
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good = labels.where((F.col("quality") == 1) & ~is_held_out())
     trusted = good.groupBy("doc_id").agg(F.lit(True).alias("trusted"))
     measured = docs.select("doc_id", text_statistics().alias("statistics"))
-    examples = materialize(measured.join(trusted, "doc_id", "left"))
-    model = fit_quality_model(examples, max_examples=max_examples)
-    return examples.select("doc_id", model.score("statistics").alias("score"))
+    return materialize(measured.join(trusted, "doc_id", "left"))
 
 
 def is_held_out() -> Column:
