@@ -13,14 +13,13 @@ from faultcast.llm.boilerplate import remove_boilerplate
 from faultcast.llm.decontamination import find_leaks
 from faultcast.llm.frames import read_table, without_ids
 from faultcast.llm.jaccard import near_copy_classes
-from faultcast.llm.quality import MIN_SCORE, score_quality
+from faultcast.llm.quality import good_documents
 from faultcast.sources.workspace import output_location
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scores = score_quality(docs, read_table(spark, sf_dir, "labels"))
-    return without_ids(docs, scores.where(F.col("score") < MIN_SCORE))
+    return good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +60,9 @@ def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> D
     """Apply all stages to the table ``documents``, storing each result as Parquet.
 
     Given the ``output_dir`` of a run that was cut short, it goes on after the last finished stage.
-    Null and empty texts count as texts without words, rows without an id pass every filter, and
-    rows that repeat an id stay or go together. Extra columns pass through all stages but the last,
-    and an empty table gives empty ones.
+    Null and empty texts count as texts without words, and long ones are handled whole. As copies
+    and leaks are dropped by id, rows without an id pass those two stages, and rows that repeat one
+    stay or go together. Extra columns pass all stages but the last, and no rows give no rows.
     """
     folder = output_location(spark, output_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
