@@ -55,7 +55,7 @@ def fault_mode_escalation(errors: DataFrame) -> DataFrame:
     An error that changes the mode of its bank also changes the mode of its own block of time.
     So the search runs within blocks first, and then over the at most four finds of each block.
     """
-    blocked = add_blocks(errors, ["device_id"], epoch_hours("ts"), "block")
+    blocked = add_blocks(errors.select(*CELL, "event_id", "ts"), BANK, epoch_hours("ts"), "block")
     candidates = _mode_changes(blocked.withColumn("weight", F.lit(1)), [*BANK, "block"])
     return _mode_changes(candidates, BANK).select(
         *BANK, "mode", "previous_mode", "event_id", "ts", "n_errors"

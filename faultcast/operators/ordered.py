@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.clock import bucket_index, epoch_hours, shift
 from faultcast.functions.numbers import ColumnOrName, as_column, floor_div, magnitude
-from faultcast.operators.relational import join_groups, one_row_each, union_all
+from faultcast.operators.relational import MAX_BROADCAST_ROWS, join_groups, one_row_each, union_all
+from faultcast.sources.workspace import materialize
 
 ROWS_PER_BLOCK = 100_000
 
 _SAMPLED_PER_BLOCK = 100
-_MAX_SPLIT_UNITS = 100_000
 
 
 class Fold(NamedTuple):
@@ -38,26 +38,36 @@ Folds = Mapping[str, Fold]
 def add_blocks(rows: DataFrame, keys: Sequence[str], position: Column, block: str) -> DataFrame:
     """Add a ``block`` number that never falls as ``position`` rises within a group.
 
-    A block is one whole unit of ``position``, or an equal part of it where the unit holds more than
-    ``ROWS_PER_BLOCK`` rows, as an hour does in an error storm. A hash sample finds the fullest
-    units, of which a fixed number at most are broadcast. The others stay whole, which affects only
-    speed.
+    A block is one whole unit of ``position``, such as an hour. A unit with more than
+    ``ROWS_PER_BLOCK`` rows is cut at quantiles of a row sample, so even a storm of a few seconds is
+    split evenly. Rows of equal position stay together. The rows and the cuts are checkpointed, so
+    every use of the result sees the same blocks.
     """
     stride = max(1, ROWS_PER_BLOCK // _SAMPLED_PER_BLOCK)
     unit = [*keys, "_unit"]
-    placed = rows.withColumn("_unit", F.floor(position))
-    fullest = (
-        placed.where(F.pmod(F.xxhash64(*keys, position), stride) == 0)
+    placed = materialize(rows).withColumns({"_position": position, "_unit": F.floor(position)})
+    rank = F.row_number().over(Window.partitionBy(*unit).orderBy("_position"))
+    cuts = (
+        placed.sample(1 / stride, seed=0)
+        .select(*unit, "_position", rank.alias("_rank"))
+        .where(F.col("_rank") % (ROWS_PER_BLOCK // stride) == 0)
         .groupBy(*unit)
-        .agg(F.ceil(F.count("*") * stride / ROWS_PER_BLOCK).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), *unit)
-        .limit(_MAX_SPLIT_UNITS)
+        .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
     )
-    parts = F.coalesce("_parts", F.lit(1))
-    start = F.col("_unit") + F.floor((position - F.col("_unit")) * parts) / parts
-    joined = join_groups(placed, F.broadcast(fullest), unit, "left")
-    return joined.select(*rows.columns, start.alias(block))
+    if cuts.isEmpty():
+        return placed.select(*rows.columns, F.col("_unit").cast("double").alias(block))
+
+    cuts = materialize(cuts)
+    total, most = cuts.agg(F.sum(F.size("_cuts")), F.max(F.size("_cuts"))).first()
+    cuts = F.broadcast(cuts) if total <= MAX_BROADCAST_ROWS else cuts
+    # A binary search for the number of cuts that each row has passed.
+    passed = F.col("_passed")
+    searched = join_groups(placed, cuts, unit, "left").withColumn("_passed", F.lit(0))
+    for step in (2**power for power in reversed(range(most.bit_length()))):
+        reached = F.get("_cuts", passed + (step - 1)) <= F.col("_position")
+        searched = searched.withColumn("_passed", F.when(reached, passed + step).otherwise(passed))
+    start = F.coalesce(F.get("_cuts", passed - 1), "_unit")
+    return searched.select(*rows.columns, start.alias(block))
 
 
 def running_aggregates(
@@ -138,18 +148,17 @@ def asof_aggregates(
 
     This is the general as-of join: a maximum ``before`` finds the latest event, a minimum
     ``onward`` the next one, and the difference of two sums counts any range. Probes and events
-    are merged by sorting and never paired, so the cost is linear in both.
+    are merged by sorting and never paired, so the cost is linear in both. The events of one
+    instant are reduced to a row first.
     """
     before, onward = before or {}, onward or {}
     folds = {**before, **onward}
     timeline = union_all(
         [
             probes.withColumns({"_at": F.col(at), "_is_event": F.lit(False)}),
-            events.select(
-                *keys,
-                F.col(time).alias("_at"),
+            events.groupBy(*keys, F.col(time).alias("_at")).agg(
                 F.lit(True).alias("_is_event"),
-                *(as_column(fold.value).alias(name) for name, fold in folds.items()),
+                *(fold.combine(fold.value).alias(name) for name, fold in folds.items()),
             ),
         ]
     )
@@ -216,11 +225,9 @@ def describe_exactly(
     of magnitude bands shows where the middle lies, and only the distinct values there are sorted.
     """
     number, n, total = F.col("_value"), F.col("_n"), F.col("_total")
-    tally = (
-        rows.groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.sum(weight or F.lit(1)).alias("_n"))
-        .withColumn("_band", F.floor(magnitude(number) * resolution))
-    )
+    by_value = rows.groupBy(*keys, F.col(value).alias("_value"))
+    tally = materialize(by_value.agg(F.sum(weight or F.lit(1)).alias("_n")))
+    tally = tally.withColumn("_band", F.floor(magnitude(number) * resolution))
 
     group = Window.partitionBy(*keys)
     counted = F.when(n > 0, number)

@@ -45,9 +45,25 @@ def test_a_storm_is_cut_into_small_blocks_and_a_quiet_hour_stays_whole(spark, mo
     assert sizes.agg(F.max("count")).first()[0] < 1200
 
 
+@pytest.mark.parametrize(
+    "seconds", ["id / 200000 * 120", "id div 10 % 600 * 6"], ids=["two minutes", "whole seconds"]
+)
+def test_a_short_storm_and_one_of_tied_times_are_split_too(spark, monkeypatch, seconds):
+    monkeypatch.setattr(ordered, "ROWS_PER_BLOCK", 2000)
+    rows = spark.range(200_000).selectExpr("id % 10 AS device", f"({seconds}) / 3600 AS hours")
+    blocks = add_blocks(rows, ["device"], F.col("hours") + 473_000, "block")
+    assert blocks.groupBy("device", "block").count().agg(F.max("count")).first()[0] <= 4000
+
+
 @pytest.mark.parametrize(
     "name",
-    ["interarrival_stats", "error_storms", "fault_mode_escalation", "inspection_budget_yield"],
+    [
+        "interarrival_stats",
+        "error_storms",
+        "fault_mode_escalation",
+        "failure_precursors",
+        "inspection_budget_yield",
+    ],
 )
 def test_results_do_not_depend_on_the_size_of_blocks(spark, fleet_dir, name):
     data_dir = fleet_dir("awkward")
