@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from faultcast.functions.clock import MINUTE, micros
 from faultcast.functions.numbers import add_all, floor_div
 from faultcast.operators.relational import top_per_group
 
+_STEP = ("_first", "_starts", "_at", "_due")
+
 
 def rule_scores(samples: DataFrame, rules: Mapping[str, float]) -> DataFrame:
     """Add ``score``, the share of ``column >= minimum`` rules met. Null meets no rule."""
@@ -50,53 +54,53 @@ def suppress_alarms(
     Alarms must be distinct in key and time. A column as ``cooldown`` holds microseconds and must
     be constant per key.
 
-    The rule is sequential, yet no task sees all alarms of a key. Time is cut into periods of one
-    cooldown, and each period into slots. The alarm kept after a given one either lies in the same
-    slot of the next period or is the first of its slot. So chains of the first sort are followed
-    per slot number, starting from every slot's first alarm, and then only those starts are
-    walked per key. The calendar bounds their number.
+    The rule is sequential, so the alarms of a noisy key are first thinned in parallel. Time is cut
+    into periods of one cooldown, and each period into slots. The alarm kept after a given one
+    either lies in the same slot of the next period or is the first of its slot. So each slot number
+    follows the chains from its slots' first alarms, and drops the alarms that none reaches. The
+    calendar bounds the rest, and one walk per key decides on them. Both passes take linear time and
+    stream through sorted rows, so no history is ever held in memory.
     """
     length = F.lit(micros(cooldown)) if isinstance(cooldown, timedelta) else cooldown
-    payload = [column for column in alarms.columns if column not in keys]
     clock = F.unix_micros(time)
-    slotted = alarms.select(
-        *keys,
-        length.alias("cooldown"),
-        floor_div(F.pmod(clock, length), micros(slot)).alias("slot"),
-        floor_div(clock, length).alias("period"),
-        clock.alias("at"),
-        F.struct(*payload).alias("row"),
+    slotted = alarms.withColumns(
+        {
+            "_at": clock,
+            "_due": clock + length,
+            "_slot": floor_div(F.pmod(clock, length), micros(slot)),
+            "_period": floor_div(clock, length),
+        }
     )
+    reachable = _follow_chains(slotted, [*keys, "_slot"], restart_on=F.col("_period"))
+    return _follow_chains(reachable, keys, restart_on=F.lit(0)).select(*alarms.columns)
 
-    def due_after(chain: Column) -> Column:
-        return F.try_element_at(chain, F.lit(-1))["at"] + F.col("cooldown")
-
-    def follow(chain: Column, alarm: Column) -> Column:
-        is_next = (alarm["previous"] < due_after(chain)) & (due_after(chain) <= alarm["at"])
-        return F.when(is_next, F.array_append(chain, alarm)).otherwise(chain)
-
-    def walk(kept: Column, chain: Column) -> Column:
-        return F.when(chain[0]["at"] >= due_after(kept), F.concat(kept, chain)).otherwise(kept)
-
-    in_time = Window.partitionBy(*keys, "slot").orderBy("at")
-    same_period = F.lag("period").over(in_time) == F.col("period")
-    alarm, opens_slot = F.struct("at", "previous", "row"), F.col("previous").isNull()
-    chains = (
-        slotted.withColumn("previous", F.when(same_period, F.lag("at").over(in_time)))
-        .groupBy(*keys, "slot", "cooldown")
-        .agg(
-            F.collect_list(F.when(opens_slot, alarm)).alias("starts"),
-            F.sort_array(F.collect_list(F.when(~opens_slot, alarm))).alias("others"),
-        )
-        .withColumn(
-            "chain",
-            F.explode(F.transform("starts", lambda a: F.aggregate("others", F.array(a), follow))),
-        )
-    )
-    walked = F.aggregate("chains", F.col("chains")[0], walk)
-    return (
-        chains.groupBy(*keys, "cooldown")
-        .agg(F.sort_array(F.collect_list("chain")).alias("chains"))
-        .select(*keys, F.inline(walked["row"]))
-        .select(*alarms.columns)
+
+def _follow_chains(alarms: DataFrame, keys: Sequence[str], restart_on: Column) -> DataFrame:
+    """The alarms on any chain, which leads from an alarm to the first one from its ``_due`` on.
+
+    Chains start at the first alarm of a key and wherever ``restart_on`` changes.
+    """
+    previous = F.lag(restart_on).over(Window.partitionBy(*keys).orderBy("_at"))
+    marked = alarms.withColumns(
+        {"_first": previous.isNull(), "_starts": ~previous.eqNullSafe(restart_on)}
     )
+    names = alarms.columns
+
+    # A closure is sent to the workers whole, so they need not have this package installed.
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = deque()
+        for batch in batches:
+            steps = [batch[name].to_numpy(False).tolist() for name in _STEP]
+            on_chain = []
+            for first, reached, at, due in zip(*steps):
+                if first:
+                    waiting.clear()
+                while waiting and waiting[0] <= at:
+                    waiting.popleft()
+                    reached = True
+                if reached:
+                    waiting.append(due)
+                on_chain.append(reached)
+            yield batch.select(names).filter(on_chain)
+
+    return marked.mapInArrow(follow, alarms.schema)
