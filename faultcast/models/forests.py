@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.models.layout import stable_layout
+from faultcast.operators.relational import literal_table, union_all
 from faultcast.sources.workspace import materialize
 
 SEED = 42
 
+_SAMPLE = ("device_id", "t")
+
 
 def fit_failure_model(
     train: DataFrame,
@@ -26,8 +29,9 @@ def fit_failure_model(
     max_depth: int = 6,
     num_trees: int = 24,
 ) -> PipelineModel:
-    """Fit a classifier to samples with a ``label`` and a ``weight``.
+    """Fit a classifier to samples with ``device_id``, ``t``, a ``label`` and a ``weight``.
 
+    The samples are read twice, so costly ones should come from a checkpoint.
     The returned pipeline fills a missing feature with its mean in the training samples. It can
     be saved, and scores tables and streams alike through :func:`score_samples`.
     """
@@ -39,12 +43,7 @@ def fit_failure_model(
         minInstancesPerNode=10,
         seed=seed,
     )
-    # One blank sample of each class is a weak prior that lets a young fleet, with no failures or
-    # no history yet, still get a model.
-    prior = train.sparkSession.range(0, 2, numPartitions=1).select(
-        *(F.lit(0) for _ in features), "id", F.lit(1.0)
-    )
-    return _fit(train.select(*features, "label", "weight").union(prior), features, classifier)
+    return _fit(train.select(*_SAMPLE, *features, "label", "weight"), features, classifier, (0, 1))
 
 
 def score_samples(model: PipelineModel, samples: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def estimate_remaining_time(
     train: DataFrame, samples: DataFrame, features: Sequence[str], target: str, estimate: str
 ) -> DataFrame:
     """Add to the samples an ``estimate`` of the ``target`` of ``train``; null if that is empty."""
-    train = materialize(train.select(*features, F.col(target).alias("label")))
+    train = materialize(train.select(*_SAMPLE, *features, F.col(target).alias("label")))
     if train.isEmpty():
         return samples.withColumn(estimate, F.lit(None).cast("double"))
     regressor = RandomForestRegressor(
@@ -66,15 +65,24 @@ def estimate_remaining_time(
     return _fit(train, features, regressor).transform(samples).select(*samples.columns, estimate)
 
 
-def _fit(train: DataFrame, features: Sequence[str], learner: Estimator) -> PipelineModel:
-    train = materialize(train)
-    n_rows, *present = train.agg(F.count("*"), *map(F.count, features)).first()
-    never_seen = [name for name, count in zip(features, present) if count == 0]
+def _fit(
+    train: DataFrame, features: Sequence[str], learner: Estimator, classes: Sequence[int] = ()
+) -> PipelineModel:
+    n_rows, measured, labelled = train.agg(
+        F.count("*"),
+        F.array(*map(F.count, features)),
+        F.array(*(F.count_if(F.col("label") == label) for label in classes)),
+    ).first()
+    # A young fleet may have no failures yet. A sample without features then stands in for them.
+    if absent := [(label, 1.0) for label, count in zip(classes, labelled) if count == 0]:
+        blanks = literal_table(train.sparkSession, absent, "label int, weight double")
+        train = union_all([train, blanks])
+    never_seen = [name for name, count in zip(features, measured) if count == 0]
     filled = [f"{name}_filled" for name in features]
     stages = [
         Imputer(strategy="mean", inputCols=list(features), outputCols=filled),
         VectorAssembler(inputCols=filled, outputCol="features"),
         learner,
     ]
-    with stable_layout(train.fillna(0, never_seen), n_rows) as rows:
+    with stable_layout(train.fillna(0, never_seen), n_rows, _SAMPLE) as rows:
         return Pipeline(stages=stages).fit(rows)

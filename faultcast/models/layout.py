@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -13,14 +13,15 @@ _MIN_PARTITIONS = 8
 
 
 @contextmanager
-def stable_layout(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+def stable_layout(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> Iterator[DataFrame]:
     """The rows, cached for the block, in partitions and an order that only their values decide.
 
     Spark ML seeds its random choices per partition, so a fixed seed alone does not make a fit
-    independent of file sizes, cluster size or the order of shuffle fetches.
+    independent of file sizes, cluster size or the order of shuffle fetches. The ``keys`` must tell
+    the rows apart, which spreads them evenly however many have the same features.
     """
     partitions = max(_MIN_PARTITIONS, math.ceil(n_rows / _ROWS_PER_PARTITION))
-    laid_out = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+    laid_out = rows.repartition(partitions, *keys).sortWithinPartitions(*keys, *rows.columns)
     laid_out.persist()
     try:
         yield laid_out

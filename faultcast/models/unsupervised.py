@@ -49,7 +49,7 @@ def cluster_profiles(profiles: DataFrame, k: int, *, seed: int = SEED) -> DataFr
     n_points = points.count()
     if n_points == 0:
         return profiles.withColumn("cluster", F.lit(0))
-    with stable_layout(points, n_points) as rows:
+    with stable_layout(points, n_points, _PROFILE) as rows:
         k_means = KMeans(k=k, weightCol="count", seed=seed, maxIter=100, tol=1e-3)
         model = k_means.fit(rows.withColumn("features", features))
     ranks = np.argsort(np.argsort([centre[0] for centre in model.clusterCenters()])).tolist()

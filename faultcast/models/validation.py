@@ -27,8 +27,6 @@ from faultcast.operators.samples import (
 )
 from faultcast.sources.workspace import materialize
 
-NEGATIVE_RATE = 0.1
-
 _CONCURRENT_FITS = 6
 _ROWS_PER_SHUFFLE_GROUP = 1000
 
@@ -39,14 +37,16 @@ def working_set(
     cutoff: datetime,
     label_range: LabelRange = NEXT_WEEK,
     *,
+    negative_rate: float,
     scored: Column | None = None,
 ) -> DataFrame:
     """Checkpoint the samples that :func:`fit_before` learns from, and those to be ``scored``.
 
     By default these are the samples from the cutoff on. Catalyst moves the choice in front of the
-    feature joins, so features are never attached to the negatives that training drops.
+    feature joins, so features are never attached to the negatives that training drops. Give both
+    functions the same ``negative_rate``.
     """
-    learned_from = label_range.ends_by(cutoff) & survives_downsampling(NEGATIVE_RATE, SEED)
+    learned_from = label_range.ends_by(cutoff) & survives_downsampling(negative_rate, SEED)
     scored = F.col("t") >= F.lit(cutoff) if scored is None else scored
     needed = samples.where(scored | learned_from)
     return materialize(needed.select("device_id", "t", "label", *columns))
@@ -58,7 +58,7 @@ def fit_before(
     cutoff: datetime,
     label_range: LabelRange = NEXT_WEEK,
     *,
-    negative_rate: float = NEGATIVE_RATE,
+    negative_rate: float,
     **forest: int,
 ) -> PipelineModel:
     """Fit a classifier to the labelled samples whose label was settled by the cutoff.
@@ -86,6 +86,8 @@ def walk_forward(
     depths: Sequence[int],
     test_span: timedelta,
     label_range: LabelRange = NEXT_WEEK,
+    *,
+    negative_rate: float,
 ) -> DataFrame:
     """Retrain at each cutoff and tree depth, and take the ROC area of the span that follows.
 
@@ -104,11 +106,12 @@ def walk_forward(
         )
 
     in_any_test = reduce(operator.or_, map(in_test, cutoffs))
-    needed = working_set(samples, features, max(cutoffs), label_range, scored=in_any_test)
+    thinning = {"label_range": label_range, "negative_rate": negative_rate}
+    needed = working_set(samples, features, max(cutoffs), scored=in_any_test, **thinning)
 
     def scored_test(trial: tuple[int, int]) -> DataFrame:
         fold, depth = trial
-        model = fit_before(needed, features, cutoffs[fold], label_range, max_depth=depth)
+        model = fit_before(needed, features, cutoffs[fold], max_depth=depth, **thinning)
         distinct = needed.where(in_test(cutoffs[fold])).groupBy("label", *features).count()
         scored = score_samples(model, distinct)
         return scored.withColumns({"fold": F.lit(fold), "depth": F.lit(depth)})
@@ -140,6 +143,8 @@ def permutation_importance(
     features: Sequence[str],
     cutoff: datetime,
     label_range: LabelRange = NEXT_WEEK,
+    *,
+    negative_rate: float,
 ) -> DataFrame:
     """How much the ROC area after the cutoff drops when each feature is shuffled among samples."""
     in_test = F.col("t") >= F.lit(cutoff)
@@ -149,8 +154,8 @@ def permutation_importance(
 
     areas = {}
     if trainable:
-        needed = working_set(samples, features, cutoff, label_range)
-        model = fit_before(needed, features, cutoff, label_range)
+        needed = working_set(samples, features, cutoff, label_range, negative_rate=negative_rate)
+        model = fit_before(needed, features, cutoff, label_range, negative_rate=negative_rate)
         variants = _shuffled_variants(needed.where(in_test), features, n_test)
         scored = score_samples(model, variants.groupBy(*variants.columns).count())
         areas = {name: area for (name,), area in _roc_areas(scored, "shuffled").items()}

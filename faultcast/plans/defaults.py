@@ -8,6 +8,8 @@ RULE_MIN_ERRORS = 3
 
 # Models learn from what was settled by this instant, and are judged on what follows.
 CUTOFF = utc(2024, 2, 8)
+# The share of the samples without a failure that classifiers learn from.
+NEGATIVE_RATE = 0.1
 
 ALARM_THRESHOLD = 0.5
 ALARM_COOLDOWN = 3 * DAY

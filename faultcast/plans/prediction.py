@@ -23,7 +23,7 @@ from faultcast.operators.alarm_quality import alarm_metrics
 from faultcast.operators.alarms import suppress_alarms
 from faultcast.operators.features import SPREAD, add_error_counts, add_error_spread
 from faultcast.operators.samples import NEXT_WEEK, label_grid, labelled_grid, sample_grid
-from faultcast.plans.defaults import ALARM_COOLDOWN, CUTOFF
+from faultcast.plans.defaults import ALARM_COOLDOWN, CUTOFF, NEGATIVE_RATE
 from faultcast.sources.fleet import Fleet
 from faultcast.sources.workspace import materialize, output_location
 
@@ -48,13 +48,14 @@ def failure_model_scores(
     data_dir: str,
     *,
     cutoff: datetime = CUTOFF,
+    negative_rate: float = NEGATIVE_RATE,
     output_dir: str | None = None,
     saved_model: str | None = None,
 ) -> DataFrame:
     """The failure probability of every sample from the cutoff on, from errors and telemetry.
 
-    Given an ``output_dir``, the fitted model is saved there as ``model``. With that path as
-    ``saved_model``, a later run scores other samples without training.
+    The fitted model is saved as ``output_dir/model``. With that path as ``saved_model``, a later
+    run scores other samples without training.
     """
     fleet = Fleet(spark, data_dir)
     features = [*ERROR_FEATURES, *inputs.TELEMETRY_FEATURES]
@@ -64,10 +65,10 @@ def failure_model_scores(
     if saved_model is not None:
         model = PipelineModel.load(saved_model)
     else:
-        samples = working_set(samples, features, cutoff)
-        model = fit_before(samples, features, cutoff)
-        if output_dir is not None:
-            model.write().overwrite().save(f"{output_dir}/model")
+        samples = working_set(samples, features, cutoff, negative_rate=negative_rate)
+        model = fit_before(samples, features, cutoff, negative_rate=negative_rate)
+        output = output_location(spark, output_dir, "failure_model_scores")
+        model.write().overwrite().save((output / "model").path)
     scored = score_samples(model, samples.where(F.col("t") >= F.lit(cutoff)))
     return scored.select("device_id", "t", "label", "score")
 
@@ -77,6 +78,7 @@ def train_score_and_alarm(
     data_dir: str,
     *,
     cutoff: datetime = CUTOFF,
+    negative_rate: float = NEGATIVE_RATE,
     threshold: float = 0.2,
     cooldown: timedelta = ALARM_COOLDOWN,
     output_dir: str | None = None,
@@ -88,8 +90,9 @@ def train_score_and_alarm(
     """
     fleet = Fleet(spark, data_dir)
     samples = _with_error_features(labelled_grid(fleet.devices(), fleet.tickets()), fleet)
-    samples = working_set(samples, ["failure_ts", *ERROR_FEATURES], cutoff)
-    model = fit_before(samples, ERROR_FEATURES, cutoff)
+    columns = ["failure_ts", *ERROR_FEATURES]
+    samples = working_set(samples, columns, cutoff, negative_rate=negative_rate)
+    model = fit_before(samples, ERROR_FEATURES, cutoff, negative_rate=negative_rate)
     scored = score_samples(model, samples.where(F.col("t") >= F.lit(cutoff)))
     scored = materialize(scored.drop(*ERROR_FEATURES))
     alarms = materialize(suppress_alarms(scored.where(F.col("score") >= threshold), cooldown))
@@ -115,22 +118,26 @@ def walk_forward_tuning(
     *,
     cutoffs: Sequence[datetime] = (utc(2024, 2, 1), utc(2024, 2, 8), utc(2024, 2, 15)),
     depths: Sequence[int] = (3, 6),
+    negative_rate: float = NEGATIVE_RATE,
 ) -> DataFrame:
     """Choose the classifier's tree depth by retraining at several dates and testing a week on."""
     fleet = Fleet(spark, data_dir)
     samples = _with_error_features(labelled_grid(fleet.devices(), fleet.tickets()), fleet)
-    return walk_forward(samples, ERROR_FEATURES, cutoffs, depths, WEEK)
+    return walk_forward(samples, ERROR_FEATURES, cutoffs, depths, WEEK, negative_rate=negative_rate)
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = CUTOFF,
+    negative_rate: float = NEGATIVE_RATE,
 ) -> DataFrame:
     """A failure classifier's features, rated by the test quality lost by shuffling each."""
     samples = _readable_samples(Fleet(spark, data_dir))
     samples = samples.withColumn("age_days", elapsed("observed_from", "t", DAY))
-    return permutation_importance(
-        samples, ["errors_1d", "errors_7d", "cells_7d", "age_days", "site"], cutoff
-    )
+    features = ["errors_1d", "errors_7d", "cells_7d", "age_days", "site"]
+    return permutation_importance(samples, features, cutoff, negative_rate=negative_rate)
 
 
 def logistic_failure_odds(

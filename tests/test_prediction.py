@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from faultcast.functions.clock import DAY, utc
@@ -36,6 +36,8 @@ def cut_off(tmp_path, instant, *feeds):
 def planted_samples(spark, first_id):
     errors = F.pmod(F.hash("id"), 8)
     return spark.range(first_id, first_id + 2000).select(
+        F.col("id").alias("device_id"),
+        F.lit(CUTOFF).alias("t"),
         errors.alias("errors_3d"),
         F.when(F.col("id") % 3 > 0, F.pmod(F.xxhash64("id"), 50)).alias("noise"),
         F.lit(None).cast("double").alias("never_measured"),
@@ -53,10 +55,28 @@ def test_classifier_recovers_a_planted_signal_however_the_input_is_partitioned(s
     assert rows_of(score_samples(refitted, test)) == rows_of(scored)
 
 
+def test_silent_devices_are_spread_over_all_tasks(spark, monkeypatch):
+    def sizes(_, rows):
+        return [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    monkeypatch.setattr(Pipeline, "fit", sizes)
+    active = (F.col("device_id") % 10 == 0).cast("int")
+    silenced = {name: F.col(name) * active for name in ("errors_3d", "label")}
+    per_task = fit_failure_model(planted_samples(spark, 0).withColumns(silenced), ["errors_3d"])
+    assert sum(per_task) == 2000 and max(per_task) <= 2 * 2000 / 8
+
+
+def test_missing_features_are_filled_from_real_samples_even_without_failures(spark):
+    healthy = planted_samples(spark, 0).withColumns({"label": F.lit(0), "noise": F.lit(5.0)})
+    model = fit_failure_model(healthy, ["noise"])
+    assert model.stages[0].surrogateDF.first().noise == 5.0
+    assert score_samples(model, healthy).agg(F.max("score")).first()[0] < 0.01
+
+
 def test_remaining_time_is_null_without_training_samples(spark):
-    samples = spark.createDataFrame([(1, 5.0)], "errors int, hours double")
+    samples = spark.createDataFrame([(7, CUTOFF, 1, 5.0)], ["device_id", "t", "errors", "hours"])
     estimates = estimate_remaining_time(samples.limit(0), samples, ["errors"], "hours", "estimate")
-    assert_rows(estimates, [(1, 5.0, None)])
+    assert_rows(estimates, [(7, CUTOFF, 1, 5.0, None)])
 
 
 def test_failure_scores_rank_well_and_are_probabilities(spark, large_fleet, held_out, folder):
@@ -73,10 +93,8 @@ def test_failure_scores_rank_well_and_are_probabilities(spark, large_fleet, held
 
 
 @pytest.mark.parametrize(
-    "name, outcome", [
-        ("failure_model_scores", "label"),
-        ("time_to_failure_estimates", "actual_hours"),
-    ]
+    "name, outcome",
+    [("failure_model_scores", "label"), ("time_to_failure_estimates", "actual_hours")],
 )
 def test_failures_from_the_cutoff_on_change_no_prediction(
     spark, fleet_dir, tmp_path, name, outcome
