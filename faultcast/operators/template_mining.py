@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.operators.relational import lookup_table, spread
+from faultcast.operators.relational import spread
 from faultcast.sources.workspace import materialize
 
 WILDCARD = "<*>"
@@ -17,6 +17,7 @@ _VALUE, _WORD = "\ue000", "\ue001"
 _RUN = r"(?=\p{L}*+\p{N})[\p{L}\p{N}]++"
 _VALUES = rf"(?<![\p{{L}}\p{{N}}])-?{_RUN}(?:[-.:, ]{_RUN})*+|[{_VALUE}{_WORD}]"
 _WORD_EDGE = r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})"
+_WHOLE_LINE = -1
 
 
 def mine_templates(lines: DataFrame, *, min_variants: int = 4, min_lines: int = 10) -> DataFrame:
@@ -30,30 +31,28 @@ def mine_templates(lines: DataFrame, *, min_variants: int = 4, min_lines: int =
     Returns the templates with a stable ``template_id``, ``n_lines``, ``n_wordings`` (the skeletons
     merged), and the ``first_event_id`` and its line as an ``example``.
     """
-    lines = materialize(
-        lines.where(F.col("line").isNotNull()).select("event_id", "line", _skeleton())
+    tallies = materialize(_tally_wordings(lines.where(F.col("line").isNotNull())))
+    wordings = (
+        tallies.where(F.col("place") == _WHOLE_LINE)
+        .select("wording", "n_lines", "first.*")
+        .select("*", _skeleton())
     )
-    wordings = materialize(
-        lines.groupBy("skeleton")
-        .agg(F.count("*").alias("n_lines"), F.min("event_id").alias("event_id"))
-        .withColumn("wording", F.xxhash64("skeleton"))
-    )
-    shaped = materialize(
-        wordings.join(_mask_variable_words(wordings, min_variants), "wording")
-        .withColumn("shape_id", F.xxhash64("shape"))
-        .drop("skeleton")
-    )
-    shapes = shaped.groupBy("shape_id", "shape").agg(
-        F.sum("n_lines").alias("n_lines"),
-        F.count("*").alias("n_wordings"),
-        F.min("event_id").alias("event_id"),
+    masked = _mask_variable_words(wordings, min_variants)
+    shaped = materialize(masked.withColumn("shape_id", F.xxhash64("shape")))
+    shapes = (
+        wordings.join(shaped, "wording")
+        .groupBy("shape_id", "shape")
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.count("*").alias("n_wordings"),
+            F.min("event_id").alias("event_id"),
+            F.min_by("line", "event_id").alias("line"),
+        )
     )
 
-    examples = lines.join(lookup_table(shapes.select("event_id")), "event_id", "left_semi")
     constants = F.when(F.col("n_lines") >= min_lines, F.col("constant_places"))
     return (
-        shapes.join(examples, "event_id")
-        .join(_constant_places(lines, shaped), "shape_id", "left")
+        shapes.join(_constant_places(tallies, shaped), "shape_id", "left")
         .groupBy(_spell_out(constants).alias("template"))
         .agg(
             F.sum("n_lines").alias("n_lines"),
@@ -65,6 +64,27 @@ def mine_templates(lines: DataFrame, *, min_variants: int = 4, min_lines: int =
     )
 
 
+def _tally_wordings(lines: DataFrame) -> DataFrame:
+    """All that is needed of the text, in one pass: a row per ``wording`` and ``place`` of a value.
+
+    It has the ``low`` and ``high`` hash of the values there. One more row has the ``first`` line.
+    """
+    place, value = F.col("pos") + _WHOLE_LINE, F.xxhash64("col")
+    first = F.when(place == _WHOLE_LINE, F.struct("event_id", "line"))
+    return (
+        lines.withColumn("wording", F.xxhash64(_skeleton()))
+        .select("wording", "event_id", "line", F.posexplode(F.array_prepend(_values(), "")))
+        .select("wording", place.alias("place"), value.alias("value"), first.alias("first"))
+        .groupBy("wording", "place")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.min("first").alias("first"),
+        )
+    )
+
+
 def _skeleton() -> Column:
     return F.regexp_replace("line", _VALUES, _VALUE).alias("skeleton")
 
@@ -107,13 +127,10 @@ def _mask_variable_words(wordings: DataFrame, min_variants: int) -> DataFrame:
     )
 
 
-def _constant_places(lines: DataFrame, shaped: DataFrame) -> DataFrame:
+def _constant_places(tallies: DataFrame, shaped: DataFrame) -> DataFrame:
     """Per ``shape_id``, the positions of the values on which all its lines agree."""
     return (
-        lines.withColumn("wording", F.xxhash64("skeleton"))
-        .select("wording", F.posexplode(_values()).alias("place", "value"))
-        .groupBy("wording", "place")
-        .agg(F.min(F.xxhash64("value")).alias("low"), F.max(F.xxhash64("value")).alias("high"))
+        tallies.where(F.col("place") != _WHOLE_LINE)
         .join(shaped, "wording")
         .groupBy("shape_id", "place")
         .agg((F.min("low") == F.max("high")).alias("constant"))

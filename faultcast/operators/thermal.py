@@ -45,9 +45,10 @@ def peer_outliers(
         .where(F.col("n") >= min_readings)
         .join(devices, "device_id")
         .select(
-            "device_id", by, F.col("n").alias("n_readings"), F.col(
-                "lower_median"
-            ).alias("median_temp")
+            "device_id",
+            by,
+            F.col("n").alias("n_readings"),
+            F.col("lower_median").alias("median_temp"),
         )
     )
 

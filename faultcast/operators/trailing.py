@@ -91,9 +91,8 @@ def trailing_distinct(
     first = bucket_index(time, step) + 1
     last = first + (whole_steps(window, step) - 1)
     bits = _bits_between(first - F.col("_word"), last - F.col("_word"))
-    marked = events.withColumn(
-        "_word", _each_page(first, last, _WORD_BITS)
-    ).withColumn("_bits", bits)
+    paged = events.withColumn("_word", _each_page(first, last, _WORD_BITS))
+    marked = paged.withColumn("_bits", bits)
 
     columns = list(dict.fromkeys(column for group in features.values() for column in group))
     levels = {name: _grouping_id(columns, group) for name, group in features.items()}

@@ -17,7 +17,7 @@ from faultcast.operators.samples import DAILY, NEXT_WEEK, Grid, LabelRange, labe
 from faultcast.plans.defaults import RULE_MIN_ERRORS, RULE_WINDOW
 from faultcast.sources.adapters import customers_as_devices, split_error_events
 from faultcast.sources.fleet import Fleet
-from faultcast.sources.workspace import output_location
+from faultcast.sources.workspace import materialize, output_location
 
 
 def rule_backtest_by_model(
@@ -50,9 +50,8 @@ def event_table_backtest(
     devices = customers_as_devices(fleet.table("customer"), events, observed_from, observed_to)
     errors, failures = split_error_events(events, fatal_value)
     rule = {RULE_WINDOW: RULE_MIN_ERRORS}
-    return _backtest(
-        labelled_grid(devices, failures), errors, rule, [1.0], ["model"]
-    ).drop("threshold")
+    report = _backtest(labelled_grid(devices, failures), errors, rule, [1.0], ["model"])
+    return report.drop("threshold")
 
 
 def raw_log_backtest(
@@ -66,11 +65,19 @@ def raw_log_backtest(
     fleet = Fleet(spark, data_dir)
     output = output_location(spark, output_dir, "raw_log_backtest")
     raw = fleet.table("log_lines")
-    unparsed = parse_log_lines(raw).where(~F.col("parsed")).select(*raw.columns).distinct()
+    failed = ~F.col("parsed")
+    # One pass over the text keeps the fields of the errors, and the lines that do not parse.
+    needed = materialize(
+        parse_log_lines(raw)
+        .where(failed | (F.col("kind") == "error"))
+        .withColumn("line", F.when(failed, F.col("line")))
+        .select(*raw.columns, "parsed", "device_id", "ts")
+        .distinct()
+    )
+    unparsed = needed.where(failed).select(*raw.columns)
     unparsed.write.mode("overwrite").parquet((output / "unparsed").path)
 
-    lines = parse_log_lines(raw.where(F.col("line").contains(" error ")))
-    errors = lines.where(F.col("kind") == "error").select("event_id", "device_id", "ts").distinct()
+    errors = needed.where(~failed)
     samples = labelled_grid(fleet.devices(), fleet.tickets())
     report = _backtest(samples, errors, {DAY: 1, RULE_WINDOW: RULE_MIN_ERRORS}, [0.5, 1.0], [])
     return report.drop("precision", "recall")

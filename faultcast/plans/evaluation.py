@@ -36,11 +36,8 @@ def alarm_metrics(
     spark: SparkSession, data_dir: str, *, threshold: float = ALARM_THRESHOLD
 ) -> DataFrame:
     """The share of alarms that were right, the share of failures caught, and the warning time."""
-    return alarm_quality.alarm_metrics(
-        _labelled_scores(spark, data_dir), F.col("score") >= threshold, Fleet(
-            spark, data_dir
-        ).failures()
-    )
+    samples, failures = _labelled_scores(spark, data_dir), Fleet(spark, data_dir).failures()
+    return alarm_quality.alarm_metrics(samples, F.col("score") >= threshold, failures)
 
 
 def warning_time_profile(
@@ -77,11 +74,8 @@ def alarm_policy_sweep(
     cooldown_days: Sequence[int] = (1, 3, 7),
 ) -> DataFrame:
     """Alarms raised and failures caught under each combination of threshold and cooldown."""
-    return alarm_quality.policy_sweep(
-        _labelled_scores(spark, data_dir), Fleet(
-            spark, data_dir
-        ).failures(), thresholds, cooldown_days
-    )
+    samples, failures = _labelled_scores(spark, data_dir), Fleet(spark, data_dir).failures()
+    return alarm_quality.policy_sweep(samples, failures, thresholds, cooldown_days)
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultcast.functions.clock import DAY, WEEK
+from faultcast.functions.clock import DAY, SECOND, WEEK, elapsed
 from faultcast.operators import samples
-from faultcast.operators.features import add_error_counts, add_last_event, error_count_name
+from faultcast.operators.features import error_count_name
 from faultcast.operators.samples import NEXT_WEEK, LabelRange
+from faultcast.operators.trailing import Trailing, attach_features, event_count, trailing_aggregates
 from faultcast.plans.defaults import CUTOFF
 from faultcast.sources.fleet import Fleet
 from faultcast.sources.stores import replace_table
@@ -55,17 +56,11 @@ def build_training_set(
 ) -> DataFrame:
     """Store labelled samples with their error features, by split, in ``output_dir/samples``."""
     fleet = Fleet(spark, data_dir)
-    windows = [DAY, 3 * DAY, WEEK]
+    counts = {error_count_name(window): event_count(window) for window in (DAY, 3 * DAY, WEEK)}
+    history = trailing_aggregates(fleet.errors(), counts | {"last": Trailing(F.max, "ts", WEEK)})
     rows = samples.temporal_split(samples.labelled_grid(fleet.devices(), fleet.tickets()), cutoff)
-    rows = add_error_counts(rows.where(F.col("split") != "purged"), fleet.errors(), windows)
-    rows = add_last_event(rows, fleet.errors(keep_copies=True), WEEK).select(
-        "device_id",
-        "t",
-        "model",
-        *map(error_count_name, windows),
-        F.col("age_s").alias("last_error_age_s"),
-        "label",
-        "split",
-    )
+    rows = attach_features(rows.where(F.col("split") != "purged"), history, counts=list(counts))
+    age = elapsed("last", "t", SECOND).alias("last_error_age_s")
+    rows = rows.select("device_id", "t", "model", *counts, age, "label", "split")
     table = output_location(spark, output_dir, "build_training_set") / "samples"
     return replace_table(rows, table.path, "split")
