@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
 from faultcast.functions.numbers import ColumnOrName, as_column
 
 TIMESTAMP_PATTERN = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}"
+_INTEGER_PATTERN = r"[+-]?\d+"
+_REAL_PATTERN = r"[+-]?(?:(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|Inf(?:inity)?)|NaN"
 
 _REJECT = "_reject"
 _CSV_OPTIONS = {"columnNameOfCorruptRecord": _REJECT, "escape": '"'}
@@ -26,6 +28,12 @@ def parse_utc_timestamp(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A{TIMESTAMP_PATTERN}\z"), instant)
 
 
+def parse_number(text: Column, kind: NumericType) -> Column:
+    """A number in plain ASCII. The JVM would also take ``72F``, ``0x1p3`` and other digits."""
+    pattern = _INTEGER_PATTERN if isinstance(kind, IntegralType) else _REAL_PATTERN
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(kind))
+
+
 def parse_csv(line: ColumnOrName, schema: StructType) -> Column:
     """A CSV line as a struct, to be checked with :func:`fits_schema`."""
     return F.from_csv(line, _with_reject_field(schema).simpleString(), _CSV_OPTIONS)

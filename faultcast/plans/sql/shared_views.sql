@@ -20,6 +20,9 @@ WITH inventory AS (
     SELECT * REPLACE (
         make_timestamp(epoch_us(ts)) AS ts, make_timestamp(epoch_us(received_at)) AS received_at)
     FROM failures WHERE device_id IS NOT NULL AND ts IS NOT NULL
+), repair_rows AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(ts)) AS ts)
+    FROM repairs WHERE device_id IS NOT NULL AND ts IS NOT NULL
 ), scores AS (
     SELECT DISTINCT * REPLACE (
         make_timestamp(epoch_us(t)) AS t, make_timestamp(epoch_us(received_at)) AS received_at)
@@ -120,7 +123,8 @@ WITH inventory AS (
         AND (fields[2] IS NULL OR fields[2] ~ '^-?\d+$' AND try_cast(fields[2] AS BIGINT) NOTNULL)
         AND (fields[3] IS NULL
             OR strftime(try_cast(fields[3] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S.%f') = fields[3])
-        AND (fields[5] IS NULL OR try_cast(fields[5] AS DOUBLE) NOTNULL)
+        AND (fields[5] IS NULL
+            OR fields[5] ~ '[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Inf(inity)?)|NaN')
         AND (fields[6] IS NULL OR fields[6] ~ '^-?\d+$' AND try_cast(fields[6] AS INTEGER) NOTNULL)
         THEN fields END AS valid
     FROM export_texts WHERE regexp_matches(line, '\S') AND NOT regexp_matches(line, '[\r\n]')

@@ -20,6 +20,8 @@ _COMPACT_ORDER = {
     "controller_events": ("event_id", "ts"),
     "log_lines": ("received_at", "event_id"),
     "risk_scores": ("device_id", "t"),
+    "power_events": ("device_id", "ts", "event_id"),
+    "repairs": ("device_id", "ts", "repair_id"),
 }
 
 
@@ -72,6 +74,14 @@ class Fleet:
         by_failure = self.tickets().groupBy("device_id", "ts")
         return by_failure.agg(F.min("failure_id").alias("failure_id"))
 
+    def repairs(self) -> DataFrame:
+        """Repair records that name a device and a time. The same work may have several."""
+        return self._complete("repairs", "device_id", "ts")
+
+    def power_dips(self) -> DataFrame:
+        """Voltage dips that name a device and a time, redelivered ones included."""
+        return self._complete("power_events", "device_id", "ts")
+
     def scores(self, *, keep_copies: bool = False) -> DataFrame:
         """The finite scores of the outside predictor, one per device and time."""
         rows = self.table("risk_scores").where(is_finite("score")).drop("received_at")

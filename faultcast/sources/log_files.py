@@ -4,17 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType, VariantType
-
-from faultcast.functions.text import fits_schema, parse_csv, parse_json, parse_utc_timestamp
+from pyspark.sql.types import (
+    DataType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+    VariantType,
+)
+
+from faultcast.functions.text import (
+    fits_schema,
+    parse_csv,
+    parse_json,
+    parse_number,
+    parse_utc_timestamp,
+)
 
 CORRUPT_RECORD = "_corrupt_record"
 LINE = "_line"
 
-# Each text format's parser, and the type in which it hands over text and timestamp fields.
-# Spark's own conversion of those is too forgiving: it takes a JSON number for a timestamp, and
-# any JSON value for a string.
-_TEXT_FORMATS = {"csv": (parse_csv, StringType()), "json": (parse_json, VariantType())}
+# Each text format's parser, the types that it must not convert, and the type it gives them instead.
+# Spark's own conversion is too forgiving: it takes a JSON number for a timestamp, any JSON value
+# for a string, and a CSV reading of 72F for 72.
+_TEXT_FORMATS = {
+    "csv": (parse_csv, (TimestampType, NumericType), StringType()),
+    "json": (parse_json, (TimestampType, StringType), VariantType()),
+}
 
 
 def read_logs(
@@ -45,8 +62,8 @@ def decode_lines(lines: DataFrame, schema: StructType, fmt: str) -> DataFrame:
     """Turn the rows of a text source into those of :func:`read_logs`, each with its ``_line``."""
     if fmt not in _TEXT_FORMATS:
         raise ValueError(f"unknown log format {fmt!r}")
-    parse, text_type = _TEXT_FORMATS[fmt]
-    textual = [field for field in schema if field.dataType in (StringType(), TimestampType())]
+    parse, unconverted, text_type = _TEXT_FORMATS[fmt]
+    textual = [field for field in schema if isinstance(field.dataType, unconverted)]
     raw_schema = StructType(
         [StructField(field.name, text_type) if field in textual else field for field in schema]
     )
@@ -60,7 +77,7 @@ def decode_lines(lines: DataFrame, schema: StructType, fmt: str) -> DataFrame:
     for field in textual:
         raw = values[field.name]
         text = _json_string(raw) if fmt == "json" else raw
-        typed = parse_utc_timestamp(text) if field.dataType == TimestampType() else text
+        typed = _convert(text, field.dataType)
         well_formed &= raw.cast("string").isNull() | typed.isNotNull()
         values[field.name] = typed
 
@@ -71,5 +88,11 @@ def decode_lines(lines: DataFrame, schema: StructType, fmt: str) -> DataFrame:
     )
 
 
+def _convert(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, NumericType):
+        return parse_number(text, kind)
+    return parse_utc_timestamp(text) if kind == TimestampType() else text
+
+
 def _json_string(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))

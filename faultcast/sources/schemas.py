@@ -47,6 +47,19 @@ LOG_LINES = _schema(event_id=_ID, line=_TEXT, received_at=_TIME)
 EXPORT_LINES = _schema(line_id=_ID, fmt=_TEXT, line=_TEXT)
 FAILURES = _schema(failure_id=_ID, device_id=_ID, ts=_TIME, received_at=_TIME)
 RISK_SCORES = _schema(device_id=_ID, t=_TIME, score=_REAL, received_at=_TIME)
+POWER_EVENTS = _schema(
+    event_id=_ID, device_id=_ID, ts=_TIME, volts=_REAL, duration_ms=_INT, received_at=_TIME
+)
+FAILURE_FINDINGS = _schema(finding_id=_ID, failure_id=_ID, cause=_TEXT, received_at=_TIME)
+REPAIRS = _schema(
+    repair_id=_ID,
+    device_id=_ID,
+    ts=_TIME,
+    action=_TEXT,
+    dimm=_INT,
+    failure_id=_ID,
+    received_at=_TIME,
+)
 
 # One line of an uploaded CSV or JSON export.
 EXPORT_RECORD = _schema(event_id=_ID, device_id=_ID, ts=_TIME, kind=_TEXT, value=_REAL, code=_INT)
@@ -64,6 +77,9 @@ FLEET_TABLES = {
     "export_lines": EXPORT_LINES,
     "failures": FAILURES,
     "risk_scores": RISK_SCORES,
+    "power_events": POWER_EVENTS,
+    "failure_findings": FAILURE_FINDINGS,
+    "repairs": REPAIRS,
 }
 TABLES = FLEET_TABLES | {"events": EVENTS, "customer": CUSTOMER}
 

@@ -73,11 +73,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "risk_scores": dice.redeliver(_scores(dice)),
         "events": dice.redeliver([_user_event(dice) for _ in range(1500)]),
         "customer": [
-            {
-                "c_custkey": key,
-                "c_mktsegment": dice.or_null(dice.choice("AB")),
-            } for key in range(120)
+            {"c_custkey": key, "c_mktsegment": dice.or_null(dice.choice("AB"))}
+            for key in range(120)
         ],
+        "repairs": dice.redeliver([_repair(dice, number) for number in range(400)]),
+        "power_events": dice.redeliver([dice.event(number) for number in range(1500)]),
     }
 
 
@@ -116,6 +116,15 @@ def _ticket(dice: _Dice, failure_id: int) -> dict[str, object]:
     }
 
 
+def _repair(dice: _Dice, repair_id: int) -> dict[str, object]:
+    actions = ["replace_module"] * 3 + ["restart", "REPLACE_MODULE", "replace_module ", None]
+    return _ticket(dice, dice.choice([None, 1])) | {
+        "repair_id": repair_id,
+        "action": dice.choice(actions),
+        "dimm": dice.or_null(dice.randrange(3)),
+    }
+
+
 def _scores(dice: _Dice) -> list[dict]:
     unusual = [None, float("nan"), float("inf"), -0.25, 1.5]
     return [

@@ -54,7 +54,13 @@ def fleet_dir(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
         "empty": write_fleet(tmp_path_factory.mktemp("empty")),
         "awkward": write_fleet(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
     }
-    return lambda name: built.get(name) or str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+    def supplied(name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+    return lambda name: built.get(name) or supplied(name)
 
 
 @pytest.fixture

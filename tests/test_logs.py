@@ -79,7 +79,8 @@ def test_masks_apply_in_order_and_inside_words(spark):
         (
             "csv",
             f'1,,{TIME}," a,""b""",2,3',
-            ["1,2", "1,2,,a,2,3,", "1,x,,a,2,3", "1,2,2024-01-01,a,2,3"],
+            ["1,2", "1,2,,a,2,3,", "1,x,,a,2,3", "1,2,2024-01-01,a,2,3", "1,٧,,a,2,3"]
+            + [f"1,2,,temp,{value},3" for value in ("72F", "3d", "0x1p3")],
         ),
         (
             "json",
