@@ -2,46 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.functions.clock import utc_date, utc_midnight
+from faultcast.functions.clock import utc_date
 from faultcast.operators.feeds import earliest_per_event
 from faultcast.operators.relational import lookup_table, union_all
-from faultcast.sources.stores import REMOVED, IncrementalTable, read_like
-from faultcast.sources.workspace import Location
-
-
-def not_yet_applied(rows: DataFrame, period: Column, table: IncrementalTable) -> DataFrame:
-    """The rows whose period of ``received_at`` comes after the table's last finished batch."""
-    applied = table.applied()
-    if not applied:
-        return rows
-    last = F.lit(date.fromisoformat(max(applied)))
-    # The plain comparison reaches the scan, which then skips the files of earlier batches.
-    return rows.where((F.col("received_at") > utc_midnight(last)) & (period > last))
-
+from faultcast.sources.stores import REMOVED, IncrementalTable
+from faultcast.sources.workspace import materialize
 
-def split_into_batches(
-    rows: DataFrame, period: Column, scratch: Location
-) -> Iterator[tuple[str, DataFrame]]:
-    """Yield each period's date and rows, oldest first.
 
-    One pass files the rows by period in an empty scratch folder, so that a batch reads only its
-    own rows.
-    """
-    filed = rows.withColumn("batch", period).hint("rebalance", "batch")
-    filed.write.mode("append").partitionBy("batch").parquet(scratch.path)
-    for name in scratch.partitions("batch"):
-        yield name, read_like(rows, (scratch / f"batch={name}").path)
-
-
-def daily_error_counts(errors: DataFrame, *by: Column) -> DataFrame:
+def daily_error_counts(errors: DataFrame) -> DataFrame:
     """Count errors per device and event date, with the extremes of their times."""
-    return errors.groupBy("device_id", utc_date("ts").alias("day"), *by).agg(
+    return errors.groupBy("device_id", utc_date("ts").alias("day")).agg(
         F.count("*").alias("n_errors"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
@@ -67,6 +40,20 @@ def upsert_daily_counts(table: IncrementalTable, batch: str, counts: DataFrame)
     table.apply(batch, revise)
 
 
+def upsert_device_sketches(table: IncrementalTable, batch: str, daily: DataFrame, by: str) -> None:
+    """Merge one batch's daily device sketches into the stored ones, rewriting only its dates."""
+
+    def revise() -> DataFrame:
+        new = materialize(daily)
+        return (
+            union_all([table.read_partitions_of(new), new])
+            .groupBy(by, "day")
+            .agg(F.sum("n_rows").alias("n_rows"), F.hll_union_agg("devices").alias("devices"))
+        )
+
+    table.apply(batch, revise)
+
+
 def upsert_events(table: IncrementalTable, batch: str, events: DataFrame) -> None:
     """Insert unknown events, and replace known ones by rows with a strictly earlier ``ts``.
 

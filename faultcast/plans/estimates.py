@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultcast.functions.clock import utc_date, week_start
 from faultcast.operators import sketches
 from faultcast.operators.feeds import attach_inventory
+from faultcast.operators.upserts import upsert_device_sketches
 from faultcast.sources.fleet import Fleet
+from faultcast.sources.intake import Intake
 from faultcast.sources.schemas import CELL
-from faultcast.sources.stores import read_like, replace_partitions
+from faultcast.sources.stores import IncrementalTable
 from faultcast.sources.workspace import output_location
 
 
@@ -36,14 +39,22 @@ def approx_rolling_error_devices(
     """The estimated devices per site with errors in the last day, week and month.
 
     One sketch per site and day is kept in ``output_dir/sketches``, and every range is answered
-    from those. A run over newer errors adds its dates to them.
+    from those. A later run merges its new errors into them, late ones into their own days.
     """
     fleet = Fleet(spark, data_dir)
-    errors = attach_inventory(fleet.errors(keep_copies=True), fleet.devices())
-    daily = sketches.daily_device_sketches(errors.withColumn("day", utc_date("ts")), "site")
-    table = output_location(spark, output_dir, "approx_rolling_error_devices") / "sketches"
-    replace_partitions(daily, table.path, "day")
-    return sketches.rolling_device_counts(read_like(daily, table.path), "site", days)
+    output = output_location(spark, output_dir, "approx_rolling_error_devices")
+    errors = fleet.errors(keep_copies=True).select(
+        "event_id", "device_id", utc_date("ts").alias("day"), "received_at"
+    )
+
+    def daily(rows: DataFrame) -> DataFrame:
+        return sketches.daily_device_sketches(attach_inventory(rows, fleet.devices()), "site")
+
+    table = IncrementalTable(output / "sketches", daily(errors).schema, "day")
+    intake = Intake(output / "intake", [errors], ["event_id"], keep_copies=True)
+    for batch, arrivals in intake.batches(F.lit("all")):
+        upsert_device_sketches(table, batch, daily(arrivals), "site")
+    return sketches.rolling_device_counts(table.read(), "site", days)
 
 
 def approx_value_quantiles(

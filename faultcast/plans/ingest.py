@@ -7,12 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultcast.functions.clock import MINUTE, month_start, utc_date, week_start
+from faultcast.functions.clock import DAY, MINUTE, month_start, utc_date, week_start
 from faultcast.operators import feeds, upserts
 from faultcast.operators.logs import parse_console_lines
 from faultcast.operators.relational import union_all
+from faultcast.operators.retention import TieredErrors
 from faultcast.plans.defaults import EVENT_DELAY
 from faultcast.sources.fleet import Fleet
+from faultcast.sources.intake import Intake
 from faultcast.sources.log_files import CORRUPT_RECORD, LINE, decode_lines, read_logs, write_lines
 from faultcast.sources.schemas import EXPORT_RECORD, FLEET_TABLES
 from faultcast.sources.stores import IncrementalTable, replace_table, write_by_day
@@ -139,8 +141,9 @@ def merge_into_day_store(
 ) -> DataFrame:
     """Upsert the controller feed, month by month, into telemetry stored by event date.
 
-    The table is ``output_dir/events``, and a stopped run resumes where it left off. Returns, per
-    day, the stored events and how many were inserted, replaced or moved in from another day.
+    The table is ``output_dir/events``. A stopped run resumes where it left off, and a later one
+    merges the controller rows that are new, of whatever month. Returns, per day, the stored events
+    and how many were inserted, replaced or moved in from another day.
     """
     fleet = Fleet(spark, data_dir)
     output = output_location(spark, output_dir, "merge_into_day_store")
@@ -156,11 +159,10 @@ def merge_into_day_store(
     table = IncrementalTable(output / "events", initial.schema, "day")
     table.load(initial)
 
-    month = month_start("received_at")
-    controller = upserts.not_yet_applied(fleet.table("controller_events"), month, table)
-    with output.scratch_child("batches") as scratch:
-        for batch, events in upserts.split_into_batches(controller, month, scratch):
-            upserts.upsert_events(table, batch, events.withColumn("source", F.lit("controller")))
+    controller = fleet.table("controller_events")
+    intake = Intake(output / "intake", [controller], controller.columns)
+    for batch, events in intake.batches(month_start("received_at")):
+        upserts.upsert_events(table, batch, events.withColumn("source", F.lit("controller")))
 
     replaced = F.col("first_day").isNotNull() & (F.col("source") == "controller")
     stored = table.read()
@@ -177,23 +179,43 @@ def upsert_daily_error_counts(
 ) -> DataFrame:
     """Keep daily error counts per device current, one week of arrivals at a time.
 
-    A late error corrects its own day, however old. The table is ``output_dir/daily_counts``, and
-    a stopped run resumes with the first unfinished week.
+    A late error corrects its own day, however old. The table is ``output_dir/daily_counts``. A
+    stopped run resumes with the first unfinished week, and a later one adds the errors that are
+    new, also those of a week already begun.
     """
     output = output_location(spark, output_dir, "upsert_daily_error_counts")
-    errors, week = Fleet(spark, data_dir).errors(keep_copies=True), week_start("received_at")
+    errors = Fleet(spark, data_dir).errors(keep_copies=True)
+    errors = errors.select("event_id", "device_id", "ts", "received_at")
     schema = upserts.daily_error_counts(errors).schema
     table = IncrementalTable(output / "daily_counts", schema, "day")
 
-    # A redelivered row repeats its time of arrival, so all copies fall into the same batch.
-    new = upserts.not_yet_applied(errors, week, table).dropDuplicates(["event_id"])
-    counts = upserts.daily_error_counts(new, week.alias("week"))
-    with output.scratch_child("batches") as scratch:
-        for monday, arrivals in upserts.split_into_batches(counts, F.col("week"), scratch):
-            upserts.upsert_daily_counts(table, monday, arrivals)
+    intake = Intake(output / "intake", [errors], ["event_id"])
+    for batch, arrivals in intake.batches(week_start("received_at")):
+        upserts.upsert_daily_counts(table, batch, upserts.daily_error_counts(arrivals))
     return table.read()
 
 
+def archive_old_errors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keep_raw: timedelta = 30 * DAY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Keep recent days of errors raw, and fold older ones into a summary per memory cell.
+
+    Errors enter ``output_dir/raw`` month by month of arrival, and move to ``output_dir/archive``
+    as they age. A later run takes up whatever is new. Returns what is stored of each day.
+    """
+    output = output_location(spark, output_dir, "archive_old_errors")
+    errors = Fleet(spark, data_dir).table("memory_errors").where(F.col("ts").isNotNull())
+    store = TieredErrors.below(output, errors)
+    intake = Intake(output / "intake", [errors], ["event_id"])
+    for batch, arrivals in intake.batches(month_start("received_at")):
+        store.add(batch, arrivals, keep_raw)
+    return store.report()
+
+
 def compact_feeds(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

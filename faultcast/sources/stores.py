@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables that can be rerun and updated batch by batch."""
+"""Parquet tables that can be rerun and updated batch by batch."""
 
 from __future__ import annotations
 
@@ -74,11 +74,6 @@ class IncrementalTable:
         touched = [self._folder(row[0]) for row in rows.select(self.partition).distinct().collect()]
         return self._read_folders([folder for folder in touched if folder.exists()])
 
-    def applied(self) -> list[str]:
-        """The names of the finished batches."""
-        journal = self.location / "_batches"
-        return [batch for batch in journal.names() if (journal / batch / "done").exists()]
-
     def load(self, rows: DataFrame) -> None:
         """Fill the table before its first batch, unless that is done."""
         marker = self.location / "_loaded"
@@ -127,3 +122,66 @@ class IncrementalTable:
         if folders:
             reader = reader.option("basePath", self.location.path)
         return reader.parquet(*(folder.path for folder in folders)).select(*self.schema.names)
+
+
+@dataclass(frozen=True)
+class LayeredTable:
+    """A table for changes that are spread over all keys. A batch costs its own size to write.
+
+    Each named batch becomes a folder, a *layer*, and reading applies ``merge`` to all layers. That
+    reduces rows per key, keeps the columns, and may be applied to its own results. Whenever
+    ``fan_in`` layers of one size have gathered, a larger one takes their place, so a row is
+    rewritten a logarithmic number of times. Folders that are no longer :meth:`layers` stay for
+    readers that have them open, and may be deleted. There must be only one writer.
+    """
+
+    location: Location
+    schema: StructType
+    merge: Callable[[DataFrame], DataFrame]
+    fan_in: int = 16
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first batch."""
+        return self.merge(self._stack(self.layers())).select(*self.schema.names)
+
+    def read_keys_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows of the keys that occur in ``rows``. No other key is merged."""
+        return self.merge(self._stack(self.layers()).join(rows.select(*keys).distinct(), [*keys]))
+
+    def layers(self) -> list[str]:
+        """The table's folders, newest first, named by their first and last batch number."""
+        live = []
+        for name in sorted(self._folders(), key=lambda name: (-_span(name)[1], _span(name)[0])):
+            if not live or _span(name)[1] < _span(live[-1])[0]:
+                live.append(name)
+        return live
+
+    def has(self, batch: str) -> bool:
+        """Whether a batch was added. Batches must come in the order of their names."""
+        return any(batch <= name.split("-", 2)[2] for name in self.layers()[:1])
+
+    def add(self, batch: str, changes: DataFrame) -> None:
+        """Add a batch's rows in one atomic step, unless that is done."""
+        if self.has(batch):
+            return
+        layers = self.layers()
+        number, size = _span(layers[0])[1] + 1 if layers else 1, 1
+        while number % (size * self.fan_in) == 0:
+            size *= self.fan_in
+        absorbed = self._stack([name for name in layers if _span(name)[0] > number - size])
+        with self.location.scratch_child("_writing") as scratch:
+            rows = self.merge(absorbed.unionByName(changes.select(*self.schema.names)))
+            rows.write.parquet((scratch / "rows").path)
+            (scratch / "rows").move_to(self.location / f"{number - size + 1}-{number}-{batch}")
+
+    def _folders(self) -> list[str]:
+        return [name for name in self.location.names() if name[0].isdigit()]
+
+    def _stack(self, layers: Sequence[str]) -> DataFrame:
+        paths = [(self.location / name).path for name in layers]
+        return self.location.spark.read.schema(self.schema).parquet(*paths)
+
+
+def _span(layer: str) -> tuple[int, int]:
+    first, last, _ = layer.split("-", 2)
+    return int(first), int(last)

@@ -12,7 +12,7 @@ from faultcast.operators import upserts
 from faultcast.plans.catalog import JOBS
 from faultcast.sources import schemas, stores
 from faultcast.sources.adapters import conform
-from faultcast.sources.stores import IncrementalTable, write_by_day
+from faultcast.sources.stores import IncrementalTable, LayeredTable, write_by_day
 from faultcast.sources.workspace import output_location, shared_root
 from tests.support import assert_rows, at, feed, rows_of
 
@@ -43,14 +43,8 @@ def test_a_rerun_replaces_only_its_own_dates(spark, folder):
 
 
 def test_a_moved_event_leaves_no_copy_even_if_its_day_empties(spark, folder):
-    initial = spark.createDataFrame(
-        [(n, at(n), at(n).date(), at(n).date()) for n in (5, 6, 7)], [
-            "event_id",
-            "ts",
-            "first_day",
-            "day",
-        ]
-    )
+    rows = [(n, at(n), at(n).date(), at(n).date()) for n in (5, 6, 7)]
+    initial = spark.createDataFrame(rows, ["event_id", "ts", "first_day", "day"])
     table = IncrementalTable(folder, initial.schema, "day")
     table.load(initial)
     untouched = files_of(folder, 6) + files_of(folder, 7)
@@ -93,6 +87,25 @@ def test_a_batch_that_stops_while_staging_starts_afresh(spark, folder):
     assert_rows(table.read().select("n_errors"), [(1,)])
 
 
+def test_a_layered_table_writes_only_changed_keys_and_compacts_now_and_then(spark, folder):
+    def ones(keys):
+        return spark.range(keys).withColumn("n", F.lit(1).cast("bigint"))
+
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = LayeredTable(folder, ones(0).schema, add_up, fan_in=3)
+    written, depths = [], []
+    for number, keys in enumerate([10_000, *[2] * 9]):
+        for _ in range(2):
+            table.add(f"batch-{number}", ones(keys))
+        written.append(spark.read.parquet((folder / table.layers()[0]).path).count())
+        depths.append(len(table.layers()))
+    assert written == [10_000, 2, 10_000, 2, 2, 2, 2, 2, 10_000, 2]
+    assert depths == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_rows(table.read().groupBy("n").count(), [(10, 2), (1, 9_998)])
+
+
 @pytest.mark.parametrize(
     "name",
     [
