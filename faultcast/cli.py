@@ -25,6 +25,8 @@ _VALUE_FORMS = (
 
 def parse_like(default: object, text: str) -> object:
     """Read a command-line value as the same kind of thing as an option's default."""
+    if isinstance(default, bool):
+        return ("false", "true").index(text.lower()) == 1
     if isinstance(default, timedelta):
         match = re.fullmatch(r"(\d+)([a-z]+)", text)
         if not match or match[2] not in UNITS:

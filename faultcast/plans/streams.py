@@ -23,9 +23,9 @@ from faultcast.operators.relational import union_all
 from faultcast.operators.samples import label_scores
 from faultcast.plans import defaults
 from faultcast.sources.fleet import Fleet
-from faultcast.sources.workspace import Location, output_location
+from faultcast.sources.workspace import Location, materialize, output_location
 from faultcast.streaming import alarms, tables, windows
-from faultcast.streaming.replay import DELIVERIES, replay
+from faultcast.streaming.replay import DELIVERIES, StateStore, replay
 from faultcast.streaming.sinks import Sink, append_sink
 
 
@@ -46,9 +46,8 @@ def _burst_sink(memory_errors: DataFrame, output: Location) -> Sink:
 
 
 def _alarm_sink(risk_scores: DataFrame, output: Location) -> Sink:
-    raised = alarms.raise_alarms(risk_scores, defaults.ALARM_THRESHOLD, defaults.SCORE_DELAY)
-    kept = alarms.suppress_alarms(raised, defaults.ALARM_COOLDOWN, defaults.SCORE_DELAY)
-    return append_sink(kept, output / "alarms")
+    policy = defaults.ALARM_THRESHOLD, defaults.ALARM_COOLDOWN, defaults.SCORE_DELAY
+    return alarms.alarms_with_cooldown(risk_scores, output / "alarms", *policy)
 
 
 def stream_bucket_counts(
@@ -56,6 +55,7 @@ def stream_bucket_counts(
     data_dir: str,
     *,
     deliveries: int = DELIVERIES,
+    state: StateStore = StateStore(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Live telemetry counts per device and six-hour bucket, ignoring redelivered events."""
@@ -64,7 +64,7 @@ def stream_bucket_counts(
     def build(telemetry: DataFrame) -> list[Sink]:
         return [_bucket_sink(telemetry, output)]
 
-    return replay(_feeds(spark, data_dir, "telemetry"), build, output, deliveries)[0]
+    return replay(_feeds(spark, data_dir, "telemetry"), build, output, deliveries, state)[0]
 
 
 def stream_error_bursts(
@@ -72,6 +72,7 @@ def stream_error_bursts(
     data_dir: str,
     *,
     deliveries: int = DELIVERIES,
+    state: StateStore = StateStore(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Each device's error bursts, emitted as they close."""
@@ -80,7 +81,7 @@ def stream_error_bursts(
     def build(memory_errors: DataFrame) -> list[Sink]:
         return [_burst_sink(memory_errors, output)]
 
-    return replay(_feeds(spark, data_dir, "memory_errors"), build, output, deliveries)[0]
+    return replay(_feeds(spark, data_dir, "memory_errors"), build, output, deliveries, state)[0]
 
 
 def stream_suppress_alarms(
@@ -88,6 +89,7 @@ def stream_suppress_alarms(
     data_dir: str,
     *,
     deliveries: int = DELIVERIES,
+    state: StateStore = StateStore(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Alarms with a cooldown, from live scores that arrive out of order."""
@@ -96,7 +98,7 @@ def stream_suppress_alarms(
     def build(risk_scores: DataFrame) -> list[Sink]:
         return [_alarm_sink(risk_scores, output)]
 
-    return replay(_feeds(spark, data_dir, "risk_scores"), build, output, deliveries)[0]
+    return replay(_feeds(spark, data_dir, "risk_scores"), build, output, deliveries, state)[0]
 
 
 def live_fleet_monitor(
@@ -104,6 +106,7 @@ def live_fleet_monitor(
     data_dir: str,
     *,
     deliveries: int = DELIVERIES,
+    state: StateStore = StateStore(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run the bucket, burst and alarm streams side by side, and sum up their output per device."""
@@ -118,7 +121,7 @@ def live_fleet_monitor(
 
     feeds = _feeds(spark, data_dir, "telemetry", "memory_errors", "risk_scores")
     return (
-        union_all(replay(feeds, build, output, deliveries))
+        union_all(replay(feeds, build, output, deliveries, state))
         .groupBy("device_id")
         .agg(
             F.count("bucket_start").alias("n_buckets"),
@@ -134,18 +137,16 @@ def stream_log_ingest(
     data_dir: str,
     *,
     deliveries: int = DELIVERIES,
+    state: StateStore = StateStore(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Parse live console lines into a table by event date and a quarantine, and count both."""
     output = output_location(spark, output_dir, "stream_log_ingest")
 
-    def build(log_lines: DataFrame) -> tuple[Sink, Sink]:
-        return tables.log_store(log_lines, output)
+    def build(log_lines: DataFrame) -> list[Sink]:
+        return [tables.log_store(log_lines, output / "lines")]
 
-    store, quarantine = replay(_feeds(spark, data_dir, "log_lines"), build, output, deliveries)
-    lines = union_all(
-        [store.withColumn("parsed", F.lit(True)), quarantine.withColumn("parsed", F.lit(False))]
-    )
+    (lines,) = replay(_feeds(spark, data_dir, "log_lines"), build, output, deliveries, state)
     return lines.groupBy("parsed", "day", "kind").agg(F.count("*").alias("n_lines"))
 
 
@@ -154,6 +155,7 @@ def stream_device_status(
     data_dir: str,
     *,
     deliveries: int = DELIVERIES,
+    state: StateStore = StateStore(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """A table of every device's latest reading of each kind, kept current."""
@@ -162,7 +164,7 @@ def stream_device_status(
     def build(telemetry: DataFrame) -> list[Sink]:
         return [tables.device_status(telemetry, output / "status")]
 
-    return replay(_feeds(spark, data_dir, "telemetry"), build, output, deliveries)[0]
+    return replay(_feeds(spark, data_dir, "telemetry"), build, output, deliveries, state)[0]
 
 
 def stream_fault_modes(
@@ -170,6 +172,7 @@ def stream_fault_modes(
     data_dir: str,
     *,
     deliveries: int = DELIVERIES,
+    state: StateStore = StateStore(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """The fault mode of every memory bank, with the changed banks published after each batch."""
@@ -178,7 +181,7 @@ def stream_fault_modes(
     def build(memory_errors: DataFrame) -> list[Sink]:
         return [tables.fault_modes(memory_errors, output / "banks")]
 
-    return replay(_feeds(spark, data_dir, "memory_errors"), build, output, deliveries)[0]
+    return replay(_feeds(spark, data_dir, "memory_errors"), build, output, deliveries, state)[0]
 
 
 def stream_silent_devices(
@@ -187,6 +190,7 @@ def stream_silent_devices(
     *,
     silence: timedelta = WEEK,
     deliveries: int = DELIVERIES,
+    state: StateStore = StateStore(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Devices that stop sending telemetry, reported without waiting for their next event."""
@@ -197,7 +201,7 @@ def stream_silent_devices(
             tables.silent_devices(telemetry, output / "activity", silence, defaults.EVENT_DELAY)
         ]
 
-    return replay(_feeds(spark, data_dir, "telemetry"), build, output, deliveries)[0]
+    return replay(_feeds(spark, data_dir, "telemetry"), build, output, deliveries, state)[0]
 
 
 def stream_rule_alarms(
@@ -207,6 +211,7 @@ def stream_rule_alarms(
     window: timedelta = defaults.RULE_WINDOW,
     min_errors: int = defaults.RULE_MIN_ERRORS,
     deliveries: int = DELIVERIES,
+    state: StateStore = StateStore(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """The "three errors in three days" rule run live at each midnight, with inventory data."""
@@ -218,7 +223,7 @@ def stream_rule_alarms(
         devices = Fleet(spark, data_dir).devices().select("device_id", "model", "site")
         return [append_sink(attach_inventory(flagged, devices), output / "alarms")]
 
-    return replay(_feeds(spark, data_dir, "memory_errors"), build, output, deliveries)[0]
+    return replay(_feeds(spark, data_dir, "memory_errors"), build, output, deliveries, state)[0]
 
 
 def stream_alarm_outcomes(
@@ -226,6 +231,7 @@ def stream_alarm_outcomes(
     data_dir: str,
     *,
     deliveries: int = DELIVERIES,
+    state: StateStore = StateStore(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Live alarms matched with live failure tickets; an alarm is false once its week has passed."""
@@ -236,7 +242,8 @@ def stream_alarm_outcomes(
         outcomes = alarms.alarm_outcomes(raised, failures, defaults.TICKET_DELAY)
         return [append_sink(outcomes, output / "outcomes")]
 
-    return replay(_feeds(spark, data_dir, "risk_scores", "failures"), build, output, deliveries)[0]
+    feeds = _feeds(spark, data_dir, "risk_scores", "failures")
+    return replay(feeds, build, output, deliveries, state)[0]
 
 
 def stream_model_scoring(
@@ -245,6 +252,7 @@ def stream_model_scoring(
     *,
     cutoff: datetime = defaults.CUTOFF,
     deliveries: int = DELIVERIES,
+    state: StateStore = StateStore(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Score devices live with a model trained in batch and saved as ``output_dir/model``.
@@ -257,7 +265,7 @@ def stream_model_scoring(
     if not (output / "model" / "_SUCCESS").exists():
         errors = fleet.table("memory_errors")
         history = windows.trailing_error_counts(errors, spans, defaults.EVENT_DELAY)
-        samples = label_scores(history, fleet.devices(), fleet.tickets())
+        samples = materialize(label_scores(history, fleet.devices(), fleet.tickets()))
         features = list(map(error_count_name, spans))
         # Only devices with recent errors have samples here, so there are few negatives to thin out.
         model = fit_before(samples, features, cutoff, negative_rate=1.0, max_depth=4)
@@ -270,4 +278,4 @@ def stream_model_scoring(
         scores = score_samples(saved, counts.where(F.col("t") >= F.lit(cutoff)))
         return [append_sink(scores, output / "scores")]
 
-    return replay(_feeds(spark, data_dir, "memory_errors"), build, output, deliveries)[0]
+    return replay(_feeds(spark, data_dir, "memory_errors"), build, output, deliveries, state)[0]

@@ -2,81 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from faultcast.functions.clock import HOUR, bucket_index, elapsed, micros, shift
 from faultcast.functions.numbers import is_finite
+from faultcast.operators.alarms import suppress_alarms
 from faultcast.operators.samples import NEXT_WEEK, LabelRange
-from faultcast.streaming.watermarks import on_time
+from faultcast.sources.workspace import Location
+from faultcast.streaming.sinks import Sink, checkpointed
+from faultcast.streaming.watermarks import END_OF_STREAM, is_on_time, on_time
+
+_LONG_AGO = -(2**62)
+
+
+def _is_high(threshold: float) -> Column:
+    return is_finite("score") & (F.col("score") >= threshold)
 
 
 def raise_alarms(scores: DataFrame, threshold: float, delay: timedelta) -> DataFrame:
     """The on-time finite scores from ``threshold`` up, with a watermark on ``t``."""
-    is_high = is_finite("score") & (F.col("score") >= threshold)
-    return on_time(scores, delay, time="t", keep=is_high).select("device_id", "t", "score")
+    raised = on_time(scores, delay, time="t", keep=_is_high(threshold))
+    return raised.select("device_id", "t", "score")
 
 
-def suppress_alarms(alarms: DataFrame, cooldown: timedelta, delay: timedelta) -> DataFrame:
-    """Apply the cooldown, in order of ``t``, to what :func:`raise_alarms` gave for ``delay``.
+def alarms_with_cooldown(
+    scores: DataFrame, folder: Location, threshold: float, cooldown: timedelta, delay: timedelta
+) -> Sink:
+    """Raise alarms from live scores, and publish those that the cooldown keeps, in order of ``t``.
 
-    An alarm waits until no earlier one can still arrive, so none is ever withdrawn. A device's
-    state is the end of its cooldown and the waiting alarms that could still be kept, which is at
-    most one if the delay is shorter than the cooldown.
+    An alarm waits in ``folder/raised`` until no earlier one can still arrive, so none is ever
+    withdrawn. Each micro-batch hands the span of time that it settles, with the cooldowns still
+    running, to the batch operator, which spreads a noisy device over many tasks. Keyed state
+    would bring all of them to one.
     """
-    pause, patience = micros(cooldown), micros(delay)
-
-    def decide(
-        key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        due, waiting_times, waiting_scores = state.get if state.exists else (0, [], [])
-        arrivals = [(np.array(waiting_times, np.int64), np.array(waiting_scores, np.float64))]
-        arrivals += [
-            (batch["at"].to_numpy(), batch["score"].to_numpy()) for batch in batches if len(batch)
-        ]
-        times, scores = map(np.concatenate, zip(*arrivals))
-        times, first_copy = np.unique(times, return_index=True)
-        scores = scores[first_copy]
-
-        # The device's own latest alarm is fresher proof of progress than the last watermark.
-        watermark_ms = state.getCurrentWatermarkMs()
-        settled = max(watermark_ms * 1000, times.max(initial=0) - patience - 1)
-        kept, index = [], np.searchsorted(times, due)
-        while index < len(times) and times[index] <= settled:
-            kept.append(index)
-            due = int(times[index]) + pause
-            index = np.searchsorted(times, due)
-
-        # Whichever alarm is kept next comes after `settled`, and silences a cooldown from there.
-        survivors = max(index + 1, np.searchsorted(times, settled + pause))
-        waiting = [index, *range(survivors, len(times))] if index < len(times) else []
-        wake_ms = (int(times[index]) if waiting else due) // 1000 + 1
-        if wake_ms > watermark_ms:
-            state.update((due, times[waiting].tolist(), scores[waiting].tolist()))
-            state.setTimeoutTimestamp(wake_ms)
-        elif state.exists:
-            state.remove()
-        if kept:
-            yield pd.DataFrame({"device_id": key[0], "at": times[kept], "score": scores[kept]})
-
-    return (
-        alarms.withColumn("at", F.unix_micros("t"))
-        .groupBy("device_id")
-        .applyInPandasWithState(
-            decide,
-            "device_id bigint, at bigint, score double",
-            "due bigint, times array<bigint>, scores array<double>",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .select("device_id", F.timestamp_micros("at").alias("t"), "score")
-    )
+    counts = (is_on_time(delay, "t") & _is_high(threshold)) | (F.col("t") == F.lit(END_OF_STREAM))
+    alarms = scores.where(counts).select("device_id", "t", "score")
+    raised, kept, progress = folder / "raised", folder / "data", folder / "settled"
+    at = F.unix_micros("t")
+
+    def stored(table: Location, batches: Iterable[int]) -> DataFrame:
+        paths = [(table / str(batch_id)).path for batch_id in batches]
+        return folder.spark.read.schema(alarms.schema).parquet(*paths)
+
+    def settled() -> dict[int, int]:
+        """For each finished batch, the time before which all alarms were decided."""
+        return dict(map(int, name.split("=")) for name in progress.names())
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        finished = settled()
+        if batch_id in finished:
+            return
+        batch.write.mode("overwrite").parquet((raised / str(batch_id)).path)
+        since = finished.get(batch_id - 1, _LONG_AGO)
+        reached = F.greatest(F.max(at) - micros(delay), F.lit(since))
+        (until,) = stored(raised, [batch_id]).agg(reached).first()
+
+        recent = [n for n, end in finished.items() if end >= since - micros(max(delay, cooldown))]
+        due = stored(raised, [*recent, batch_id]).where((at >= since) & (at < until)).distinct()
+        running = stored(kept, recent).where(at > since - micros(cooldown))
+        chosen = suppress_alarms(running.union(due), cooldown).where(at >= since)
+        chosen.write.mode("overwrite").parquet((kept / str(batch_id)).path)
+        (progress / f"{batch_id}={until}").touch()
+
+    return Sink(checkpointed(alarms, folder).foreachBatch(decide), lambda: stored(kept, settled()))
 
 
 def alarm_outcomes(

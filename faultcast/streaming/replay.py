@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +20,28 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# Keeps state on the executors' disks. For a small feed that takes about twice as long.
-LARGE_STATE_SETTINGS = {
+DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-LARGE_FEED_ROWS = 50_000_000
 DELIVERIES = 3
 
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
-_MIN_ROWS_PER_PARTITION = 50_000
-_MAX_BATCH_ROWS_PER_PARTITION = 500_000
+
+
+@dataclass(frozen=True)
+class StateStore:
+    """Where a stream keeps its state: in RocksDB ``on_disk``, or else on the executors' heaps.
+
+    The number of ``partitions`` is fixed by a stream's first run. 0 means one per core.
+    """
+
+    partitions: int = 0
+    on_disk: bool = True
 
 
 def replay(
@@ -40,23 +49,21 @@ def replay(
     build: Callable[..., Sequence[Sink]],
     folder: Location,
     deliveries: int = DELIVERIES,
+    state: StateStore = StateStore(),
 ) -> list[DataFrame]:
     """Stream stored feeds to their end through the sinks of ``build``; return what each wrote.
 
-    ``build`` takes one stream per feed, by name. The feeds are cut into equal spans of
-    ``received_at``: ``deliveries`` of them, or more if that keeps the state of a batch in bounds.
-    These land in an inbox one by one, the last with an end marker. For each, the queries resume
-    from their checkpoints, catch up and stop, as a scheduled job would. Calling this again with
-    the same folder finishes an interrupted replay, and leaves a complete one as it is.
+    ``build`` takes one stream per feed, by name. The feeds are cut into ``deliveries`` equal spans
+    of ``received_at``, which land in an inbox one by one, the last with an end marker. For each,
+    the queries resume from their checkpoints, catch up and stop, as a scheduled job would.
+
+    Calling this again with the same folder finishes an interrupted replay, and leaves a complete
+    one as it is. The end marker closes the streams for good, so other rows raise an error.
     """
-    arrival = F.unix_micros("received_at")
-    census = union_all(feeds.values()).agg(F.count("*"), F.min(arrival), F.max(arrival))
-    n_rows, first, last = census.fillna(0).first()
-    partitions = _state_partitions(folder.spark, n_rows)
-    deliveries = max(deliveries, math.ceil(n_rows / partitions / _MAX_BATCH_ROWS_PER_PARTITION))
-    delivery = floor_div(arrival - first, (last - first) // deliveries + 1)
-
-    session = stream_session(folder.spark, partitions, large_state=n_rows > LARGE_FEED_ROWS)
+    first, last = _claim(folder, feeds)
+    delivery = floor_div(F.unix_micros("received_at") - first, (last - first) // deliveries + 1)
+
+    session = stream_session(folder.spark, state)
     waiting, inbox = folder / "waiting", folder / "inbox"
     streams = {}
     for name, feed in feeds.items():
@@ -83,6 +90,20 @@ def replay(
     return [sink.read() for sink in sinks]
 
 
+def _claim(folder: Location, feeds: Mapping[str, DataFrame]) -> tuple[int, int]:
+    """Mark the folder as these rows' own; return their first and last arrival in microseconds."""
+    rows = union_all(
+        feed.select(F.unix_micros("received_at").alias("at"), F.hash("*").alias("hash"))
+        for feed in feeds.values()
+    )
+    census = rows.agg(F.min("at"), F.max("at"), F.count("*"), F.try_sum("hash")).fillna(0).first()
+    mark = "_".join(map(str, census))
+    if set(folder.partitions("_feeds")) - {mark}:
+        raise ValueError(f"{folder.path} holds the replay of other rows; use a new folder")
+    (folder / f"_feeds={mark}").touch()
+    return census[:2]
+
+
 def catch_up(sinks: Sequence[Sink]) -> None:
     """Run the sinks' queries side by side until they have processed all that has arrived."""
     queries = []
@@ -96,27 +117,16 @@ def catch_up(sinks: Sequence[Sink]) -> None:
             query.stop()
 
 
-def stream_session(
-    spark: SparkSession, partitions: int, *, large_state: bool = False
-) -> SparkSession:
-    """A copy of a session with the streaming settings and a number of state partitions."""
+def stream_session(spark: SparkSession, state: StateStore = StateStore()) -> SparkSession:
+    """A copy of a session with the settings that the streams need."""
     settings = {
         key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)
     }
+    partitions = state.partitions or spark.sparkContext.defaultParallelism
     settings |= STREAM_SETTINGS | {"spark.sql.shuffle.partitions": partitions}
-    if large_state:
-        settings |= LARGE_STATE_SETTINGS
+    if state.on_disk:
+        settings |= DISK_STATE_SETTINGS
     session = spark.newSession()
     for key, value in settings.items():
         session.conf.set(key, value)
     return session
-
-
-def _state_partitions(spark: SparkSession, n_rows: int) -> int:
-    """The configured shuffle partitions, or fewer for a small feed.
-
-    Adaptive execution cannot merge state partitions, and each one writes files in every batch.
-    """
-    to_use_the_cores = min(spark.sparkContext.defaultParallelism, n_rows / _MIN_ROWS_PER_PARTITION)
-    useful = math.ceil(max(1, to_use_the_cores, n_rows / _MAX_BATCH_ROWS_PER_PARTITION))
-    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))

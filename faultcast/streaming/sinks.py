@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultcast.operators.relational import union_all
-from faultcast.sources.stores import IncrementalTable, replace_partitions
+from faultcast.sources.stores import LayeredTable, replace_partitions
 from faultcast.sources.workspace import Location
 
 
@@ -22,7 +21,8 @@ class Sink:
     read: Callable[[], DataFrame]
 
 
-def _checkpointed(stream: DataFrame, folder: Location) -> DataStreamWriter:
+def checkpointed(stream: DataFrame, folder: Location) -> DataStreamWriter:
+    """A writer of the stream that keeps its progress in ``folder/checkpoint``."""
     return stream.writeStream.option("checkpointLocation", (folder / "checkpoint").path)
 
 
@@ -33,7 +33,7 @@ def _reader(like: DataFrame, table: Location) -> Callable[[], DataFrame]:
 def append_sink(stream: DataFrame, folder: Location, *partitions: str) -> Sink:
     """Append the stream's final rows to the Parquet table ``folder/data``."""
     table = folder / "data"
-    writer = _checkpointed(stream, folder).format("parquet").option("path", table.path)
+    writer = checkpointed(stream, folder).format("parquet").option("path", table.path)
     return Sink(writer.partitionBy(*partitions), _reader(stream, table))
 
 
@@ -47,37 +47,20 @@ def changelog_sink(stream: DataFrame, folder: Location) -> Sink:
     def publish(changes: DataFrame, batch_id: int) -> None:
         replace_partitions(numbered(changes, batch_id), table.path, "batch_id")
 
-    writer = _checkpointed(stream, folder).outputMode("update").foreachBatch(publish)
+    writer = checkpointed(stream, folder).outputMode("update").foreachBatch(publish)
     return Sink(writer, _reader(numbered(stream, 0), table))
 
 
 def upsert_sink(
-    stream: DataFrame,
-    folder: Location,
-    merge: Callable[[DataFrame], DataFrame],
-    *,
-    shards: int,
-    after_batch: Callable[[DataFrame], None] | None = None,
+    stream: DataFrame, folder: Location, merge: Callable[[DataFrame], DataFrame]
 ) -> Sink:
-    """Keep the table ``folder/data`` equal to ``merge`` of all rows so far.
+    """Keep the layered table ``folder/data`` equal to ``merge`` of all rows so far.
 
-    ``merge`` reduces rows per device and keeps the stream's columns. The table is split into
-    ``shards`` by device, a number that must never change, and a micro-batch rewrites only the
-    shards it touches. ``after_batch`` then receives the whole table, at least once per batch.
+    A micro-batch writes only the merged rows of its own keys, however large the table is.
     """
-    shard = F.pmod(F.hash("device_id"), shards)
-    table = IncrementalTable(folder / "data", stream.withColumn("shard", shard).schema, "shard")
-
-    def read() -> DataFrame:
-        return table.read().drop("shard")
+    table = LayeredTable(folder / "data", stream.schema, merge)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        def revise() -> DataFrame:
-            stored = table.read_partitions_of(batch.withColumn("shard", shard)).drop("shard")
-            return merge(union_all([stored, batch])).withColumn("shard", shard)
-
-        table.apply(str(batch_id), revise)
-        if after_batch:
-            after_batch(read())
+        table.add(f"{batch_id:012}", batch)
 
-    return Sink(_checkpointed(stream, folder).foreachBatch(upsert), read)
+    return Sink(checkpointed(stream, folder).foreachBatch(upsert), table.read)

@@ -17,31 +17,31 @@ from faultcast.sources.workspace import Location
 from faultcast.streaming.sinks import Sink, append_sink, changelog_sink, upsert_sink
 from faultcast.streaming.watermarks import END_OF_STREAM, interval, on_time
 
-SHARDS = 8
-
 
 def _without_marker(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("received_at") != F.lit(END_OF_STREAM))
 
 
-def log_store(lines: DataFrame, folder: Location, disorder: timedelta = DAY) -> tuple[Sink, Sink]:
-    """Sinks for parsed console lines by event date, and for a quarantine of all other lines.
+def log_store(lines: DataFrame, folder: Location, disorder: timedelta | None = DAY) -> Sink:
+    """Store console lines as typed rows by event date, and quarantine those that do not parse.
+
+    One query fills both: the store is the partition ``parsed=true`` of ``folder/data``, and the
+    quarantine, with the lines unchanged, is ``parsed=false``.
 
     A redelivered line repeats its ``received_at``, so copies are found by arrival time and no
-    event is too old to be stored. ``disorder`` is how far the stream may stray from that order.
+    event is too old to be stored. ``disorder`` is how far the stream may stray from that order;
+    a line beyond it is dropped. With None, no line is ever dropped, but all ids stay in the state.
     """
-    distinct = (
-        _without_marker(lines)
-        .withWatermark("received_at", interval(disorder))
-        .dropDuplicates(["event_id", "received_at"])
+    arrivals = _without_marker(lines)
+    if disorder is not None:
+        arrivals = arrivals.withWatermark("received_at", interval(disorder))
+    rows = parse_console_lines(arrivals.dropDuplicates(["event_id", "received_at"])).withColumns(
+        {"line": F.when(~F.col("parsed"), F.col("line")), "day": utc_date("ts")}
     )
-    parsed = parse_console_lines(distinct)
-    typed = parsed.where("parsed").drop("parsed", "line").withColumn("day", utc_date("ts"))
-    unparsed = parsed.where(~F.col("parsed")).select(*lines.columns)
-    return append_sink(typed, folder / "store", "day"), append_sink(unparsed, folder / "quarantine")
+    return append_sink(rows, folder, "parsed", "day")
 
 
-def device_status(events: DataFrame, folder: Location, shards: int = SHARDS) -> Sink:
+def device_status(events: DataFrame, folder: Location) -> Sink:
     """Each device's latest event of each kind; ties go to the highest ``event_id``.
 
     Events dated after their arrival are ignored, so a clock set ahead cannot freeze a status.
@@ -57,7 +57,7 @@ def device_status(events: DataFrame, folder: Location, shards: int = SHARDS) ->
     def latest(rows: DataFrame) -> DataFrame:
         return first_per_group(rows, keys, [F.desc("ts"), F.desc("event_id")])
 
-    return upsert_sink(counted, folder, latest, shards=shards)
+    return upsert_sink(counted, folder, latest)
 
 
 def fault_modes(errors: DataFrame, folder: Location) -> Sink:
@@ -86,14 +86,14 @@ def fault_modes(errors: DataFrame, folder: Location) -> Sink:
 
 
 def silent_devices(
-    events: DataFrame, folder: Location, silence: timedelta, delay: timedelta, shards: int = SHARDS
+    events: DataFrame, folder: Location, silence: timedelta, delay: timedelta
 ) -> Sink:
-    """Publish after each micro-batch when devices were unheard for longer than ``silence``.
+    """Keep track of when devices were unheard for longer than ``silence``.
 
-    The stored table holds each device's spells of activity. A silence runs from the end of one to
-    the start of the next, its ``resumed_at``, or else to the latest event of any device.
+    The stored table holds each device's spells of activity, and the sink reads the silences off
+    it. One runs from the end of a spell to the start of the next, its ``resumed_at``, or else to
+    the latest event of any device.
     """
-    report = folder / "silences"
     sightings = on_time(events, delay).select(
         "device_id", F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts")
     )
@@ -104,13 +104,14 @@ def silent_devices(
         spells = number_runs(spans, ["device_id"], silence, "spell")
         return spells.groupBy("device_id", "spell").agg(*extremes).drop("spell")
 
-    def publish(spells: DataFrame) -> None:
+    activity = upsert_sink(sightings, folder, merge_spells)
+
+    def silences() -> DataFrame:
+        spells = activity.read()
         resumed_at = F.lead("first_ts").over(Window.partitionBy("device_id").orderBy("first_ts"))
         heard_again = F.coalesce("resumed_at", spells.select(F.max("last_ts")).scalar())
-        silences = spells.select(
+        return spells.select(
             "device_id", F.col("last_ts").alias("last_seen"), resumed_at.alias("resumed_at")
         ).where(elapsed_micros("last_seen", heard_again) > micros(silence))
-        silences.write.mode("overwrite").parquet(report.path)
 
-    spells = upsert_sink(sightings, folder, merge_spells, shards=shards, after_batch=publish)
-    return Sink(spells.writer, lambda: folder.spark.read.parquet(report.path))
+    return Sink(activity.writer, silences)

@@ -32,6 +32,12 @@ def end_marker(like: DataFrame) -> DataFrame:
     return like.sparkSession.range(0, 1, numPartitions=1).select(*values).toDF(*like.columns)
 
 
+def is_on_time(delay: timedelta, time: str = "ts") -> Column:
+    """Whether a row has a device and arrived 0 to ``delay`` after its time."""
+    waited = elapsed_micros(time, "received_at")
+    return F.col("device_id").isNotNull() & waited.between(0, micros(delay))
+
+
 def on_time(
     stream: DataFrame, delay: timedelta, *, time: str = "ts", keep: Column | None = None
 ) -> DataFrame:
@@ -40,8 +46,7 @@ def on_time(
     Further conditions belong in ``keep``: Catalyst would move a later filter in front of the
     watermark, where it might discard the end marker.
     """
-    counts = F.col("device_id").isNotNull()
-    counts &= elapsed_micros(time, "received_at").between(0, micros(delay))
+    counts = is_on_time(delay, time)
     if keep is not None:
         counts &= keep
     is_marker = F.col(time) == F.lit(END_OF_STREAM)

@@ -18,6 +18,7 @@ from tests.support import assert_same_table
     [
         (None, "/data/out", "/data/out"),
         (10, "3", 3),
+        (True, "false", False),
         (Fraction(1, 10), "1/3", Fraction(1, 3)),
         ((DAY,), "6h,2d", (6 * HOUR, 2 * DAY)),
         (utc(2024, 2, 8), "2024-03-01", utc(2024, 3, 1)),

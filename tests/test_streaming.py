@@ -43,7 +43,7 @@ class Inbox:
 
 @pytest.fixture
 def inbox(spark, folder):
-    session = replay.stream_session(spark, partitions=2)
+    session = replay.stream_session(spark, replay.StateStore(partitions=2))
     return lambda name: Inbox(session, folder / "inbox", name)
 
 
@@ -80,8 +80,7 @@ def test_an_error_out_of_order_joins_two_bursts(inbox, folder):
 
 def test_an_earlier_alarm_that_arrives_later_takes_precedence(inbox, folder):
     scores = inbox("risk_scores")
-    raised = alarms.raise_alarms(scores.stream, 0.5, 2 * DAY)
-    sink = append_sink(alarms.suppress_alarms(raised, 3 * DAY, 2 * DAY), folder)
+    sink = alarms.alarms_with_cooldown(scores.stream, folder, 0.5, 3 * DAY, 2 * DAY)
     assert_rows(scores.send(sink, score(2)), [])
     assert_rows(scores.send(sink, score(0, received_at=at(2)), score(6)), [(1, at(0), 0.9)])
     scores.send(sink, score(4, received_at=at(6)), score(7), score(7))
@@ -94,8 +93,7 @@ def test_suppression_with_a_cooldown_shorter_than_the_delay(spark, folder):
     rows = [(*alarm, alarm[1] + dice.randrange(49) * HOUR) for alarm in raised]
 
     def build(risk_scores):
-        high = alarms.raise_alarms(risk_scores, 0.5, 2 * DAY)
-        return [append_sink(alarms.suppress_alarms(high, 5 * HOUR, 2 * DAY), folder / "alarms")]
+        return [alarms.alarms_with_cooldown(risk_scores, folder / "alarms", 0.5, 5 * HOUR, 2 * DAY)]
 
     feeds = {"risk_scores": spark.createDataFrame(rows, TABLES["risk_scores"])}
     (kept,) = replay.replay(feeds, build, folder, deliveries=6)
@@ -174,9 +172,26 @@ def test_a_replay_in_more_batches_survives_a_stop_before_a_commit(
     assert_same_table(resumed, run_sql(data_dir, defining_sql()[name]))
 
 
-def test_a_large_feed_keeps_its_state_on_disk(spark, fleet_dir, folder, monkeypatch):
-    monkeypatch.setattr(replay, "LARGE_FEED_ROWS", 0)
+@pytest.mark.parametrize("on_disk", [True, False])
+def test_the_caller_decides_on_deliveries_and_state(spark, fleet_dir, folder, on_disk):
     name, data_dir = "stream_error_bursts", fleet_dir("awkward")
-    bursts = JOBS[name](spark, data_dir, output_dir=folder.path)
+    state = replay.StateStore(partitions=3, on_disk=on_disk)
+    bursts = JOBS[name](spark, data_dir, deliveries=2, state=state, output_dir=folder.path)
     assert_same_table(bursts, run_sql(data_dir, defining_sql()[name]))
-    assert list(Path(folder.path).rglob("*.changelog"))
+    assert (folder / "inbox/memory_errors").names() == ["0", "1"]
+    assert (folder / "bursts/checkpoint/state/0").names() == ["0", "1", "2", "_metadata"]
+    assert any(Path(folder.path).rglob("*.changelog")) == on_disk
+
+
+def test_a_replay_refuses_other_rows_in_the_same_folder(spark, fleet_dir, folder):
+    JOBS["stream_device_status"](spark, fleet_dir("empty"), output_dir=folder.path)
+    with pytest.raises(ValueError, match="other rows"):
+        JOBS["stream_device_status"](spark, fleet_dir("awkward"), output_dir=folder.path)
+
+
+def test_without_a_limit_on_disorder_no_line_is_too_late(inbox, folder):
+    lines = inbox("log_lines")
+    sink = tables.log_store(lines.stream, folder, disorder=None)
+    lines.send(sink, {"event_id": 1, "line": "new", "received_at": at(50)})
+    stored = lines.send(sink, *[{"event_id": 2, "line": "old", "received_at": at(0)}] * 2)
+    assert_rows(stored.select("parsed", "line"), [(False, "new"), (False, "old")])
