@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 from faultcast.functions.clock import (
     DAY,
     HOUR,
+    MICROSECOND,
+    WEEK,
+    bucket_index,
+    bucket_start,
     elapsed,
     elapsed_micros,
     epoch_hours,
+    first_bucket_from,
     micros,
     month_start,
     shift,
     utc_midnight,
+    week_start,
 )
 from faultcast.functions.numbers import floor_div, zero_if_null
 from faultcast.operators.ordered import Fold, running_aggregates
-from faultcast.operators.relational import aggregate_joined
+from faultcast.operators.relational import aggregate_joined, one_row_each, union_all
 
 YEAR = 365 * DAY
 
@@ -37,6 +43,20 @@ def while_observed(events: DataFrame, devices: DataFrame) -> DataFrame:
     return events.join(devices, "device_id").where(inside)
 
 
+def cut_into_weeks(spans: DataFrame, start: str, end: str) -> DataFrame:
+    """Each non-empty span once per ``week_start`` that it overlaps, in ``[since, until)``."""
+    first, last = (F.unix_date(week_start(at)) for at in (start, shift(end, -MICROSECOND)))
+    monday = bucket_start("week_start", DAY)
+    weekly = spans.withColumn("week_start", F.explode(F.sequence(first, last, F.lit(7))))
+    return weekly.withColumns(
+        {
+            "since": F.greatest(start, monday),
+            "until": F.least(end, shift(monday, WEEK)),
+            "week_start": F.date_from_unix_date("week_start"),
+        }
+    )
+
+
 def lifetimes(devices: DataFrame, failures: DataFrame, *, from_start: bool = True) -> DataFrame:
     """Each observed device's time to its first failure, or else to the end of observation.
 
@@ -63,23 +83,28 @@ def lifetimes(devices: DataFrame, failures: DataFrame, *, from_start: bool = Tru
 def failure_rates(devices: DataFrame, failures: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Failures per observed device-year, rolled up over ``dims``.
 
-    ``grouping_id`` tells a subtotal from a group whose attribute is null.
+    ``grouping_id`` tells a subtotal from a group whose attribute is null. The total is there even
+    without devices, with a null rate.
     """
     counted = while_observed(failures, devices)
     per_device = aggregate_joined(counted, ["device_id"], F.count("*").alias("n"))
+    # A rollup of no rows is empty, so a blank row that counts for nothing holds the total open.
+    blank = devices.sparkSession.range(0, 1, numPartitions=1).select()
+    years = elapsed("observed_from", "observed_to", YEAR)
+    is_total = F.col("grouping_id") == 2 ** len(dims) - 1
     return (
-        observed_devices(devices)
-        .join(per_device, "device_id", "left")
+        union_all([observed_devices(devices).join(per_device, "device_id", "left"), blank])
         .rollup(*dims)
         .agg(
             F.grouping_id().cast("int").alias("grouping_id"),
-            F.count("*").alias("n_devices"),
+            F.count("device_id").alias("n_devices"),
             F.count("n").alias("n_failed_devices"),
             zero_if_null(F.sum("n")).alias("n_failures"),
-            F.sum(elapsed("observed_from", "observed_to", YEAR)).alias("device_years"),
+            zero_if_null(F.sum(years)).alias("device_years"),
         )
+        .where(is_total | (F.col("n_devices") > 0))
         .select("grouping_id", *dims, "n_devices", "n_failed_devices", "n_failures", "device_years")
-        .withColumn("failures_per_year", F.col("n_failures") / F.col("device_years"))
+        .withColumn("failures_per_year", F.try_divide("n_failures", "device_years"))
     )
 
 
@@ -189,3 +214,56 @@ def _observed_days_in_month() -> Column:
     start = F.greatest("observed_from", utc_midnight("month_start"))
     end = F.least("observed_to", utc_midnight(F.add_months("month_start", 1)))
     return elapsed(start, end, DAY)
+
+
+def weekly_incidence(devices: DataFrame, errors: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Per week and slice: the wholly observed device ``days``, and the ``rate`` with errors."""
+    whole_days = observed_devices(
+        devices.withColumns(
+            {
+                "observed_from": bucket_start(first_bucket_from("observed_from", DAY), DAY),
+                "observed_to": bucket_start(bucket_index("observed_to", DAY), DAY),
+            }
+        )
+    )
+    weeks = cut_into_weeks(whole_days, "observed_from", "observed_to")
+    error_days = errors.select("device_id", bucket_start(bucket_index("ts", DAY), DAY).alias("ts"))
+    affected = while_observed(error_days.distinct(), whole_days)
+    parts = [
+        weeks.withColumn("days", elapsed("since", "until", DAY)),
+        affected.withColumn("week_start", week_start("ts")),
+    ]
+    slices = union_all(parts).groupBy("week_start", *dims)
+    return slices.agg(F.sum("days").alias("days"), (F.count("ts") / F.sum("days")).alias("rate"))
+
+
+def shift_drivers(incidence: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Split each week's change in :func:`weekly_incidence` into the slices' rates and their mix.
+
+    A slice that is absent in one of the two weeks has no weight there, and the other week's rate.
+    The effects of a week add up to the change of the whole fleet (Kitagawa, 1955).
+    """
+    week = Window.partitionBy("week_start")
+    own = F.struct("rate", "weight")
+    roles = [
+        {"week_start": F.col("week_start"), "now": own, "then": None},
+        {"week_start": F.date_add("week_start", 7), "now": None, "then": own},
+    ]
+    rate, previous = F.coalesce("now.rate", "then.rate"), F.coalesce("then.rate", "now.rate")
+    weight, previous_weight = zero_if_null("now.weight"), zero_if_null("then.weight")
+    return (
+        incidence.withColumn("weight", F.col("days") / F.sum("days").over(week))
+        .select(*dims, one_row_each(roles))
+        .groupBy("week_start", *dims)
+        .agg(F.max("now").alias("now"), F.max("then").alias("then"))
+        .withColumn("comparable", F.least(*(F.count(r).over(week) for r in ("now", "then"))) > 0)
+        .where("comparable")
+        .select(
+            "week_start",
+            *dims,
+            rate.alias("rate"),
+            previous.alias("previous_rate"),
+            ((rate - previous) * (weight + previous_weight) / 2).alias("rate_effect"),
+            ((weight - previous_weight) * (rate + previous) / 2).alias("mix_effect"),
+        )
+    )

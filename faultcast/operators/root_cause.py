@@ -162,3 +162,22 @@ def _site_evidence(failures: DataFrame, signals: DataFrame, exposure: DataFrame)
         .withColumn("score", _surprise(F.col("site_signals") - 1, F.col("usual") * len(hours)))
         .where(F.col("score") > 0)
     )
+
+
+def compare_with_findings(ranking: DataFrame, findings: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Count failures by the cause that :func:`rank_causes` put first and the one that was found.
+
+    Of the findings on all tickets of a failure, the last one entered counts, in lower case.
+    ``share`` is the part of the failures with that finding.
+    """
+    entries = findings.where(F.col("cause").isNotNull()).join(tickets, "failure_id")
+    latest = F.max_by(F.lower(F.trim("cause")), "finding_id").alias("found_cause")
+    found = entries.groupBy("device_id", "ts").agg(latest)
+    with_finding = F.sum("n_failures").over(Window.partitionBy("found_cause"))
+    return (
+        ranking.where(F.col("cause_rank") == 1)
+        .join(found, ["device_id", "ts"])
+        .groupBy("found_cause", F.col("cause").alias("ranked_cause"))
+        .agg(F.count("*").alias("n_failures"))
+        .withColumn("share", F.col("n_failures") / with_finding)
+    )

@@ -21,6 +21,7 @@ from faultcast.plans import (
     memory,
     prediction,
     reliability,
+    service,
     streams,
     timing,
     training,
@@ -38,6 +39,7 @@ _MODULES = (
     alarms,
     evaluation,
     reliability,
+    service,
     diagnosis,
     estimates,
     streams,

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.clock import DAY, HOUR, MINUTE, WEEK
 from faultcast.models import unsupervised
-from faultcast.operators import patterns, postmortem, root_cause, thermal
+from faultcast.operators import patterns, postmortem, power, root_cause, thermal
 from faultcast.operators.logs import parse_log_lines
+from faultcast.operators.samples import labelled_grid
 from faultcast.sources.fleet import Fleet
 
 EVENT_KINDS = (
@@ -68,6 +69,30 @@ def incident_root_cause_ranking(
     return root_cause.rank_causes(fleet.failures(), signals, fleet.devices(), window)
 
 
+def root_cause_agreement(
+    spark: SparkSession, data_dir: str, *, window: timedelta = 3 * DAY
+) -> DataFrame:
+    """How often the top-ranked cause of a failure is the one that a technician found."""
+    fleet = Fleet(spark, data_dir)
+    ranking = incident_root_cause_ranking(spark, data_dir, window=window)
+    findings = fleet.table("failure_findings")
+    return root_cause.compare_with_findings(ranking, findings, fleet.tickets())
+
+
+def power_dip_failure_risk(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window: timedelta = WEEK,
+    band_starts: Sequence[int] = (1, 2, 5),
+) -> DataFrame:
+    """The chance of a failure next week, by a device's voltage dips that its site did not share."""
+    fleet = Fleet(spark, data_dir)
+    dips = power.own_dips(fleet.power_dips(), fleet.devices())
+    samples = labelled_grid(fleet.devices(), fleet.tickets())
+    return power.failure_risk_by_dips(samples, dips, window, band_starts)
+
+
 def site_incidents(
     spark: SparkSession,
     data_dir: str,

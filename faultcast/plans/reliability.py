@@ -104,3 +104,10 @@ def site_failure_forecast(
     return weekly_failure_forecast(
         fleet.devices(), fleet.errors(), fleet.failures(), "site", week_starts
     )
+
+
+def error_shift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's change in error incidence, split into worse models and sites and a new mix."""
+    fleet, dims = Fleet(spark, data_dir), ["model", "site"]
+    incidence = reliability.weekly_incidence(fleet.devices(), fleet.errors(keep_copies=True), dims)
+    return reliability.shift_drivers(incidence, dims)

@@ -6,5 +6,5 @@ WITH per_device AS (
 )
 SELECT grouping(model, site)::INTEGER AS "grouping_id", model, site, count(*) AS n_devices,
     count(*) FILTER (n > 0) AS n_failed_devices, coalesce(sum(n), 0)::BIGINT AS n_failures,
-    sum(exposure) AS device_years, sum(n) / sum(exposure) AS failures_per_year
-FROM per_device GROUP BY ROLLUP (model, site) HAVING count(*) > 0
+    coalesce(sum(exposure), 0) AS device_years, sum(n) / sum(exposure) AS failures_per_year
+FROM per_device GROUP BY ROLLUP (model, site)
