@@ -11,9 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,43 +125,44 @@ def fit_quality_model(examples: DataFrame, *, max_examples: int = 20_000) -> Qua
     is estimated from every row. The input is read several times, so checkpoint it first.
 
     Repeated rows count as often as they occur, ids only choose the sample, and other columns are
-    ignored. Without a trusted row there is nothing to reject by, and every text scores 1.
+    ignored. With next to no trusted rows there is nothing to reject by, and every text scores 1.
     """
-    examples = examples.select("doc_id", "statistics", "trusted")
-
-    def sample(rows: DataFrame) -> pa.Array:
-        chosen = bounded_sample(rows, max_examples, "doc_id", "statistics")
-        return chosen.toArrow()["statistics"].combine_chunks()
-
-    trusted = sample(examples.where("trusted"))
-    if not len(trusted):
+    in_first_half = (F.xxhash64("doc_id", F.lit("half")) < 0).alias("half")
+    examples = examples.select("doc_id", "statistics", "trusted", in_first_half)
+    samples = [
+        bounded_sample(rows, max_examples, "doc_id").toArrow()
+        for rows in (examples.where("trusted"), examples)
+    ]
+    halves = [[rows.filter(pc.field("half") == half) for rows in samples] for half in (True, False)]
+    if not all(map(len, chain(*halves))):
         return QualityModel((), 0.0, 1.0)
-    fit = _Fit(matrix(trusted), matrix(sample(examples)))
-    return fit.positive_unlabelled(_estimate_prior(examples, fit.trusted_against_all()))
+
+    # Each half is ranked by a fit to the other, as a fit favours the trusted texts that it saw.
+    first, second = (_Fit(*half).trusted_against_all().score("statistics") for half in halves)
+    prior = _estimate_prior(examples, F.when(F.col("half"), second).otherwise(first))
+    return _Fit(*samples).positive_unlabelled(prior)
 
 
-def _estimate_prior(examples: DataFrame, ranker: QualityModel) -> float:
+def _estimate_prior(examples: DataFrame, score: Column) -> float:
     """The share of good texts, from how much of the corpus scores as high as the trusted ones.
 
     Above a score that only good texts reach, the corpus has the prior times the share that the
     trusted texts have. The score with the lowest upper confidence bound on that ratio is used.
     """
-    band = F.floor(ranker.score("statistics") * _SCORE_BINS).alias("band")
-    tallies = examples.groupBy(band).agg(F.count("*"), F.count_if("trusted")).collect()
+    bands = examples.groupBy(F.floor(score * _SCORE_BINS))
+    tallies = bands.agg(F.count("*"), F.count_if("trusted")).collect()
     above = np.cumsum(np.array(sorted(tallies, reverse=True))[:, 1:], axis=0)
     corpus, trusted = (above / above[-1])[above[:, 1] > 0].T
     slack = sum(math.sqrt(2 / total) for total in above[-1])
     best = np.argmin((corpus + slack) / trusted)
-    prior = min(corpus[best] / trusted[best], 1.0)
-    # Less one standard error: too high a prior lets bad texts pass, and too low a one only lowers
-    # all good scores a little.
-    return float(prior - math.sqrt(prior * (1 - prior) / above[-1, 0]))
+    return min(float(corpus[best] / trusted[best]), 1.0)
 
 
 class _Fit:
     """Logistic fits on standardised samples of trusted and of unlabelled texts."""
 
-    def __init__(self, trusted: np.ndarray, unlabelled: np.ndarray) -> None:
+    def __init__(self, *samples: pa.Table) -> None:
+        trusted, unlabelled = (matrix(rows["statistics"].combine_chunks()) for rows in samples)
         self.mean, self.scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
         self.trusted, self.unlabelled = (
             np.pad((rows - self.mean) / self.scale, ((0, 0), (0, 1)), constant_values=1)
@@ -182,13 +185,16 @@ class _Fit:
         The second term estimates the risk on bad texts without seeing any. Below zero it can only
         be overfitting, so there it stops pulling.
         """
+        # Too high a prior lets bad texts pass, while too low a one only lowers all good scores a
+        # little. So the fit takes it from the low side of the estimate.
+        low = prior / (1 + 1.5 * math.sqrt((1 - prior) / prior / len(self.trusted)))
 
         def gradient(weights: np.ndarray) -> np.ndarray:
             _, on_good = _risk(self.trusted, weights, 1)
             all_risk, on_all = _risk(self.unlabelled, weights, -1)
             excess_risk, on_excess = _risk(self.trusted, weights, -1)
-            counts = all_risk >= prior * excess_risk
-            return prior * on_good + counts * (on_all - prior * on_excess)
+            counts = all_risk >= low * excess_risk
+            return low * on_good + counts * (on_all - low * on_excess)
 
         return self._descend(gradient, prior)
 
