@@ -31,7 +31,7 @@ from faultcast.llm.arrays import (
     to_lists,
     whole_groups,
 )
-from faultcast.llm.frames import ids_and_texts
+from faultcast.llm.frames import group_totals, ids_and_texts
 from faultcast.llm.links import Pairs, summarise_links, tile_pairs
 from faultcast.llm.words import shingle_sets
 from faultcast.operators.relational import lookup_table
@@ -120,9 +120,9 @@ def _shared_buckets(nodes: DataFrame, shingles_per_block: int) -> DataFrame:
     """The nodes of every bucket that has several, with the number of blocks to cut it into."""
     postings = nodes.select("node", "size", F.posexplode("buckets").alias("band", "bucket"))
     weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
+    blocks = F.ceil(weight / shingles_per_block).alias("blocks")
     shared = (
-        postings.groupBy("bucket")
-        .agg(F.count("*").alias("nodes"), F.ceil(weight / shingles_per_block).alias("blocks"))
+        group_totals(postings, "bucket", F.count("*").alias("nodes"), blocks)
         .where("nodes > 1")
         .select("bucket", F.least("nodes", "blocks").alias("blocks"))
     )

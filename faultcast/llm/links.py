@@ -8,6 +8,7 @@ never its pairs, so a large group of near copies costs comparisons but few rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.llm.arrays import column, group_offsets, ranges, slices
-from faultcast.operators.relational import one_row_each
-from faultcast.sources.workspace import materialize
+from faultcast.llm.frames import group_totals
+from faultcast.operators.relational import one_row_each, union_all
+from faultcast.sources.stores import read_like
+from faultcast.sources.workspace import materialize, shared_root
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -33,8 +36,8 @@ def fold_copies(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     other columns of ``items``). Of rows that repeat an id, the lowest fingerprint counts.
     """
     identities = items.groupBy("id").agg(F.min("fingerprint").alias("fingerprint"))
-    groups = identities.groupBy("fingerprint").agg(
-        F.min("id").alias("node"), F.count("*").alias("copies")
+    groups = group_totals(
+        identities, "fingerprint", F.min("id").alias("node"), F.count("*").alias("copies")
     )
     members = materialize(identities.join(groups, "fingerprint"))
     identity = ["id", "fingerprint"]
@@ -104,10 +107,11 @@ def summarise_links(batch: pa.RecordBatch, linked: Iterable[Pairs]) -> pa.Record
 def link_classes(members: DataFrame, findings: DataFrame) -> DataFrame:
     """Per ``id``: ``n_links``, the lowest id that links reach as ``class_id``, and ``kept``."""
     findings = materialize(findings)
-    links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     roots = lowest_reachable(findings.select("node", "root").where("node != root"))
+    totals = F.sum("links").alias("links"), F.min("root").alias("root")
+    linked = group_totals(union_all([findings, roots]), "node", *totals)
     class_id = F.coalesce("root", "node")
-    return members.join(links.join(roots, "node", "left"), "node", "left").select(
+    return members.join(linked, "node", "left").select(
         "id",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         class_id.alias("class_id"),
@@ -121,14 +125,19 @@ def lowest_reachable(edges: DataFrame) -> DataFrame:
     Large-star and small-star steps alternate (Kiveris et al., 2014). Both are a partial aggregate
     and a join, so no task holds a node's neighbours, and a chain shrinks geometrically.
     """
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    # Unlike checkpoints, tables have true sizes; estimated ones would be squared by every step.
+    with shared_root(edges.sparkSession).scratch_child("components") as scratch:
+        for step in count():
+            table = (scratch / str(step)).path
+            edges.distinct().write.parquet(table)
+            edges = read_like(edges, table)
+            if _are_stars(edges):
+                return materialize(edges)
+            edges = _small_star(_large_star(edges))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return group_totals(edges, "node", F.min("root").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -140,7 +149,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     joined = edges.join(_lowest_neighbours(edges), "node")
-    return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    return joined.select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
