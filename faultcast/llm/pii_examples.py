@@ -56,7 +56,8 @@ FORMS = {
         '{credential} = "«{hex40}»"',
         '{credential} = "«{base62}»"',
         "{credential}: «{base62}»",
-        "{credential}=«{hex40}»",
+        "{credential}=«{hex16}»",
+        "«{key_prefix}{BASE32}»",
     ),
     "name": (
         "{title}. «{Word} {Word}»",
@@ -86,14 +87,17 @@ LOOK_ALIKES = (
     "ISBN 978-#-###-#####-#",
     "@{word}",
     "{word}#",
+    "{WORD}{WORD}{WORD}{WORD}",
     "the {credential} {word}",
     "{word} name {word}",
     "a dot {word}",
     "dear {word}",
 )
+# Common mail domains, names of credentials, prefixes of cloud access keys, titles and street types.
 CHOICES = {
     "domain": ("com", "org", "net", "edu", "de", "fr", "es", "io"),
     "credential": ("token", "TOKEN", "password", "secret", "key", "api_key"),
+    "key_prefix": ("AKIA", "ASIA"),
     "title": ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra"),
     "greeting": ("Dear", "my name is", "Name:", "Regards,"),
     "street": ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard"),
@@ -163,12 +167,16 @@ def _fill(slot: str | None, words: list[str], chance: random.Random) -> str:
             return chance.choice(words)
         case "Word":
             return chance.choice(words).capitalize()
+        case "WORD":
+            return chance.choice(words).upper()
         case "number":
             return str(chance.randrange(10 ** chance.randint(1, 3)))
         case "octet":
             return str(chance.randrange(chance.choice((10, 256, 256, 256))))
-        case "hex4" | "hex40":
+        case "hex4" | "hex16" | "hex40":
             return drawn("0123456789abcdef", int(slot[3:]))
+        case "BASE32":
+            return drawn(string.ascii_uppercase + "234567", 16)
         case "base62":
             return drawn(string.ascii_letters + string.digits, chance.randint(16, 48))
     return chance.choice(CHOICES[slot])

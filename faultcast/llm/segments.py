@@ -2,7 +2,7 @@
 
 A token is a run of letters and digits, or any other visible character. A segment is up to
 ``MAX_TOKENS`` of them on one line. It is a candidate if it has a *trigger*, or follows one closely:
-a digit, an at sign or a cue word.
+a digit, an at sign, a cue word, or a token with the length and the capitals of a key.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ CUE_WORDS = (
 )
 
 _CONTEXT = 3
+_KEY_BYTES, _PREFIX_BYTES = 20, 4
 _STARTS_AT_ONCE = 4096
 _GLUED, _SPACED, _NEW_LINE, _NEW_TEXT = range(4)
 
@@ -50,6 +51,7 @@ class Tokens:
         self.texts = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
         self._bytes = encoded.offsets, starts, ends, continuations
         self._words = hash_spans(Ragged.from_arrow(pc.ascii_lower(texts)).values, starts, ends)
+        self._prefixes = hash_spans(data, starts, np.minimum(ends, starts + _PREFIX_BYTES))
 
         def count_after_starts(kind: int) -> np.ndarray:
             holders = starts.searchsorted(np.flatnonzero(kinds == kind), "right")
@@ -68,7 +70,9 @@ class Tokens:
         self._outlines = np.where(is_word, outlines.astype(np.uint64), self._words)
         self._sizes = np.where(is_number, np.minimum(lengths, 20), lengths // 16)
 
-        self._triggers = offsets_of((digits > 0) | np.isin(self._words, _hashes_of(CUE_WORDS)))
+        like_key = (lengths >= _KEY_BYTES) & (uppers > 1)
+        cued = np.isin(self._words, _hashes_of(CUE_WORDS))
+        self._triggers = offsets_of((digits > 0) | like_key | cued)
         above_octet = is_number & (lengths > 3)
         three = np.flatnonzero(is_number & (lengths == 3))
         above_octet[three] = (data[starts[three, None] + np.arange(3)] - 48) @ [100, 10, 1] > 255
@@ -137,6 +141,7 @@ class Tokens:
             combine(*right, self._outlines[last]),
             combine(*left, beside(self._gaps, first, -1)),
             combine(*right, beside(self._gaps, last, 2)),
+            combine(self._prefixes[first], self._sizes[first], last > first),
             self._words[first],
             self._words[last],
             beside(self._words, last, -1),

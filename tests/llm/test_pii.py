@@ -113,6 +113,7 @@ def test_the_model_adds_what_patterns_miss(spark, model):
         "écris à jo [at] post [dot] org vite": "écris à <email> vite",
         "ask Dr. Vera Olin or call (202) 555-0147 today": "ask Dr. <name> or call <phone> today",
         "she lives at 12 Maple Street with us": "she lives at <address> with us",
+        "set password=0a1b2c3d4e5f6a7b8c now": "set password=<secret> now",
         "mail jo@example.com from 10.0.0.1": "mail <email> from <ip>",
     }
     clean = "version 2.0 of 2024-01-15 cost $120.50 for 35 people"
