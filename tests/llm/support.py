@@ -1,4 +1,4 @@
-"""Made-up texts and plain-Python references that the corpus tests share."""
+"""Made-up texts and plain-Python versions that the corpus tests share."""
 
 from __future__ import annotations
 

@@ -31,7 +31,7 @@ def codec_of(name):
     return bpe.Codec(tokenizer_file(name).read_text(encoding="utf-8"))
 
 
-def reference(name, text):
+def encoded_whole(name, text):
     tokenizer = codec_of(name).tokenizer
     ids = tokenizer.encode(text or "", add_special_tokens=False).ids
     return np.array(ids, "<u4"), tokenizer.decode(ids, skip_special_tokens=False)
@@ -40,7 +40,7 @@ def reference(name, text):
 def test_sample_corpus(spark, corpus_dir):
     expected = set()
     for doc_id, text in texts_of(read_table(spark, corpus_dir, "documents")).items():
-        ids, decoded = reference("word_bpe_49k.json", text)
+        ids, decoded = encoded_whole("word_bpe_49k.json", text)
         digests = (hashlib.sha256(data).hexdigest() for data in (ids.tobytes(), decoded.encode()))
         expected.add((doc_id, len(ids), *digests))
     assert row_set(jobs.token_digests(spark, corpus_dir)) == expected
@@ -54,14 +54,14 @@ def test_sample_corpus(spark, corpus_dir):
 )
 def test_joined_leaves_equal_the_whole(name, runs, leaf_chars):
     text = "".join(piece * count for piece, count in runs)
-    leaves = [(leaf, reference(name, leaf)[0]) for leaf in bpe.halve(text, leaf_chars)]
+    leaves = [(leaf, encoded_whole(name, leaf)[0]) for leaf in bpe.halve(text, leaf_chars)]
     whole, ids = codec_of(name).concatenate(leaves)
-    assert whole == text and ids.tolist() == reference(name, text)[0].tolist()
+    assert whole == text and ids.tolist() == encoded_whole(name, text)[0].tolist()
 
 
 def test_a_join_encodes_only_a_small_window(monkeypatch):
     name, text = "word_bpe_49k.json", prose(20_000, "long")
-    leaves = [(leaf, reference(name, leaf)[0]) for leaf in bpe.halve(text, 20_000)]
+    leaves = [(leaf, encoded_whole(name, leaf)[0]) for leaf in bpe.halve(text, 20_000)]
     watched = Mock(wraps=codec_of(name).tokenizer)
     monkeypatch.setattr(codec_of(name), "tokenizer", watched)
     codec_of(name).concatenate(leaves)
@@ -79,7 +79,7 @@ def test_long_and_odd_rows(spark, small_batches, name):
 
     expected = Counter()
     for doc_id, text in rows:
-        ids, decoded = reference(name, text)
+        ids, decoded = encoded_whole(name, text)
         expected[doc_id, len(ids), ids.tobytes(), decoded] += 1
     assert Counter((r.doc_id, r.n_tokens, bytes(r.ids), r.decoded) for r in result) == expected
 
