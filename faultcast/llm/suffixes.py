@@ -29,7 +29,7 @@ from faultcast.llm.arrays import (
     run_starts,
     text_chunks,
 )
-from faultcast.llm.frames import ids_and_texts
+from faultcast.llm.frames import group_totals, ids_and_texts
 from faultcast.llm.words import Words, shingles, split_words
 from faultcast.sources.workspace import materialize
 
@@ -71,7 +71,7 @@ def remove_repeated_passages(
     seeds = materialize(texts.mapInArrow(steps.seeds, _SEEDS)).select(*_DOCUMENT, F.inline("seeds"))
     several = (F.min("doc_id") != F.max("doc_id")).alias("several")
     positions = (
-        seeds.join(seeds.groupBy("seed").agg(several).where("several"), "seed", "left_semi")
+        seeds.join(group_totals(seeds, "seed", several).where("several"), "seed", "left_semi")
         .groupBy(*_DOCUMENT)
         .agg(F.collect_set("position").alias("positions"))
     )
@@ -170,10 +170,12 @@ class _Steps:
             useful = ((first != last) | pending)[heads]
             heads, tails = heads[useful], tails[useful]
             positions = column(batch, "position")[rows[heads]]
+            # Settled ranges need not meet others, so those of a common passage are scattered.
+            scattered = combine(content[heads], docs[heads], positions)
             found = {
                 "start": (positions - lefts[tails]).astype(np.int32),
                 "end": (positions - lefts[heads] + self.min_words).astype(np.int32),
-                "window": content[heads].view(np.int64),
+                "window": np.where(pending[heads], content[heads], scattered).view(np.int64),
                 "first_doc": first[heads],
                 "last_doc": last[heads],
             }
