@@ -170,16 +170,17 @@ class _Steps:
             useful = ((first != last) | pending)[heads]
             heads, tails = heads[useful], tails[useful]
             positions = column(batch, "position")[rows[heads]]
-            # Settled ranges need not meet others, so those of a common passage are scattered.
-            scattered = combine(content[heads], docs[heads], positions)
+            # Only pending windows must meet their equals. The others stay with their document.
+            outcome = combine(docs[heads], docs[heads] == first[heads])
             found = {
+                **{key: column(batch, key)[rows[heads]] for key in _DOCUMENT},
                 "start": (positions - lefts[tails]).astype(np.int32),
                 "end": (positions - lefts[heads] + self.min_words).astype(np.int32),
-                "window": np.where(pending[heads], content[heads], scattered).view(np.int64),
+                "window": np.where(pending[heads], content[heads], outcome).view(np.int64),
                 "first_doc": first[heads],
                 "last_doc": last[heads],
             }
-            yield pa.record_batch({key: batch[key].take(rows[heads]) for key in _DOCUMENT} | found)
+            yield pa.record_batch(_merge_overlaps(found))
 
     def _minimisers(self, words: Ragged) -> _Minimisers:
         seeds = shingles(words, self.seed_words)
@@ -246,6 +247,17 @@ def _extremes(values: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.n
     return least[classes], greatest[classes]
 
 
+def _merge_overlaps(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Join a text's overlapping ranges of one ``window``, of which a repeated word gives many."""
+    keys = [*_DOCUMENT, "window"]
+    order = np.lexsort([found[name] for name in ("start", *keys)])
+    found = {name: values[order] for name, values in found.items()}
+    apart = found["start"] > np.roll(found["end"], 1)
+    heads = np.flatnonzero(run_starts(*(found[key] for key in keys)) | apart)
+    ends = np.maximum.reduceat(found["end"], heads)
+    return {name: values[heads] for name, values in found.items()} | {"end": ends}
+
+
 def _cut_passages(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches):
         words, spans = split_words(batch["text"]), batch["spans"].flatten()
