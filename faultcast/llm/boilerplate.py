@@ -16,10 +16,17 @@ from faultcast.sources.workspace import materialize
 
 # Estimates within so many standard errors of the threshold are not trusted.
 _DOUBT = 6
+# Two texts that have this share in common are near copies, with a Jaccard similarity above 0.8.
+_COPIED_SHARE = 0.9
 
 
 def remove_boilerplate(
-    docs: DataFrame, *, site: str = "source", min_sites: int = 10, sketch_bits: int = 12
+    docs: DataFrame,
+    *,
+    site: str = "source",
+    min_sites: int = 10,
+    sketch_bits: int = 12,
+    min_article_chars: int | None = None,
 ) -> DataFrame:
     """Every row of ``docs``, its ``text`` without the lines that ``min_sites`` sites or more have.
 
@@ -27,6 +34,10 @@ def remove_boilerplate(
     through. Lines end at line feeds and are compared by a 64-bit hash, without the spaces, tabs
     and carriage returns around them. Blank lines stay, and a text may end up empty.
 
+    An article that many sites copied would vanish from all of them. With ``min_article_chars``, a
+    text of at least that length stays whole if it would lose nine tenths of it, so that a search
+    for near copies can keep one.
+
     A null text stays null and has no lines. A null site counts as no site, but its documents are
     cleaned too. Repeated rows and null or repeated ids are cleaned row by row, long texts are
     handled whole, and no rows give no rows.
@@ -45,10 +56,15 @@ def remove_boilerplate(
         F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions"),
         lambda position: F.get("lines", position),
     )
+    joined = joined.withColumn("rest", F.array_join(lines_kept, "\n"))
+    is_cut = F.col("positions").isNotNull()
+    if min_article_chars is not None:
+        chars = F.length("row.text")
+        is_cut &= (chars < min_article_chars) | (chars - F.length("rest") < _COPIED_SHARE * chars)
     cleaned = F.struct(
-        F.coalesce(F.array_join(lines_kept, "\n"), "row.text").alias("text"),
+        F.when(is_cut, F.col("rest")).otherwise(F.col("row.text")).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.array_size("positions"), F.lit(0)).cast("long").alias("n_removed"),
+        F.when(is_cut, F.array_size("positions")).otherwise(0).cast("long").alias("n_removed"),
     )
     row = F.col("row")
     for name in ("text", "n_lines", "n_removed"):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faultcast.llm import jobs
 from faultcast.llm.boilerplate import remove_boilerplate, widespread_lines
-from tests.llm.support import CLASHING_NAMES, row_set, with_clashes
+from tests.llm.support import CLASHING_NAMES, prose, row_set, with_clashes
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -51,5 +51,20 @@ def test_odd_rows(spark):
     assert {row[name] for row in cleaned for name in CLASHING_NAMES} == {"extra"}
 
 
+def test_an_article_that_many_sites_copied_can_be_spared(spark):
+    article, own = f"{prose(40, 'first')}\n{prose(40, 'second')}", prose(40, "own")
+    cases = [
+        ((1, article, "a"), (article, 0)),
+        ((2, f"{article}\nvia a", "b"), (f"{article}\nvia a", 0)),
+        ((3, f"menu\n{own}\n{article}", "a"), (own, 3)),
+        ((4, "menu", "b"), ("", 1)),
+        ((5, None, "b"), (None, 0)),
+    ]
+    docs = spark.createDataFrame([row for row, _ in cases], SCHEMA)
+    cleaned = remove_boilerplate(docs, min_sites=2, min_article_chars=len(article))
+    expected = {(row[0], *result) for row, result in cases}
+    assert row_set(cleaned.select("doc_id", "text", "n_removed")) == expected
+
+
 def test_no_rows(spark):
     assert remove_boilerplate(spark.createDataFrame([], SCHEMA)).collect() == []
