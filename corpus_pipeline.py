@@ -16,6 +16,9 @@ from faultcast.llm.jaccard import near_copy_classes
 from faultcast.llm.quality import good_documents
 from faultcast.sources.workspace import output_location
 
+# A shorter text that many sources share is a notice, such as an error page.
+MIN_ARTICLE_CHARS = 200
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -23,11 +26,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that had nothing else."""
+    """Remove the lines that many sources share, and the short documents that had nothing else.
+
+    An article that many sources copied stays whole, and the next stage keeps one of its copies.
+    """
     # The caller's columns travel in a struct, so one named like an added column is kept.
     packed = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("rest"))
     emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
-    cleaned = remove_boilerplate(packed).where(~emptied)
+    cleaned = remove_boilerplate(packed, min_article_chars=MIN_ARTICLE_CHARS).where(~emptied)
     unpacked = cleaned.select("text", "rest.*").withColumn("n_chars", F.length("text").cast("long"))
     return unpacked.to(docs.schema)
 
