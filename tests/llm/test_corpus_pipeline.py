@@ -14,7 +14,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 BANNER, ITEM = prose(6, "banner"), prose(25, "item")
 CLEAN = {n: prose(100 + n, n) for n in range(120)}
 JUNK = {200 + n: prose(100, -n).upper().replace(" ", "!! ") for n in range(1, 30)}
-COPIES = {300: CLEAN[50], 301: edited(CLEAN[110], 1, 0)}
+ON_EVERY_SITE = {310 + site: CLEAN[70] for site in range(20)}
+COPIES = {300: CLEAN[50], 301: edited(CLEAN[110], 1, 0)} | ON_EVERY_SITE
 LEAK = {400: f"{prose(80, 'before')} {ITEM} {prose(40, 'after')}"}
 ONLY_BANNER = {500: BANNER}
 
