@@ -89,10 +89,11 @@ def consolidate_event_store(
     """
     fleet = Fleet(spark, data_dir)
     output = output_location(spark, output_dir, "consolidate_event_store")
+    # The text is read and parsed once. In the typed feeds, each output's filter reaches the scan.
     rows = feeds.unite_sources(
         {
             "agent": fleet.table("telemetry"),
-            "console": parse_console_lines(fleet.table("log_lines")).drop("parsed"),
+            "console": materialize(parse_console_lines(fleet.table("log_lines")).drop("parsed")),
             "controller": fleet.table("controller_events"),
         }
     )
