@@ -32,7 +32,8 @@ def error_level_segments(devices: DataFrame, errors: DataFrame, min_gain: int) -
     """Cut each device's days into periods of steady error level, by binary segmentation.
 
     A day's level is the number of binary digits of its error count. A period is split where that
-    lowers its sum of squares most, as long as it lowers it by more than ``min_gain``.
+    lowers its sum of squares most, as long as it lowers it by more than ``min_gain``. A device
+    without errors is one period, and never reaches Python.
     """
     busy_day = F.struct("day", "n", F.length(F.bin("n")).cast("bigint").alias("level"))
     daily = _per_day(errors, "n")
@@ -43,8 +44,6 @@ def error_level_segments(devices: DataFrame, errors: DataFrame, min_gain: int) -
         start: pd.Series, stop: pd.Series, days: pd.Series, levels: pd.Series
     ) -> pd.Series:
         def split(start, stop, days, levels):
-            if days is None:
-                return [start, stop]
             level_on = dict(zip(days.tolist(), levels.tolist()))
             sums = [0, *accumulate(level_on.get(day, 0) for day in range(start, stop))]
             cuts, unsplit = [start, stop], [(0, stop - start)]
@@ -72,8 +71,11 @@ def error_level_segments(devices: DataFrame, errors: DataFrame, min_gain: int) -
         return zero_if_null(F.aggregate(inside[field], F.lit(0).cast("bigint"), lambda a, b: a + b))
 
     series = spread(_whole_days(devices), "device_id").join(busy_days, "device_id", "left")
+    silent, cuts = F.col("busy").isNull(), boundaries("start", "stop", "busy.day", "busy.level")
     return (
-        series.withColumn("cuts", boundaries("start", "stop", "busy.day", "busy.level"))
+        series.where(~silent)
+        .withColumn("cuts", cuts)
+        .union(series.where(silent).withColumn("cuts", F.array("start", "stop")))
         .select("*", F.posexplode(F.slice("cuts", 1, F.size("cuts") - 1)).alias("index", "first"))
         .select(
             "device_id",
