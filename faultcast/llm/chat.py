@@ -30,6 +30,7 @@ from faultcast.llm.arrays import (
     whole_groups,
 )
 from faultcast.llm.frames import whole_text
+from faultcast.operators.relational import join_groups, lookup_table
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -62,8 +63,8 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, the formatted ``text`` and ``loss_spans``: the half-open ranges
     of code points that hold the texts of ``loss_role``, without markers. A conversation is one
-    row, unless its turn numbers or its rows pass ``turns_per_part``. Then it is several, made by
-    different tasks, which give the whole text in the order of ``part``.
+    row, marked ``whole``, unless its turn numbers or its rows pass ``turns_per_part``. Then it is
+    several, made by different tasks, which give its text in the order of ``part``.
 
     Turns are ordered by number, null last, and ties by role and text. A null role or text is
     empty, every repeated row is a turn, and rows without an id are one conversation. Long texts
@@ -86,8 +87,15 @@ def format_conversations(
         _replace(F.col("text"), _TEXT_ESCAPES).alias("text"),
     )
     formatted = escaped.mapInArrow(_assemble, _FORMATTED)
-    part = F.struct("section", "piece").alias("part")
-    return formatted.select("conv_id", part, "text", "loss_spans")
+    is_split = (F.min("section") < F.max("section")) | (F.count("*") > turns_per_part)
+    split = lookup_table(rows.groupBy("conv_id").agg(is_split.alias("split")).where("split"))
+    return join_groups(formatted, split, ["conv_id"], "left").select(
+        "conv_id",
+        F.struct("section", "piece").alias("part"),
+        F.col("split").isNull().alias("whole"),
+        "text",
+        "loss_spans",
+    )
 
 
 def parse_turns(text: Column) -> Column:
@@ -114,21 +122,25 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back into counts and digests, to compare with their source.
 
     ``turns_sha256`` covers the role, a line feed, the text and a line feed of every turn, and
-    ``loss_sha256`` the text under the loss mask. A digest has to see a conversation in order, so
-    its parts stream through one task, which holds a few of them at a time.
+    ``loss_sha256`` the text under the loss mask. A conversation of one row is digested where it
+    lies. The parts of any other stream in order through one task, which holds a few at a time.
     """
     turns = parse_turns(F.col("text"))
     plain = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = formatted.select(
         "conv_id",
         "part",
+        "whole",
         plain.alias("turns"),
         text_under_loss(F.col("text"), F.col("loss_spans")).alias("loss"),
         F.length("text").alias("chars"),
     )
     parts = read_back.withColumns({"text": F.array_join("turns", ""), "turns": F.size("turns")})
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(_digest, from_arrow_schema(_DIGESTS))
+    whole = parts.where("whole").select(
+        "conv_id", "turns", F.sha2("text", 256), F.length("loss"), F.sha2("loss", 256), "chars"
+    )
+    split = parts.where("not whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return split.mapInArrow(_digest, from_arrow_schema(_DIGESTS)).union(whole)
 
 
 def _replace(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:

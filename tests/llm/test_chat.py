@@ -72,5 +72,15 @@ def test_long_conversations_ties_and_nulls(spark, small_batches):
     assert row_set(audit_conversations(formatted).drop("formatted_chars")) == expected
 
 
+def test_digests_are_the_same_for_whole_and_split_conversations(spark):
+    turns = [("assistant", text) for text in ODD_TEXTS]
+    rows = table(spark, [(key, n, *turn) for key in (1, None) for n, turn in enumerate(turns)])
+    whole, split = (format_conversations(rows, turns_per_part=len(turns) - n) for n in (0, 1))
+    assert [row.whole for row in whole.union(split).collect()] == [True] * 2 + [False] * 4
+    audit = row_set(audit_conversations(whole))
+    assert audit == row_set(audit_conversations(split))
+    assert {row[:-1] for row in audit} == {digests(1, turns), digests(None, turns)}
+
+
 def test_no_rows(spark):
     assert audit_conversations(format_conversations(table(spark, []))).collect() == []
