@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is cached per class loader, and isolation gives every stream run a new one.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
