@@ -8,6 +8,7 @@ join is encoded anew, and doubled until its tokens agree with those of both side
 from __future__ import annotations
 
 import os
+import string
 import unicodedata
 from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
@@ -31,21 +32,26 @@ from faultcast.llm.arrays import (
     text_slices,
     whole_groups,
 )
-from faultcast.llm.frames import ids_and_texts
+from faultcast.llm.frames import broadcast, ids_and_texts
 from faultcast.llm.words import STOP, byte_kinds
 
 ID_TYPE = "<u4"
 MAX_TOKENIZER_BYTES = 64 << 20
 
 _DOCUMENT = ["doc_id", "digest"]
-# Each distinct word of this much text is encoded once.
-_MEMO_BYTES = 32 << 20
+# The words of so much text are looked up together, in a memo that keeps so many bytes.
+_LOOKUP_BYTES, _MEMO_BYTES = 8 << 20, 24 << 20
 _WORDS_AT_ONCE = 2_000
 _FIRST_WINDOW = 128
 # So many tokens must be the same on each side of a join, which is more than any special token
 # or contraction falls into when it is cut.
 _AGREED_TOKENS = 16
-_PROBE_PIECES = ("It's", " 12", "  words,", " \n Ünï", " !")
+# Characters before which a text may be cut into words, each set with a sample that is cut so.
+_PROBES = {
+    " ": ("It's", " 12", "  words,", " \n Ünï", " !"),
+    "\n": ("It's", "\n12", "\n\nwords.", "\n Ünï", "\n!"),
+    ".,!?": ("It's", ", 12", ".5", ",000", "... words", "!? A", "?b", ".\n"),
+}
 
 
 def default_tokenizer() -> str:
@@ -69,7 +75,7 @@ def encode(
     Repeated rows and null or repeated ids each keep their row, other columns are ignored, and no
     rows give no rows.
     """
-    source = _broadcast_file(docs, tokenizer_file)
+    shared = _broadcast_codec(docs, tokenizer_file)
     schema = "doc_id long, n_tokens long, ids binary" + ", decoded string" * decoded
 
     def result(codec: Codec, doc_ids: pa.Array, ids: Ragged) -> pa.RecordBatch:
@@ -77,7 +83,7 @@ def encode(
         return batch.append_column("decoded", codec.decode(ids)) if decoded else batch
 
     def encode_whole(batches: Batches) -> Iterator[pa.RecordBatch]:
-        codec = Codec(source.value)
+        codec = shared.value
         for batch, ids in codec.encode_batches(batches):
             yield result(codec, batch["doc_id"], ids)
 
@@ -90,11 +96,11 @@ def encode(
                 yield numbered.append_column("text", pa.array(leaves))
 
     def encode_leaves(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch, ids in Codec(source.value).encode_batches(batches):
+        for batch, ids in shared.value.encode_batches(batches):
             yield batch.append_column("ids", ids.to_arrow())
 
     def concatenate(batches: Batches) -> Iterator[pa.RecordBatch]:
-        codec = Codec(source.value)
+        codec = shared.value
         for batch in whole_groups(text_chunks(batches), _DOCUMENT):
             for start, end in pairwise(group_offsets(batch, _DOCUMENT)):
                 leaves = batch[start:end]
@@ -120,10 +126,10 @@ def encode(
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``decoded``, the text of the packed ``ids``, with special tokens. Null ids are none."""
-    source = _broadcast_file(encoded, tokenizer_file)
+    shared = _broadcast_codec(encoded, tokenizer_file)
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(source.value)
+        codec = shared.value
         for ids in batches:
             parts = (Ragged.from_arrow(ids[part], ID_TYPE) for part in text_slices(ids))
             yield pa.concat_arrays([codec.decode(part) for part in parts])
@@ -148,35 +154,37 @@ def halve(text: str, leaf_chars: int) -> list[str]:
     return halve(text[:middle], leaf_chars) + halve(text[middle:], leaf_chars)
 
 
-def _broadcast_file(rows: DataFrame, tokenizer_file: str) -> Broadcast:
+def _broadcast_codec(rows: DataFrame, tokenizer_file: str) -> Broadcast:
     path = Path(tokenizer_file)
     if path.stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer")
-    return rows.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    return broadcast(rows.sparkSession, Codec(path.read_text(encoding="utf-8")))
 
 
 class Codec:
-    """A tokenizer inside a task."""
+    """A tokenizer with a bounded memo of encoded words, which a worker keeps between its tasks."""
 
-    def __init__(self, source: str) -> None:
+    def __init__(self, source: str, memo_bytes: int = _MEMO_BYTES) -> None:
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         size = max(self.tokenizer.get_vocab().values()) + 1
         self.tokens = pa.array(map(self.tokenizer.id_to_token, range(size)), pa.string())
+        self.separators = "".join(filter(self._splits_before, _PROBES))
+        self.memo_bytes = memo_bytes
+        self.memo = pa.record_batch([[], []], pa.schema({"word": pa.string(), "ids": pa.binary()}))
 
     def encode_batches(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
         """Small batches of the same rows, each with the ids of its ``text``."""
-        if not self._splits_at_spaces():
+        if not self.separators:
             for batch in text_chunks(batches):
                 yield batch, self._encode_each(batch["text"].to_pylist())
             return
-        for batch in text_chunks(batches, _MEMO_BYTES):
+        for batch in text_chunks(batches, _LOOKUP_BYTES):
             parts = [batch[part] for part in text_slices(batch["text"])]
-            words, bounds = zip(*(_words_with_spaces(part["text"]) for part in parts))
-            numbered = pa.concat_arrays(words).dictionary_encode()
-            known = self._encode_words(numbered.dictionary)
-            numbers = Ragged(numbered.indices.to_numpy(), offsets_of([len(w) for w in words]))
+            words, bounds = zip(*(_cut_words(part["text"], self.separators) for part in parts))
+            known, rows = self._look_up(words)
+            numbers = Ragged(rows, offsets_of([len(some) for some in words]))
             for number, part in enumerate(parts):
                 ids = known.take(numbers[number])
                 yield part, Ragged(ids.values, ids.offsets[bounds[number]])
@@ -217,6 +225,19 @@ class Codec:
         ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return Ragged(np.fromiter(chain(*ids), ID_TYPE), offsets_of([len(row) for row in ids]))
 
+    def _look_up(self, words: Sequence[pa.Array]) -> tuple[Ragged, np.ndarray]:
+        """The ids of distinct words, and the row of each given word among them.
+
+        A full memo keeps its older half, since frequent words tend to be met first.
+        """
+        numbered = pa.concat_arrays([self.memo["word"], *words]).dictionary_encode()
+        rows, new = numbered.indices[len(self.memo) :], numbered.dictionary[len(self.memo) :]
+        learned = pa.record_batch({"word": new, "ids": self._encode_words(new).to_arrow()})
+        known = self.memo = pa.concat_batches([self.memo, learned])
+        while len(self.memo) and self.memo.nbytes > self.memo_bytes:
+            self.memo = self.memo[: len(self.memo) // 2]
+        return Ragged.from_arrow(known["ids"], ID_TYPE), rows.to_numpy()
+
     def _encode_words(self, words: pa.Array) -> Ragged:
         """The ids of each word on its own."""
         ids, counts = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
@@ -227,31 +248,46 @@ class Codec:
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)))
         return Ragged(np.concatenate(ids), offsets_of(np.concatenate(counts)))
 
-    def _splits_at_spaces(self) -> bool:
-        """Whether words can be encoded apart, because no token spans the space after one."""
+    def _splits_before(self, separators: str) -> bool:
+        """Whether words can be encoded apart, because no token spans a separator after one."""
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         added = self.tokenizer.get_added_tokens_decoder().values()
-        if splitter is None or any(" " in token.content or token.rstrip for token in added):
+        spanning = any(token.rstrip or set(separators) & set(token.content) for token in added)
+        if splitter is None or spanning:
             return False
 
         def split(text: str) -> list[str]:
             normal = text if normalizer is None else normalizer.normalize_str(text)
             return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
 
-        return split("".join(_PROBE_PIECES)) == list(chain(*map(split, _PROBE_PIECES)))
+        sample = _PROBES[separators]
+        return split("".join(sample)) == list(chain(*map(split, sample)))
+
 
+def _cut_words(texts: pa.Array, separators: str) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut before each separator that ends a word, and the offsets of each text's pieces.
 
-def _words_with_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before each space that ends a word, and the offsets of each text's pieces."""
+    White space ends a word after any visible character. Punctuation does only after an ASCII
+    letter or digit, as it may form a token with a symbol or a combining mark.
+    """
     encoded = Ragged.from_arrow(texts)
     data = encoded.values
+    visible = byte_kinds(data) >= STOP
+    last = np.flatnonzero(_is_among(data[1:], separators))
+    after_ascii = _is_among(data[last], string.ascii_letters + string.digits)
     edge = np.zeros(len(data) + 1, bool)
-    edge[1:-1] = (data[1:] == ord(" ")) & (byte_kinds(data)[:-1] >= STOP)
+    edge[last + 1] = np.where(visible[last + 1], after_ascii, visible[last])
     edge[encoded.offsets] = True
     cuts = np.flatnonzero(edge)
     return Ragged(data, cuts).to_arrow(pa.string()), cuts.searchsorted(encoded.offsets)
 
 
+def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(characters.encode("ascii"))] = True
+    return table[data]
+
+
 def _common(a: np.ndarray, b: np.ndarray) -> int:
     """The length of the common prefix."""
     length = min(len(a), len(b))

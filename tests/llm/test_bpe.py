@@ -9,9 +9,11 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from faultcast.llm import bpe, jobs
 from faultcast.llm.frames import read_table
@@ -59,6 +61,40 @@ def test_joined_leaves_equal_the_whole(name, runs, leaf_chars):
     assert whole == text and ids.tolist() == encoded_whole(name, text)[0].tolist()
 
 
+def encoded_by_words(codec, texts):
+    batches = codec.encode_batches([pa.record_batch({"text": texts})])
+    return [ids[row].tolist() for _, ids in batches for row in range(len(ids))]
+
+
+@BOTH_KINDS
+@settings(max_examples=300)
+@given(texts=st.lists(st.lists(st.sampled_from([*PIECES, *".,?\r$"])).map("".join), min_size=1))
+def test_words_encoded_apart_equal_the_whole(name, texts):
+    expected = [encoded_whole(name, text)[0].tolist() for text in texts]
+    assert encoded_by_words(codec_of(name), texts) == expected
+
+
+def test_texts_are_not_cut_where_a_token_could_span_the_cut():
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    assert bpe.Codec(tokenizer.to_str()).separators == " \n.,!?"
+    tokenizer.add_tokens(["e.g."])
+    assert bpe.Codec(tokenizer.to_str()).separators == " \n"
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r" ?\w+| ?[^\s\w]+\n*|\s+"), "isolated")
+    assert bpe.Codec(tokenizer.to_str()).separators == " "
+
+
+def test_the_memo_saves_work_and_stays_bounded():
+    name = "word_bpe_49k.json"
+    codec = bpe.Codec(tokenizer_file(name).read_text(encoding="utf-8"), memo_bytes=20_000)
+    texts = [prose(100, "first"), *(prose(2000, seed) for seed in range(3)), "z" * 30_000]
+    for text in texts:
+        assert encoded_by_words(codec, [text]) == [encoded_whole(name, text)[0].tolist()]
+        assert codec.memo.nbytes <= 20_000
+    codec.tokenizer = Mock(wraps=codec.tokenizer)
+    assert encoded_by_words(codec, texts[:1]) == [encoded_whole(name, texts[0])[0].tolist()]
+    codec.tokenizer.encode.assert_not_called()
+
+
 def test_a_join_encodes_only_a_small_window(monkeypatch):
     name, text = "word_bpe_49k.json", prose(20_000, "long")
     leaves = [(leaf, encoded_whole(name, leaf)[0]) for leaf in bpe.halve(text, 20_000)]
