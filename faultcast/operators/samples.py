@@ -99,7 +99,8 @@ def label_grid(
     )
     known = label_range.ends_by(F.col("observed_to"))
     label = F.when(known, F.col("failure_ts").isNotNull().cast("int"))
-    return samples.join(upcoming, [key, "t"], "left").withColumn("label", label)
+    # Spark would broadcast by the size of the failures, though each has become many rows.
+    return samples.join(upcoming.hint("merge"), [key, "t"], "left").withColumn("label", label)
 
 
 def labelled_grid(

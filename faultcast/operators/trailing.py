@@ -172,8 +172,12 @@ def _grouping_id(columns: Sequence[str], group: Sequence[str]) -> int:
 def attach_features(
     samples: DataFrame, features: DataFrame, *, counts: Sequence[str] = (), key: str = "device_id"
 ) -> DataFrame:
-    """Join sparse features to samples. Missing ``counts`` become 0; the others stay null."""
-    return samples.join(features, [key, "t"], "left").fillna(0, list(counts))
+    """Join sparse features to samples. Missing ``counts`` become 0; the others stay null.
+
+    Both sides are shuffled. Spark takes a grid to be as small as the inventory that it came from,
+    and would broadcast it as soon as a filter on a feature makes this an inner join.
+    """
+    return samples.join(features.hint("merge"), [key, "t"], "left").fillna(0, list(counts))
 
 
 def carry_forward(

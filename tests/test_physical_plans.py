@@ -7,8 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from faultcast.operators import feeds, relational, reliability
+from faultcast.models import inputs
+from faultcast.operators import feeds, relational, reliability, samples
 from faultcast.plans.catalog import JOBS
+from faultcast.sources.fleet import Fleet
 from tests.support import assert_same_table, at
 
 
@@ -51,6 +53,13 @@ def test_a_lookup_table_is_broadcast_only_up_to_the_limit(
     assert strategy in executed_plan(joined, capsys)
 
 
+def test_neither_a_filtered_grid_nor_its_labels_are_broadcast(spark, fleet_dir, capsys):
+    fleet = Fleet(spark, fleet_dir("awkward"))
+    labelled = samples.labelled_grid(fleet.devices(), fleet.tickets())
+    troubled = inputs.add_volume_features(labelled, fleet.errors()).where("errors_3d > 0")
+    assert "Broadcast" not in executed_plan(troubled, capsys)
+
+
 def test_top_lists_are_cut_before_their_shuffles(spark, fleet_dir, capsys):
     plan = executed_plan(JOBS["top_risk"](spark, fleet_dir("sf0.001")), capsys)
     assert re.search(r"dense_rank\(.*, 10, Partial", plan) and "row_number(), 10, Partial" in plan
