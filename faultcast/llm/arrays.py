@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice, pairwise
@@ -156,10 +158,26 @@ def text_slices(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def text_chunks(batches: Batches, budget: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``budget`` bytes in their ``text`` column."""
+    """The same rows in batches with about ``budget`` bytes in their ``text`` column.
+
+    Freed memory goes back to the system before each incoming batch and after the last.
+    """
     for batch in batches:
+        release_freed_memory()
         for part in text_slices(batch["text"], budget):
             yield batch[part]
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Make Arrow's allocator, and the C library's that NumPy uses, give up their unused pages.
+
+    Spark reuses its Python workers, so each would otherwise hold the peak of its hungriest task
+    through all later stages and jobs, on top of the executor's heap.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

@@ -28,6 +28,7 @@ from faultcast.llm.arrays import (
     column,
     group_offsets,
     offsets_of,
+    release_freed_memory,
     text_chunks,
     text_slices,
     whole_groups,
@@ -230,13 +231,26 @@ class Codec:
 
         A full memo keeps its older half, since frequent words tend to be met first.
         """
-        numbered = pa.concat_arrays([self.memo["word"], *words]).dictionary_encode()
-        rows, new = numbered.indices[len(self.memo) :], numbered.dictionary[len(self.memo) :]
+        rows, new = self._number(words)
+        release_freed_memory()
         learned = pa.record_batch({"word": new, "ids": self._encode_words(new).to_arrow()})
         known = self.memo = pa.concat_batches([self.memo, learned])
         while len(self.memo) and self.memo.nbytes > self.memo_bytes:
             self.memo = self.memo[: len(self.memo) // 2]
-        return Ragged.from_arrow(known["ids"], ID_TYPE), rows.to_numpy()
+        return Ragged.from_arrow(known["ids"], ID_TYPE), rows
+
+    def _number(self, words: Sequence[pa.Array]) -> tuple[np.ndarray, pa.Array]:
+        """The row of each word once the memo has gained the new ones, and those new words.
+
+        Only the given words enter a hash table, as one of the memo would be several times its size.
+        """
+        numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        places = pc.index_in(self.memo["word"], numbered.dictionary)
+        rows = np.full(len(numbered.dictionary), -1, np.int32)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self.memo) + np.arange(len(new))
+        return rows[numbered.indices.to_numpy()], numbered.dictionary.take(new)
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         """The ids of each word on its own."""
