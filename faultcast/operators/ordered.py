@@ -48,7 +48,7 @@ def add_blocks(rows: DataFrame, keys: Sequence[str], position: Column, block: st
     placed = materialize(rows).withColumns({"_position": position, "_unit": F.floor(position)})
     rank = F.row_number().over(Window.partitionBy(*unit).orderBy("_position"))
     cuts = (
-        placed.sample(1 / stride, seed=0)
+        _one_in_each_run(placed, stride)
         .select(*unit, "_position", rank.alias("_rank"))
         .where(F.col("_rank") % (ROWS_PER_BLOCK // stride) == 0)
         .groupBy(*unit)
@@ -70,6 +70,17 @@ def add_blocks(rows: DataFrame, keys: Sequence[str], position: Column, block: st
     return searched.select(*rows.columns, start.alias(block))
 
 
+def _one_in_each_run(rows: DataFrame, length: int) -> DataFrame:
+    """A row, chosen by hash, from each run of ``length`` stored rows.
+
+    Unlike independent draws, this follows a feed in time order closely, however it is partitioned.
+    """
+    number = F.col("_number")
+    place = number % length
+    chosen = place == F.pmod(F.xxhash64(number - place), F.lit(length))
+    return rows.withColumn("_number", F.monotonically_increasing_id()).where(chosen).drop("_number")
+
+
 def running_aggregates(
     rows: DataFrame,
     keys: Sequence[str],

@@ -45,6 +45,14 @@ def test_a_storm_is_cut_into_small_blocks_and_a_quiet_hour_stays_whole(spark, mo
     assert sizes.agg(F.max("count")).first()[0] < 1200
 
 
+@pytest.mark.parametrize("partitions", [2, 4, 16])
+def test_blocks_are_even_however_the_storm_is_partitioned(spark, monkeypatch, partitions):
+    monkeypatch.setattr(ordered, "ROWS_PER_BLOCK", 1000)
+    rows = spark.range(0, 50_000, numPartitions=partitions).withColumn("device", F.lit(1))
+    sizes = add_blocks(rows, ["device"], F.col("id") / 50_000, "block").groupBy("block").count()
+    assert sizes.agg(F.max("count")).first()[0] < 1100
+
+
 @pytest.mark.parametrize(
     "seconds", ["id / 200000 * 120", "id div 10 % 600 * 6"], ids=["two minutes", "whole seconds"]
 )
